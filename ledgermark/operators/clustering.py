@@ -7,6 +7,7 @@ against all the data and, where needed, improved until it holds.
 import math
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -50,7 +51,8 @@ def cluster_points(
     """
     vector = F.array(*[F.col(name) / unit for name, unit in units.items()])
     model = _fit(points.select(array_to_vector(vector).alias("features"), weight), weight, k, tolerance)
-    centres = [tuple((centre * list(units.values())).tolist()) for centre in model.clusterCenters()]
+    scaled = model.clusterCenters() if model else [np.zeros(len(units))]
+    centres = [tuple((centre * list(units.values())).tolist()) for centre in scaled]
     mean = F.array(*[F.sum(F.col(name) * F.col(weight)) / F.sum(weight) for name in units])
     farthest = F.max(F.struct("nearest.distance", *units))
     for _ in range(_MAX_ITERATIONS):
@@ -101,8 +103,15 @@ def cluster_mixes(rows: DataFrame, entity: str, category: str, k: int, tolerance
     raise RuntimeError(f"The clusters did not settle in {_MAX_ITERATIONS} iterations")
 
 
-def _fit(vectors: DataFrame, weight: str, k: int, tolerance: float) -> KMeansModel:
-    return KMeans(k=k, weightCol=weight, tol=tolerance, maxIter=_MAX_ITERATIONS, seed=1).fit(vectors)
+def _fit(distinct_vectors: DataFrame, weight: str, k: int, tolerance: float) -> KMeansModel | None:
+    """A model with up to ``k`` centres, or None if there are not even two points.
+
+    Spark ML fails when its seeding finds fewer centres than asked for. Drawing them at random from
+    distinct points rules that out.
+    """
+    k = min(k, distinct_vectors.count())
+    means = KMeans(weightCol=weight, initMode="random", tol=tolerance, maxIter=_MAX_ITERATIONS, seed=1)
+    return means.setK(k).fit(distinct_vectors) if k > 1 else None
 
 
 def _first_clusters(cells: DataFrame, entity: str, category: str, k: int, tolerance: float) -> DataFrame:
@@ -117,9 +126,8 @@ def _first_clusters(cells: DataFrame, entity: str, category: str, k: int, tolera
         .agg(*named(size=rows, counts=F.array(*counts, rows - sum(counts))))
         .select(entity, "size", array_to_vector(shares).alias("features"))
     )
-    if mixes.isEmpty():
-        return mixes.withColumn("cluster", F.lit(0))
-    return _fit(mixes, "size", k, tolerance / 2).transform(mixes).withColumnRenamed("prediction", "cluster")
+    model = _fit(mixes.groupBy("features").agg(F.sum("size").alias("size")), "size", k, tolerance / 2)
+    return model.setPredictionCol("cluster").transform(mixes) if model else mixes.withColumn("cluster", F.lit(0))
 
 
 def _mix_distances(cells: DataFrame, members: DataFrame, entity: str, category: str, k: int) -> DataFrame:

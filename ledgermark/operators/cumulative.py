@@ -42,16 +42,18 @@ def totals_before(
 
 
 def cumulative_counts(rows: DataFrame, by: Sequence[str], value: str) -> Measured:
-    """Each group's distribution of a non-null value.
+    """Each group's distribution of a value, leaving out nulls.
 
-    One row per group and distinct value: ``frequency`` rows have it, ``below`` have a lower one, and
-    the group has ``group_size`` in all.
+    One row per group and distinct value: ``frequency`` rows have it, ``below`` have a lower one and
+    ``above`` a higher one, which makes ``group_size`` in all.
     """
-    counts = totals_before(value_counts(rows, [*by, value]), by, [value], below=F.col("frequency"))
-    size = F.sum("frequency")
+    present = rows.where(F.col(value).isNotNull())
+    counts = totals_before(value_counts(present, [*by, value]), by, [value], below=F.col("frequency"))
     if counts.is_small:
-        return counts.reshaped(counts.rows.withColumn("group_size", size.over(Window.partitionBy(*by))))
-    return counts.reshaped(with_totals(counts.rows, by, group_size=size))
+        sized = counts.rows.withColumn("group_size", F.sum("frequency").over(Window.partitionBy(*by)))
+    else:
+        sized = with_totals(counts.rows, by, group_size=F.sum("frequency"))
+    return counts.reshaped(sized.withColumn("above", F.expr("group_size - below - frequency")))
 
 
 def _sum_before(weight: ColumnOrName, by: Sequence[str], order: Sequence[ColumnOrName]) -> Column:

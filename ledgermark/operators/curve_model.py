@@ -1,121 +1,150 @@
 """A regression with a curve for every factor and an interaction for every pair of factors.
 
-A number gets a piecewise-linear curve with bends at its quantiles, and a label gets the mean outcome of
-its rows. The model is linear in those terms, so it takes three passes over the data however large that
+A number gets a piecewise-linear curve with bends at its quantiles, and a label stands for the mean outcome
+of its rows. The model is linear in those terms, so it takes three passes over the data however large that
 is, where boosted trees would take hundreds, and it can be refitted without a factor at no further pass.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import combinations
-from typing import NamedTuple
+from itertools import chain, combinations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermark.functions.numbers import finite
-from ledgermark.operators.factors import level_statistics
-from ledgermark.operators.least_squares import cross_products
+from ledgermark.operators.factors import level_statistics, stack_levels
+from ledgermark.operators.least_squares import Expansion, cross_products
 
 # A curve is flat outside the outer two quantiles and may bend at the inner ones.
-_QUANTILES = [0.005, 0.1, 0.3, 0.5, 0.7, 0.9, 0.995]
-_QUANTILE_ACCURACY = 1000
+_QUANTILES = np.array([0.005, 0.1, 0.3, 0.5, 0.7, 0.9, 0.995])
 
-# Rarer labels than one in this many rows have no effect of their own, which bounds the model's size.
+# It is also flat beyond this many units, which are about standard deviations, from the median.
+_REACH = 8
+
+# Labels rarer than one in this many rows have no effect of their own, which bounds the model's size.
 _RAREST_LABEL = 2000
 
 # Ridge penalties, in rows of evidence for a weight of zero. Interactions are many and mostly absent.
 _LABEL_PENALTY, _SLOPE_PENALTY, _BEND_PENALTY, _INTERACTION_PENALTY = 20.0, 1.0, 10.0, 3000.0
 
 
-class Term(NamedTuple):
-    """An input of the linear model: a SQL expression over the encoded factors ``x0``, ``x1`` and so on."""
+@dataclass(frozen=True)
+class Curve:
+    """Where a number usually lies. ``low``, ``high`` and ``bends`` are in units from the median."""
+
+    median: float
+    unit: float
+    low: float
+    high: float
+    bends: tuple[float, ...]
 
-    factor: str
-    sql: str
-    is_slope: bool = False
+    def standardise(self, column: str) -> Column:
+        """The column in units from the median; null unless it is finite."""
+        return (finite(column) - self.median) / self.unit
 
 
 @dataclass(frozen=True)
 class Design:
-    """How rows become model inputs. Every input is finite, whatever a factor holds."""
+    """How rows become terms: a constant, a slope per factor, each curve's shape, then the interactions."""
 
-    encodings: list[Column]
-    terms: list[Term]
-    outcome: Column
+    curves: dict[str, Curve]
+    label_effects: dict[str, Column]
 
     @property
-    def pairs(self) -> list[tuple[int, int]]:
-        """The positions of the terms that interact."""
-        return list(combinations([position for position, term in enumerate(self.terms) if term.is_slope], 2))
-
-    def with_terms(self, rows: DataFrame) -> DataFrame:
-        """Add the terms as columns ``t0``, ``t1`` and so on."""
-        encoded = rows.withColumns({f"x{position}": column for position, column in enumerate(self.encodings)})
-        return encoded.selectExpr("*", *[f"{term.sql} AS t{position}" for position, term in enumerate(self.terms)])
-
-    def moments(self, rows: DataFrame) -> np.ndarray:
-        """The cross products of the outcome, the terms and the interactions, in that order."""
-        inputs = self.with_terms(rows).select(self.outcome, *[f"t{position}" for position in range(len(self.terms))])
-        return cross_products(inputs, [(left + 1, right + 1) for left, right in self.pairs])
-
-    def solve(self, moments: np.ndarray, without: str | None = None) -> np.ndarray:
-        """Ridge weights for the terms and interactions; zero for all that involve the factor ``without``."""
-        kept = [term.factor != without for term in self.terms]
-        used = np.flatnonzero(kept + [kept[left] and kept[right] for left, right in self.pairs])
-        penalties = [_SLOPE_PENALTY if term.is_slope else _BEND_PENALTY for term in self.terms[1:]]
-        system = moments[1:, 1:] + np.diag([1e-9, *penalties, *[_INTERACTION_PENALTY] * len(self.pairs)])
-        weights = np.zeros(len(system))
-        weights[used] = np.linalg.solve(system[np.ix_(used, used)], moments[0, 1:][used])
-        return weights
+    def inputs(self) -> list[Column]:
+        """One double per factor, as ``expander`` expects them."""
+        return [*(curve.standardise(name) for name, curve in self.curves.items()), *self.label_effects.values()]
+
+    @property
+    def terms(self) -> list[tuple[set[str], float]]:
+        """The factors and the penalty of each term."""
+        factors = [*self.curves, *self.label_effects]
+        shapes = [name for name, curve in self.curves.items() for _ in range(len(curve.bends) + 3)]
+        return [
+            (set(), 1e-9),
+            *[({name}, _SLOPE_PENALTY) for name in factors],
+            *[({name}, _BEND_PENALTY) for name in shapes],
+            *[(set(pair), _INTERACTION_PENALTY) for pair in combinations(factors, 2)],
+        ]
+
+    def expander(self) -> Expansion:
+        """The function that turns a batch of ``inputs`` into finite terms. Executors need only numpy for it."""
+        shapes = [(curve.low, curve.high, curve.bends) for curve in self.curves.values()]
+
+        def expand(inputs: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+            usual = [np.clip(np.nan_to_num(raw), low, high) for raw, (low, high, _) in zip(inputs, shapes)]
+            slopes = [*usual, *inputs[len(shapes) :]]
+            yield np.ones(len(inputs[0]))
+            yield from slopes
+            for raw, clipped, (low, high, bends) in zip(inputs, usual, shapes):
+                yield from (np.maximum(clipped - bend, 0) for bend in bends)
+                yield from (np.isnan(raw), raw < low, raw > high)
+            yield from (left * right for left, right in combinations(slopes, 2))
+
+        return expand
+
+    def moments(self, rows: DataFrame, outcome: Column) -> np.ndarray:
+        """The cross products of the outcome and the terms, in that order."""
+        expand = self.expander()
+        columns = [column.alias(f"input_{position}") for position, column in enumerate([outcome, *self.inputs])]
+        width = 1 + len(self.terms)
+        return cross_products(rows.select(columns), lambda batch: chain(batch[:1], expand(batch[1:])), width)
 
 
 @dataclass(frozen=True)
 class CurveModel:
-    """A design together with the cross products of its training rows."""
+    """A design with the outcome that it learned and the cross products of its training rows."""
 
     design: Design
+    outcome: Column
     moments: np.ndarray
 
-    def predict(self, rows: DataFrame, prediction: str) -> DataFrame:
-        """Add the predicted outcome, as a plain column expression."""
-        weights, count = self.design.solve(self.moments).tolist(), len(self.design.terms)
-        multipliers = [[f"{weight!r}D"] for weight in weights[:count]]
-        for (left, right), weight in zip(self.design.pairs, weights[count:], strict=True):
-            multipliers[left].append(f"{weight!r}D * t{right}")
-        formula = " + ".join(f"t{position} * ({' + '.join(parts)})" for position, parts in enumerate(multipliers))
-        return self.design.with_terms(rows).select(*rows.columns, F.expr(formula).alias(prediction))
+    def weights(self, without: str | None = None) -> np.ndarray:
+        """The ridge weight of each term, optionally refitted with all terms of one factor held at zero."""
+        factors, penalties = zip(*self.design.terms)
+        used = np.flatnonzero([without not in involved for involved in factors])
+        system = self.moments[1:, 1:] + np.diag(penalties)
+        weights = np.zeros(len(system))
+        weights[used] = np.linalg.solve(system[np.ix_(used, used)], self.moments[0, 1:][used])
+        return weights
+
+    def prediction(self) -> Column:
+        """The predicted outcome of a row."""
+        expand, weights = self.design.expander(), self.weights()
+
+        @F.arrow_udf("double")
+        def predict(*inputs: pa.Array) -> pa.Array:
+            terms = expand([column.to_numpy(zero_copy_only=False) for column in inputs])
+            # Unlike a matrix product, this adds up every row in the same order, so equal rows come out equal.
+            return pa.array(sum(weight * term for weight, term in zip(weights, terms, strict=True)))
 
-    def error_without(self, unseen: DataFrame, factors: Sequence[str]) -> dict[str | None, float]:
+        return predict(*self.design.inputs)
+
+    def errors_without(self, unseen: DataFrame, factors: Sequence[str]) -> dict[str | None, float]:
         """The mean squared error on unseen rows when refitted without each factor, and under None with all.
 
         If there are no unseen rows, the training rows stand in.
         """
-        moments = self.design.moments(unseen)
+        moments = self.design.moments(unseen, self.outcome)
         if not moments[1, 1]:
             moments = self.moments
-        residuals = {name: np.r_[1.0, -self.design.solve(self.moments, name)] for name in (None, *factors)}
+        residuals = {name: np.r_[1.0, -self.weights(name)] for name in (None, *factors)}
         return {name: float(form @ moments @ form / max(moments[1, 1], 1)) for name, form in residuals.items()}
 
 
 def fit_curve_model(rows: DataFrame, numbers: Sequence[str], labels: Sequence[str], outcome: str) -> CurveModel:
     """Learn a finite outcome from numeric and text factors, which may be null, NaN or implausible."""
-    sketches = [F.percentile_approx(finite(name), _QUANTILES, _QUANTILE_ACCURACY) for name in (outcome, *numbers)]
-    size, *quantiles = rows.agg(F.count("*"), *sketches).first()
-    (low, *_, typical, _, _, high), *quantiles = [found or [0.0] * len(_QUANTILES) for found in quantiles]
+    size, (scale, *curves) = _fit_curves(rows, [outcome, *numbers])
     # A few absurd outcomes must not decide a least-squares fit.
-    clipped = F.least(F.greatest(F.col(outcome), F.lit(2 * low - high)), F.lit(2 * high - low))
-
-    terms = [Term("", "1D")]
-    for position, (name, found) in enumerate(zip(numbers, quantiles, strict=True)):
-        terms += _curve_terms(name, f"x{position}", found)
-    terms += [Term(name, f"x{position}", is_slope=True) for position, name in enumerate(labels, len(numbers))]
-    # In these units, label effects come out about as large as the numeric terms.
-    deviations = rows.withColumn(outcome, (clipped - typical) * 40 / (high - low or 1.0))
-    encodings = [*map(finite, numbers), *_label_effects(deviations, labels, outcome, size)]
-    design = Design(encodings, terms, clipped.alias(outcome))
-    return CurveModel(design, design.moments(rows))
+    deviation = F.least(F.greatest(scale.standardise(outcome), F.lit(-_REACH)), F.lit(_REACH))
+    # A label rarely moves the outcome by a whole unit, so effects are enlarged to weigh like the slopes.
+    effects = _label_effects(rows.withColumn(outcome, deviation * _REACH), labels, outcome, size)
+    design = Design(dict(zip(numbers, curves, strict=True)), effects)
+    learned = deviation * scale.unit + scale.median
+    return CurveModel(design, learned, design.moments(rows, learned))
 
 
 def fit_probability(rows: DataFrame, score: Column, happened: Column) -> Column:
@@ -123,10 +152,11 @@ def fit_probability(rows: DataFrame, score: Column, happened: Column) -> Column:
 
     The score should be about 1 in size. The rows are reduced to counts on a fixed grid of scores.
     """
-    on_grid = F.rint(F.least(F.greatest(score, F.lit(-10.0)), F.lit(10.0)) * 50) / 50
-    counts = rows.groupBy(on_grid).agg(F.count("*"), F.count_if(happened)).collect()
-    scores, sizes, events = np.array(sorted(counts), dtype=float).reshape(-1, 3).T
-    inputs, weights, penalty = np.c_[np.ones(len(scores)), scores], np.zeros(2), 0.01
+    step = F.round(F.least(F.greatest(score, F.lit(-10.0)), F.lit(10.0)) * 50).cast("int")
+    on_grid = rows.select(step.alias("step"), happened.alias("happened"))
+    counts = on_grid.groupBy("step").agg(F.count("*"), F.count_if("happened")).collect()
+    steps, sizes, events = np.array(sorted(counts), dtype=float).reshape(-1, 3).T
+    inputs, weights, penalty = np.c_[np.ones(len(steps)), steps / 50], np.zeros(2), 0.01
     for _ in range(50):
         chance = (1 + np.tanh(inputs @ weights / 2)) / 2
         curvature = (inputs.T * sizes * chance * (1 - chance)) @ inputs + penalty * np.eye(2)
@@ -135,34 +165,39 @@ def fit_probability(rows: DataFrame, score: Column, happened: Column) -> Column:
     return 1 / (1 + F.exp(-(intercept + slope * score)))
 
 
-def _curve_terms(factor: str, column: str, quantiles: list[float]) -> list[Term]:
-    low, *bends, high = quantiles
-    median = bends[len(bends) // 2]
-    unit = (bends[-1] - bends[0]) / 2.5 or high - low or 1.0
-    value = f"least(greatest(coalesce({column}, {median!r}D), {low!r}D), {high!r}D)"
-    unusual = (f"{column} IS NULL", f"{column} < {low!r}D", f"{column} > {high!r}D")
-    return [
-        Term(factor, f"({value} - {median!r}D) * {1 / unit!r}D", is_slope=True),
-        *[
-            Term(factor, f"greatest({value} - {bend!r}D, 0D) * {1 / unit!r}D")
-            for bend in sorted(set(bends) - {low, high})
-        ],
-        *[Term(factor, f"IF({condition}, 1D, 0D)") for condition in unusual],
-    ]
+def _fit_curves(rows: DataFrame, columns: Sequence[str]) -> tuple[int, list[Curve]]:
+    """The number of rows and each column's curve.
 
-
-def _label_effects(rows: DataFrame, labels: Sequence[str], outcome: str, size: int) -> list[Column]:
+    The quantiles come from counts in logarithmic bins 1.5% wide. Even the whole range of doubles has
+    under 100,000 of them, and unlike a sketch they give the same model on every run.
+    """
+    level = F.col("level")
+    log_bin = F.floor(F.signum(level) * F.log1p(F.abs(level)) * 64)
+    cells = stack_levels(rows, [finite(name) for name in columns]).groupBy("factor", log_bin)
+    bins = cells.agg(F.min(level).alias("start"), F.count("*").alias("size")).collect()
+    curves = []
+    for position in range(len(columns)):
+        own = sorted((start, size) for factor, _, start, size in bins if factor == position and start is not None)
+        starts, sizes = np.array(own or [(0.0, 1)]).T
+        low, *inner, high = starts[np.searchsorted(sizes.cumsum(), _QUANTILES * sizes.sum())].tolist()
+        median, unit = inner[len(inner) // 2], (inner[-1] - inner[0]) / 2.5 or high - low or 1.0
+        low, *inner, high = [min(max((value - median) / unit, -_REACH), _REACH) for value in (low, *inner, high)]
+        curves.append(Curve(median, unit, low, high, tuple(sorted(set(inner) - {low, high}))))
+    return sum(found.size for found in bins) // len(columns), curves
+
+
+def _label_effects(rows: DataFrame, labels: Sequence[str], outcome: str, size: int) -> dict[str, Column]:
     """For each text factor, how far its label's mean outcome lies from the factor's; 0 for unseen labels."""
     if not labels:
-        return []
+        return {}
     levels = level_statistics(rows, labels, outcome).where(F.col("size") * _RAREST_LABEL >= size)
     levels = levels.select("factor", "level", "size", "mean").collect()
-    encodings = []
+    encodings = {}
     for name in labels:
-        own = [level for level in levels if level.factor == name]
+        own = sorted((level for level in levels if level.factor == name), key=lambda level: -level.size)
         overall = sum(level.size * level.mean for level in own) / max(sum(level.size for level in own), 1)
         effects = {level.level: (level.mean - overall) * level.size / (level.size + _LABEL_PENALTY) for level in own}
         when_null = F.when(F.col(name).isNull(), effects.pop(None, 0.0))
         table = F.map_from_arrays(F.lit(list(effects)), F.lit(list(effects.values()))).cast("map<string,double>")
-        encodings.append(F.coalesce(when_null, F.try_element_at(table, name), F.lit(0.0)))
+        encodings[name] = F.coalesce(when_null, F.try_element_at(table, name), F.lit(0.0))
     return encodings

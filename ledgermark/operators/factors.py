@@ -23,6 +23,20 @@ TIE_TOLERANCE = 1e-9
 _ZERO_CORRELATION = 1e-14
 
 
+def stack_levels(rows: DataFrame, levels: Sequence[Column], *kept: str) -> DataFrame:
+    """One row per row and given column: its position as ``factor``, its value as ``level``, and ``kept``.
+
+    Grouping by a position is much faster than by a name; ``factor_name`` restores it afterwards.
+    """
+    cells = [part for position, level in enumerate(levels) for part in (F.lit(position), level)]
+    return rows.select(F.stack(F.lit(len(levels)), *cells).alias("factor", "level"), *kept)
+
+
+def factor_name(factors: Sequence[str]) -> Column:
+    """The name at the position in column ``factor``."""
+    return F.get(F.lit(list(factors)), "factor")
+
+
 def level_statistics(rows: DataFrame, factors: Sequence[str], outcome: str) -> DataFrame:
     """The outcome's ``size``, ``mean``, sample ``variance``, ``lowest`` and ``highest`` per factor and level.
 
@@ -31,22 +45,26 @@ def level_statistics(rows: DataFrame, factors: Sequence[str], outcome: str) -> D
     """
     types = dict(rows.dtypes)
     scored = rows.where(is_finite(outcome))
-    texts = [F.col(name) for name in factors if types[name] == "string"]
-    numbers = [round_down(name).alias(name) for name in factors if types[name] != "string"]
-
-    def summarise(levels: list[Column], shown: Column) -> DataFrame:
-        cells = scored.select(outcome, *levels).unpivot(outcome, None, "factor", "level")
-        statistics = named(
-            size=F.count("*"),
-            mean=F.avg(outcome),
-            variance=F.var_samp(outcome),
-            lowest=F.min(outcome),
-            highest=F.max(outcome),
-        )
-        return cells.groupBy("factor", "level").agg(*statistics).withColumn("level", shown)
-
-    kinds = [(texts, F.col("level")), (numbers, integer_text("level"))]
-    return reduce(DataFrame.unionByName, [summarise(levels, shown) for levels, shown in kinds if levels])
+    statistics = named(
+        size=F.count("*"),
+        mean=F.avg(outcome),
+        variance=F.var_samp(outcome),
+        lowest=F.min(outcome),
+        highest=F.max(outcome),
+    )
+    kinds = [
+        ([name for name in factors if types[name] == "string"], F.col, F.col("level")),
+        ([name for name in factors if types[name] != "string"], round_down, integer_text("level")),
+    ]
+    summaries = [
+        stack_levels(scored, [level_of(name) for name in names], outcome)
+        .groupBy("factor", "level")
+        .agg(*statistics)
+        .withColumns({"factor": factor_name(names), "level": shown})
+        for names, level_of, shown in kinds
+        if names
+    ]
+    return reduce(DataFrame.unionByName, summaries)
 
 
 def best_levels(rows: DataFrame, factors: Sequence[str], outcome: str) -> DataFrame:
@@ -84,34 +102,41 @@ def variance_shares(rows: DataFrame, factors: Sequence[str], outcome: str) -> Da
     return compared.withColumn("rank", F.when(share.isNotNull(), higher + 1).cast("bigint")).drop("_shares")
 
 
-def line_fit(x: Column, y: Column) -> Column:
-    """Aggregate the least-squares line of y on x: a struct of size, slope, intercept and correlation.
+def pair_moments(x: Column, y: Column) -> Column:
+    """The aggregate from which ``with_line_fit`` works. x and y must be null on the same rows.
 
-    x and y must be null on the same rows. Whether a side varies is decided by its range, because the
-    computed variance of equal values need not be exactly zero.
+    Whether a side varies is decided by its range, as the computed variance of equal values need not be zero.
     """
-    x_varies, y_varies = F.min(x) < F.max(x), F.min(y) < F.max(y)
-    covariance, x_variance = F.covar_pop(x, y), F.var_pop(x)
-    spread = F.sqrt(x_variance) * F.sqrt(F.var_pop(y))
-    covariance = F.when(y_varies & (F.abs(covariance) >= spread * _ZERO_CORRELATION), covariance).otherwise(0.0)
-    slope = F.when(x_varies, ratio(covariance, x_variance))
     return F.struct(
         *named(
             size=F.count(x),
-            slope=slope,
-            intercept=F.avg(y) - slope * F.avg(x),
-            correlation=F.when(x_varies & y_varies, ratio(covariance, spread)),
+            x_varies=F.min(x) < F.max(x),
+            y_varies=F.min(y) < F.max(y),
+            x_variance=F.var_pop(x),
+            y_variance=F.var_pop(y),
+            covariance=F.covar_pop(x, y),
         )
     )
 
 
+def with_line_fit(summary: DataFrame, moments: str) -> DataFrame:
+    """Replace a column of ``pair_moments`` by ``size``, the least-squares ``slope`` and the ``correlation``."""
+    pair = F.col(moments)
+    spread = F.sqrt(pair.x_variance) * F.sqrt(pair.y_variance)
+    is_related = pair.y_varies & (F.abs(pair.covariance) >= spread * _ZERO_CORRELATION)
+    covariance = F.when(is_related, pair.covariance).otherwise(0.0)
+    fit = {
+        "size": pair.size,
+        "slope": F.when(pair.x_varies, ratio(covariance, pair.x_variance)),
+        "correlation": F.when(pair.x_varies & pair.y_varies, ratio(covariance, spread)),
+    }
+    return summary.withColumns(fit).drop(moments)
+
+
 def associations(rows: DataFrame, factors: Sequence[str], outcome: str) -> DataFrame:
     """For each numeric factor, the outcome's ``slope`` on it, their ``correlation`` and its ``direction``."""
-    fits = []
-    for name in factors:
-        fit = line_fit(finite(name), F.when(is_finite(name), F.col(outcome)))
-        fields = {field: fit[field] for field in ("size", "slope", "correlation")}
-        fits.append(F.struct(*named(factor=F.lit(name), **fields)))
-    fitted = rows.where(is_finite(outcome)).agg(F.array(*fits).alias("fits")).select(F.inline("fits"))
-    slope = F.col("slope")
-    return fitted.withColumn("direction", first_match([(slope > 0, "positive"), (slope < 0, "negative")], "none"))
+    cleaned = rows.where(is_finite(outcome)).withColumns({name: finite(name) for name in factors})
+    moments = {name: pair_moments(F.col(name), F.when(F.col(name).isNotNull(), F.col(outcome))) for name in factors}
+    fitted = with_line_fit(cleaned.agg(*named(**moments)).unpivot([], None, "factor", "moments"), "moments")
+    directions = [(F.col("slope") > 0, "positive"), (F.col("slope") < 0, "negative")]
+    return fitted.withColumn("direction", first_match(directions, "none"))

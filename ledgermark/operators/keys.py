@@ -1,33 +1,33 @@
-"""Primary keys and versions. Each operator aggregates before it shuffles, so a hot key stays spread out."""
+"""Primary keys and versions. Each operator reduces before it shuffles, so a hot key stays spread out."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermark.functions.columns import ColumnOrName, named
+from ledgermark.functions.columns import named
 from ledgermark.operators.joins import attach
 from ledgermark.operators.sizing import measure
 
 
-def latest_per_key(rows: DataFrame, key: str, version: ColumnOrName, summed: Sequence[str] = ()) -> DataFrame:
-    """The row with the highest version of each non-null key. ``summed`` columns add up over all its rows."""
-    others = [name for name in rows.columns if name != key and name not in summed]
-    newest = F.max_by(F.struct(*others), version).alias("_newest")
-    keyed = rows.where(F.col(key).isNotNull()).groupBy(key)
-    merged = keyed.agg(newest, *[F.sum(name).alias(name) for name in summed])
-    return merged.select(key, "_newest.*", *summed).select(*rows.columns)
+def latest_per_key(rows: DataFrame, key: str, version: str) -> DataFrame:
+    """The row with the highest version of each non-null key; a null version is the lowest.
+
+    Spark applies the limit of one row per key before the shuffle as well.
+    """
+    age = F.row_number().over(Window.partitionBy(key).orderBy(F.desc_nulls_last(version)))
+    return rows.where(F.col(key).isNotNull()).withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
 
-def mark_repeats(rows: DataFrame, key: str, position: str) -> DataFrame:
-    """Add ``is_repeat``: whether another row with the same key has a lower position.
+def mark_first(rows: DataFrame, key: str, position: str) -> DataFrame:
+    """Add ``is_first``: whether the row has a key and no row with the same key has a lower position.
 
     Only keys and positions are shuffled to find the repeated keys, which are usually few.
     """
-    per_key = rows.groupBy(key).agg(*named(_rows=F.count("*"), _first=F.min(position)))
-    repeated = measure(per_key.where(F.col("_rows") > 1))
-    is_repeat = F.coalesce(F.col(position) > F.col("_first"), F.lit(False))
-    return attach(rows, repeated, [key], "_rows", "left").withColumn("is_repeat", is_repeat).drop("_first")
+    first = F.when(F.col(key).isNotNull(), F.min(position))
+    per_key = rows.groupBy(key).agg(*named(frequency=F.count("*"), _first=first, _is_contested=F.lit(True)))
+    contested = measure(per_key.where((F.col("frequency") > 1) | F.col("_first").isNull()))
+    is_first = F.col("_is_contested").isNull() | F.col(position).eqNullSafe(F.col("_first"))
+    marked = attach(rows, contested, [key], "frequency", "left").withColumn("is_first", is_first)
+    return marked.drop("_first", "_is_contested")
 
 
 def key_violations(rows: DataFrame, key: str, position: str) -> DataFrame:

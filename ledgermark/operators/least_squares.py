@@ -4,7 +4,7 @@ Spark reduces the rows to a matrix whose size depends only on the number of term
 with numpy.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 # Below this eigenvalue of their correlation matrix, features are collinear up to floating-point noise.
 _COLLINEAR = 1e-12
 
+# Turns the columns of a batch, with NaN for null, into the columns of its terms.
+Expansion = Callable[[Sequence[np.ndarray]], Iterable[np.ndarray]]
+
 
 class LinearFit(NamedTuple):
     """An ordinary least-squares fit. The arrays start with the intercept."""
@@ -63,22 +66,21 @@ def ordinary_least_squares(rows: DataFrame, features: Sequence[str], target: str
     return LinearFit(np.r_[means[-1] - slopes @ means[:-1], slopes], residual_deviation * unit_errors, size, r_squared)
 
 
-def cross_products(rows: DataFrame, pairs: Sequence[tuple[int, int]] = ()) -> np.ndarray:
-    """XᵀX, where X has the rows' non-null double columns followed by the product of each pair of them.
+def cross_products(rows: DataFrame, expand: Expansion, width: int) -> np.ndarray:
+    """XᵀX, where X holds the ``width`` terms that ``expand`` makes of the rows' double columns.
 
     For hundreds of terms one matrix product per Arrow batch is far faster than a sum per pair of terms.
     Each task emits one matrix, and Spark adds those up cell by cell.
     """
-    given = len(rows.columns)
-    width = given + len(pairs)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((width, width))
+        total, terms = np.zeros((width, width)), np.empty((width, 0))
         for batch in batches:
-            terms = np.empty((width, batch.num_rows))
-            terms[:given] = [column.to_numpy() for column in batch.columns]
-            for position, (left, right) in enumerate(pairs, given):
-                np.multiply(terms[left], terms[right], out=terms[position])
+            if terms.shape[1] != batch.num_rows:
+                terms = np.empty((width, batch.num_rows))
+            columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+            for position, term in enumerate(expand(columns)):
+                terms[position] = term
             total += terms @ terms.T
         cells = np.flatnonzero(np.triu(total))
         yield pa.record_batch({"cell": cells, "total": total.flat[cells]})

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermark.functions.columns import named
+from ledgermark.operators.factors import factor_name
 from ledgermark.operators.joins import attach, join_on, with_totals
 from ledgermark.operators.sizing import measure_stored
 from ledgermark.sources.scratch import checkpoint
@@ -42,7 +43,7 @@ def adjusted_means(
     solve = _solve_directly if levels.count <= max_direct_levels else _solve_iteratively
     size, effect = F.col("size"), F.col("effect")
     centred = with_totals(solve(equations, crossings), ["factor"], shift=F.sum(size * effect) / F.sum(size))
-    name = F.get(F.lit(list(factors)), "factor").alias("factor")
+    name = factor_name(factors).alias("factor")
     return centred.select(name, "level", "size", (mean + effect - F.col("shift")).alias("adjusted_mean"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermark.functions.columns import named
+from ledgermark.operators.joins import with_totals
 
 
 def column_profile(rows: DataFrame, primary_key: str | None = None) -> DataFrame:
@@ -42,6 +43,23 @@ def value_ranges(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.agg(F.array(*ranges).alias("ranges")).select(F.inline("ranges"))
 
 
+def spelling_variants(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each ``label`` that differs from a ``usual_label`` only in case, outer spaces or Unicode form.
+
+    The usual label is the most frequent of its spellings, and the first by code point among equals.
+    """
+    cells = rows.unpivot([], list(columns), "column_name", "label").where(F.col("label").isNotNull())
+    counts = cells.groupBy("column_name", "label").agg(F.count("*").alias("frequency"))
+    spellings = counts.withColumn("_word", F.collate(F.trim("label"), "UNICODE_CI"))
+    compared = with_totals(
+        spellings,
+        ["column_name", "_word"],
+        usual_label=F.min_by("label", F.struct(-F.col("frequency"), "label")),
+        usual_frequency=F.max("frequency"),
+    )
+    return compared.where(F.col("label") != F.col("usual_label")).drop("_word")
+
+
 def _profile_alike(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Profile columns of one type in a single pass."""
     value, frequency = F.col("value"), F.col("frequency")

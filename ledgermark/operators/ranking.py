@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermark.functions.columns import ascending, descending
-from ledgermark.operators.cumulative import totals_before, value_counts
-from ledgermark.operators.joins import attach, join_on, with_totals
+from ledgermark.functions.columns import ascending, descending, named
+from ledgermark.operators.cumulative import cumulative_counts, totals_before, value_counts
+from ledgermark.operators.joins import attach, with_totals
 from ledgermark.operators.sizing import Measured, measure
 from ledgermark.sources.scratch import checkpoint
 
@@ -43,14 +43,20 @@ def extremes_per_group(summary: DataFrame, by: Sequence[str], metric: str, rank:
 def outermost_rows(rows: DataFrame, by: Sequence[str], metric: str, n: int) -> DataFrame:
     """The rows that fewer than ``n`` of their group exceed (``is_highest``) or undercut (``is_lowest``).
 
-    Meant for raw rows, where a group or a tie can be huge: the rows are compared with their group's
-    cut-off values instead of being ranked. Rows without a metric are left out.
+    Meant for raw rows, where a group or a tie can be huge, so the rows are never sorted: a cheap bound
+    discards nearly all of them, and the rest are judged by counts of their values. Rows without a
+    metric are left out.
     """
-    rows = rows.where(F.col(metric).isNotNull())
-    flagged = attach(rows, _cut_offs(rows, by, metric, n), by, "frequency").withColumns(
-        {"is_highest": F.col(metric) >= F.col("_high"), "is_lowest": F.col(metric) <= F.col("_low")}
-    )
-    return flagged.where(F.col("is_highest") | F.col("is_lowest")).drop("_high", "_low")
+    value = F.col(metric)
+    rows = rows.where(value.isNotNull())
+    bounded = attach(rows, _inner_range(rows, by, metric, n), by, "frequency")
+    is_inside = F.coalesce((value > F.col("_low")) & (value < F.col("_high")), F.lit(False))
+    candidates = checkpoint(bounded.where(~is_inside).select(*rows.columns))
+
+    counts = cumulative_counts(candidates, by, metric)
+    flags = named(is_highest=F.col("above") < n, is_lowest=F.col("below") < n)
+    outermost = counts.rows.select(*by, metric, "frequency", *flags).where("is_highest OR is_lowest")
+    return attach(candidates, counts.reshaped(outermost), [*by, metric], "frequency")
 
 
 def top_k(rows: DataFrame, metric: str, k: int, tie_break: Sequence[str] = ()) -> DataFrame:
@@ -79,18 +85,36 @@ def rank_all(
     return attach(rows, values.reshaped(ranks), [metric], "frequency")
 
 
+def rank_summary(summary: DataFrame, **metrics: str) -> DataFrame:
+    """Add, under each keyword, a summary's table-wide rank by that metric; null where the metric is."""
+    measured = measure(summary)
+    ranked = measured.rows
+    for rank, metric in metrics.items():
+        if measured.is_small:
+            position = rank_in_group([], [F.desc_nulls_last(metric)]).cast("bigint")
+            ranked = ranked.withColumn(rank, F.when(F.col(metric).isNotNull(), position))
+        else:
+            ranked = rank_all(ranked, metric, rank, rank_nulls=False)
+    return ranked
+
+
 def _up_to_rank(rows: DataFrame, position: Column, n: int, rank: str) -> DataFrame:
     # Filtering on the bare rank lets Spark cut each group before the shuffle.
     kept = rows.withColumn(rank, position).where(F.col(rank) <= n)
     return kept.withColumn(rank, F.col(rank).cast("bigint"))
 
 
-def _cut_offs(rows: DataFrame, by: Sequence[str], metric: str, n: int) -> Measured:
-    def first_rows(order: Sequence[Column]) -> DataFrame:
-        position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-        return _up_to_rank(rows.select(*by, metric), position, n, "_position")
+def _inner_range(rows: DataFrame, by: Sequence[str], metric: str, n: int) -> Measured:
+    """Per group, values ``_low`` and ``_high`` that at least ``n`` rows reach; null if it has too few values.
 
-    high = first_rows(descending(metric)).groupBy(*by).agg(F.min(metric).alias("_high"))
-    low = first_rows(ascending(metric)).groupBy(*by).agg(F.max(metric).alias("_low"))
-    sizes = rows.groupBy(*by).agg(F.count("*").alias("frequency"))
-    return measure(join_on(join_on(high, low, by), sizes, by))
+    The values are dealt into a few buckets. The nth highest bucket maximum is reached by n rows, and
+    likely by not many more.
+    """
+    bucket = F.pmod(F.hash(metric), F.lit(3 * n))
+    buckets = rows.groupBy(*by, bucket).agg(*named(rows=F.count("*"), low=F.min(metric), high=F.max(metric)))
+    bounds = named(
+        frequency=F.sum("rows"),
+        _low=F.get(F.sort_array(F.collect_list("low")), n - 1),
+        _high=F.get(F.sort_array(F.collect_list("high"), asc=False), n - 1),
+    )
+    return measure(buckets.groupBy(*by).agg(*bounds))

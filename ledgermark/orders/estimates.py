@@ -11,8 +11,8 @@ from ledgermark.functions.labels import label_values
 from ledgermark.operators.summaries import frequent_groups
 from ledgermark.orders.revenue import SERIES
 
-# The quantile sketch is off by at most one part in this many of a group's orders.
-_QUANTILE_ACCURACY = 1000
+# The sketch is off by one part in this many of a group's orders, and by up to as much again from rounding ranks.
+_QUANTILE_ACCURACY = 2000
 
 # 2^15 registers give a standard error of 0.6%, so even among millions of groups none is off by 5%.
 _DISTINCT_SKETCH_BITS = 15

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermark.functions.columns import named
+from ledgermark.functions.columns import ascending, descending, named
+from ledgermark.functions.labels import first_match
 from ledgermark.functions.money import MONEY, charged_fees, money_sum, net_revenue
 from ledgermark.functions.numbers import ratio
 from ledgermark.operators import summaries, trends
+from ledgermark.operators.cumulative import totals_before
 from ledgermark.operators.joins import with_totals
-from ledgermark.operators.ranking import outermost_rows, peak_rows, rank_all
+from ledgermark.operators.ranking import outermost_rows, peak_rows, rank_all, rank_summary
+from ledgermark.operators.sizing import measure
 from ledgermark.orders.revenue import SERIES, client_orders, monthly_series, revenue_by, with_month_start
 from ledgermark.sources.scratch import checkpoint
 
@@ -85,10 +88,9 @@ def revenue_after_fee_rates(orders: DataFrame) -> DataFrame:
 
 def volume_vs_revenue(orders: DataFrame, item: str = "product_line") -> DataFrame:
     """Each item's rank by units beside its rank by net revenue, with its revenue per unit."""
-    items = checkpoint(orders.groupBy(item).agg(*named(total_quantity=F.sum("quantity"), net_revenue=net_revenue())))
-    items = rank_all(items, "total_quantity", "quantity_rank", rank_nulls=False)
-    items = rank_all(items, "net_revenue", "revenue_rank", rank_nulls=False)
-    return items.withColumn("revenue_per_unit", ratio("net_revenue", "total_quantity"))
+    items = orders.groupBy(item).agg(*named(total_quantity=F.sum("quantity"), net_revenue=net_revenue()))
+    ranked = rank_summary(items, quantity_rank="total_quantity", revenue_rank="net_revenue")
+    return ranked.withColumn("revenue_per_unit", ratio("net_revenue", "total_quantity"))
 
 
 def rank_consistency(orders: DataFrame) -> DataFrame:
@@ -137,6 +139,29 @@ def order_value_rank(orders: DataFrame) -> DataFrame:
     return rank_all(orders.select("order_number", "total"), "total", "value_rank", dense=True, rank_nulls=False)
 
 
+def warehouse_revenue_concentration(orders: DataFrame) -> DataFrame:
+    """How few warehouses earn how much: each one's position, running share and class, best first.
+
+    Class A makes up the first 80% of net revenue, B the next 15%, and C the rest. Only warehouses with a
+    positive revenue take part.
+    """
+    revenue = F.col("net_revenue")
+    earning = measure(revenue_by(orders, "warehouse").where(revenue > 0))
+    best_first = descending("net_revenue") + ascending("warehouse")
+    ranked = totals_before(earning, [], best_first, better=F.lit(1), earned_before=revenue).rows
+    earned_before, overall = F.col("earned_before"), earning.rows.agg(F.sum(revenue)).scalar()
+    classes = [(earned_before * 100 < overall * percent, label) for percent, label in ((80, "A"), (95, "B"))]
+    return ranked.select(
+        "warehouse",
+        "net_revenue",
+        *named(
+            position=F.col("better") + 1,
+            cumulative_share=ratio(earned_before + revenue, overall),
+            revenue_class=first_match(classes, "C"),
+        ),
+    )
+
+
 def revenue_cube(orders: DataFrame) -> DataFrame:
     """Orders, units and net revenue by every combination of warehouse, line, client type and month."""
     subtotals = summaries.cube(

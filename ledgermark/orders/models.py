@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgermark.functions.columns import named
 from ledgermark.functions.labels import label_values
 from ledgermark.operators.clustering import cluster_mixes
-from ledgermark.operators.factors import line_fit
+from ledgermark.operators.factors import pair_moments, with_line_fit
 
 # By how much a warehouse may be nearer to another segment's mix than to its own.
 _SEGMENT_TOLERANCE = 0.0009
@@ -16,10 +16,12 @@ def price_elasticity(orders: DataFrame) -> DataFrame:
     """Per line and client type, the log-log slope of order size on unit price; null if prices do not vary."""
     priced = orders.where((F.col("quantity") > 0) & (F.col("unit_price") > 0))
     logs = priced.withColumns({"log_price": F.log("unit_price"), "log_quantity": F.log("quantity")})
-    fit = line_fit(F.col("log_price"), F.col("log_quantity"))
-    return logs.groupBy("product_line", "client_type").agg(
-        *named(order_count=fit["size"], elasticity=fit["slope"], intercept=fit["intercept"])
+    x, y = F.col("log_price"), F.col("log_quantity")
+    groups = logs.groupBy("product_line", "client_type").agg(
+        *named(moments=pair_moments(x, y), mean_x=F.avg(x), mean_y=F.avg(y))
     )
+    fit = named(order_count=F.col("size"), elasticity=F.col("slope"), intercept=F.expr("mean_y - slope * mean_x"))
+    return with_line_fit(groups, "moments").select("product_line", "client_type", *fit)
 
 
 def warehouse_segments(orders: DataFrame, k: int = 4) -> DataFrame:

@@ -11,9 +11,9 @@ from ledgermark.functions.columns import named
 from ledgermark.functions.labels import label_values
 from ledgermark.functions.money import CENT, MONEY
 from ledgermark.operators.keys import key_violations, latest_per_key
-from ledgermark.operators.profile import column_profile
+from ledgermark.operators.profile import column_profile, spelling_variants
 from ledgermark.schemas import ORDER_COLUMNS, ORDER_FIELDS
-from ledgermark.sources.records import split_lines
+from ledgermark.sources.records import text_records
 
 # What the ledger is meant to hold: its first and last day, the client types, and each method's fee rate.
 REPORTING_PERIOD = (date(2021, 6, 1), date(2021, 8, 31))
@@ -54,8 +54,8 @@ def order_key_violations(lines: DataFrame) -> DataFrame:
 
     Every well-formed line counts, whether or not its values fit their types.
     """
-    records = split_lines(lines, ORDER_FIELDS).where(~F.col("is_skipped") & ~F.col("is_malformed"))
-    violations = key_violations(records.select("line_id", *ORDER_COLUMNS), "order_number", "line_id")
+    records = text_records(lines, ORDER_FIELDS).select("line_id", *ORDER_COLUMNS)
+    violations = key_violations(records, "order_number", "line_id")
     return violations.withColumnRenamed("first_position", "first_line_id")
 
 
@@ -72,3 +72,9 @@ def feed_ledger_differences(ledger: DataFrame, feed: DataFrame) -> DataFrame:
     return pairs.select(
         "order_number", "message_id", *named(changed_columns=F.concat_ws(",", *changed), total_change=total_change)
     )
+
+
+def order_label_variants(orders: DataFrame) -> DataFrame:
+    """Labels that the reports list apart although they are just another spelling of a more common one."""
+    variants = spelling_variants(orders, ["warehouse", "client_type", "product_line", "payment"])
+    return variants.withColumnsRenamed({"frequency": "order_count", "usual_frequency": "usual_order_count"})

@@ -116,6 +116,11 @@ def order_value_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.order_value_rank(read_table(spark, data_dir, "order_ledger"))
 
 
+def warehouse_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouses by falling net revenue, with their running share and an A, B or C class."""
+    return insights.warehouse_revenue_concentration(read_table(spark, data_dir, "order_ledger"))
+
+
 def calendar_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly net revenue over several years, against the month directly before."""
     return history.calendar_revenue_trend(read_table(spark, data_dir, "order_history"))
@@ -156,6 +161,11 @@ def order_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.order_column_profile(read_table(spark, data_dir, "order_ledger"))
 
 
+def order_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels that split report rows because they differ only in case, spaces or Unicode form."""
+    return quality.order_label_variants(read_table(spark, data_dir, "order_ledger"))
+
+
 def order_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and repeated order numbers across the delivered files."""
     return quality.order_key_violations(read_table(spark, data_dir, "order_csv_lines"))

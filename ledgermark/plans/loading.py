@@ -9,16 +9,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermark.operators.keys import mark_repeats
+from ledgermark.operators.keys import mark_first
 from ledgermark.plans.parallel import run_together
-from ledgermark.schemas import LINE_COLUMNS, ORDER_COLUMNS, ORDER_FIELDS, STUDENT_COLUMNS, STUDENT_FIELDS, Field
+from ledgermark.schemas import ORDER_COLUMNS, ORDER_FIELDS, STUDENT_COLUMNS, STUDENT_FIELDS, Field
 from ledgermark.sources.lines import delivered_lines, delivery_signature
-from ledgermark.sources.records import check_lines, invalid_lines
-from ledgermark.sources.scratch import cached
+from ledgermark.sources.records import diagnosed, first_field, is_skipped, is_valid, typed_records
 from ledgermark.sources.store import Store
 
 ORDERS, STUDENTS, QUARANTINE = "orders", "students", "quarantine"
 
+# The reason under which a valid line is quarantined.
+REPEATED = "order_number: repeated"
+
 
 def process_delivery(
     spark: SparkSession, delivery: str, output: str | None, job: Callable[[Store, DataFrame], None]
@@ -43,35 +45,40 @@ def load_students(spark: SparkSession, delivery: str, output: str | None = None)
 
 
 def write_orders(store: Store, lines: DataFrame) -> None:
-    """Split order lines into the typed table and the quarantine, parsing them once."""
-    with cached(check_lines(lines, ORDER_FIELDS)) as checked:
-        records = mark_repeats(checked.where("is_valid"), "order_number", "line_id")
-        run_together(
-            lines.sparkSession,
-            lambda: store.replace(ORDERS, records.where(~F.col("is_repeat")).select(*ORDER_COLUMNS)),
-            lambda: store.replace(QUARANTINE, rejected_orders(checked, records)),
-        )
+    """Write order lines as the typed table and the quarantine."""
+    loaded, rejected = sort_order_lines(lines)
+    _write(store, ORDERS, loaded.select(*ORDER_COLUMNS), rejected)
 
 
 def write_students(store: Store, lines: DataFrame) -> None:
-    """Split student lines into the typed table and the quarantine, parsing them once."""
-    with cached(check_lines(lines, STUDENT_FIELDS)) as checked:
-        run_together(
-            lines.sparkSession,
-            lambda: store.replace(STUDENTS, checked.where("is_valid").select("line_id", *STUDENT_COLUMNS)),
-            lambda: store.replace(QUARANTINE, invalid_lines(checked)),
-        )
+    """Write student lines as the typed table and the quarantine."""
+    loaded = typed_records(lines.where(~is_skipped() & is_valid(STUDENT_FIELDS)), STUDENT_FIELDS)
+    _write(store, STUDENTS, loaded.select("line_id", *STUDENT_COLUMNS), _invalid_lines(lines, STUDENT_FIELDS))
 
 
-def rejected_orders(checked: DataFrame, records: DataFrame) -> DataFrame:
-    """Quarantine rows for the invalid lines and for the valid records marked as repeats."""
-    repeats = records.where("is_repeat").select(*LINE_COLUMNS, F.lit("order_number: repeated").alias("reason"))
-    return invalid_lines(checked).unionByName(repeats, allowMissingColumns=True)
+def sort_order_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the lines that are not skipped into typed orders and quarantine rows, for faults or as repeats."""
+    keyed = lines.where(~is_skipped()).withColumn("_key", F.when(is_valid(ORDER_FIELDS), first_field()))
+    marked = mark_first(keyed, "_key", "line_id")
+    reason = F.when(F.col("reason") != "", F.col("reason")).otherwise(REPEATED)
+    return (
+        typed_records(marked.where("is_first").select(*lines.columns), ORDER_FIELDS),
+        diagnosed(marked.where(~F.col("is_first")), ORDER_FIELDS).withColumn("reason", reason),
+    )
 
 
 def validate_columns(lines: DataFrame, fields: Sequence[Field], output: str | None = None) -> DataFrame:
     """Quarantine the lines that break their declared types, and list each fault for the sender to repair."""
     store = Store(lines.sparkSession, output)
     with store.update():
-        quarantined = store.replace(QUARANTINE, invalid_lines(check_lines(lines, fields)))
+        quarantined = store.replace(QUARANTINE, _invalid_lines(lines, fields))
     return quarantined.select("line_id", "file_name", "line_no", F.inline("faults"))
+
+
+def _invalid_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    return diagnosed(lines.where(~is_skipped() & ~is_valid(fields)), fields)
+
+
+def _write(store: Store, table: str, loaded: DataFrame, rejected: DataFrame) -> None:
+    # Matching the lines twice costs less than caching them in between.
+    run_together(loaded.sparkSession, lambda: store.replace(table, loaded), lambda: store.replace(QUARANTINE, rejected))

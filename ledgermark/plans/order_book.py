@@ -59,8 +59,7 @@ def revise(orders: KeyedTable, messages: DataFrame, ledger: DataFrame | None = N
             return
         known = orders.lookup(newest.select(KEY))
         if ledger is not None:
-            unranked = known.unionByName(_ledger_versions(ledger, newest))
-            known = latest_per_key(unranked, KEY, F.struct(VERSION))
+            known = latest_per_key(known.unionByName(_ledger_versions(ledger, newest)), KEY, VERSION)
         paired = newest.join(known.select(KEY, F.struct("*").alias("old")), KEY, "left")
         is_newer = F.coalesce(F.col(VERSION) > F.col("old")[VERSION], F.lit(True))
         with cached(paired.where(is_newer)) as changes:

@@ -8,7 +8,8 @@ answers AS (
     FROM {{score_by_study_band}}
     UNION ALL BY NAME
     SELECT 'exam_leaderboard' AS report,
-           row_number() OVER (ORDER BY exam_rank, attendance, hours_studied, sleep_hours, tutoring_sessions) AS row_no, *
+           row_number() OVER (ORDER BY exam_rank, attendance, hours_studied, sleep_hours, tutoring_sessions) AS row_no,
+           *
     FROM {{exam_leaderboard}}
     UNION ALL BY NAME
     SELECT 'score_by_tutoring' AS report,

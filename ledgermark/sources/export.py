@@ -15,7 +15,7 @@ from pyspark.sql.types import NumericType, StructType
 from ledgermark.functions.columns import named
 from ledgermark.sources.files import Folder
 from ledgermark.sources.lines import number_lines, read_text, with_positions
-from ledgermark.sources.records import QUOTED_TEXT
+from ledgermark.sources.patterns import CELL
 from ledgermark.sources.scratch import stage
 from ledgermark.sources.store import Store
 
@@ -73,9 +73,9 @@ def read_records(spark: SparkSession, exports: Mapping[str, str]) -> DataFrame:
 
 def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
     """Add the leading fields of each ``csv_line`` as the typed columns of ``schema``."""
-    any_cell, values = f'"{QUOTED_TEXT}"|[^,]*+', {}
+    values = {}
     for position, field in enumerate(schema):
-        cell = F.regexp_extract("csv_line", rf"\A(?:(?:{any_cell}),){{{position}}}+({any_cell})", 1)
+        cell = F.regexp_extract("csv_line", rf"\A(?:{CELL},){{{position}}}+({CELL})", 1)
         unquoted = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
         text = F.when(cell.startswith('"'), unquoted).when(cell != NULL_TEXT, cell)
         values[field.name] = text.cast(field.dataType)

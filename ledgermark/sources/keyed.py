@@ -42,12 +42,15 @@ class KeyedTable:
         parts = [join_on(part, keys, wanted.columns, "left_semi") for part in self._store.read_parts(self._name)]
         return self._current(parts).drop(_REMOVED)
 
-    def upsert(self, rows: DataFrame, clear: DataFrame | None = None) -> None:
-        """Replace what is stored under the keys of ``rows``. Keys in ``clear`` lose their old rows as well."""
+    def upsert(self, rows: DataFrame, clear: DataFrame | None = None) -> DataFrame:
+        """Replace what is stored under the keys of ``rows``, and return those rows as written.
+
+        Keys in ``clear`` lose their old rows even if there are no new ones.
+        """
         change = rows.withColumn(_REMOVED, F.lit(False))
         if clear is not None and self.exists:
             change = change.unionByName(clear.withColumn(_REMOVED, F.lit(True)), allowMissingColumns=True)
-        self._append(change)
+        return self._current([self._append(change)]).drop(_REMOVED)
 
     def add(self, amounts: DataFrame, row_count: str) -> DataFrame:
         """Add one row of signed amounts per key to the stored sums, and return the keys touched.

@@ -23,7 +23,10 @@ _BLOCK = ["file_name", "_block_start"]
 
 
 def read_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Every line under a path with its file and block. Lines end at a line feed; carriage returns stay."""
+    """Every line under a path with its file and block.
+
+    Lines end at a line feed. Carriage returns stay, and a file's byte order mark is dropped.
+    """
     text = reader.options(lineSep="\n", recursiveFileLookup=True).text(str(path))
     return text.selectExpr(
         "_metadata.file_path AS file_name", "_metadata.file_block_start AS _block_start", "value AS raw_line"

@@ -1,120 +1,104 @@
 """Strict parsing of delivered CSV lines against declared fields.
 
 Spark's CSV reader is too forgiving for a load: it repairs broken quoting, ignores text widths, and
-takes ``2021-7-4`` or ``1e3``. Here each line is checked with column expressions, so that every fault
-can be named and nothing is altered silently.
+takes ``2021-7-4`` or ``1e3``. Here one pattern match sorts the lines into valid and invalid ones. Only
+the valid are then converted, and only the invalid are examined field by field.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, DoubleType, IntegerType
 
 from ledgermark.functions.columns import named
-from ledgermark.functions.numbers import finite
+from ledgermark.functions.labels import first_match
 from ledgermark.schemas import LINE_COLUMNS, Field
+from ledgermark.sources import patterns
 
-# The inside of a double-quoted field. Possessive, so that a field of any length matches without recursion.
-QUOTED_TEXT = r'(?:[^"]++|"")*+'
 
-# The only accepted notation of each type, after outer spaces are dropped. There is no year 0.
-_NOTATIONS = {
-    DateType: r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
-    IntegerType: r"[+-]?[0-9]+",
-    DecimalType: r"[+-]?[0-9]+(?:[.][0-9]+)?",
-    DoubleType: r"[+-]?[0-9]+(?:[.][0-9]+)?",
-}
+def line_text() -> Column:
+    """The ``raw_line`` of a line table without its final carriage return, if any."""
+    return F.expr("IF(endswith(raw_line, chr(13)), left(raw_line, length(raw_line) - 1), raw_line)")
 
 
-def split_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Add ``is_skipped``, ``is_malformed`` and each field's unquoted text, null if empty, to a line table.
+def is_skipped() -> Column:
+    """Whether a row of a line table is a header or an empty line."""
+    return (F.col("line_no") == 1) | F.col("raw_line").isin("", "\r")
 
-    Headers and empty lines are skipped. A line is malformed unless it has exactly the declared number
-    of fields, each free of quotes or quoted as a whole with inner quotes doubled.
-    """
-    raw, line, cells = F.col("raw_line"), F.col("_line"), F.col("_cells")
-    stripped = lines.withColumn("_line", F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw))
-    cell = f'(?:"{QUOTED_TEXT}"|[^",]*+)'
-    content = f'"?+((?<="){QUOTED_TEXT}|[^,]*+)"?+,'
-    found = F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"\A{cell}(?:,{cell})*+\z"), F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(content), 1)
-    )
-    is_skipped = (F.col("line_no") == 1) | (line == "")
-    split = _computed_once(stripped.withColumn("is_skipped", is_skipped), _cells=F.when(~is_skipped, found))
-    return split.select(
-        *LINE_COLUMNS,
-        "is_skipped",
-        (~F.col("is_skipped") & ~F.array_size(cells).eqNullSafe(len(fields))).alias("is_malformed"),
-        *[_cell_text(position).alias(field.name) for position, field in enumerate(fields)],
-    )
 
+def is_valid(fields: Sequence[Field]) -> Column:
+    """Whether a line has exactly the declared fields and each of them fits."""
+    return line_text().rlike(patterns.valid_record(fields))
 
-def check_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Add ``is_skipped``, ``is_valid``, the typed fields and ``faults`` to a line table.
 
-    ``faults`` lists a ``column_name`` and a ``reason`` for everything wrong with an invalid line:
-    ``malformed`` (for the line as a whole), ``missing_key``, ``too_long``, ``unparsable`` or ``out_of_range``.
-    It is null for skipped and valid lines.
-    """
-    typed = split_lines(lines, fields).withColumns({_typed(field): _typed_value(field) for field in fields})
-    malformed = F.col("is_malformed")
-    any_fault = F.greatest(malformed, *[_is_faulty(field) for field in fields])
-    judged = typed.withColumn("is_valid", ~F.col("is_skipped") & ~any_fault)
-    field_faults = [F.when(_is_faulty(field), _fault(field.name, _reason(field))) for field in fields]
-    faults = F.when(malformed, F.array(_fault(None, F.lit("malformed")))).when(
-        ~F.col("is_skipped") & ~F.col("is_valid"), F.array_compact(F.array(*field_faults))
-    )
-    values = [F.col(_typed(field)).alias(field.name) for field in fields]
-    return judged.select(*LINE_COLUMNS, "is_skipped", "is_valid", faults.alias("faults"), *values)
+def first_field() -> Column:
+    """The unquoted text of a well-formed line's first field, without splitting the others."""
+    line = F.col("raw_line")
+    quoted = F.replace(F.regexp_extract(line, patterns.CELL_CONTENT, 1), F.lit('""'), F.lit('"'))
+    return F.when(line.startswith('"'), quoted).otherwise(F.substring_index(line, ",", 1))
 
 
-def invalid_lines(checked: DataFrame) -> DataFrame:
-    """The invalid lines of ``check_lines``, unchanged, with their ``faults`` and those as one ``reason``."""
-    described = F.transform("faults", lambda fault: F.concat_ws(": ", fault.column_name, fault.reason))
-    invalid = checked.where(~F.col("is_skipped") & ~F.col("is_valid"))
-    return invalid.select(*LINE_COLUMNS, F.array_join(described, "; ").alias("reason"), "faults")
+def typed_records(valid_lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Add the typed fields to valid lines. An empty field is null, and text keeps its spaces."""
+    converted = {field.name: F.col(field.name).try_cast(field.type) for field in fields if not field.width}
+    return _with_texts(valid_lines, fields).withColumns(converted)
 
 
-def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns behind a generator, which stops Spark from copying their expressions into filters."""
-    return rows.select("*", F.inline(F.array(F.struct(*named(**columns)))))
+def text_records(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """The lines that have the declared number of fields, with each one's text whether or not it fits."""
+    return _with_texts(lines.where(~is_skipped() & _has_fields(len(fields))), fields)
 
 
-def _cell_text(position: int) -> Column:
-    return F.expr(f"""IF(get(_cells, {position}) != '', replace(get(_cells, {position}), '""', '"'), NULL)""")
+def diagnosed(rejected_lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Lines as quarantine rows: unchanged, with their ``faults`` and those written out as one ``reason``.
+
+    A fault is a ``column_name`` with ``missing_key``, ``too_long``, ``unparsable`` or ``out_of_range``. Broken
+    quoting or a wrong number of fields is the single fault ``malformed``, without a column.
+    """
+    judged = F.transform(_cells(), lambda cell, position: _fault(cell, position, fields))
+    in_fields = F.filter(judged, lambda fault: fault.reason.isNotNull())
+    in_line = F.array(F.struct(*named(column_name=F.lit(None).cast("string"), reason=F.lit("malformed"))))
+    checked = rejected_lines.withColumn("faults", F.when(_has_fields(len(fields)), in_fields).otherwise(in_line))
+    described = F.transform("faults", lambda fault: F.concat_ws(": ", fault.column_name, fault.reason))
+    return checked.select(*LINE_COLUMNS, F.array_join(described, "; ").alias("reason"), "faults")
 
 
-def _typed(field: Field) -> str:
-    return f"_typed_{field.name}"
+def _fault(cell: Column, position: Column, fields: Sequence[Field]) -> Column:
+    """The name of the field at a position and what is wrong with this text for it; null if nothing is."""
 
+    def declared(attribute: str) -> Column:
+        return F.get(F.lit([getattr(field, attribute) for field in fields]), position)
 
-def _has_notation(field: Field) -> Column:
-    return F.col(field.name).rlike(rf"\A *+{_NOTATIONS[type(field.type)]} *+\z")
+    def matches(pattern: str) -> Column:
+        return cell.rlike(rf"\A *+{pattern} *+\z")
 
+    cases = [(cell == "", F.when(declared("is_key"), "missing_key")), (F.length(cell) > declared("width"), "too_long")]
+    for kind in dict.fromkeys(field.type for field in fields if not field.width):
+        has_kind = position.isin([place for place, field in enumerate(fields) if field.type == kind])
+        reason = F.when(matches(patterns.notation(kind)), "out_of_range").otherwise("unparsable")
+        cases.append((has_kind & ~matches(patterns.in_range(kind)), reason))
+    return F.struct(*named(column_name=declared("name"), reason=first_match(cases)))
 
-def _typed_value(field: Field) -> Column:
-    """The field's value, or null if its text is missing or does not fit."""
-    text = F.col(field.name)
-    if field.width is not None:
-        return F.when(F.length(text) <= field.width, text)
-    value = F.when(_has_notation(field), F.trim(text).try_cast(field.type))
-    return finite(value) if field.type == DoubleType() else value
 
+def _has_fields(count: int) -> Column:
+    return line_text().rlike(patterns.well_formed(count))
 
-def _is_faulty(field: Field) -> Column:
-    has_no_value = F.col(_typed(field)).isNull()
-    return has_no_value if field.is_key else has_no_value & F.col(field.name).isNotNull()
 
+def _cells() -> Column:
+    """The fields of a well-formed line without their outer quotes; inner quotes are still doubled."""
+    return F.regexp_extract_all(F.concat(line_text(), F.lit(",")), F.lit(patterns.CELL_CONTENT), 1)
 
-def _reason(field: Field) -> Column:
-    missing = F.when(F.col(field.name).isNull(), "missing_key")
-    if field.width is not None:
-        return missing.otherwise("too_long")
-    if field.type == DateType():
-        return missing.otherwise("unparsable")
-    return missing.when(_has_notation(field), "out_of_range").otherwise("unparsable")
 
+def _with_texts(well_formed_lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Add each field's text, using Spark's CSV parser, which is exact and fast once a line is known to be sound.
 
-def _fault(column_name: str | None, reason: Column) -> Column:
-    return F.struct(*named(column_name=F.lit(column_name).cast("string"), reason=reason))
+    That parser reserves the characters U+0000 and U+FFFF, so the rare line with one passes it percent-encoded.
+    """
+    line = line_text()
+    encoded = F.replace(F.replace(F.url_encode(line), F.lit("%2C"), F.lit(",")), F.lit("%22"), F.lit('"'))
+    all_text = ", ".join(f"{field.name} string" for field in fields)
+    parsed = well_formed_lines.withColumn("_encoded", line.contains("\x00") | line.contains("\uffff")).withColumn(
+        "_texts", F.from_csv(F.when(F.col("_encoded"), encoded).otherwise(line), all_text, {"escape": '"'})
+    )
+    texts = [f"IF(_encoded, url_decode(_texts.{name}), _texts.{name}) AS {name}" for name, *_ in fields]
+    return parsed.selectExpr(*well_formed_lines.columns, *texts)

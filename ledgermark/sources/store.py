@@ -51,6 +51,11 @@ class Store:
         """The folders that currently make up an output, oldest first."""
         return [self._root / folder for folder in self._outputs[name]["folders"]]
 
+    def unused_folders(self) -> list[str]:
+        """What earlier runs superseded or left unfinished, for the owner to remove while no job is running."""
+        written = [f"{name}/{folder}" for name in self.names() for folder in self._root.file_sizes(f"{name}/v*")]
+        return [self._root / folder for folder in written if folder not in self._in_use()]
+
     def sizes(self, name: str) -> list[int]:
         """The bytes in each of an output's ``folders``."""
         return [self._root.size(folder) for folder in self._outputs[name]["folders"]]
@@ -75,6 +80,7 @@ class Store:
         ``mark`` records which input has been applied, so that a restart can tell. Reads inside the block
         already see its writes.
         """
+        earlier = set(self._last_needed)
         self.version += 1
         try:
             yield
@@ -84,6 +90,8 @@ class Store:
             self._root.publish_text(version_file, json.dumps(state, indent=1))
         except BaseException:
             self._load()
+            for unfinished in set(self._last_needed) - earlier - self._in_use():
+                self._discard(unfinished)
             raise
         self._last_needed[version_file] = self.version
         self._discard_superseded()
@@ -113,11 +121,17 @@ class Store:
         self.mark: Any = state.get("mark")
         self._outputs: dict[str, dict] = state.get("outputs", {})
 
+    def _in_use(self) -> set[str]:
+        return {folder for output in self._outputs.values() for folder in output["folders"]}
+
     def _discard_superseded(self) -> None:
-        in_use = {folder for output in self._outputs.values() for folder in output["folders"]}
+        in_use = self._in_use()
         for name, last_needed in list(self._last_needed.items()):
             if name in in_use:
                 self._last_needed[name] = self.version
             elif self.version - last_needed > KEPT_VERSIONS:
-                self._root.discard(name)
-                del self._last_needed[name]
+                self._discard(name)
+
+    def _discard(self, name: str) -> None:
+        self._root.discard(name)
+        del self._last_needed[name]

@@ -1,23 +1,23 @@
 """Loading order files as they arrive."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermark.functions.columns import named
-from ledgermark.operators.keys import mark_repeats
-from ledgermark.plans.loading import QUARANTINE, rejected_orders
+from ledgermark.plans.loading import QUARANTINE, REPEATED, sort_order_lines
 from ledgermark.plans.order_book import order_table
 from ledgermark.plans.parallel import run_together
-from ledgermark.schemas import LINE_COLUMNS, ORDER_COLUMNS, ORDER_FIELDS
+from ledgermark.schemas import LINE_COLUMNS, ORDER_COLUMNS
 from ledgermark.sources.keyed import KeyedTable
 from ledgermark.sources.lines import numbered
-from ledgermark.sources.records import check_lines
+from ledgermark.sources.records import first_field, is_skipped
 from ledgermark.sources.scratch import cached
 from ledgermark.sources.store import Store
 from ledgermark.streaming.runner import StreamJob
 
-_OUTCOMES = ("skipped", "invalid", "repeated", "loaded")
-
 
 class OrderLoader(StreamJob):
     """Load a stream of numbered lines into ``orders`` and ``quarantine``, with an account of every file.
@@ -33,19 +33,13 @@ class OrderLoader(StreamJob):
         self._account = KeyedTable(store, "file_account", ["file_name"])
 
     def apply(self, batch: DataFrame) -> None:
-        with cached(check_lines(batch, ORDER_FIELDS)) as checked:
-            arriving = checked.where("is_valid").select(*ORDER_COLUMNS, *LINE_COLUMNS)
-            rivals = self._orders.lookup(arriving.select("order_number")) if self._orders.exists else arriving.limit(0)
-            with cached(rivals):
-                contenders = arriving.withColumn("is_new", F.lit(True)).union(rivals.withColumn("is_new", F.lit(False)))
-                records = mark_repeats(contenders, "order_number", "line_id")
-                winners = records.where(F.col("is_new") & ~F.col("is_repeat")).select(*arriving.columns)
-                run_together(
-                    batch.sparkSession,
-                    lambda: self._orders.upsert(winners),
-                    lambda: self._quarantine.upsert(rejected_orders(checked, records)),
-                    lambda: self._account.add(_account_changes(checked, records), "line_count"),
-                )
+        lines = batch.select(*LINE_COLUMNS)
+        with self._stored_rivals(lines) as rivals:
+            loaded, rejected = sort_order_lines(lines.union(rivals))
+            _, quarantined = run_together(
+                batch.sparkSession, lambda: self._orders.upsert(loaded), lambda: self._quarantine.upsert(rejected)
+            )
+        self._account.add(_account_changes(lines, quarantined), "line_count")
 
     def result(self) -> DataFrame:
         return self._account.read()
@@ -58,6 +52,16 @@ class OrderLoader(StreamJob):
         """The invalid and repeated lines, each with its reason."""
         return self._quarantine.read()
 
+    @contextmanager
+    def _stored_rivals(self, lines: DataFrame) -> Iterator[DataFrame]:
+        """The lines of the stored orders whose numbers occur again."""
+        if not self._orders.exists:
+            yield lines.limit(0)
+            return
+        numbers = lines.select(first_field().alias("order_number")).distinct()
+        with cached(numbers), cached(self._orders.lookup(numbers).select(*LINE_COLUMNS)) as rivals:
+            yield rivals
+
 
 class OrderFileLoader(OrderLoader):
     """An ``OrderLoader`` for CSV files streamed with ``sources.lines.read_text``.
@@ -71,14 +75,11 @@ class OrderFileLoader(OrderLoader):
             super().apply(lines)
 
 
-def _account_changes(checked: DataFrame, records: DataFrame) -> DataFrame:
-    """Book every valid line as loaded, then move each repeat, new or stored, from loaded to repeated."""
-
-    def entries(rows: DataFrame, *amounts: Column) -> DataFrame:
-        return rows.select("file_name", *[amount.cast("int").alias(name) for name, amount in zip(_OUTCOMES, amounts)])
-
-    is_skipped, is_valid = F.col("is_skipped"), F.col("is_valid")
-    arrivals = entries(checked, is_skipped, ~is_skipped & ~is_valid, F.lit(0), is_valid)
-    repeats = entries(records.where("is_repeat"), *map(F.lit, (0, 0, 1, -1)))
-    sums = {name: F.sum(name) for name in _OUTCOMES}
-    return arrivals.union(repeats).groupBy("file_name").agg(*named(line_count=sum(sums.values()), **sums))
+def _account_changes(lines: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """What a batch adds to each file's counts. A stored order that is displaced lowers its file's ``loaded``."""
+    is_repeat = F.col("reason") == REPEATED
+    arrivals = lines.select("file_name", *named(line_count=F.lit(True), skipped=is_skipped()))
+    rejections = quarantined.select("file_name", *named(invalid=~is_repeat, repeated=is_repeat))
+    entries = arrivals.unionByName(rejections, allowMissingColumns=True)
+    counts = entries.groupBy("file_name").agg(*[F.count_if(name).alias(name) for name in entries.columns[1:]])
+    return counts.withColumn("loaded", F.expr("line_count - skipped - invalid - repeated"))

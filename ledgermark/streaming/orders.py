@@ -30,9 +30,11 @@ class CurrentOrders(StreamJob):
             )
             if self._orders.exists:
                 versions = versions.unionByName(self._orders.lookup(messages.select(KEY)))
+            counts = versions.groupBy(KEY).agg(F.sum("versions").alias("versions"))
+            current = latest_per_key(versions.drop("versions"), KEY, VERSION).join(counts, KEY)
             run_together(
                 batch.sparkSession,
-                lambda: self._orders.upsert(latest_per_key(versions, KEY, VERSION, summed=["versions"])),
+                lambda: self._orders.upsert(current),
                 lambda: quarantine_unnumbered(self.store, messages),
                 lambda: self._log.record(messages),
             )

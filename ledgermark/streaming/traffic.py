@@ -77,7 +77,8 @@ class SalesGaps(StreamJob):
 
         spans = with_totals(self._spans.read(), [], latest=F.max("last"))
         gaps = spans.where(self._is_gap(F.col("last"), F.coalesce("next_first", "latest")))
-        self.store.replace(self._GAPS, gaps.select(*SERIES, *named(gap_start=F.col("last"), gap_end=F.col("next_first"))))
+        ends = named(gap_start=F.col("last"), gap_end=F.col("next_first"))
+        self.store.replace(self._GAPS, gaps.select(*SERIES, *ends))
 
     def result(self) -> DataFrame:
         return self.store.read(self._GAPS)

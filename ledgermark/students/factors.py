@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 from ledgermark.functions.columns import named
 from ledgermark.functions.numbers import is_finite
-from ledgermark.operators.factors import associations, best_levels, level_statistics, variance_shares
+from ledgermark.operators.factors import (
+    associations,
+    best_levels,
+    factor_name,
+    level_statistics,
+    stack_levels,
+    variance_shares,
+)
+from ledgermark.operators.quantiles import quantiles
 from ledgermark.schemas import FACTORS, NUMERIC_FACTORS, TEXT_FACTORS
 
-# The quartile sketch is off by at most one part in this many of a group's students.
-_QUARTILE_ACCURACY = 500
-
 
 def score_by_factor_level(students: DataFrame, factors: Sequence[str] = FACTORS) -> DataFrame:
     """The number of students, mean score and standard deviation of every level of every factor."""
@@ -41,9 +46,10 @@ def factor_association(students: DataFrame, factors: Sequence[str] = NUMERIC_FAC
 
 
 def approx_score_quartiles(students: DataFrame, factors: Sequence[str] = TEXT_FACTORS) -> DataFrame:
-    """The score quartiles of every level of every text factor, within 0.2 of a percentile."""
-    cells = students.where(is_finite("exam_score")).unpivot("exam_score", list(factors), "factor", "level")
-    quartiles = F.percentile_approx("exam_score", [0.25, 0.5, 0.75], _QUARTILE_ACCURACY)
-    return cells.groupBy("factor", "level").agg(
-        *named(students=F.count("*"), score_p25=quartiles[0], score_p50=quartiles[1], score_p75=quartiles[2])
-    )
+    """The score quartiles of every level of every text factor.
+
+    Scores have so many ties that counting them is faster than sketching them, so the quartiles are exact.
+    """
+    cells = stack_levels(students.where(is_finite("exam_score")), [F.col(name) for name in factors], "exam_score")
+    quartiles = quantiles(cells, ["factor", "level"], "exam_score", score_p25=25, score_p50=50, score_p75=75)
+    return quartiles.withColumn("factor", factor_name(factors)).withColumnRenamed("size", "students")

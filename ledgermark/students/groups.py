@@ -2,7 +2,7 @@
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermark.functions.columns import named
@@ -13,6 +13,8 @@ from ledgermark.operators.summaries import cube
 from ledgermark.sources.scratch import checkpoint
 from ledgermark.students.reports import study_band
 
+HOURS_PER_WEEK = 168
+
 CUBE_DIMENSIONS = ("school_type", "parental_education_level", "internet_access", "teacher_quality")
 
 # The traits that combinations are made of, each number with the step that it is rounded down to.
@@ -44,6 +46,27 @@ def extracurricular_score_gap(students: DataFrame) -> DataFrame:
     )
 
 
+def study_hours_returns(students: DataFrame, step: int = 5) -> DataFrame:
+    """Where more study stops paying: per ``step`` hours, the score gained per extra hour over the band below.
+
+    The bands run through a week's 168 hours, which resolves what the standard report lumps into "16+ hours".
+    """
+    hours, score = F.col("hours_studied"), F.col("exam_score")
+    bands = (
+        students.where(is_finite(score) & hours.between(0, HOURS_PER_WEEK))
+        .groupBy((hours - hours % step).alias("hours_from"))
+        .agg(
+            *named(students=F.count("*"), avg_hours=F.avg(hours), avg_exam_score=F.avg(score), noise=F.var_samp(score))
+        )
+    )
+    upwards = Window.orderBy("hours_from")
+    extra_hours, gain = (F.col(name) - F.lag(name).over(upwards) for name in ("avg_hours", "avg_exam_score"))
+    squared_error = ratio("noise", "students")
+    error = F.sqrt(squared_error + F.lag(squared_error).over(upwards))
+    returns = {"gain_per_hour": ratio(gain, extra_hours), "gain_std_error": ratio(error, extra_hours)}
+    return bands.withColumns(returns).drop("noise")
+
+
 def score_by_attendance_and_sleep(students: DataFrame) -> DataFrame:
     """Mean and exact median score by attendance, sleep and teacher quality. Impossible values group as null."""
     attendance = F.when(F.col("attendance").between(0, 100), round_down("attendance", 10).cast("int"))

@@ -43,18 +43,17 @@ def fit_score_model(training: DataFrame) -> CurveModel:
 def exam_score_prediction(students: DataFrame) -> DataFrame:
     """The predicted and the real score of every held-out student."""
     training, held_out = split_students(students)
-    predicted = fit_score_model(training).predict(held_out, "predicted_score")
-    return predicted.select(*NUMERIC_FACTORS, "exam_score", "predicted_score")
+    predicted = fit_score_model(training).prediction()
+    return held_out.select(*NUMERIC_FACTORS, "exam_score", predicted.alias("predicted_score"))
 
 
 def at_risk_students(students: DataFrame, low_score: float = 55) -> DataFrame:
     """Every held-out student's probability of scoring below ``low_score``, and whether they did."""
     training, held_out = split_students(students)
-    model = fit_score_model(training)
     scored_low = F.col("exam_score") < low_score
-    margin = (F.col("predicted_score") - low_score) / _RISK_UNIT
-    risk = fit_probability(model.predict(training, "predicted_score"), margin, scored_low)
-    return model.predict(held_out, "predicted_score").select(*NUMERIC_FACTORS, *named(scored_low=scored_low, risk=risk))
+    margin = (fit_score_model(training).prediction() - low_score) / _RISK_UNIT
+    risk = fit_probability(training, margin, scored_low)
+    return held_out.select(*NUMERIC_FACTORS, *named(scored_low=scored_low, risk=risk))
 
 
 def learned_factor_importance(students: DataFrame) -> DataFrame:
@@ -64,7 +63,7 @@ def learned_factor_importance(students: DataFrame) -> DataFrame:
     curve and interactions. ``importance`` is its share of all the rises; a factor that only adds noise has 0.
     """
     training, held_out = split_students(students)
-    errors = fit_score_model(training).error_without(held_out, FACTORS)
+    errors = fit_score_model(training).errors_without(held_out, FACTORS)
     rises = {name: errors[name] - errors[None] for name in FACTORS}
     all_rises = sum(max(rise, 0.0) for rise in rises.values()) or 1.0
     ranking = sorted(FACTORS, key=lambda name: -rises[name])

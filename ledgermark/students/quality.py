@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from ledgermark.functions.columns import named
 from ledgermark.functions.numbers import finite, ratio
+from ledgermark.operators.keys import mark_first
 from ledgermark.schemas import STUDENT_COLUMNS
+from ledgermark.sources.records import is_skipped, line_text
 
 
 def exam_record_audit(students: DataFrame) -> DataFrame:
@@ -22,8 +24,23 @@ def exam_record_audit(students: DataFrame) -> DataFrame:
     }
     failed = {rule: F.when(condition, copies) for rule, condition in rules.items()} | {"repeated_row": copies - 1}
     records = students.groupBy(*STUDENT_COLUMNS).agg(F.count("*").alias("copies"))
-    counts = records.agg(
-        F.sum(copies).alias("all_rows"), *named(**{rule: F.coalesce(F.sum(rows), F.lit(0)) for rule, rows in failed.items()})
-    )
-    per_rule = counts.unpivot("all_rows", None, "rule", "failed_rows")
+    sums = {rule: F.coalesce(F.sum(rows), F.lit(0)) for rule, rows in failed.items()}
+    per_rule = records.agg(*named(all_rows=F.sum(copies), **sums)).unpivot("all_rows", None, "rule", "failed_rows")
     return per_rule.select("rule", "failed_rows", ratio("failed_rows", "all_rows").alias("failed_share"))
+
+
+def resent_exam_files(lines: DataFrame, min_share: float = 0.5) -> DataFrame:
+    """Delivered files that repeat earlier ones. Students have no key, so a load would count them twice.
+
+    A record is copied if an earlier delivery has the same text on the same line number. That finds files
+    that were renamed or broken off, without comparing files in pairs.
+    """
+    records = lines.where(~is_skipped())
+    records = records.select("line_id", "file_name", F.concat_ws(":", "line_no", line_text()).alias("content"))
+    files = (
+        mark_first(records, "content", "line_id")
+        .groupBy("file_name")
+        .agg(*named(record_count=F.count("*"), copied_records=F.count_if(~F.col("is_first"))))
+    )
+    shares = files.withColumn("copied_share", ratio("copied_records", "record_count"))
+    return shares.where(F.col("copied_share") >= min_share)

@@ -71,6 +71,11 @@ def extracurricular_score_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.extracurricular_score_gap(read_table(spark, data_dir, "exam_records"))
 
 
+def study_hours_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score gained per extra hour of study, from each five-hour band to the next."""
+    return groups.study_hours_returns(read_table(spark, data_dir, "exam_records"))
+
+
 def score_by_attendance_and_sleep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and median score by attendance, sleep and teacher quality together."""
     return groups.score_by_attendance_and_sleep(read_table(spark, data_dir, "exam_records"))
@@ -91,6 +96,11 @@ def exam_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.exam_record_audit(read_table(spark, data_dir, "exam_records"))
 
 
+def resent_exam_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered student files that mostly repeat an earlier file."""
+    return quality.resent_exam_files(read_table(spark, data_dir, "exam_csv_lines"))
+
+
 def exam_score_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each numeric factor adds to the score with the others held fixed."""
     return models.exam_score_regression(read_table(spark, data_dir, "exam_records"))

@@ -12,7 +12,7 @@ from ledgermark.schemas import ORDER_FIELDS, STUDENT_FIELDS, TEXT_FACTORS
 INT_MAX = 2**31 - 1
 NOT_FINITE = [None, math.nan, math.inf, -math.inf]
 
-WAREHOUSES = ["North"] * 6 + ["north", "North ", "Ås", "Ås", "～", "\U0001f3cd", "", "NULL", None]
+WAREHOUSES = ["North"] * 6 + ["north", "North ", "\u00c5s", "A\u030as", "\uff5e", "\U0001f3cd", "", "NULL", None]
 LINES = ["Brakes", "Brakes", "Chains", "Lights", "Seats, grips", 'Wheels 17"', "two\nlines\r", "", "NULL", None]
 AMOUNTS = ["0.00", "0.01", "1.00", "1.01", "10.00", "10.00", "-10.00", "33.35", "9999.99", "-9999.99", None]
 
@@ -120,6 +120,7 @@ def _cell(dice, field):
         good, bad = [f"K{dice.randrange(300)}"] * 8 + ["HOT", "HOT", "k1", " K1"], ["", "K" * 11]
     elif field.width:
         good = ["Yes", "Yes", "Wholesale", "a,b", '17"', '""', " x ", "NULL", "", "a\rb", "\U0001f3cd" * field.width]
+        good = good * 5 + ["#\x00+%22", '\uffff,"']
         bad = ["x" * (field.width + 1), "x" * field.width + " ", 'long "text", ' * 2000]
     else:
         good, bad = CELLS[field.type.simpleString()]

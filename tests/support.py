@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import itertools
 import math
 from contextlib import contextmanager
 from datetime import date
@@ -94,6 +95,18 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+def stop_at_call(patch, owner, function, call):
+    """Make a function fail at its nth call, as if the application had been stopped there."""
+    original, calls = getattr(owner, function), itertools.count(1)
+
+    def stopping(*arguments):
+        if next(calls) == call:
+            raise RuntimeError("stopped for the test")
+        return original(*arguments)
+
+    patch.setattr(owner, function, stopping)
+
+
 def _comparable(table):
     fields = [
         pa.field(field.name, pa.timestamp("us", "UTC") if pa.types.is_timestamp(field.type) else field.type)

@@ -26,6 +26,9 @@ SIZE_DEPENDENT = [
     "volume_vs_revenue",
     "extreme_orders_by_warehouse",
     "order_value_rank",
+    "warehouse_revenue_concentration",
+    "order_label_variants",
+    "resent_exam_files",
     "exam_rank_all",
     "exam_percentile_by_school_type",
     "score_by_attendance_and_sleep",
