@@ -7,7 +7,7 @@ anything that turns out to be large away from broadcasts and single tasks.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -15,8 +15,12 @@ from ledgermark.sources.scratch import checkpoint
 
 SMALL_TABLE_SETTING = "spark.ledgermark.smallTableBytes"
 DEFAULT_SMALL_TABLE_BYTES = 64 << 20
+BYTES_PER_VALUE = 8
 
-_BYTES_PER_VALUE = 8
+
+def small_table_bytes(spark: SparkSession) -> int:
+    """The most that may be broadcast or handled by one task."""
+    return int(spark.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
 
 
 @dataclass(frozen=True)
@@ -30,8 +34,8 @@ class Measured:
     @property
     def is_small(self) -> bool:
         """Whether the rows may be broadcast or handled by one task."""
-        limit = self.rows.sparkSession.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES))
-        return self.count * len(self.rows.columns) * _BYTES_PER_VALUE + self.text_bytes <= int(limit)
+        size = self.count * len(self.rows.columns) * BYTES_PER_VALUE + self.text_bytes
+        return size <= small_table_bytes(self.rows.sparkSession)
 
     @property
     def join_side(self) -> DataFrame:
@@ -49,7 +53,7 @@ def measure(rows: DataFrame) -> Measured:
 
 
 def measure_stored(rows: DataFrame) -> Measured:
-    """Take the size of rows that are written or cached already."""
+    """Take the size of rows that are written already."""
     nested = [field.name for field in rows.schema if not isinstance(field.dataType, AtomicType)]
     if nested:
         raise TypeError(f"Cannot measure nested columns: {', '.join(nested)}")

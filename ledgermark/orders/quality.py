@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from ledgermark.functions.columns import named
 from ledgermark.functions.labels import label_values
 from ledgermark.functions.money import CENT, MONEY
+from ledgermark.operators.joins import narrow_to
 from ledgermark.operators.keys import key_violations, latest_per_key
 from ledgermark.operators.profile import column_profile, spelling_variants
+from ledgermark.operators.sizing import measure_stored
 from ledgermark.schemas import ORDER_COLUMNS, ORDER_FIELDS
 from ledgermark.sources.records import text_records
 
@@ -62,7 +64,8 @@ def order_key_violations(lines: DataFrame) -> DataFrame:
 def feed_ledger_differences(ledger: DataFrame, feed: DataFrame) -> DataFrame:
     """For each order in both tables, the columns and the amount that its newest message would change."""
     newest = latest_per_key(feed.select("message_id", *ORDER_COLUMNS), "order_number", "message_id")
-    pairs = newest.alias("new").join(ledger.alias("old"), "order_number")
+    named_orders = narrow_to(ledger, measure_stored(feed.select("order_number")))
+    pairs = newest.alias("new").join(named_orders.alias("old"), "order_number")
     changed = [
         F.when(~F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")), name)
         for name in ORDER_COLUMNS

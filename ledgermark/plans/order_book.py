@@ -4,66 +4,48 @@ The message with the highest id wins and replaces the whole order. Applying mess
 in any order, therefore gives the same table.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgermark.operators.joins import matching
 from ledgermark.operators.keys import latest_per_key
 from ledgermark.operators.sizing import measure_stored
 from ledgermark.plans.loading import ORDERS, QUARANTINE
 from ledgermark.plans.parallel import run_together
 from ledgermark.schemas import ORDER_COLUMNS
 from ledgermark.sources.keyed import KeyedTable
-from ledgermark.sources.scratch import cached
 from ledgermark.sources.store import Store
 
 KEY, VERSION = "order_number", "last_message_id"
 
 
-class Revision(NamedTuple):
-    """The order versions that some messages bring in, and the versions that those replace."""
-
-    entering: DataFrame
-    leaving: DataFrame
-
-
 def order_table(store: Store) -> KeyedTable:
     """A store's table of orders by number."""
     return KeyedTable(store, ORDERS, [KEY])
 
 
-def newest_versions(messages: DataFrame) -> DataFrame:
-    """Each numbered order as of its newest message, with that message's id in ``last_message_id``."""
-    return latest_per_key(messages.select(*ORDER_COLUMNS, F.col("message_id").alias(VERSION)), KEY, VERSION)
-
-
-def unversioned(ledger: DataFrame) -> DataFrame:
-    """Ledger rows as versions that any message outranks."""
-    return ledger.select(*ORDER_COLUMNS, F.lit(None).cast("bigint").alias(VERSION))
+def as_versions(messages: DataFrame) -> DataFrame:
+    """Messages as order versions, each with its message's id in ``last_message_id``."""
+    return messages.select(*ORDER_COLUMNS, F.col("message_id").alias(VERSION))
 
 
-@contextmanager
-def revise(orders: KeyedTable, messages: DataFrame, ledger: DataFrame | None = None) -> Iterator[Revision]:
-    """What messages would change, for the length of a block; stale and repeated ones change nothing.
+def apply_messages(
+    orders: KeyedTable, messages: DataFrame, ledger: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Upsert what is new in the messages; return the versions that entered and those that they replaced.
 
-    An order that is not in ``orders`` is looked up in ``ledger``, which so need not be copied. Only the
-    orders that the messages name are kept from either.
+    An order that is not in ``orders`` is looked up in ``ledger``, which so need not be copied.
     """
-    with cached(newest_versions(messages)) as newest:
-        if not orders.exists:
-            named_before = newest.limit(0) if ledger is None else _ledger_versions(ledger, newest)
-            yield Revision(newest, named_before)
-            return
-        known = orders.lookup(newest.select(KEY))
-        if ledger is not None:
-            known = latest_per_key(known.unionByName(_ledger_versions(ledger, newest)), KEY, VERSION)
-        paired = newest.join(known.select(KEY, F.struct("*").alias("old")), KEY, "left")
-        is_newer = F.coalesce(F.col(VERSION) > F.col("old")[VERSION], F.lit(True))
-        with cached(paired.where(is_newer)) as changes:
-            yield Revision(changes.drop("old"), changes.where(F.col("old").isNotNull()).select("old.*"))
+    newest = latest_per_key(as_versions(messages), KEY, VERSION)
+    stored = orders.lookup(messages.select(KEY)) if orders.exists else newest.limit(0)
+    known = stored.select(F.col(KEY).alias("stored_key"), F.col(VERSION).alias("stored_version"))
+    is_stale = (F.col(KEY) == F.col("stored_key")) & (F.col(VERSION) <= F.col("stored_version"))
+    entered = orders.upsert(newest.join(known, is_stale, "left_anti"))
+    replaced = stored.join(entered, KEY, "left_semi")
+    if ledger is not None:
+        first_named = measure_stored(entered.select(KEY).join(stored, KEY, "left_anti"))
+        replaced = replaced.unionByName(_unversioned(matching(ledger, first_named)))
+    return entered, replaced
 
 
 def quarantine_unnumbered(store: Store, messages: DataFrame) -> None:
@@ -76,15 +58,19 @@ def merge_feed(ledger: DataFrame, feed: DataFrame, output: str | None = None) ->
     """Upsert a feed into the stored orders, which start as a copy of the ledger, and return them."""
     store = Store(ledger.sparkSession, output)
     orders = order_table(store)
-    if not orders.exists:
-        with store.update():
-            orders.upsert(unversioned(ledger))
-    with store.update(), revise(orders, feed) as revision:
-        run_together(
-            feed.sparkSession, lambda: orders.upsert(revision.entering), lambda: quarantine_unnumbered(store, feed)
-        )
+
+    def upsert() -> None:
+        if orders.exists:
+            apply_messages(orders, feed)
+        else:
+            # Any message outranks a ledger row, so there is nothing to look up yet.
+            orders.upsert(_unversioned(ledger))
+            orders.upsert(latest_per_key(as_versions(feed), KEY, VERSION))
+
+    with store.update():
+        run_together(feed.sparkSession, upsert, lambda: quarantine_unnumbered(store, feed))
     return orders.read()
 
 
-def _ledger_versions(ledger: DataFrame, newest: DataFrame) -> DataFrame:
-    return unversioned(ledger).join(measure_stored(newest.select(KEY)).join_side, KEY, "left_semi")
+def _unversioned(ledger: DataFrame) -> DataFrame:
+    return ledger.select(*ORDER_COLUMNS, F.lit(None).cast("bigint").alias(VERSION))

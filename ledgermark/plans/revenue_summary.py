@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from ledgermark.functions.columns import named
 from ledgermark.functions.money import MONEY, money_sum
 from ledgermark.orders.revenue import SERIES, with_month_start
-from ledgermark.plans.order_book import order_table, revise
-from ledgermark.plans.parallel import run_together
+from ledgermark.plans.order_book import apply_messages, order_table
 from ledgermark.sources.keyed import KeyedTable
 from ledgermark.sources.store import Store
 
@@ -45,12 +44,8 @@ class RevenueSummary:
 
         ``ledger`` must be the one given to ``start_from``, if any.
         """
-        with revise(self._orders, messages, ledger) as (entering, leaving):
-            signed = entering.withColumn("sign", F.lit(1)).unionByName(leaving.withColumn("sign", F.lit(-1)))
-            touched, _ = run_together(
-                messages.sparkSession, lambda: self._add(signed), lambda: self._orders.upsert(entering)
-            )
-        return touched
+        entered, replaced = apply_messages(self._orders, messages, ledger)
+        return self._add(entered.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1))))
 
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
         """The groups that have orders, or those of them that match ``wanted`` values of some keys."""

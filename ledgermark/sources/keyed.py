@@ -7,12 +7,11 @@ changes are folded together when they become many.
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermark.operators.joins import join_on
+from ledgermark.operators.joins import join_on, matching
 from ledgermark.operators.sizing import measure_stored
-from ledgermark.sources.scratch import cached
 from ledgermark.sources.store import Store
 
 # How many upserts a read may have to look through.
@@ -36,11 +35,14 @@ class KeyedTable:
         """The current rows."""
         return self._current(self._store.read_parts(self._name)).drop(_REMOVED)
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match ``wanted``: cached or written values of some of the key columns."""
-        keys = measure_stored(wanted).join_side
-        parts = [join_on(part, keys, wanted.columns, "left_semi") for part in self._store.read_parts(self._name)]
-        return self._current(parts).drop(_REMOVED)
+    def lookup(self, wanted: DataFrame, within: Column | str = "true") -> DataFrame:
+        """The current rows that match values of some of the key columns, for use during an update.
+
+        This scans the table without shuffling it. A condition on the keys in ``within`` narrows the scan.
+        """
+        keys = measure_stored(self._store.working_copy(wanted.distinct()))
+        parts = [matching(part.where(within), keys) for part in self._store.read_parts(self._name)]
+        return self._store.working_copy(self._current(parts).drop(_REMOVED))
 
     def upsert(self, rows: DataFrame, clear: DataFrame | None = None) -> DataFrame:
         """Replace what is stored under the keys of ``rows``, and return those rows as written.
@@ -57,14 +59,11 @@ class KeyedTable:
 
         A key whose ``row_count`` column falls to zero is removed.
         """
-        is_empty = F.col(row_count) == 0
-        if not self.exists:
-            return self._append(amounts.withColumn(_REMOVED, is_empty)).select(*self._keys)
-        sums = [F.sum(name).cast(kind).alias(name) for name, kind in amounts.dtypes if name not in self._keys]
-        with cached(amounts):
-            stored = self.lookup(amounts.select(*self._keys))
-            updated = amounts.unionByName(stored).groupBy(*self._keys).agg(*sums)
-            return self._append(updated.withColumn(_REMOVED, is_empty)).select(*self._keys)
+        if self.exists:
+            sums = [F.sum(name).cast(kind).alias(name) for name, kind in amounts.dtypes if name not in self._keys]
+            amounts = self._store.working_copy(amounts)
+            amounts = amounts.unionByName(self.lookup(amounts.select(*self._keys))).groupBy(*self._keys).agg(*sums)
+        return self._append(amounts.withColumn(_REMOVED, F.col(row_count) == 0)).select(*self._keys)
 
     def _append(self, change: DataFrame) -> DataFrame:
         written = self._store.append(self._name, change)

@@ -56,13 +56,3 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         yield stage(rows, shared / name)
     finally:
         shared.discard(name)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for the length of a block. Lost parts are simply computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

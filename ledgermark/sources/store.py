@@ -13,14 +13,14 @@ One job writes to a store at a time. It removes only superseded folders that it
 
 import json
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgermark.sources.files import Folder
-from ledgermark.sources.scratch import fresh_folder
+from ledgermark.sources.scratch import fresh_folder, stage, staged
 
 # Superseded versions stay readable for this many further updates.
 KEPT_VERSIONS = 20
@@ -33,6 +33,7 @@ class Store:
         self._spark = spark
         self._root = Folder(spark, path or fresh_folder(spark))
         self._last_needed: dict[str, int] = {}
+        self._working_copies = ExitStack()
         self._load()
 
     @property
@@ -83,7 +84,8 @@ class Store:
         earlier = set(self._last_needed)
         self.version += 1
         try:
-            yield
+            with self._working_copies:
+                yield
             self.mark = self.mark if mark is None else mark
             state = {"version": self.version, "mark": self.mark, "outputs": self._outputs}
             version_file = f"_version-{self.version:08d}.json"
@@ -106,14 +108,16 @@ class Store:
 
     def replace(self, name: str, rows: DataFrame, keep: int = 0) -> DataFrame:
         """Write rows in place of a table, except its first ``keep`` folders, and return them as written."""
-        folder = self.new_folder(name, rows.schema, keep)
-        rows.write.parquet(folder)
-        return self._spark.read.schema(rows.schema).parquet(folder)
+        return stage(rows, self.new_folder(name, rows.schema, keep))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return them as written."""
         return self.replace(name, rows, keep=len(self.folders(name)) if name in self else 0)
 
+    def working_copy(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once for use during the current update, at whose end they are removed."""
+        return self._working_copies.enter_context(staged(rows))
+
     def _load(self) -> None:
         newest = max(self._root.file_sizes("_version-*.json"), default=None)
         state = json.loads(self._root.read_text(newest)) if newest else {}

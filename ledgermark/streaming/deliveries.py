@@ -1,18 +1,14 @@
 """Recognising repeated deliveries of a message, however late they come."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermark.sources.keyed import KeyedTable
-from ledgermark.sources.scratch import cached
 from ledgermark.sources.store import Store
 
 
 class DeliveryLog:
-    """The ids of all messages seen so far.
+    """The messages seen so far, with just the columns that a job passes in.
 
     Without a watermark, ``dropDuplicates`` would hold them in executor state for ever, and it would send
     every copy of a message to one task.
@@ -21,18 +17,12 @@ class DeliveryLog:
     def __init__(self, store: Store):
         self._seen = KeyedTable(store, "seen_messages", ["message_id"])
 
-    @contextmanager
-    def first_deliveries(self, batch: DataFrame) -> Iterator[DataFrame]:
-        """One row for each of the batch's messages that has not been recorded, for the length of a block."""
-        messages = batch.distinct()
+    def admit(self, deliveries: DataFrame) -> DataFrame:
+        """Record and return one row for each message that has not been seen before."""
+        messages = deliveries.distinct()
         if self._seen.exists:
             # Ids rise over time, so the batch's range lets Parquet skip most of the log.
-            low, high = batch.agg(F.min("message_id"), F.max("message_id")).first()
-            seen = self._seen.read().where(F.col("message_id").between(low, high))
-            messages = messages.join(seen, "message_id", "left_anti")
-        with cached(messages):
-            yield messages
-
-    def record(self, messages: DataFrame) -> None:
-        """Note messages as seen."""
-        self._seen.upsert(messages.select("message_id"))
+            low, high = deliveries.agg(F.min("message_id"), F.max("message_id")).first()
+            repeats = self._seen.lookup(deliveries.select("message_id"), F.col("message_id").between(low, high))
+            messages = messages.join(repeats, "message_id", "left_anti")
+        return self._seen.upsert(messages)

@@ -1,8 +1,5 @@
 """Loading order files as they arrive."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +11,6 @@ from ledgermark.schemas import LINE_COLUMNS, ORDER_COLUMNS
 from ledgermark.sources.keyed import KeyedTable
 from ledgermark.sources.lines import numbered
 from ledgermark.sources.records import first_field, is_skipped
-from ledgermark.sources.scratch import cached
 from ledgermark.sources.store import Store
 from ledgermark.streaming.runner import StreamJob
 
@@ -33,12 +29,14 @@ class OrderLoader(StreamJob):
         self._account = KeyedTable(store, "file_account", ["file_name"])
 
     def apply(self, batch: DataFrame) -> None:
-        lines = batch.select(*LINE_COLUMNS)
-        with self._stored_rivals(lines) as rivals:
-            loaded, rejected = sort_order_lines(lines.union(rivals))
-            _, quarantined = run_together(
-                batch.sparkSession, lambda: self._orders.upsert(loaded), lambda: self._quarantine.upsert(rejected)
-            )
+        contenders = lines = batch.select(*LINE_COLUMNS)
+        if self._orders.exists:
+            rivals = self._orders.lookup(lines.select(first_field().alias("order_number")))
+            contenders = lines.union(rivals.select(*LINE_COLUMNS))
+        loaded, rejected = sort_order_lines(contenders)
+        _, quarantined = run_together(
+            batch.sparkSession, lambda: self._orders.upsert(loaded), lambda: self._quarantine.upsert(rejected)
+        )
         self._account.add(_account_changes(lines, quarantined), "line_count")
 
     def result(self) -> DataFrame:
@@ -52,16 +50,6 @@ class OrderLoader(StreamJob):
         """The invalid and repeated lines, each with its reason."""
         return self._quarantine.read()
 
-    @contextmanager
-    def _stored_rivals(self, lines: DataFrame) -> Iterator[DataFrame]:
-        """The lines of the stored orders whose numbers occur again."""
-        if not self._orders.exists:
-            yield lines.limit(0)
-            return
-        numbers = lines.select(first_field().alias("order_number")).distinct()
-        with cached(numbers), cached(self._orders.lookup(numbers).select(*LINE_COLUMNS)) as rivals:
-            yield rivals
-
 
 class OrderFileLoader(OrderLoader):
     """An ``OrderLoader`` for CSV files streamed with ``sources.lines.read_text``.

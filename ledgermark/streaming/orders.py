@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from ledgermark.operators.keys import latest_per_key
 from ledgermark.operators.ranking import top_n_per_group
 from ledgermark.orders.revenue import client_orders
-from ledgermark.plans.order_book import KEY, VERSION, order_table, quarantine_unnumbered
+from ledgermark.plans.order_book import KEY, VERSION, as_versions, order_table, quarantine_unnumbered
 from ledgermark.plans.parallel import run_together
 from ledgermark.plans.revenue_summary import RevenueSummary
-from ledgermark.schemas import ORDER_COLUMNS
 from ledgermark.sources.keyed import KeyedTable
 from ledgermark.sources.store import Store
 from ledgermark.streaming.deliveries import DeliveryLog
@@ -24,24 +23,22 @@ class CurrentOrders(StreamJob):
         self._orders, self._log = order_table(store), DeliveryLog(store)
 
     def apply(self, batch: DataFrame) -> None:
-        with self._log.first_deliveries(batch) as messages:
-            versions = messages.select(
-                *ORDER_COLUMNS, F.col("message_id").alias(VERSION), F.lit(1).cast("bigint").alias("versions")
-            )
-            if self._orders.exists:
-                versions = versions.unionByName(self._orders.lookup(messages.select(KEY)))
-            counts = versions.groupBy(KEY).agg(F.sum("versions").alias("versions"))
-            current = latest_per_key(versions.drop("versions"), KEY, VERSION).join(counts, KEY)
-            run_together(
-                batch.sparkSession,
-                lambda: self._orders.upsert(current),
-                lambda: quarantine_unnumbered(self.store, messages),
-                lambda: self._log.record(messages),
-            )
+        run_together(batch.sparkSession, lambda: self._upsert(batch), lambda: quarantine_unnumbered(self.store, batch))
 
     def result(self) -> DataFrame:
         return self._orders.read()
 
+    def _upsert(self, batch: DataFrame) -> None:
+        numbered = batch.where(F.col(KEY).isNotNull())
+        versions = as_versions(numbered)
+        counts = self._log.admit(numbered.select("message_id", KEY)).select(KEY, F.lit(1).alias("versions"))
+        if self._orders.exists:
+            stored = self._orders.lookup(numbered.select(KEY))
+            versions = versions.unionByName(stored.drop("versions"))
+            counts = counts.unionByName(stored.select(KEY, "versions"))
+        totals = counts.groupBy(KEY).agg(F.sum("versions").alias("versions"))
+        self._orders.upsert(latest_per_key(versions, KEY, VERSION).join(totals, KEY))
+
 
 class WholesaleRevenue(StreamJob):
     """The wholesale report by line, month label and warehouse. A corrected order leaves its old group."""

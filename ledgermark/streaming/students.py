@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgermark.functions.columns import named
 from ledgermark.sources.store import Store
@@ -18,6 +19,16 @@ class ScoreByStudyBand(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.groupBy(study_band()).agg(*named(students=F.count("*"), avg_exam_score=F.avg("exam_score")))
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        # A stream keeps one state store per shuffle partition of its first start, and four rows need only one.
+        settings, key = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
+        usual = settings.get(key)
+        settings.set(key, 1)
+        try:
+            return super().start(stream, every)
+        finally:
+            settings.set(key, usual)
+
     def apply(self, batch: DataFrame) -> None:
         self.store.replace(self._REPORT, batch)
 

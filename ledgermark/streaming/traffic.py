@@ -8,9 +8,7 @@ from ledgermark.functions.dates import MICROS_PER_HOUR, time_slot, utc_day, utc_
 from ledgermark.functions.money import MONEY, money_sum
 from ledgermark.operators.joins import with_totals
 from ledgermark.orders.revenue import SERIES
-from ledgermark.plans.parallel import run_together
 from ledgermark.sources.keyed import KeyedTable
-from ledgermark.sources.scratch import cached
 from ledgermark.sources.store import Store
 from ledgermark.streaming.deliveries import DeliveryLog
 from ledgermark.streaming.runner import StreamJob
@@ -34,17 +32,10 @@ class HourlyPaymentMix(StreamJob):
         return timed.select("message_id", *timing, "client_type", "payment", "total")
 
     def apply(self, batch: DataFrame) -> None:
-        with self._log.first_deliveries(batch) as messages:
-            amounts = messages.groupBy(*self._KEYS).agg(
-                *named(
-                    messages=F.count("*"),
-                    late_messages=F.count_if("is_late"),
-                    gross_amount=money_sum("total").cast(MONEY),
-                )
-            )
-            run_together(
-                batch.sparkSession, lambda: self._counts.add(amounts, "messages"), lambda: self._log.record(messages)
-            )
+        amounts = named(
+            messages=F.count("*"), late_messages=F.count_if("is_late"), gross_amount=money_sum("total").cast(MONEY)
+        )
+        self._counts.add(self._log.admit(batch).groupBy(*self._KEYS).agg(*amounts), "messages")
 
     def result(self) -> DataFrame:
         return self._counts.read()
@@ -70,10 +61,10 @@ class SalesGaps(StreamJob):
     def apply(self, batch: DataFrame) -> None:
         # No gap fits inside a slot of that length, so only each slot's first and last message matter.
         slots = batch.groupBy(*SERIES, time_slot("sent_at", self._hours).alias("slot"))
-        with cached(slots.agg(*named(first=F.min("sent_at"), last=F.max("sent_at"))).drop("slot")) as spans:
-            if self._spans.exists:
-                spans = spans.unionByName(self._spans.lookup(spans.select(*SERIES)).drop("next_first"))
-            self._spans.upsert(self._merged(spans))
+        spans = slots.agg(*named(first=F.min("sent_at"), last=F.max("sent_at"))).drop("slot")
+        if self._spans.exists:
+            spans = spans.unionByName(self._spans.lookup(batch.select(*SERIES)).drop("next_first"))
+        self._spans.upsert(self._merged(spans))
 
         spans = with_totals(self._spans.read(), [], latest=F.max("last"))
         gaps = spans.where(self._is_gap(F.col("last"), F.coalesce("next_first", "latest")))

@@ -98,7 +98,8 @@ def student_segments(students: DataFrame, k: int = 5) -> DataFrame:
     with equal habits are clustered as one weighted point.
     """
     complete = students.select([finite(name).alias(name) for name in (*SEGMENT_HABITS, "exam_score")]).dropna()
-    size, *deviations = complete.agg(F.count("*"), *map(F.stddev_pop, SEGMENT_HABITS)).first()
+    spreads = [F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in SEGMENT_HABITS]
+    size, *deviations = complete.agg(F.count("*"), *spreads).first()
     units = {name: unit if unit and math.isfinite(unit) else 1.0 for name, unit in zip(SEGMENT_HABITS, deviations)}
     points = checkpoint(complete.groupBy(*SEGMENT_HABITS).agg(*named(size=F.count("*"), points=F.sum("exam_score"))))
     centres = cluster_points(points, units, "size", k, _CENTRE_TOLERANCE) if size else [(0.0,) * len(units)]

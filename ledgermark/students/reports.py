@@ -58,13 +58,16 @@ def exam_leaderboard(students: DataFrame, k: int = LEADERBOARD_SIZE) -> DataFram
 
 
 def score_by_tutoring(students: DataFrame) -> DataFrame:
-    """The exact mean of the finite scores per number of tutoring sessions, to two places, best first."""
+    """The exact mean of the finite scores per number of tutoring sessions, to two places, best first.
+
+    It is null for a group without such scores, or with one of more than the result's 16 whole digits.
+    """
     # Turning a double into a decimal is slow, so it is done once per distinct score.
-    scores = students.groupBy("tutoring_sessions", finite("exam_score").alias("score")).agg(
-        F.count(finite("exam_score")).alias("students")
-    )
-    points = F.sum(F.col("score").try_cast("decimal(24,6)") * F.col("students"))
-    means = scores.groupBy("tutoring_sessions").agg(divide_to_cents(points, F.sum("students")).alias("avg_exam_score"))
+    score, size = F.col("score"), F.col("size")
+    scores = students.withColumn("score", finite("exam_score")).groupBy("tutoring_sessions", score)
+    points = F.when(F.max(F.abs(score)) < 1e16, F.sum(score.try_cast("decimal(22,6)") * size))
+    mean = divide_to_cents(points, F.sum(size)).alias("avg_exam_score")
+    means = scores.agg(F.count(score).alias("size")).groupBy("tutoring_sessions").agg(mean)
     return means.orderBy(descending("avg_exam_score") + ascending("tutoring_sessions"))
 
 

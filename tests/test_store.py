@@ -92,8 +92,9 @@ def test_keyed_table_behaves_like_a_dictionary_of_groups(spark, monkeypatch):
         assert sorted(tuples(table.read()), key=repr) == sorted(sum(expected.values(), []), key=repr)
         assert len(store.folders("groups")) <= 3
 
-    found = table.lookup(local_table(spark, [(None,), (2,)], "key int"))
-    assert set(tuples(found)) == {*expected[None], *expected[2]}
+    with store.update():
+        found = tuples(table.lookup(local_table(spark, [(None,), (2,), (2,)], "key int")))
+    assert set(found) == {*expected[None], *expected[2]}
 
 
 def test_sums_are_added_and_emptied_keys_removed(spark):
