@@ -4,7 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgermark.catalog import QUERIES
 from ledgermark.plans.analysis import analyse_orders, analyse_students
@@ -12,6 +12,7 @@ from ledgermark.plans.loading import load_orders, load_students
 from ledgermark.session import open_session
 from ledgermark.sources.export import write_csv
 from ledgermark.sources.lines import read_text
+from ledgermark.sources.outputs import read_output
 from ledgermark.sources.store import Store
 from ledgermark.sources.tables import batch_limit
 from ledgermark.streaming.loading import OrderFileLoader
@@ -40,10 +41,6 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the names that 'list' shows")
     query.add_argument("data_dir", help="the folder that holds order_ledger.parquet and the other tables")
     query.add_argument("--store", help="where a job or stream keeps its tables; name it again to resume")
-    target = query.add_mutually_exclusive_group()
-    target.add_argument("--csv", metavar="FOLDER", help="save the result as CSV in this new folder")
-    target.add_argument("--parquet", metavar="FOLDER", help="save the result as Parquet in this new folder")
-    target.add_argument("--show", type=int, default=40, metavar="ROWS", help="print this many rows (default 40)")
 
     for job in (analyse_orders, analyse_students, load_orders, load_students):
         delivery = command(job.__name__.replace("_", "-"), _process_delivery, _summary(job))
@@ -59,6 +56,16 @@ def _parser() -> argparse.ArgumentParser:
         stream.add_argument("--every", metavar="INTERVAL", help="keep a stream running, e.g. '1 minute'")
         stream.add_argument("--files-per-batch", type=int, metavar="N", help="limit a stream's batches")
 
+    read = command("read", _read_output, "Read a table or report of a store, even while its job is running.")
+    read.add_argument("store", help="a job's output folder")
+    read.add_argument("name", help="one of the names that 'outputs' shows")
+
+    for has_result in (query, read):
+        target = has_result.add_mutually_exclusive_group()
+        target.add_argument("--csv", metavar="FOLDER", help="save the result as CSV in this new folder")
+        target.add_argument("--parquet", metavar="FOLDER", help="save the result as Parquet in this new folder")
+        target.add_argument("--show", type=int, default=40, metavar="ROWS", help="print this many rows (default 40)")
+
     outputs = command("outputs", _list_outputs, "List the current folders of a store's tables and reports.")
     outputs.add_argument("store", help="a job's output folder")
     outputs.add_argument("--unused", action="store_true", help="list the folders that are no longer needed instead")
@@ -90,8 +97,17 @@ def _run_query(arguments: argparse.Namespace) -> None:
         if "pace" not in accepted:
             arguments.refuse(f"{arguments.name} is not a stream")
         options["pace"] = Pace(arguments.files_per_batch, arguments.every)
+    _show_or_save(query(_session(arguments), arguments.data_dir, **options), arguments)
+
+
+def _read_output(arguments: argparse.Namespace) -> None:
+    store = Store(_session(arguments), arguments.store)
+    if arguments.name not in store.outputs:
+        arguments.refuse(f"{store.path} holds {', '.join(sorted(store.outputs)) or 'nothing'}")
+    _show_or_save(read_output(store, arguments.name), arguments)
+
 
-    result = query(_session(arguments), arguments.data_dir, **options)
+def _show_or_save(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.csv:
         write_csv(result, arguments.csv)
     elif arguments.parquet:
@@ -122,5 +138,5 @@ def _list_outputs(arguments: argparse.Namespace) -> None:
 
 
 def _print_outputs(store: Store) -> None:
-    for name in store.names():
+    for name in sorted(store.outputs):
         print(name, *store.folders(name), sep="\t")

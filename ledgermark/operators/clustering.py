@@ -4,24 +4,25 @@ Spark ML finds the centres. It may stop short or leave a cluster empty, so its r
 against all the data and, where needed, improved until it holds.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermark.functions.columns import named
+from ledgermark.functions.labels import first_match
 from ledgermark.operators.joins import attach, join_on
+from ledgermark.operators.ranking import top_k
 from ledgermark.operators.sizing import measure
-from ledgermark.sources.scratch import checkpoint
+from ledgermark.sources.scratch import LoopState, checkpoint
 
 _MAX_ITERATIONS = 300
 
-# For the first fit, categories rarer than one in this many rows share a dimension. That bounds its width.
-_RAREST_DIMENSION = 500
+# The first fit gives this many categories a dimension each and pools the rarer ones. The check pools none.
+FIRST_FIT_DIMENSIONS = 200
 
 # A smaller distance is what floating point leaves of zero.
 _SAME_MIX = 1e-7
@@ -29,16 +30,18 @@ _SAME_MIX = 1e-7
 Centre = tuple[float, ...]
 
 
-def nearest_centre(units: Mapping[str, float], centres: Sequence[Centre]) -> Column:
-    """A struct of the squared ``distance`` to the nearest centre and its ``cluster``, counted from 1.
+def with_nearest_centre(points: DataFrame, units: Mapping[str, float], centres: Sequence[Centre]) -> DataFrame:
+    """Add the nearest centre's number from 1 as ``cluster``, and the ``squared_distance`` to it.
 
     ``units`` names the coordinate columns, each with the length that counts as 1. Ties go to the first centre.
     """
-    options = []
-    for number, centre in enumerate(centres, 1):
-        gaps = [f"pow((`{name}` - {at!r}D) / {unit!r}D, 2)" for (name, unit), at in zip(units.items(), centre)]
-        options.append(f"named_struct('distance', {' + '.join(gaps)}, 'cluster', {number})")
-    return F.expr(f"array_min(array({', '.join(options)}))")
+    squares = [
+        " + ".join(f"pow((`{name}` - {at!r}D) / {unit!r}D, 2)" for (name, unit), at in zip(units.items(), centre))
+        for centre in centres
+    ]
+    least = F.array_min("_squares")
+    nearest = {"cluster": F.array_position("_squares", least).cast("int"), "squared_distance": least}
+    return points.withColumn("_squares", F.array(*map(F.expr, squares))).withColumns(nearest).drop("_squares")
 
 
 def cluster_points(
@@ -52,21 +55,18 @@ def cluster_points(
     vector = F.array(*[F.col(name) / unit for name, unit in units.items()])
     model = _fit(points.select(array_to_vector(vector).alias("features"), weight), weight, k, tolerance)
     scaled = model.clusterCenters() if model else [np.zeros(len(units))]
-    centres = [tuple((centre * list(units.values())).tolist()) for centre in scaled]
-    mean = F.array(*[F.sum(F.col(name) * F.col(weight)) / F.sum(weight) for name in units])
-    farthest = F.max(F.struct("nearest.distance", *units))
+    lengths = list(units.values())
+    centres = [tuple((centre * lengths).tolist()) for centre in scaled]
+    mean = F.array(*[F.sum(F.col(name) / unit * F.col(weight)) / F.sum(weight) * unit for name, unit in units.items()])
     for _ in range(_MAX_ITERATIONS):
         centres.sort()
-        assigned = points.withColumn("nearest", nearest_centre(units, centres))
-        clusters = sorted(assigned.groupBy("nearest.cluster").agg(*named(mean=mean, farthest=farthest)).collect())
+        assigned = with_nearest_centre(points, units, centres)
+        clusters = sorted(assigned.groupBy("cluster").agg(*named(mean=mean, reach=F.max("squared_distance"))).collect())
         centres = [centres[found.cluster - 1] for found in clusters]
-        distance, *outlier = max(found.farthest for found in clusters)
-        shifts = [
-            math.hypot(*[(new - old) / unit for new, old, unit in zip(found.mean, centre, units.values())])
-            for found, centre in zip(clusters, centres)
-        ]
-        if len(centres) < k and distance > 0:
-            centres.append(tuple(outlier))
+        shifts = np.linalg.norm(np.subtract([found.mean for found in clusters], centres) / lengths, axis=1)
+        if len(centres) < k and any(found.reach for found in clusters):
+            farthest = assigned.orderBy(F.desc("squared_distance"), *units).select(*units).first()
+            centres.append(tuple(farthest))
         elif max(shifts) > tolerance:
             centres = [tuple(found.mean) for found in clusters]
         else:
@@ -84,9 +84,9 @@ def cluster_mixes(rows: DataFrame, entity: str, category: str, k: int, tolerance
     members = _first_clusters(cells, entity, category, k, tolerance)
     distances = F.col("distances")
     own, least = F.get(distances, "cluster"), F.array_min(distances)
-    just_split = False
+    state, just_split = LoopState(rows.sparkSession), False
     for _ in range(_MAX_ITERATIONS):
-        members = checkpoint(_mix_distances(cells, members.select(entity, "size", "cluster"), entity, category, k))
+        members = state.save(_mix_distances(cells, members.select(entity, "size", "cluster"), entity, category, k))
         used, gain, farthest = members.agg(
             F.collect_set("cluster"), F.max(own - least), F.max(F.struct(own.alias("distance"), entity))
         ).first()
@@ -117,13 +117,17 @@ def _fit(distinct_vectors: DataFrame, weight: str, k: int, tolerance: float) ->
 def _first_clusters(cells: DataFrame, entity: str, category: str, k: int, tolerance: float) -> DataFrame:
     rows = F.sum("rows")
     totals = cells.groupBy(category).agg(rows.alias("rows"))
-    common = totals.where(F.col("rows") * _RAREST_DIMENSION >= totals.agg(rows).scalar()).select(category)
-    values = sorted((value for (value,) in common.collect()), key=repr)
-    counts = [F.sum(F.when(F.col(category).eqNullSafe(value), F.col("rows")).otherwise(0)) for value in values]
-    shares = F.transform("counts", lambda count: count / F.col("size"))
+    common = [value for value, _ in top_k(totals, "rows", FIRST_FIT_DIMENSIONS, [category]).collect()]
+    dimension = first_match([(F.col(category).eqNullSafe(value), place) for place, value in enumerate(common, 1)], 0)
+    shares = F.transform(
+        F.sequence(F.lit(0), F.lit(len(common))),
+        lambda place: F.coalesce(F.try_element_at("counts", place), F.lit(0)) / F.col("size"),
+    )
     mixes = checkpoint(
-        cells.groupBy(entity)
-        .agg(*named(size=rows, counts=F.array(*counts, rows - sum(counts))))
+        cells.groupBy(entity, dimension.alias("dimension"))
+        .agg(rows.alias("rows"))
+        .groupBy(entity)
+        .agg(*named(size=rows, counts=F.map_from_entries(F.collect_list(F.struct("dimension", "rows")))))
         .select(entity, "size", array_to_vector(shares).alias("features"))
     )
     model = _fit(mixes.groupBy("features").agg(F.sum("size").alias("size")), "size", k, tolerance / 2)

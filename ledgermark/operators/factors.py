@@ -138,5 +138,5 @@ def associations(rows: DataFrame, factors: Sequence[str], outcome: str) -> DataF
     cleaned = rows.where(is_finite(outcome)).withColumns({name: finite(name) for name in factors})
     moments = {name: pair_moments(F.col(name), F.when(F.col(name).isNotNull(), F.col(outcome))) for name in factors}
     fitted = with_line_fit(cleaned.agg(*named(**moments)).unpivot([], None, "factor", "moments"), "moments")
-    directions = [(F.col("slope") > 0, "positive"), (F.col("slope") < 0, "negative")]
+    directions = [(F.isnan("slope"), "none"), (F.col("slope") > 0, "positive"), (F.col("slope") < 0, "negative")]
     return fitted.withColumn("direction", first_match(directions, "none"))

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from ledgermark.functions.columns import named
 from ledgermark.operators.factors import factor_name
 from ledgermark.operators.joins import attach, join_on, with_totals
-from ledgermark.operators.sizing import measure_stored
-from ledgermark.sources.scratch import checkpoint
+from ledgermark.operators.sizing import measure, measure_stored
+from ledgermark.sources.scratch import LoopState
 from ledgermark.sources.tables import local_table
 
-MAX_DIRECT_LEVELS = 1500
+# The equations for this many levels take 128 MB as a dense matrix.
+MAX_DIRECT_LEVELS = 4000
 
 _FACTORS_PER_BLOCK = 3
 _RELATIVE_RESIDUAL = 1e-12
@@ -35,12 +36,12 @@ def adjusted_means(
     The effects minimise the squared error around the overall mean plus their own squares. They are then
     centred within each factor, so that its adjusted means, weighted by size, average to the overall mean.
     """
-    pairs = checkpoint(_level_pairs(rows, factors, outcome))
-    levels = measure_stored(pairs.where(F.col("factor") == F.col("other_factor")).select(*_LEVEL, "size", "total"))
-    mean = levels.rows.agg(F.sum("total") / F.sum("size")).first()[0] or 0.0
-    equations = levels.rows.select(*_LEVEL, "size", (F.col("total") - F.col("size") * mean).alias("excess"))
-    crossings = pairs.where(F.col("factor") != F.col("other_factor")).drop("total")
-    solve = _solve_directly if levels.count <= max_direct_levels else _solve_iteratively
+    measured = measure(_level_pairs(rows, factors, outcome))
+    is_one_level = F.col("factor") == F.col("other_factor")
+    levels, crossings = measured.rows.where(is_one_level), measured.rows.where(~is_one_level).drop("total")
+    level_count, mean = levels.agg(F.count("*"), F.coalesce(F.sum("total") / F.sum("size"), F.lit(0.0))).first()
+    equations = levels.select(*_LEVEL, "size", (F.col("total") - F.col("size") * mean).alias("excess"))
+    solve = _solve_directly if measured.is_small and level_count <= max_direct_levels else _solve_iteratively
     size, effect = F.col("size"), F.col("effect")
     centred = with_totals(solve(equations, crossings), ["factor"], shift=F.sum(size * effect) / F.sum(size))
     name = factor_name(factors).alias("factor")
@@ -92,20 +93,20 @@ def _solve_iteratively(equations: DataFrame, crossings: DataFrame) -> DataFrame:
     both_ways = crossings.select(*sides, "size").union(crossings.select(*sides[2:], *sides[:2], "size"))
     residual, direction, diagonal = F.col("residual"), F.col("direction"), F.col("size") + 1
     state = equations.select(*_LEVEL, "size", *named(effect=F.lit(0.0), residual=F.col("excess"), direction=F.lit(0.0)))
-    errors = []
+    levels, saved, errors = measure_stored(equations), LoopState(equations.sparkSession), []
     for _ in range(_MAX_ITERATIONS):
         errors.append(state.agg(F.sum(residual * residual / diagonal)).first()[0])
         if errors[-1] <= errors[0] * _RELATIVE_RESIDUAL**2:
             return state
         memory = errors[-1] / errors[-2] if len(errors) > 1 else 0.0
         state = state.withColumn("direction", residual / diagonal + memory * direction)
-        lookup = measure_stored(state.select(*_LEVEL, "direction", F.col("size").alias("frequency")))
+        lookup = levels.reshaped(state.select(*_LEVEL, "direction", F.col("size").alias("frequency")))
         pulls = (
             attach(both_ways, lookup, _LEVEL, "frequency")
             .groupBy(*named(factor=F.col("other_factor"), level=F.col("other_level")))
             .agg(F.sum(F.col("size") * direction).alias("pull"))
         )
-        state = checkpoint(join_on(state, pulls, _LEVEL, "left"))
+        state = saved.save(join_on(state, pulls, _LEVEL, "left"))
         response = diagonal * direction + F.coalesce("pull", F.lit(0.0))
         step = errors[-1] / state.agg(F.sum(direction * response)).first()[0]
         moved = {"effect": F.col("effect") + step * direction, "residual": residual - step * response}

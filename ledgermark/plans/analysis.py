@@ -25,10 +25,10 @@ def analyse_students(spark: SparkSession, delivery: str, output: str | None = No
     return process_delivery(spark, delivery, output, _student_analysis)
 
 
-def saved_records(spark: SparkSession, store: Store, reports: Sequence[Report]) -> DataFrame:
+def saved_records(store: Store, reports: Sequence[Report]) -> DataFrame:
     """The data records of saved reports, read back from their files as ``report``, ``row_no`` and ``csv_line``."""
     folders = {report.__name__: store.folders(report.__name__)[0] for report in reports}
-    return read_records(spark, folders).withColumnRenamed("export", "report")
+    return read_records(store.spark, folders).withColumnRenamed("export", "report")
 
 
 def _order_analysis(store: Store, lines: DataFrame) -> None:

@@ -24,17 +24,17 @@ def run_order_analysis(spark: SparkSession, data_dir: str, output: str | None =
     """Load the delivered order files and save the ten reports as CSV; returns every saved record."""
     store = analysis.analyse_orders(spark, table_path(data_dir, "order_csv_lines"), output)
     names = [report.__name__ for report in order_reports.STANDARD_REPORTS]
-    headers = [(name, csv_header(store.schema(name))) for name in names]
-    records = analysis.saved_records(spark, store, order_reports.STANDARD_REPORTS).drop("row_no")
+    headers = [(name, csv_header(store.outputs[name].schema)) for name in names]
+    records = analysis.saved_records(store, order_reports.STANDARD_REPORTS).drop("row_no")
     return local_table(spark, headers, "report string, csv_line string").unionByName(records)
 
 
 def run_student_analysis(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the delivered student files and save the four reports as CSV; returns every saved row."""
     store = analysis.analyse_students(spark, table_path(data_dir, "exam_csv_lines"), output)
-    records = analysis.saved_records(spark, store, student_reports.STANDARD_REPORTS)
+    records = analysis.saved_records(store, student_reports.STANDARD_REPORTS)
     reports = [
-        parse_records(records.where(F.col("report") == report.__name__), store.schema(report.__name__))
+        parse_records(records.where(F.col("report") == report.__name__), store.outputs[report.__name__].schema)
         for report in student_reports.STANDARD_REPORTS
     ]
     rows = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), reports)

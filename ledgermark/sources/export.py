@@ -16,6 +16,7 @@ from ledgermark.functions.columns import named
 from ledgermark.sources.files import Folder
 from ledgermark.sources.lines import number_lines, read_text, with_positions
 from ledgermark.sources.patterns import CELL
+from ledgermark.sources.records import undouble_quotes
 from ledgermark.sources.scratch import stage
 from ledgermark.sources.store import Store
 
@@ -58,7 +59,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def export_csv(store: Store, name: str, rows: DataFrame) -> None:
     """Save rows as a store's CSV output ``name``, in place of an earlier one."""
-    write_csv(rows, store.new_folder(name, rows.schema))
+    write_csv(rows, store.new_folder(name, "csv", rows.schema))
 
 
 def read_records(spark: SparkSession, exports: Mapping[str, str]) -> DataFrame:
@@ -76,7 +77,7 @@ def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
     values = {}
     for position, field in enumerate(schema):
         cell = F.regexp_extract("csv_line", rf"\A(?:{CELL},){{{position}}}+({CELL})", 1)
-        unquoted = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        unquoted = undouble_quotes(F.substring(cell, 2, F.length(cell) - 2))
         text = F.when(cell.startswith('"'), unquoted).when(cell != NULL_TEXT, cell)
         values[field.name] = text.cast(field.dataType)
     return records.withColumns(values)

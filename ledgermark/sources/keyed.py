@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgermark.operators.joins import join_on, matching
 from ledgermark.operators.sizing import measure_stored
+from ledgermark.sources.scratch import stage
 from ledgermark.sources.store import Store
 
 # How many upserts a read may have to look through.
@@ -29,11 +30,11 @@ class KeyedTable:
     @property
     def exists(self) -> bool:
         """Whether anything has been written yet."""
-        return self._name in self._store
+        return self._name in self._store.outputs
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._current(self._store.read_parts(self._name)).drop(_REMOVED)
+        return self._current(self._parts()).drop(_REMOVED)
 
     def lookup(self, wanted: DataFrame, within: Column | str = "true") -> DataFrame:
         """The current rows that match values of some of the key columns, for use during an update.
@@ -41,7 +42,7 @@ class KeyedTable:
         This scans the table without shuffling it. A condition on the keys in ``within`` narrows the scan.
         """
         keys = measure_stored(self._store.working_copy(wanted.distinct()))
-        parts = [matching(part.where(within), keys) for part in self._store.read_parts(self._name)]
+        parts = [matching(part.where(within), keys) for part in self._parts()]
         return self._store.working_copy(self._current(parts).drop(_REMOVED))
 
     def upsert(self, rows: DataFrame, clear: DataFrame | None = None) -> DataFrame:
@@ -65,20 +66,28 @@ class KeyedTable:
             amounts = amounts.unionByName(self.lookup(amounts.select(*self._keys))).groupBy(*self._keys).agg(*sums)
         return self._append(amounts.withColumn(_REMOVED, F.col(row_count) == 0)).select(*self._keys)
 
+    def _parts(self) -> list[DataFrame]:
+        reader = self._store.spark.read.schema(self._store.outputs[self._name].schema)
+        return [reader.parquet(folder) for folder in self._store.folders(self._name)]
+
+    def _write(self, rows: DataFrame, keep: int) -> DataFrame:
+        return stage(rows, self._store.new_folder(self._name, "parquet", rows.schema, self._keys, keep))
+
     def _append(self, change: DataFrame) -> DataFrame:
-        written = self._store.append(self._name, change)
-        if len(self._store.folders(self._name)) - 1 > MAX_PENDING_CHANGES:
+        earlier_parts = len(self._store.folders(self._name)) if self.exists else 0
+        written = self._write(change, keep=earlier_parts)
+        if earlier_parts > MAX_PENDING_CHANGES:
             self._fold_changes()
         return written
 
     def _fold_changes(self) -> None:
         """Merge the changes into one, and into the first part only once they have outgrown it."""
-        parts = self._store.read_parts(self._name)
+        parts = self._parts()
         first_size, *change_sizes = self._store.sizes(self._name)
         if sum(change_sizes) < first_size:
-            self._store.replace(self._name, self._newest(parts[1:]), keep=1)
+            self._write(self._newest(parts[1:]), keep=1)
         else:
-            self._store.replace(self._name, self._current(parts))
+            self._write(self._current(parts), keep=0)
 
     def _current(self, parts: list[DataFrame]) -> DataFrame:
         rows, *changes = parts

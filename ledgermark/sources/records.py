@@ -31,10 +31,15 @@ def is_valid(fields: Sequence[Field]) -> Column:
     return line_text().rlike(patterns.valid_record(fields))
 
 
+def undouble_quotes(content: Column) -> Column:
+    """The text that the inside of a quoted field stands for."""
+    return F.replace(content, F.lit('""'), F.lit('"'))
+
+
 def first_field() -> Column:
     """The unquoted text of a well-formed line's first field, without splitting the others."""
     line = F.col("raw_line")
-    quoted = F.replace(F.regexp_extract(line, patterns.CELL_CONTENT, 1), F.lit('""'), F.lit('"'))
+    quoted = undouble_quotes(F.regexp_extract(line, patterns.CELL_CONTENT, 1))
     return F.when(line.startswith('"'), quoted).otherwise(F.substring_index(line, ",", 1))
 
 
@@ -85,8 +90,9 @@ def _has_fields(count: int) -> Column:
 
 
 def _cells() -> Column:
-    """The fields of a well-formed line without their outer quotes; inner quotes are still doubled."""
-    return F.regexp_extract_all(F.concat(line_text(), F.lit(",")), F.lit(patterns.CELL_CONTENT), 1)
+    """The unquoted fields of a well-formed line."""
+    contents = F.regexp_extract_all(F.concat(line_text(), F.lit(",")), F.lit(patterns.CELL_CONTENT), 1)
+    return F.transform(contents, undouble_quotes)
 
 
 def _with_texts(well_formed_lines: DataFrame, fields: Sequence[Field]) -> DataFrame:

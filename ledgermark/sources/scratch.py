@@ -34,7 +34,11 @@ def fresh_folder(spark: SparkSession) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute an aggregate now, so that using it several times scans its source only once."""
+    """Compute an aggregate now, so that using it several times scans its source only once.
+
+    Not for loops: a checkpoint inherits Spark's size estimate, which every join multiplies until merely
+    computing with it stalls the planner. See ``LoopState``.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -56,3 +60,19 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         yield stage(rows, shared / name)
     finally:
         shared.discard(name)
+
+
+class LoopState:
+    """The table that a loop carries from one iteration to the next. Only its newest copy is kept."""
+
+    def __init__(self, spark: SparkSession):
+        self._shared = Folder(spark, shared_folder(spark))
+        self._name: str | None = None
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """``stage`` the next state, after which nothing may read the previous one."""
+        previous, self._name = self._name, self._shared.reserve("ledgermark")
+        saved = stage(rows, self._shared / self._name)
+        if previous:
+            self._shared.discard(previous)
+        return saved

@@ -12,9 +12,9 @@ One job writes to a store at a time. It removes only superseded folders that it
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from typing import Any
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -26,107 +26,104 @@ from ledgermark.sources.scratch import fresh_folder, stage, staged
 KEPT_VERSIONS = 20
 
 
+class Output(NamedTuple):
+    """What the version file says of one table or report. Only a table with ``keys`` has several folders."""
+
+    format: Literal["parquet", "csv"]
+    columns: dict
+    keys: list[str]
+    folders: list[str]
+
+    @property
+    def schema(self) -> StructType:
+        """The columns that the output was written with."""
+        return StructType.fromJson(self.columns)
+
+
 class Store:
-    """The named outputs under ``path``, or under a new shared scratch folder if there is none."""
+    """The named ``outputs`` under ``path``, or under a new shared scratch folder if there is none.
+
+    ``version`` counts the updates so far, and ``mark`` is the job's note of which input they have applied.
+    """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
-        self._spark = spark
+        self.spark = spark
         self._root = Folder(spark, path or fresh_folder(spark))
+        self.path = self._root.path
+        self.version, self.mark, self.outputs = self._published()
         self._last_needed: dict[str, int] = {}
         self._working_copies = ExitStack()
-        self._load()
-
-    @property
-    def path(self) -> str:
-        """The folder of the store."""
-        return self._root.path
-
-    def __contains__(self, name: str) -> bool:
-        return name in self._outputs
-
-    def names(self) -> list[str]:
-        """The names of all outputs."""
-        return sorted(self._outputs)
 
     def folders(self, name: str) -> list[str]:
-        """The folders that currently make up an output, oldest first."""
-        return [self._root / folder for folder in self._outputs[name]["folders"]]
-
-    def unused_folders(self) -> list[str]:
-        """What earlier runs superseded or left unfinished, for the owner to remove while no job is running."""
-        written = [f"{name}/{folder}" for name in self.names() for folder in self._root.file_sizes(f"{name}/v*")]
-        return [self._root / folder for folder in written if folder not in self._in_use()]
+        """The paths that currently make up an output, oldest first."""
+        return [self._root / folder for folder in self.outputs[name].folders]
 
     def sizes(self, name: str) -> list[int]:
         """The bytes in each of an output's ``folders``."""
-        return [self._root.size(folder) for folder in self._outputs[name]["folders"]]
+        return [self._root.size(folder) for folder in self.outputs[name].folders]
 
-    def schema(self, name: str) -> StructType:
-        """The columns that an output was written with."""
-        return StructType.fromJson(self._outputs[name]["schema"])
+    def unused_folders(self) -> list[str]:
+        """What earlier runs superseded or left unfinished, for the owner to remove while no job is running."""
+        written = {f"{name}/{folder}" for name in self.outputs for folder in self._root.file_sizes(f"{name}/v*")}
+        return [self._root / folder for folder in sorted(written - self._in_use())]
 
     def read(self, name: str) -> DataFrame:
-        """All rows of a table."""
-        return self._spark.read.schema(self.schema(name)).parquet(*self.folders(name))
-
-    def read_parts(self, name: str) -> list[DataFrame]:
-        """The rows in each of a table's ``folders``."""
-        reader = self._spark.read.schema(self.schema(name))
-        return [reader.parquet(folder) for folder in self.folders(name)]
+        """The rows of a table that was written by ``replace``."""
+        output = self.outputs[name]
+        if output.keys or output.format != "parquet":
+            raise ValueError(f"{name} is not a plain table; read it with sources.outputs.read_output")
+        return self.spark.read.schema(output.schema).parquet(*self.folders(name))
 
     @contextmanager
-    def update(self, mark: Any = None) -> Iterator[None]:
-        """Publish all writes of the block at once, or none if it fails.
+    def update(self, mark: int | str | None = None) -> Iterator[None]:
+        """Publish all writes of the block and the new ``mark`` at once, or nothing if the block fails.
 
-        ``mark`` records which input has been applied, so that a restart can tell. Reads inside the block
-        already see its writes.
+        Reads inside the block already see its writes.
         """
         earlier = set(self._last_needed)
-        self.version += 1
+        self.version, self.mark = self.version + 1, mark
+        version_file = f"_version-{self.version:08d}.json"
         try:
             with self._working_copies:
                 yield
-            self.mark = self.mark if mark is None else mark
-            state = {"version": self.version, "mark": self.mark, "outputs": self._outputs}
-            version_file = f"_version-{self.version:08d}.json"
+            outputs = {name: output._asdict() for name, output in self.outputs.items()}
+            state = {"version": self.version, "mark": mark, "outputs": outputs}
             self._root.publish_text(version_file, json.dumps(state, indent=1))
         except BaseException:
-            self._load()
+            self.version, self.mark, self.outputs = self._published()
             for unfinished in set(self._last_needed) - earlier - self._in_use():
                 self._discard(unfinished)
             raise
         self._last_needed[version_file] = self.version
         self._discard_superseded()
 
-    def new_folder(self, name: str, schema: StructType, keep: int = 0) -> str:
-        """A folder for the caller to fill. It replaces all but the first ``keep`` folders of the output."""
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write rows in place of a table and return them as written."""
+        return stage(rows, self.new_folder(name, "parquet", rows.schema))
+
+    def new_folder(
+        self, name: str, format: Literal["parquet", "csv"], schema: StructType, keys: Sequence[str] = (), keep: int = 0
+    ) -> str:
+        """A path for the caller to fill. It replaces all but the first ``keep`` folders of the output."""
         folder = self._root.reserve(f"{name}/v{self.version:08d}")
-        kept = self._outputs[name]["folders"][:keep] if keep else []
-        self._outputs[name] = {"folders": [*kept, folder], "schema": schema.jsonValue()}
+        kept = self.outputs[name].folders[:keep] if keep else []
+        self.outputs[name] = Output(format, schema.jsonValue(), list(keys), [*kept, folder])
         self._last_needed[folder] = self.version
         return self._root / folder
 
-    def replace(self, name: str, rows: DataFrame, keep: int = 0) -> DataFrame:
-        """Write rows in place of a table, except its first ``keep`` folders, and return them as written."""
-        return stage(rows, self.new_folder(name, rows.schema, keep))
-
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table and return them as written."""
-        return self.replace(name, rows, keep=len(self.folders(name)) if name in self else 0)
-
     def working_copy(self, rows: DataFrame) -> DataFrame:
         """Compute rows once for use during the current update, at whose end they are removed."""
         return self._working_copies.enter_context(staged(rows))
 
-    def _load(self) -> None:
+    def _published(self) -> tuple[int, int | str | None, dict[str, Output]]:
         newest = max(self._root.file_sizes("_version-*.json"), default=None)
-        state = json.loads(self._root.read_text(newest)) if newest else {}
-        self.version: int = state.get("version", 0)
-        self.mark: Any = state.get("mark")
-        self._outputs: dict[str, dict] = state.get("outputs", {})
+        if not newest:
+            return 0, None, {}
+        state = json.loads(self._root.read_text(newest))
+        return state["version"], state["mark"], {name: Output(**fields) for name, fields in state["outputs"].items()}
 
     def _in_use(self) -> set[str]:
-        return {folder for output in self._outputs.values() for folder in output["folders"]}
+        return {folder for output in self.outputs.values() for folder in output.folders}
 
     def _discard_superseded(self) -> None:
         in_use = self._in_use()

@@ -62,11 +62,11 @@ class StreamJob(ABC):
         return self.result()
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
-        applied = -1 if self.store.mark is None else self.store.mark
-        if batch_id == applied:
+        applied = self.store.mark
+        if applied == batch_id:
             # Spark commits its own aggregation state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
-        elif batch_id == applied + 1:
+        elif applied == (batch_id - 1 if batch_id else None):
             with self.store.update(batch_id):
                 self.apply(batch)
         else:

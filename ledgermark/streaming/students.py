@@ -52,7 +52,7 @@ class ExamLeaderboard(StreamJob):
         return stream.select(*HABITS, "exam_score")
 
     def apply(self, batch: DataFrame) -> None:
-        if self._LEADERS in self.store:
+        if self._LEADERS in self.store.outputs:
             batch = batch.unionByName(self.store.read(self._LEADERS))
         remembered = self.store.replace(self._LEADERS, leaders(batch, self._k))
         self.store.replace(self._BOARD, exam_leaderboard(remembered, self._k))

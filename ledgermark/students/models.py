@@ -1,13 +1,11 @@
 """Models of the exam score that weigh several factors against each other."""
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermark.functions.columns import named
 from ledgermark.functions.numbers import finite, is_finite
-from ledgermark.operators.clustering import cluster_points, nearest_centre
+from ledgermark.operators.clustering import cluster_points, with_nearest_centre
 from ledgermark.operators.curve_model import CurveModel, fit_curve_model, fit_probability
 from ledgermark.operators.least_squares import ordinary_least_squares
 from ledgermark.operators.level_effects import adjusted_means
@@ -98,17 +96,21 @@ def student_segments(students: DataFrame, k: int = 5) -> DataFrame:
     with equal habits are clustered as one weighted point.
     """
     complete = students.select([finite(name).alias(name) for name in (*SEGMENT_HABITS, "exam_score")]).dropna()
-    spreads = [F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in SEGMENT_HABITS]
-    size, *deviations = complete.agg(F.count("*"), *spreads).first()
-    units = {name: unit if unit and math.isfinite(unit) else 1.0 for name, unit in zip(SEGMENT_HABITS, deviations)}
-    points = checkpoint(complete.groupBy(*SEGMENT_HABITS).agg(*named(size=F.count("*"), points=F.sum("exam_score"))))
+    size, *deviations = complete.agg(F.count("*"), *map(_deviation, SEGMENT_HABITS)).first()
+    units = {name: deviation or 1.0 for name, deviation in zip(SEGMENT_HABITS, deviations, strict=True)}
+    points = checkpoint(complete.groupBy(*SEGMENT_HABITS).agg(*named(size=F.count("*"), scores=F.sum("exam_score"))))
     centres = cluster_points(points, units, "size", k, _CENTRE_TOLERANCE) if size else [(0.0,) * len(units)]
 
-    segments = points.groupBy(nearest_centre(units, centres).cluster.alias("segment")).agg(
-        *named(students=F.sum("size"), avg_exam_score=F.sum("points") / F.sum("size"))
-    )
+    members = with_nearest_centre(points, units, centres).groupBy(F.col("cluster").alias("segment"))
+    segments = members.agg(*named(students=F.sum("size"), avg_exam_score=F.sum("scores") / F.sum("size")))
     coordinates = [
         F.element_at(F.lit(list(values)), F.col("segment")).alias(f"centre_{name}")
         for name, values in zip(SEGMENT_HABITS, zip(*centres))
     ]
     return segments.select("segment", *coordinates, "students", "avg_exam_score")
+
+
+def _deviation(name: str) -> Column:
+    """A column's population standard deviation, also where its squares overflow; null if it does not vary."""
+    rescaled = F.stddev_pop(F.col(name) * 1e-200) * 1e200
+    return F.when(F.min(name) < F.max(name), F.coalesce(finite(F.stddev_pop(name)), rescaled))

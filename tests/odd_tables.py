@@ -120,7 +120,7 @@ def _cell(dice, field):
         good, bad = [f"K{dice.randrange(300)}"] * 8 + ["HOT", "HOT", "k1", " K1"], ["", "K" * 11]
     elif field.width:
         good = ["Yes", "Yes", "Wholesale", "a,b", '17"', '""', " x ", "NULL", "", "a\rb", "\U0001f3cd" * field.width]
-        good = good * 5 + ["#\x00+%22", '\uffff,"']
+        good = good * 5 + ["#\x00+%22", '\uffff,"', '"' * field.width]
         bad = ["x" * (field.width + 1), "x" * field.width + " ", 'long "text", ' * 2000]
     else:
         good, bad = CELLS[field.type.simpleString()]

@@ -58,5 +58,8 @@ def test_analysis_prints_where_its_reports_are(run, inbox, tmp_path):
     assert run("outputs", tmp_path / "output", "--unused") == []
 
 
-def test_watching_prints_the_account(run, inbox, tmp_path):
+def test_watching_prints_the_account_and_its_tables_can_be_read(run, inbox, tmp_path):
     assert any("june.csv" in line for line in run("watch-orders", inbox, tmp_path / "output"))
+    assert any("Brakes" in line for line in run("read", tmp_path / "output", "orders"))
+    with pytest.raises(SystemExit):
+        run("read", tmp_path / "output", "students")

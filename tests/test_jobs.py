@@ -11,10 +11,9 @@ from ledgermark.plans import analysis
 from ledgermark.plans.loading import load_orders, load_students
 from ledgermark.plans.order_book import merge_feed
 from ledgermark.plans.revenue_summary import refresh_monthly_revenue
-from ledgermark.sources.export import read_csv
 from ledgermark.sources.files import Folder
-from ledgermark.sources.keyed import KeyedTable
 from ledgermark.sources.lines import delivered_lines
+from ledgermark.sources.outputs import read_output
 from ledgermark.sources.store import Store
 from ledgermark.sources.tables import read_table, table_path
 from tests.support import assert_matches_sql, assert_same_table, read_rows, settings, stop_at_call, tuples
@@ -98,12 +97,12 @@ def test_analysis_publishes_all_reports_or_none(spark, tiny_dir, tmp_path, monke
 
     store = analysis.analyse_orders(spark, delivery, str(tmp_path))
 
-    assert set(store.names()) == {"orders", "quarantine", *(report.__name__ for report in STANDARD_REPORTS)}
+    assert set(store.outputs) == {"orders", "quarantine", *(report.__name__ for report in STANDARD_REPORTS)}
     assert store.unused_folders() == []
     trend = STANDARD_REPORTS[-1](store.read("orders"))
     (folder,) = store.folders("monthly_revenue_trend")
     assert Path(folder).parent == tmp_path / "monthly_revenue_trend"
-    assert_same_table(read_csv(spark, folder, trend.schema).toArrow(), trend.toArrow(), in_order=True)
+    assert_same_table(read_output(store, "monthly_revenue_trend").toArrow(), trend.toArrow(), in_order=True)
 
 
 @pytest.mark.parametrize(
@@ -127,7 +126,7 @@ def test_merge_quarantines_each_unnumbered_message_once(spark, odd_dir, tmp_path
     for _ in range(2):
         merge_feed(ledger, feed, str(tmp_path))
 
-    quarantine = KeyedTable(Store(spark, str(tmp_path)), "quarantine", ["message_id"]).read()
+    quarantine = read_output(Store(spark, str(tmp_path)), "quarantine")
 
     unnumbered = {row["message_id"] for row in read_rows(odd_dir, "order_feed") if row["order_number"] is None}
     assert sorted(row.message_id for row in quarantine.collect()) == sorted(unnumbered)

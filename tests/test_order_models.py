@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgermark.catalog import equivalent_sql
+from ledgermark.operators import clustering
 from ledgermark.orders import forecast, models, queries
 from ledgermark.sources.tables import read_table
 from tests.support import assert_same_table, frame, read_rows, run_sql
@@ -54,7 +55,8 @@ def test_every_warehouse_is_in_its_nearest_segment(spark, data_dir):
     ],
     ids=["one warehouse", "two distinct mixes", "mixes that differ only in rare lines"],
 )
-def test_segments_of_few_or_lopsided_mixes(spark, orders):
+def test_segments_of_few_or_lopsided_mixes(spark, orders, monkeypatch):
+    monkeypatch.setattr(clustering, "FIRST_FIT_DIMENSIONS", 1)
     assert_valid_segments(models.warehouse_segments(frame(spark, "order_ledger", orders)).collect(), orders)
 
 

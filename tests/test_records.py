@@ -107,3 +107,12 @@ def test_every_fault_of_a_line_is_named(spark):
         (3, None, "malformed"),
         (4, None, "malformed"),
     }
+
+
+def test_doubled_quotes_count_once_towards_the_width(spark):
+    full_width = '"' + '""' * 10 + '"'
+    lines = lines_of(spark, [f"A,,{full_width},,,,,,,", f"B,,{full_width},,,many,,,,"])
+
+    faults = validate_columns(lines, ORDER_FIELDS).select("line_id", "column_name", "reason")
+
+    assert tuples(faults) == [(1, "quantity", "unparsable")]

@@ -1,7 +1,9 @@
 """A store publishes whole updates only, and never removes what it did not write itself."""
 
 import random
+import re
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,11 +31,11 @@ def test_failed_update_leaves_nothing_behind(spark, tmp_path):
         store.replace("numbers", spark.range(5))
         store.replace("more", spark.range(5))
         assert store.read("numbers").count() == 5
-        assert Store(spark, str(tmp_path)).names() == ["numbers"]
+        assert list(Store(spark, str(tmp_path)).outputs) == ["numbers"]
         raise ZeroDivisionError
 
     for view in (store, Store(spark, str(tmp_path))):
-        assert (view.names(), view.mark, tuples(view.read("numbers"))) == (["numbers"], 1, [(1,)])
+        assert (list(view.outputs), view.mark, tuples(view.read("numbers"))) == (["numbers"], 1, [(1,)])
     assert [str(folder) for folder in tmp_path.glob("*/v*")] == store.folders("numbers")
 
 
@@ -76,6 +78,17 @@ def test_scratch_data_goes_to_the_configured_folder_and_is_removed(spark, tmp_pa
     assert list(tmp_path.iterdir()) == []
 
 
+def test_loop_state_keeps_one_copy_and_does_not_inflate_size_estimates(spark, capsys):
+    loop, state, files = scratch.LoopState(spark), spark.range(3), []
+    for _ in range(5):
+        state = loop.save(state.join(state, "id"))
+        files.append(Path(urlparse(state.inputFiles()[0]).path))
+
+    state.explain("cost")
+    assert re.search(r"sizeInBytes=[\d.]+ (B|KiB)", capsys.readouterr().out)
+    assert [file.exists() for file in files] == [False] * 4 + [True]
+
+
 def test_keyed_table_behaves_like_a_dictionary_of_groups(spark, monkeypatch):
     monkeypatch.setattr(keyed, "MAX_PENDING_CHANGES", 2)
     dice, store, expected = random.Random(5), Store(spark), {}
@@ -105,5 +118,7 @@ def test_sums_are_added_and_emptied_keys_removed(spark):
         with store.update():
             touched = table.add(local_table(spark, rows, "key string, rows bigint, amount bigint"), "rows")
 
+    with pytest.raises(ValueError, match="not a plain table"):
+        store.read("sums")
     assert sorted(tuples(touched)) == [("a",), ("b",), ("c",)]
     assert tuples(table.read().orderBy(F.asc("key"))) == [(None, 1, None), ("a", 1, 6), ("c", 1, 1)]

@@ -9,8 +9,8 @@ from ledgermark.catalog import QUERIES
 from ledgermark.schemas import TABLES
 from ledgermark.sources import keyed
 from ledgermark.sources.files import Folder
-from ledgermark.sources.keyed import KeyedTable
 from ledgermark.sources.lines import read_text
+from ledgermark.sources.outputs import read_output
 from ledgermark.sources.store import Store
 from ledgermark.sources.tables import stream_table
 from ledgermark.streaming import queries
@@ -92,7 +92,7 @@ def test_late_and_repeated_messages_never_overwrite_a_newer_one(spark, deliver,
     current = deliver(queries.stream_current_orders, message(3, "A", total="3"), *first)
 
     assert tuples(current.select("order_number", "total", "last_message_id", "versions")) == [("A", 5, 5, 2)]
-    quarantine = KeyedTable(Store(spark, str(tmp_path / "output")), "quarantine", ["message_id"]).read()
+    quarantine = read_output(Store(spark, str(tmp_path / "output")), "quarantine")
     assert tuples(quarantine.select("message_id", "reason")) == [(6, "missing_key")]
 
 

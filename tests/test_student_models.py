@@ -97,7 +97,7 @@ def test_adjusted_means_equal_ridge_on_indicator_columns(spark, data_dir):
 def test_iterative_solver_for_many_levels_agrees_with_the_direct_one(spark, odd_dir):
     rows = read_table(spark, odd_dir, "exam_records").where(is_finite("exam_score"))
     direct, iterative = (
-        adjusted_means(rows, TEXT_FACTORS[:3], "exam_score", max_direct_levels=limit).toArrow() for limit in (100, 0)
+        adjusted_means(rows, TEXT_FACTORS, "exam_score", max_direct_levels=limit).toArrow() for limit in (100, 0)
     )
     assert_same_table(iterative, direct)
 
