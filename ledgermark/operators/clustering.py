@@ -90,12 +90,15 @@ def cluster_mixes(rows: DataFrame, entity: str, category: str, k: int, tolerance
         used, gain, farthest = members.agg(
             F.collect_set("cluster"), F.max(own - least), F.max(F.struct(own.alias("distance"), entity))
         ).first()
-        empty = sorted(set(range(k)) - set(used))
-        if used and (just_split or gain > tolerance):
+        if not used:
+            return members.drop("distances")
+        if just_split or gain > tolerance:
             members = members.withColumn("cluster", (F.array_position(distances, least) - 1).cast("int"))
             just_split = False
-        elif used and empty and farthest.distance > _SAME_MIX:
-            moved = F.when(F.col(entity).eqNullSafe(farthest[entity]), empty[0]).otherwise(F.col("cluster"))
+        elif len(used) < k and farthest.distance > _SAME_MIX:
+            # The worst-fitting entity opens an empty cluster; those with the same mix follow in the next step.
+            empty = min(set(range(k)) - set(used))
+            moved = F.when(F.col(entity).eqNullSafe(farthest[entity]), empty).otherwise(F.col("cluster"))
             members = members.withColumn("cluster", moved)
             just_split = True
         else:
@@ -115,6 +118,7 @@ def _fit(distinct_vectors: DataFrame, weight: str, k: int, tolerance: float) ->
 
 
 def _first_clusters(cells: DataFrame, entity: str, category: str, k: int, tolerance: float) -> DataFrame:
+    """Each entity's ``size`` and the ``cluster`` that Spark ML gives its mix of the most common categories."""
     rows = F.sum("rows")
     totals = cells.groupBy(category).agg(rows.alias("rows"))
     common = [value for value, _ in top_k(totals, "rows", FIRST_FIT_DIMENSIONS, [category]).collect()]

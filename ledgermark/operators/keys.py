@@ -1,6 +1,6 @@
 """Primary keys and versions. Each operator reduces before it shuffles, so a hot key stays spread out."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermark.functions.columns import named
@@ -17,17 +17,17 @@ def latest_per_key(rows: DataFrame, key: str, version: str) -> DataFrame:
     return rows.where(F.col(key).isNotNull()).withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
 
-def mark_first(rows: DataFrame, key: str, position: str) -> DataFrame:
-    """Add ``is_first``: whether the row has a key and no row with the same key has a lower position.
+def mark_first(rows: DataFrame, key: str, position: str, is_eligible: Column | None = None) -> DataFrame:
+    """Add ``is_first``: whether the row has the lowest position among the eligible rows with its key.
 
     Only keys and positions are shuffled to find the repeated keys, which are usually few.
     """
-    first = F.when(F.col(key).isNotNull(), F.min(position))
-    per_key = rows.groupBy(key).agg(*named(frequency=F.count("*"), _first=first, _is_contested=F.lit(True)))
-    contested = measure(per_key.where((F.col("frequency") > 1) | F.col("_first").isNull()))
-    is_first = F.col("_is_contested").isNull() | F.col(position).eqNullSafe(F.col("_first"))
-    marked = attach(rows, contested, [key], "frequency", "left").withColumn("is_first", is_first)
-    return marked.drop("_first", "_is_contested")
+    claim = F.col(position) if is_eligible is None else F.when(is_eligible, F.col(position))
+    per_key = rows.withColumn("_claim", claim).groupBy(key)
+    counts = per_key.agg(*named(frequency=F.count("*"), _first=F.min("_claim"), _is_repeated=F.count("*") > 1))
+    is_first = F.col(position).eqNullSafe(F.when(F.col("_is_repeated"), F.col("_first")).otherwise(claim))
+    marked = attach(rows, measure(counts.where("_is_repeated")), [key], "frequency", "left")
+    return marked.withColumn("is_first", is_first).drop("_first", "_is_repeated")
 
 
 def key_violations(rows: DataFrame, key: str, position: str) -> DataFrame:

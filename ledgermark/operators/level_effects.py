@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from itertools import combinations, combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermark.functions.columns import named
+from ledgermark.functions.labels import label_values
 from ledgermark.operators.factors import factor_name
 from ledgermark.operators.joins import attach, join_on, with_totals
 from ledgermark.operators.sizing import measure, measure_stored
@@ -52,7 +53,7 @@ def _level_pairs(rows: DataFrame, factors: Sequence[str], outcome: str) -> DataF
     """The ``size`` and outcome ``total`` of each level, and of each two levels of different factors.
 
     Thirteen factors make 91 such groupings. Rather than copy every row 91 times, the factors are put in
-    a few blocks, the rows are counted once per two blocks, and the 91 are taken from those counts.
+    a few blocks, the rows are counted once per panel of two blocks, and the 91 come from those counts.
     """
     positions = range(len(factors))
     block_count = max(len(factors) // _FACTORS_PER_BLOCK, 2)
@@ -62,20 +63,25 @@ def _level_pairs(rows: DataFrame, factors: Sequence[str], outcome: str) -> DataF
         *named(panel=F.grouping_id(), size=F.count("*"), total=F.sum(outcome))
     )
 
-    cases, taken = [], set()
+    pair = F.inline(_pairs_of_panel(panels, len(factors))).alias("factor", "other_factor")
+    paired = counts.withColumn("levels", F.array(*factors)).select("levels", "size", "total", pair)
+    keys = named(level=F.get("levels", "factor"), other_level=F.get("levels", "other_factor"))
+    return paired.groupBy("factor", "other_factor", *keys).agg(*named(size=F.sum("size"), total=F.sum("total")))
+
+
+def _pairs_of_panel(panels: Sequence[Sequence[int]], factor_count: int) -> Column:
+    """The pairs of factors to take from the grouping set with the id in ``panel``. No pair is taken twice."""
+    pairs, taken = {}, set()
     for panel in panels:
         own = [pair for pair in combinations_with_replacement(panel, 2) if pair not in taken]
         taken.update(own)
-        grouping_id = sum(1 << (len(factors) - 1 - i) for i in positions if i not in panel)
-        cases.append(f"WHEN {grouping_id} THEN array({', '.join(f'struct({i}, {j})' for i, j in own)})")
-    paired = counts.withColumn("levels", F.array(*factors)).select(
-        "levels", "size", "total", F.inline(F.expr(f"CASE panel {' '.join(cases)} END")).alias("factor", "other_factor")
-    )
-    keys = named(level=F.get("levels", "factor"), other_level=F.get("levels", "other_factor"))
-    return paired.groupBy("factor", "other_factor", *keys).agg(*named(size=F.sum("size"), total=F.sum("total")))
+        left_out = sum(1 << (factor_count - 1 - position) for position in range(factor_count) if position not in panel)
+        pairs[left_out] = F.expr(f"array({', '.join(f'struct{pair}' for pair in own)})")
+    return label_values("panel", pairs)
 
 
 def _solve_directly(equations: DataFrame, crossings: DataFrame) -> DataFrame:
+    """Solve with numpy; both tables have been measured as small."""
     levels = equations.collect()
     index = {(level.factor, level.level): position for position, level in enumerate(levels)}
     system = np.diag([level.size + 1.0 for level in levels])

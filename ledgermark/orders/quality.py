@@ -13,9 +13,9 @@ from ledgermark.functions.money import CENT, MONEY
 from ledgermark.operators.joins import narrow_to
 from ledgermark.operators.keys import key_violations, latest_per_key
 from ledgermark.operators.profile import column_profile, spelling_variants
-from ledgermark.operators.sizing import measure_stored
+from ledgermark.operators.sizing import measure, measure_stored
 from ledgermark.schemas import ORDER_COLUMNS, ORDER_FIELDS
-from ledgermark.sources.records import text_records
+from ledgermark.sources.records import first_field, text_records
 
 # What the ledger is meant to hold: its first and last day, the client types, and each method's fee rate.
 REPORTING_PERIOD = (date(2021, 6, 1), date(2021, 8, 31))
@@ -54,9 +54,13 @@ def order_column_profile(orders: DataFrame) -> DataFrame:
 def order_key_violations(lines: DataFrame) -> DataFrame:
     """Missing and repeated order numbers in delivered lines, and whether the repeats differ.
 
-    Every well-formed line counts, whether or not its values fit their types.
+    Every well-formed line counts, whether or not its values fit their types. A first pass over the numbers
+    alone spares most lines from being parsed and shuffled.
     """
-    records = text_records(lines, ORDER_FIELDS).select("line_id", *ORDER_COLUMNS)
+    keyed = lines.withColumn("number", first_field())
+    counts = keyed.groupBy("number").count()
+    suspects = measure(counts.where((F.col("count") > 1) | (F.col("number") == "")).select("number"))
+    records = text_records(narrow_to(keyed, suspects), ORDER_FIELDS).select("line_id", *ORDER_COLUMNS)
     violations = key_violations(records, "order_number", "line_id")
     return violations.withColumnRenamed("first_position", "first_line_id")
 

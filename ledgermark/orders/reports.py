@@ -112,3 +112,6 @@ STANDARD_REPORTS = (
     payment_distribution,
     monthly_revenue_trend,
 )
+
+# These count or average single orders. The others only sum, so they also work on ``revenue.presummed`` orders.
+PER_ORDER_REPORTS = (quantity_extremes_by_warehouse, client_distribution, payment_distribution)

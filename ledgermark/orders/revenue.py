@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermark.functions.columns import ColumnOrName
+from ledgermark.functions.columns import ColumnOrName, named
 from ledgermark.functions.dates import month_start
 from ledgermark.functions.labels import label_values
-from ledgermark.functions.money import FeeMode, net_revenue
+from ledgermark.functions.money import FeeMode, money_sum, net_revenue
 
 # A series is what one warehouse sells of one product line.
 SERIES = ("warehouse", "product_line")
@@ -42,6 +42,12 @@ def monthly_series(orders: DataFrame, fee_mode: FeeMode = "subtract") -> DataFra
     return revenue_by(dated, *SERIES, "month_start", fee_mode=fee_mode)
 
 
+def presummed(orders: DataFrame) -> DataFrame:
+    """One combined order per series, client type and month, which stands in for its orders in any sum."""
+    sums = named(quantity=F.sum("quantity"), total=money_sum("total"), payment_fee=money_sum("payment_fee"))
+    return orders.groupBy(*SERIES, "client_type", month_start("order_date").alias("order_date")).agg(*sums)
+
+
 def client_orders(orders: DataFrame, client_type: str = "Wholesale", months: ReportMonths = SUMMER) -> DataFrame:
     """One client type's orders, each with the label of its reporting ``month``."""
     month = label_values(F.month("order_date"), months.labels, months.rest)

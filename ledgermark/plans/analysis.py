@@ -1,11 +1,12 @@
 """The two analyses from end to end: load a delivery, answer the standard questions, save the answers as CSV."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermark.orders import reports as order_reports
+from ledgermark.orders.revenue import presummed
 from ledgermark.plans.loading import ORDERS, STUDENTS, process_delivery, write_orders, write_students
 from ledgermark.plans.parallel import run_together
 from ledgermark.sources.export import export_csv, read_records
@@ -33,14 +34,17 @@ def saved_records(store: Store, reports: Sequence[Report]) -> DataFrame:
 
 def _order_analysis(store: Store, lines: DataFrame) -> None:
     write_orders(store, lines)
-    _export_reports(store, store.read(ORDERS), order_reports.STANDARD_REPORTS)
+    orders = store.read(ORDERS)
+    sums = store.working_copy(presummed(orders))
+    inputs = dict.fromkeys(order_reports.STANDARD_REPORTS, sums)
+    _export_reports(store, inputs | dict.fromkeys(order_reports.PER_ORDER_REPORTS, orders))
 
 
 def _student_analysis(store: Store, lines: DataFrame) -> None:
     write_students(store, lines)
-    _export_reports(store, store.read(STUDENTS), student_reports.STANDARD_REPORTS)
+    _export_reports(store, dict.fromkeys(student_reports.STANDARD_REPORTS, store.read(STUDENTS)))
 
 
-def _export_reports(store: Store, table: DataFrame, reports: Sequence[Report]) -> None:
-    exports = [partial(export_csv, store, report.__name__, report(table)) for report in reports]
-    run_together(table.sparkSession, *exports)
+def _export_reports(store: Store, inputs: Mapping[Report, DataFrame]) -> None:
+    exports = [partial(export_csv, store, report.__name__, report(rows)) for report, rows in inputs.items()]
+    run_together(store.spark, *exports)

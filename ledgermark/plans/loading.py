@@ -58,8 +58,8 @@ def write_students(store: Store, lines: DataFrame) -> None:
 
 def sort_order_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the lines that are not skipped into typed orders and quarantine rows, for faults or as repeats."""
-    keyed = lines.where(~is_skipped()).withColumn("_key", F.when(is_valid(ORDER_FIELDS), first_field()))
-    marked = mark_first(keyed, "_key", "line_id")
+    keyed = lines.where(~is_skipped()).withColumn("_key", first_field())
+    marked = mark_first(keyed, "_key", "line_id", is_valid(ORDER_FIELDS))
     reason = F.when(F.col("reason") != "", F.col("reason")).otherwise(REPEATED)
     return (
         typed_records(marked.where("is_first").select(*lines.columns), ORDER_FIELDS),

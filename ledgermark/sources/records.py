@@ -39,7 +39,7 @@ def undouble_quotes(content: Column) -> Column:
 def first_field() -> Column:
     """The unquoted text of a well-formed line's first field, without splitting the others."""
     line = F.col("raw_line")
-    quoted = undouble_quotes(F.regexp_extract(line, patterns.CELL_CONTENT, 1))
+    quoted = undouble_quotes(F.regexp_extract(line, rf"\A{patterns.CELL_CONTENT}", 1))
     return F.when(line.startswith('"'), quoted).otherwise(F.substring_index(line, ",", 1))
 
 

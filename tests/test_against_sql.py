@@ -33,6 +33,8 @@ SIZE_DEPENDENT = [
     "exam_percentile_by_school_type",
     "score_by_attendance_and_sleep",
     "high_score_combinations",
+    "order_key_violations",
+    "feed_ledger_differences",
     "load_orders",
     "export_orders_csv",
     "run_student_analysis",

@@ -146,6 +146,15 @@ def test_models_cope_with_odd_factor_values(spark, odd_dir):
     assert risks.between(0, 1).all()
 
 
+def test_equal_students_get_equal_predictions(spark, tiny_dir):
+    training, held_out = models.split_students(read_table(spark, tiny_dir, "exam_records"))
+    repeated = held_out.union(held_out.repartition(3))
+
+    predicted = repeated.select(*FACTORS, models.fit_score_model(training).prediction())
+
+    assert predicted.distinct().count() == held_out.select(*FACTORS).distinct().count()
+
+
 def test_models_cope_without_training_rows(spark):
     only_held_out = frame(spark, "exam_records", [{"hours_studied": 5, "gender": "Other", "exam_score": 50.0}])
 
