@@ -14,7 +14,7 @@ from ledgermark.sources.export import write_csv
 from ledgermark.sources.lines import read_text
 from ledgermark.sources.outputs import read_output
 from ledgermark.sources.store import Store
-from ledgermark.sources.tables import batch_limit
+from ledgermark.sources.tables import batch_limit, create_views
 from ledgermark.streaming.loading import OrderFileLoader
 from ledgermark.streaming.runner import Pace
 
@@ -42,6 +42,10 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("data_dir", help="the folder that holds order_ledger.parquet and the other tables")
     query.add_argument("--store", help="where a job or stream keeps its tables; name it again to resume")
 
+    sql = command("sql", _run_sql, "Answer a question of your own in Spark SQL.")
+    sql.add_argument("statement", help="a query over order_ledger, exam_records and the other tables")
+    sql.add_argument("data_dir", help="the folder that holds the tables")
+
     for job in (analyse_orders, analyse_students, load_orders, load_students):
         delivery = command(job.__name__.replace("_", "-"), _process_delivery, _summary(job))
         delivery.add_argument("delivery", help="a folder of CSV files with headers, or a Parquet table of lines")
@@ -60,7 +64,7 @@ def _parser() -> argparse.ArgumentParser:
     read.add_argument("store", help="a job's output folder")
     read.add_argument("name", help="one of the names that 'outputs' shows")
 
-    for has_result in (query, read):
+    for has_result in (query, sql, read):
         target = has_result.add_mutually_exclusive_group()
         target.add_argument("--csv", metavar="FOLDER", help="save the result as CSV in this new folder")
         target.add_argument("--parquet", metavar="FOLDER", help="save the result as Parquet in this new folder")
@@ -100,6 +104,12 @@ def _run_query(arguments: argparse.Namespace) -> None:
     _show_or_save(query(_session(arguments), arguments.data_dir, **options), arguments)
 
 
+def _run_sql(arguments: argparse.Namespace) -> None:
+    spark = _session(arguments)
+    create_views(spark, arguments.data_dir)
+    _show_or_save(spark.sql(arguments.statement), arguments)
+
+
 def _read_output(arguments: argparse.Namespace) -> None:
     store = Store(_session(arguments), arguments.store)
     if arguments.name not in store.outputs:

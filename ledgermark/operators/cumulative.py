@@ -42,17 +42,17 @@ def totals_before(
 
 
 def cumulative_counts(rows: DataFrame, by: Sequence[str], value: str) -> Measured:
-    """Each group's distribution of a value, leaving out nulls.
+    """Each group's distribution of a value.
 
     One row per group and distinct value: ``frequency`` rows have it, ``below`` have a lower one and
-    ``above`` a higher one, which makes ``group_size`` in all.
+    ``above`` a higher one, which makes ``group_size`` in all. Null gets a row too, but counts in no other.
     """
-    present = rows.where(F.col(value).isNotNull())
-    counts = totals_before(value_counts(present, [*by, value]), by, [value], below=F.col("frequency"))
+    present = F.when(F.col(value).isNotNull(), F.col("frequency"))
+    counts = totals_before(value_counts(rows, [*by, value]), by, [value], below=present)
     if counts.is_small:
-        sized = counts.rows.withColumn("group_size", F.sum("frequency").over(Window.partitionBy(*by)))
+        sized = counts.rows.withColumn("group_size", F.sum(present).over(Window.partitionBy(*by)))
     else:
-        sized = with_totals(counts.rows, by, group_size=F.sum("frequency"))
+        sized = with_totals(counts.rows, by, group_size=F.sum(present))
     return counts.reshaped(sized.withColumn("above", F.expr("group_size - below - frequency")))
 
 

@@ -152,7 +152,7 @@ def fit_probability(rows: DataFrame, score: Column, happened: Column) -> Column:
 
     The score should be about 1 in size. The rows are reduced to counts on a fixed grid of scores.
     """
-    step = F.round(F.least(F.greatest(score, F.lit(-10.0)), F.lit(10.0)) * 50).cast("int")
+    step = F.rint(F.least(F.greatest(score, F.lit(-10.0)), F.lit(10.0)) * 50).cast("int")
     on_grid = rows.select(step.alias("step"), happened.alias("happened"))
     counts = on_grid.groupBy("step").agg(F.count("*"), F.count_if("happened")).collect()
     steps, sizes, events = np.array(sorted(counts), dtype=float).reshape(-1, 3).T

@@ -12,7 +12,7 @@ from ledgermark.operators.joins import attach
 
 def mean_and_median(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Each group's ``size``, ``mean`` and exact ``median`` of its non-null values."""
-    counts = cumulative_counts(rows, by, value).rows
+    counts = _distribution(rows, by, value)
     below, frequency, size = F.col("below"), F.col("frequency"), F.col("group_size")
     middle = F.when((2 * below <= size) & (2 * (below + frequency) >= size), F.col(value))
     return counts.groupBy(*by).agg(
@@ -26,7 +26,7 @@ def mean_and_median(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame
 
 def quantiles(rows: DataFrame, by: Sequence[str], value: str, **percents: int) -> DataFrame:
     """Each group's ``size`` and, under each keyword, the lowest value with that percentage at or below it."""
-    counts = cumulative_counts(rows, by, value).rows
+    counts = _distribution(rows, by, value)
     reached, size = (F.col("below") + F.col("frequency")) * 100, F.col("group_size")
     values = {name: F.min(F.when(reached >= size * percent, F.col(value))) for name, percent in percents.items()}
     return counts.groupBy(*by).agg(*named(size=F.sum("frequency"), **values))
@@ -36,11 +36,15 @@ def percentile_in_group(rows: DataFrame, by: Sequence[str], value: str, percenti
     """Add the percentage of the group's non-null values that are at most the row's; null for null."""
     counts = cumulative_counts(rows, by, value)
     standing = 100.0 * (F.col("below") + F.col("frequency")) / F.col("group_size")
-    lookup = counts.rows.select(*by, value, "frequency", standing.alias(percentile))
-    return attach(rows, counts.reshaped(lookup), [*by, value], "frequency", "left")
+    lookup = counts.rows.select(*by, value, "frequency", F.when(F.col(value).isNotNull(), standing).alias(percentile))
+    return attach(rows, counts.reshaped(lookup), [*by, value], "frequency")
 
 
 def top_share_cut_off(rows: DataFrame, value: str, percent: int) -> Column:
     """The lowest value that fewer than ``percent`` percent of the non-null values exceed, as a subquery."""
-    counts = cumulative_counts(rows, [], value).rows
+    counts = _distribution(rows, [], value)
     return counts.where(F.col("above") * 100 < F.col("group_size") * percent).agg(F.min(value)).scalar()
+
+
+def _distribution(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    return cumulative_counts(rows.where(F.col(value).isNotNull()), by, value).rows

@@ -4,10 +4,12 @@ Most series are too thin to show a season or a trend of their own, so those are
 
     forecast = series level x warehouse momentum x the line's season x company growth
 
-After one aggregation of the orders, everything is computed on the monthly summary.
+A month is known by its ``age``: 1 for the last month before the cut-off, 0 for the first one to forecast.
+Its season is its age modulo 12. After one aggregation of the orders, all work is on the monthly summary.
 """
 
 from datetime import date
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -25,6 +27,9 @@ from ledgermark.sources.scratch import checkpoint
 # The weight that a month keeps for each month of age, in a series' level and in a warehouse's momentum.
 _LEVEL_MEMORY, _MOMENTUM_MEMORY = 0.95, 0.75
 
+# Season and growth come from this many months. After the second number of months, nothing has weight left.
+_SEASON_MONTHS, _REMEMBERED_MONTHS = 24, 240
+
 # With this many orders, a line's own season counts as much as the company's.
 _SEASON_EVIDENCE = 500
 
@@ -34,7 +39,15 @@ _UNSTEADY_WEIGHT = 0.01
 # Limits that keep a thin or odd history from being extrapolated wildly.
 _YEARLY_GROWTH_RANGE, _LOWEST_SEASON = (0.7, 1.5), 0.05
 
-_SEASONS = [f"season_{month}" for month in range(12)]
+_SEASONS = [f"season_{number}" for number in range(12)]
+
+
+class _CompanyTrend(NamedTuple):
+    """The ages that have any orders, the growth per month, and the recent sales by age without that growth."""
+
+    ages: list[int]
+    growth: float
+    levelled_sales: dict[int, float]
 
 
 def revenue_forecast(orders: DataFrame, cut_off: date = date(2020, 10, 1), months: int = 3) -> DataFrame:
@@ -46,75 +59,85 @@ def revenue_forecast(orders: DataFrame, cut_off: date = date(2020, 10, 1), month
     aged = orders.withColumn("age", month_index(F.lit(cut_off)) - month_index("order_date")).where(age > -months)
     revenue = F.coalesce(net_revenue(), F.lit(0)).cast(MONEY)
     monthly = checkpoint(aged.groupBy(*SERIES, age).agg(*named(revenue=revenue, orders=F.count("*"))))
-    seasons, monthly_growth, history = _pooled_demand(monthly.where(age > 0))
 
-    def remembered(amount: str, memory: float) -> Column:
-        return F.sum(F.when(age > 0, F.col(amount) * F.pow(F.lit(memory), age)))
-
-    def demand(memory: float) -> Column:
-        """What ``remembered`` would come to for a series with a level of 1."""
-        ages = np.arange(1, history + 1)
-        weights = np.bincount(ages % 12, (memory / monthly_growth) ** ages, minlength=12).tolist()
-        return F.expr(" + ".join(f"{name} * {weight!r}D" for name, weight in zip(_SEASONS, weights)))
-
-    actuals = [F.coalesce(F.max(F.when(age == -ahead, F.col("revenue"))), F.lit(0)) for ahead in range(months)]
-    series = monthly.groupBy(*SERIES).agg(
-        *named(
-            past_revenue=remembered("revenue", _LEVEL_MEMORY),
-            past_orders=remembered("orders", _LEVEL_MEMORY),
-            recent_orders=remembered("orders", _MOMENTUM_MEMORY),
-            actuals=F.array(*actuals),
-        )
-    )
-    known = attach(series.where(F.col("past_orders").isNotNull()), seasons, ["product_line"], "frequency")
-
-    # Momentum goes by order counts, which are steadier than revenue and never negative.
-    warehouse = Window.partitionBy("warehouse")
-    usual_orders = ratio("past_orders", demand(_LEVEL_MEMORY)) * demand(_MOMENTUM_MEMORY)
-    momentum = ratio(F.sum("recent_orders").over(warehouse), F.sum(usual_orders).over(warehouse))
-    level = F.greatest(ratio("past_revenue", demand(_LEVEL_MEMORY)) * momentum, F.lit(0.0))
+    line_sales = checkpoint(_steady_sales(monthly.where(age > 0)))
+    trend = _company_trend(line_sales)
+    series = attach(_series_summary(monthly, months), _line_seasons(line_sales, trend), ["product_line"], "frequency")
     outlook = [
         F.struct(
             *named(
                 month_start=F.add_months(F.lit(cut_off.replace(day=1)), ahead),
-                actual_revenue=F.col("actuals")[ahead].cast(MONEY),
-                forecast_revenue=F.col("level") * F.col(_SEASONS[-ahead % 12]) * monthly_growth**ahead,
+                actual_revenue=F.coalesce(F.col("actuals")[ahead], F.lit(0)).cast(MONEY),
+                forecast_revenue=F.col("level") * F.col(_SEASONS[-ahead % 12]) * trend.growth**ahead,
             )
         )
         for ahead in range(months)
     ]
-    return known.withColumn("level", level).select(*SERIES, F.inline(F.array(*outlook)))
+    return series.withColumn("level", _level(trend)).select(*SERIES, F.inline(F.array(*outlook)))
 
 
-def _pooled_demand(past: DataFrame) -> tuple[Measured, float, int]:
-    """Each line's twelve seasonal factors by age modulo 12, the growth per month, and the months of history.
-
-    Season and growth come from the last two years.
-    """
+def _steady_sales(past: DataFrame) -> DataFrame:
+    """Per line and age, the recent sales and orders of warehouses active in both the first and last quarter."""
     age = F.col("age")
     spans = with_totals(past, ["warehouse"], oldest=F.max(age), newest=F.min(age))
-    is_steady = (F.col("oldest") >= 22) & (F.col("newest") <= 3)
-    weight = F.when(age > 24, 0.0).when(is_steady, 1.0).otherwise(_UNSTEADY_WEIGHT)
+    is_steady = (F.col("oldest") > _SEASON_MONTHS - 3) & (F.col("newest") <= 3)
+    weight = F.when(age > _SEASON_MONTHS, None).when(is_steady, 1.0).otherwise(_UNSTEADY_WEIGHT)
     amounts = named(sales=F.sum(weight * F.greatest("revenue", F.lit(0))), orders=F.sum(weight * F.col("orders")))
-    lines = checkpoint(spans.groupBy("product_line", age).agg(F.count("*").alias("series"), *amounts))
-
-    company, history = np.zeros(26), 1
-    for month, sales, oldest in lines.groupBy(F.least(age, F.lit(25))).agg(F.sum("sales"), F.max(age)).collect():
-        company[month], history = sales, max(history, oldest)
-    ages = np.arange(1, min(history, 24) + 1)
-    year_before = company[ages[12:]].sum()
-    yearly_growth = company[ages[12:] - 12].sum() / year_before if year_before else 1.0
-    growth = float(np.clip(yearly_growth, *_YEARLY_GROWTH_RANGE) ** (1 / 12))
-
-    years = np.bincount(ages % 12, minlength=12)
-    totals = np.bincount(ages % 12, company[ages] * growth**ages, minlength=12)
-    levelled = F.col("sales") * F.pow(F.lit(growth), age)
+    return spans.groupBy("product_line", age).agg(F.count("*").alias("warehouses"), *amounts)
+
+
+def _company_trend(line_sales: DataFrame) -> _CompanyTrend:
+    by_age = dict(line_sales.where(F.col("age") <= _REMEMBERED_MONTHS).groupBy("age").sum("sales").collect())
+    sales = {age: amount for age, amount in sorted(by_age.items()) if amount}
+    compared = [age for age in sales if age + 12 in sales]
+    yearly = sum(sales[age] for age in compared) / sum(sales[age + 12] for age in compared) if compared else 1.0
+    growth = float(np.clip(yearly, *_YEARLY_GROWTH_RANGE)) ** (1 / 12)
+    return _CompanyTrend(sorted(by_age), growth, {age: amount * growth**age for age, amount in sales.items()})
+
+
+def _line_seasons(line_sales: DataFrame, trend: _CompanyTrend) -> Measured:
+    """Each line's twelve seasonal factors: its own, drawn towards the company's; 1 for a season never seen."""
+    age, company = F.col("age"), trend.levelled_sales
+    levelled = F.col("sales") * F.pow(F.lit(trend.growth), age)
     trust = F.sum("orders") / (F.sum("orders") + _SEASON_EVIDENCE)
-    seasons = dict.fromkeys(_SEASONS, F.lit(1.0))
-    for month in np.flatnonzero(years).tolist() if totals.any() else []:
-        scale = len(ages) / int(years[month])
-        pooled = float(totals[month] / totals.sum()) * scale
-        own = ratio(F.sum(F.when(age % 12 == month, levelled).otherwise(0.0)), F.sum(levelled)) * scale
+    factors = dict.fromkeys(_SEASONS, F.lit(1.0))
+    for season in {known % 12 for known in company}:
+        occurrences = [amount for known, amount in company.items() if known % 12 == season]
+        share_of_months = len(occurrences) / len(company)
+        pooled = sum(occurrences) / sum(company.values()) / share_of_months
+        own = ratio(F.sum(F.when(age % 12 == season, levelled).otherwise(0.0)), F.sum(levelled)) / share_of_months
         blended = pooled + F.coalesce(trust * (own - pooled), F.lit(0.0))
-        seasons[_SEASONS[month]] = F.greatest(blended, F.lit(_LOWEST_SEASON))
-    return measure(lines.groupBy("product_line").agg(*named(frequency=F.max("series"), **seasons))), growth, history
+        factors[_SEASONS[season]] = F.greatest(blended, F.lit(_LOWEST_SEASON))
+    return measure(line_sales.groupBy("product_line").agg(*named(frequency=F.max("warehouses"), **factors)))
+
+
+def _series_summary(monthly: DataFrame, months: int) -> DataFrame:
+    """Each known series' past amounts, weighted by age, and its ``actuals`` in the months to forecast."""
+    age = F.col("age")
+
+    def remembered(amount: str, memory: float) -> Column:
+        return F.sum(F.when(age > 0, F.col(amount) * F.pow(F.lit(memory), age)))
+
+    amounts = named(
+        past_revenue=remembered("revenue", _LEVEL_MEMORY),
+        past_orders=remembered("orders", _LEVEL_MEMORY),
+        recent_orders=remembered("orders", _MOMENTUM_MEMORY),
+        actuals=F.array(*[F.max(F.when(age == -ahead, F.col("revenue"))) for ahead in range(months)]),
+    )
+    return monthly.groupBy(*SERIES).agg(*amounts).where(F.col("past_orders").isNotNull())
+
+
+def _level(trend: _CompanyTrend) -> Column:
+    """A series' revenue in an average season at the cut-off, scaled by its warehouse's momentum."""
+
+    def exposure(memory: float) -> Column:
+        """What a remembered amount would come to for a series with a level of 1."""
+        ages = np.array(trend.ages, dtype=int)
+        weights = np.bincount(ages % 12, (memory / trend.growth) ** ages, minlength=12).tolist()
+        return F.expr(" + ".join(f"{name} * {weight!r}D" for name, weight in zip(_SEASONS, weights, strict=True)))
+
+    # Momentum goes by order counts, which are steadier than revenue and never negative.
+    warehouse = Window.partitionBy("warehouse")
+    usual_orders = ratio("past_orders", exposure(_LEVEL_MEMORY)) * exposure(_MOMENTUM_MEMORY)
+    momentum = ratio(F.sum("recent_orders").over(warehouse), F.sum(usual_orders).over(warehouse))
+    return F.greatest(ratio("past_revenue", exposure(_LEVEL_MEMORY)) * momentum, F.lit(0.0))

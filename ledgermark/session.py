@@ -19,6 +19,6 @@ DEFAULT_SETTINGS = {
 
 
 def open_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without ``master``, spark-submit decides where it runs."""
+    """Start or reuse a session with ``settings`` over the defaults. Without ``master``, spark-submit picks it."""
     builder = SparkSession.builder.appName("ledgermark").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

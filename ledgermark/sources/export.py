@@ -6,6 +6,7 @@ Spark's CSV writer and reader can do neither, so records are built and split wit
 """
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -50,12 +51,17 @@ def write_csv(rows: DataFrame, path: str) -> None:
     records.write.options(lineSep="\n", maxRecordsPerFile=0, compression="none").text(path)
 
     folder = Folder(rows.sparkSession, path)
-    for name, size in folder.file_sizes("part-*.txt").items():
-        if not size:
+    sizes = folder.file_sizes("part-*.txt")
+
+    def finish(name: str) -> None:
+        if not sizes[name]:
             folder.write_text(name, header)
         # Spark pads partition numbers to five digits only, which breaks the name order of large exports.
         folder.rename(name, f"part-{int(name.split('-')[1]):08d}.csv")
 
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(finish, sizes))
+
 
 def export_csv(store: Store, name: str, rows: DataFrame) -> None:
     """Save rows as a store's CSV output ``name``, in place of an earlier one."""

@@ -20,7 +20,7 @@ class Folder:
         return f"{self.path}/{name}"
 
     def file_sizes(self, pattern: str) -> dict[str, int]:
-        """The bytes of each file that matches a glob pattern, by file name and in name order."""
+        """The names that match a glob pattern, in order, each with its bytes if it is a file."""
         matches = self._system.globStatus(self._locate(pattern)) or []
         return dict(sorted((match.getPath().getName(), match.getLen()) for match in matches))
 

@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgermark.schemas import TABLES
+from ledgermark.sources.files import Folder
 
 # Input per micro-batch and core. It bounds what a batch shuffles when a stream works off a backlog.
 BATCH_BYTES_PER_CORE = 512 << 20
@@ -24,6 +25,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def create_views(spark: SparkSession, data_dir: str) -> None:
+    """Make each table that the folder holds available to ``spark.sql`` under its name."""
+    present = Folder(spark, data_dir).file_sizes("*.parquet")
+    for name in TABLES:
+        if f"{name}.parquet" in present:
+            read_table(spark, data_dir, name).createOrReplaceTempView(name)
+
+
 def batch_limit(spark: SparkSession, files_per_batch: int | None) -> dict[str, int]:
     """The file stream option that sizes micro-batches: by file count if given, else by bytes."""
     if files_per_batch:

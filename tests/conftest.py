@@ -14,7 +14,8 @@ from tests.support import settings, write_table
 
 @pytest.fixture(scope="session")
 def spark():
-    session = open_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    """A local session on all cores that, like a cluster, runs a failed task again."""
+    session = open_session("local[*,2]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

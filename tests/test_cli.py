@@ -6,6 +6,7 @@ import pytest
 
 from ledgermark.catalog import QUERIES
 from ledgermark.cli import main
+from tests.support import write_table
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -42,6 +43,12 @@ def test_query_prints_or_saves_its_result(run, spark, tiny_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "parquet")).count() == 30
 
 
+def test_own_questions_in_sql(run, tmp_path):
+    write_table(tmp_path, "order_ledger", [{"order_number": "A", "total": "1.50"}, {"order_number": "B", "total": "2"}])
+
+    assert "3.50" in run("sql", "SELECT sum(total) FROM order_ledger", tmp_path)[3]
+
+
 @pytest.mark.parametrize("option", [("--store", "somewhere"), ("--every", "1 minute")])
 def test_options_that_do_not_apply_are_refused(run, tiny_dir, option):
     with pytest.raises(SystemExit):

@@ -53,6 +53,13 @@ class TestAgainstPlainWindows:
         found = quantiles.mean_and_median(skewed, ["grp"], "value").select("grp", "median")
         assert_same_table(found.toArrow(), expected.toArrow())
 
+    def test_percentile_with_null_as_the_hottest_value(self, skewed):
+        rows = skewed.withColumn("value", F.expr("nullif(value, 999)"))
+        peers = Window.partitionBy("grp", F.isnull("value")).orderBy("value")
+        expected = rows.withColumn("standing", F.when(F.isnotnull("value"), F.cume_dist().over(peers) * 100))
+        found = quantiles.percentile_in_group(rows, ["grp"], "value", "standing")
+        assert_same_table(found.toArrow(), expected.toArrow())
+
     def test_left_attach_keeps_unmatched_rows(self, skewed):
         counts = value_counts(skewed.where("value > 500"), ["value"])
         lookup = counts.reshaped(counts.rows.withColumn("twice", F.col("value") * 2))

@@ -98,6 +98,15 @@ def test_forecast_follows_season_growth_and_closure(spark):
         assert row.forecast_revenue == pytest.approx(float(row.actual_revenue), rel=0.01, abs=2)
 
 
+def test_forecast_from_a_short_history_ignores_a_stray_date(spark):
+    days = [date(1, 1, 1), *(date(2020, month, 5) for month in range(6, 10))]
+    history = frame(spark, "order_history", [{"order_date": day, "total": "100", "payment_fee": "0"} for day in days])
+
+    forecasts = [row.forecast_revenue for row in forecast.revenue_forecast(history).collect()]
+
+    assert forecasts == pytest.approx([100] * 3)
+
+
 @pytest.mark.parametrize("query", [queries.warehouse_segments, queries.revenue_forecast])
 def test_empty_table(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []

@@ -3,6 +3,7 @@
 import random
 import re
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -78,6 +79,13 @@ def test_scratch_data_goes_to_the_configured_folder_and_is_removed(spark, tmp_pa
     assert list(tmp_path.iterdir()) == []
 
 
+def test_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+
+    with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
+        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_loop_state_keeps_one_copy_and_does_not_inflate_size_estimates(spark, capsys):
     loop, state, files = scratch.LoopState(spark), spark.range(3), []
     for _ in range(5):
