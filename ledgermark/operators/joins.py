@@ -6,14 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermark.functions.columns import named
-from ledgermark.operators.sizing import BYTES_PER_VALUE, Measured, measure, small_table_bytes
+from ledgermark.operators.sizing import Measured, measure
 
 # A key is hot if it has more than one in this many rows, so there are fewer hot keys than that.
 HOT_KEY_SHARE = 100_000
 
-# With more keys than this per 64-bit word, a bitmap lets over half of all other rows through.
-_KEYS_PER_WORD = 32
-
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named columns, treating null as a value. The left side's keys are kept."""
@@ -36,37 +33,10 @@ def attach(
         return join_on(rows, lookup.join_side, keys, how).drop(frequency)
     all_rows = lookup.rows.agg(F.sum(frequency)).scalar()
     hot = measure(lookup.rows.where(F.col(frequency) > all_rows / HOT_KEY_SHARE)).join_side
-    others = join_on(join_on(rows, hot, keys, "left_anti"), lookup.rows, keys, how)
+    others = join_on(join_on(rows, hot, keys, "left_anti"), lookup.join_side, keys, how)
     return join_on(rows, hot, keys).unionByName(others).drop(frequency)
 
 
-def narrow_to(rows: DataFrame, keys: Measured) -> DataFrame:
-    """Drop rows that have none of the keys, as far as that is possible without shuffling the rows.
-
-    Few keys are broadcast, which is exact. Many are hashed into a bitmap of the largest size that may be
-    broadcast, which lets some other rows through. Still more would fill it, and then nothing is dropped.
-    """
-    names = keys.rows.columns
-    if keys.is_small:
-        return join_on(rows, keys.join_side, names, "left_semi")
-    words = min(small_table_bytes(rows.sparkSession) // (2 * BYTES_PER_VALUE), keys.count // 4)
-    if keys.count > words * _KEYS_PER_WORD:
-        return rows
-    digest = F.xxhash64(*names)
-    word, bits = F.pmod(digest, F.lit(words)), F.lit(0)
-    for shift in (46, 52, 58):
-        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(digest, shift) % 64))
-    bitmap = keys.rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(bitmap), is_marked, "left_semi")
-
-
-def matching(rows: DataFrame, keys: Measured) -> DataFrame:
-    """Exactly the rows that have one of the keys, shuffling only those that ``narrow_to`` leaves in doubt."""
-    narrowed = narrow_to(rows, keys)
-    return narrowed if keys.is_small else join_on(narrowed, keys.rows, keys.rows.columns, "left_semi")
-
-
 def with_totals(summary: DataFrame, by: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates over each ``by`` group, or over all rows, to every row of a summary.
 

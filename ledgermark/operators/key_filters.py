@@ -1,0 +1,55 @@
+"""Keeping or dropping the rows with given keys, without shuffling a table that is much larger than the keys.
+
+Few keys are broadcast. Many are hashed into a bitmap no larger than a broadcast may be; it rules out
+most other rows where they lie, and only the rest are shuffled to be checked exactly. If the keys are so
+many that they would fill the bitmap, all rows are shuffled.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgermark.operators.joins import join_on
+from ledgermark.operators.sizing import BYTES_PER_VALUE, Measured, small_table_bytes
+
+# At the first number of keys per 64-bit word a bitmap lets 1% of the other rows through, at the second half.
+_USUAL_KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 4, 32
+
+
+def narrow_to(rows: DataFrame, keys: Measured) -> DataFrame:
+    """The rows that have one of the keys and perhaps some others, for a later join to sort out."""
+    if keys.is_small:
+        return _join(rows, keys, "left_semi")
+    return _join_bitmap(rows, keys, "left_semi") if _bitmap_words(keys) else rows
+
+
+def matching(rows: DataFrame, keys: Measured) -> DataFrame:
+    """Exactly the rows that have one of the keys."""
+    return _join(rows if keys.is_small else narrow_to(rows, keys), keys, "left_semi")
+
+
+def excluding(rows: DataFrame, keys: Measured) -> DataFrame:
+    """Exactly the rows that have none of the keys."""
+    if keys.is_small or not _bitmap_words(keys):
+        return _join(rows, keys, "left_anti")
+    return _join_bitmap(rows, keys, "left_anti").unionByName(_join(narrow_to(rows, keys), keys, "left_anti"))
+
+
+def _join(rows: DataFrame, keys: Measured, how: str) -> DataFrame:
+    return join_on(rows, keys.join_side, keys.rows.columns, how)
+
+
+def _bitmap_words(keys: Measured) -> int:
+    """The size of the keys' bitmap, or 0 if none would be of use."""
+    limit = small_table_bytes(keys.rows.sparkSession) // (2 * BYTES_PER_VALUE)
+    return min(limit, keys.count // _USUAL_KEYS_PER_WORD) if keys.count <= limit * _MOST_KEYS_PER_WORD else 0
+
+
+def _join_bitmap(rows: DataFrame, keys: Measured, how: str) -> DataFrame:
+    """Join on a bitmap in which every key has set three bits of one word."""
+    digest, one = F.xxhash64(*keys.rows.columns), F.lit(1).cast("bigint")
+    word, bits = F.pmod(digest, F.lit(_bitmap_words(keys))), F.lit(0)
+    for shift in (46, 52, 58):
+        bits = bits.bitwiseOR(F.call_function("shiftleft", one, F.shiftrightunsigned(digest, shift) % 64))
+    bitmap = keys.rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bitmap), is_marked, how)

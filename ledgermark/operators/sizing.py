@@ -39,8 +39,8 @@ class Measured:
 
     @property
     def join_side(self) -> DataFrame:
-        """The rows for use in a join: broadcast if small, otherwise left to a shuffle."""
-        return F.broadcast(self.rows) if self.is_small else self.rows
+        """The rows for use in a join: broadcast if small, otherwise shuffled whatever Spark estimates."""
+        return F.broadcast(self.rows) if self.is_small else self.rows.hint("merge")
 
     def reshaped(self, rows: DataFrame) -> "Measured":
         """The same measurement for a derivation that adds neither rows nor text."""

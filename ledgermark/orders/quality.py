@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgermark.functions.columns import named
 from ledgermark.functions.labels import label_values
 from ledgermark.functions.money import CENT, MONEY
-from ledgermark.operators.joins import narrow_to
+from ledgermark.operators.key_filters import narrow_to
 from ledgermark.operators.keys import key_violations, latest_per_key
 from ledgermark.operators.profile import column_profile, spelling_variants
 from ledgermark.operators.sizing import measure, measure_stored

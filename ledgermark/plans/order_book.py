@@ -7,7 +7,7 @@ in any order, therefore gives the same table.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermark.operators.joins import matching
+from ledgermark.operators.key_filters import matching
 from ledgermark.operators.keys import latest_per_key
 from ledgermark.operators.sizing import measure_stored
 from ledgermark.plans.loading import ORDERS, QUARANTINE

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermark.operators.joins import join_on, matching
+from ledgermark.operators.key_filters import excluding, matching
 from ledgermark.operators.sizing import measure_stored
 from ledgermark.sources.scratch import stage
 from ledgermark.sources.store import Store
@@ -34,7 +34,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._current(self._parts()).drop(_REMOVED)
+        return _live(self._merged())
 
     def lookup(self, wanted: DataFrame, within: Column | str = "true") -> DataFrame:
         """The current rows that match values of some of the key columns, for use during an update.
@@ -43,7 +43,7 @@ class KeyedTable:
         """
         keys = measure_stored(self._store.working_copy(wanted.distinct()))
         parts = [matching(part.where(within), keys) for part in self._parts()]
-        return self._store.working_copy(self._current(parts).drop(_REMOVED))
+        return self._store.working_copy(_live(self._newest(parts)))
 
     def upsert(self, rows: DataFrame, clear: DataFrame | None = None) -> DataFrame:
         """Replace what is stored under the keys of ``rows``, and return those rows as written.
@@ -53,7 +53,7 @@ class KeyedTable:
         change = rows.withColumn(_REMOVED, F.lit(False))
         if clear is not None and self.exists:
             change = change.unionByName(clear.withColumn(_REMOVED, F.lit(True)), allowMissingColumns=True)
-        return self._current([self._append(change)]).drop(_REMOVED)
+        return _live(self._append(change))
 
     def add(self, amounts: DataFrame, row_count: str) -> DataFrame:
         """Add one row of signed amounts per key to the stored sums, and return the keys touched.
@@ -82,24 +82,29 @@ class KeyedTable:
 
     def _fold_changes(self) -> None:
         """Merge the changes into one, and into the first part only once they have outgrown it."""
-        parts = self._parts()
         first_size, *change_sizes = self._store.sizes(self._name)
         if sum(change_sizes) < first_size:
-            self._write(self._newest(parts[1:]), keep=1)
+            self._write(self._newest(self._parts()[1:]), keep=1)
         else:
-            self._write(self._current(parts), keep=0)
-
-    def _current(self, parts: list[DataFrame]) -> DataFrame:
-        rows, *changes = parts
-        if changes:
-            changed_keys = reduce(DataFrame.unionByName, changes).select(*self._keys)
-            rows = join_on(rows, changed_keys, self._keys, "left_anti").unionByName(self._newest(changes))
-        return rows.where(~F.col(_REMOVED))
-
-    def _newest(self, changes: list[DataFrame]) -> DataFrame:
-        if len(changes) == 1:
-            return changes[0]
-        numbered = [change.withColumn("_change", F.lit(number)) for number, change in enumerate(changes)]
-        age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc("_change")))
+            self._write(self._merged().where(~F.col(_REMOVED)), keep=0)
+
+    def _merged(self) -> DataFrame:
+        """The newest rows of each key, leaving the first and largest part where it lies."""
+        first, *changes = self._parts()
+        if not changes:
+            return first
+        changed_keys = measure_stored(reduce(DataFrame.unionByName, changes).select(*self._keys))
+        return excluding(first, changed_keys).unionByName(self._newest(changes))
+
+    def _newest(self, parts: list[DataFrame]) -> DataFrame:
+        """For each key, its rows from the last part that has it."""
+        if len(parts) == 1:
+            return parts[0]
+        numbered = [part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts)]
+        age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc("_part")))
         ranked = reduce(DataFrame.unionByName, numbered).withColumn("_age", age)
-        return ranked.where(F.col("_age") == 1).drop("_change", "_age")
+        return ranked.where(F.col("_age") == 1).drop("_part", "_age")
+
+
+def _live(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(_REMOVED)).drop(_REMOVED)

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgermark.functions.numbers import integer_text, round_down
-from ledgermark.operators import factors, joins, quantiles, ranking, trends
+from ledgermark.operators import factors, joins, key_filters, quantiles, ranking, trends
 from ledgermark.operators.cumulative import value_counts
 from ledgermark.operators.profile import column_profile
 from ledgermark.operators.sizing import SMALL_TABLE_SETTING, measure
@@ -75,8 +75,9 @@ def test_key_filter_is_exact_with_a_broadcast_a_bitmap_or_neither(spark, small_b
     with settings(spark, {SMALL_TABLE_SETTING: str(small_bytes)}):
         keys = measure(rows.where("id % 20 = 0").select("key"))
 
-        assert joins.narrow_to(rows, keys).count() in survivors
-        assert sorted(row.id for row in joins.matching(rows, keys).collect()) == list(range(0, 20000, 20))
+        assert key_filters.narrow_to(rows, keys).count() in survivors
+        assert_same_table(key_filters.matching(rows, keys).toArrow(), rows.where("id % 20 = 0").toArrow())
+        assert_same_table(key_filters.excluding(rows, keys).toArrow(), rows.where("id % 20 != 0").toArrow())
 
 
 def test_long_text_makes_few_rows_large(spark):
