@@ -70,6 +70,7 @@ def refresh_monthly_revenue(ledger: DataFrame, feed: DataFrame, output: str | No
     """Bring the stored monthly summary of a ledger up to date with a feed, and return it.
 
     The first run summarises the ledger. Every run then rewrites only the groups that its feed affects.
+    The ledger itself must stay as it was, since corrected orders are looked up in it.
     """
     store = Store(ledger.sparkSession, output)
     summary = RevenueSummary(store, "monthly_revenue", [*SERIES, "month_start"], with_month_start)
