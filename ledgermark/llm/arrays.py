@@ -1,4 +1,4 @@
-"""Numpy idioms for ragged data: many runs of values laid end to end, and the offsets that delimit them."""
+"""Numpy idioms, mostly for ragged data: runs of values laid end to end, and the offsets that delimit them."""
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def sigmoid(logits: np.ndarray) -> np.ndarray:
+    """Probabilities from log odds, without overflow."""
+    return 0.5 + 0.5 * np.tanh(0.5 * logits)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each run starts, followed by where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

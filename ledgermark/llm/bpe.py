@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgermark.llm.arrays import list_column, offsets_of, packed_column, unpack
 from ledgermark.llm.pretokenize import PieceSplitter
-from ledgermark.llm.texts import batch_slices, id_and_text, small_batches
+from ledgermark.llm.texts import batch_slices, id_and_text, small_batches, valid_text
 from ledgermark.sources.files import Folder
 
 # A task's cache of merged pieces starts afresh when it reaches this size.
@@ -116,7 +116,7 @@ def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 
 def _valid_texts(docs: DataFrame) -> DataFrame:
-    return id_and_text(docs).withColumn("text", F.make_valid_utf8("text"))
+    return id_and_text(docs).withColumn("text", valid_text())
 
 
 def _encode(batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer) -> Iterator[pa.RecordBatch]:

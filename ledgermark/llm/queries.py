@@ -3,16 +3,31 @@
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermark.llm import bpe, exact_dedup, sharding, warc
-from ledgermark.llm.tables import read_corpus_table
+from ledgermark.llm import (
+    bpe,
+    decontamination,
+    exact_dedup,
+    jaccard_join,
+    language_model,
+    quality,
+    sharding,
+    substring_dedup,
+    warc,
+)
+from ledgermark.llm.pii.detector import find_personal_data, train_detector
+from ledgermark.llm.pii.examples import made_up_examples
+from ledgermark.llm.tables import in_fold, read_corpus_table
 from ledgermark.llm.texts import whole_text
 from ledgermark.sources.scratch import fresh_folder
 
 SHARDS = 40
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+# The documents that each model is evaluated on and never learns from, as the number of folds and one of them.
+LANGUAGE_MODEL_TEST_FOLD = 7, 2
+QUALITY_TEST_FOLD = 3, 1
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +53,51 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked by a Jaccard similarity of 0.85 in shingles of four words."""
+    return jaccard_join.find_near_copies(_documents(spark, data_dir), width=4, similarity=0.85).drop("kept", "row_key")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of six sevenths of the corpus, beside a unigram baseline."""
+    docs, held_out = _documents(spark, data_dir), in_fold(*LANGUAGE_MODEL_TEST_FOLD)
+    model = language_model.train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens")
+    return language_model.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document goes, and a checksum of what stays, when 50-byte repeats of earlier ones are cut."""
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return substring_dedup.remove_repeats(_documents(spark, data_dir), min_bytes=50).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a checksum of those that strict rules prove."""
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("proved", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    found = find_personal_data(_documents(spark, data_dir), train_detector(made_up_examples()))
+    return found.withColumn("proved", F.filter("spans", lambda span: span.strict)).select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(listed("proved"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with checksums of the ids and of what they decode to."""
     return digest_tokens(bpe.round_trip(_documents(spark, data_dir), default_tokenizer(spark))).drop("packed_ids")
@@ -48,6 +108,35 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.find_exact_copies(_documents(spark, data_dir)).drop("row_key")
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains benchmark items, up to one word in five edited, which ones and how closely."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return decontamination.find_contamination(_documents(spark, data_dir), benchmark).select(
+        "doc_id",
+        (F.size("matches") > 0).alias("contaminated"),
+        F.size("matches").cast("long").alias("n_items"),
+        F.array_min("matches.edits").alias("fewest_edits"),
+        F.array_join(F.col("matches.item_id").cast("array<string>"), ",").alias("item_ids"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, learned from the good labels of two thirds of the corpus."""
+    docs = _documents(spark, data_dir)
+    return quality.score_quality(docs, labelled_quality_model(docs, data_dir)).select(
+        "doc_id",
+        in_fold(*QUALITY_TEST_FOLD).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def labelled_quality_model(docs: DataFrame, data_dir: str) -> quality.QualityModel:
+    """The classifier that trusts those of ``docs`` outside the test fold which the corpus labels as good."""
+    good = read_corpus_table(docs.sparkSession, data_dir, "labels").where("quality = 1")
+    return quality.train_quality_model(docs.where(~in_fold(*QUALITY_TEST_FOLD)), good)
+
+
 def default_tokenizer(spark: SparkSession, folder: str | None = None) -> bpe.Tokenizer:
     """The multilingual vocabulary in a local folder, by default the one that ``TOKENIZER_DIR`` names."""
     return bpe.Tokenizer.load(spark, f"file://{Path(folder or os.environ['TOKENIZER_DIR'], RANK_FILE).resolve()}")

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from ledgermark.llm.arrays import differs_from_previous, eight_bytes, mix, offsets_at, offsets_of, unpack
 
@@ -24,14 +25,19 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD = 64
 
 
-def whole_text() -> Column:
-    """The ``text`` column, with null as the empty text."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+def whole_text(name: str = "text") -> Column:
+    """The text column, with null as the empty text."""
+    return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
-def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
-    """The two columns that operators read, and ``more``. Without the others, no name can clash."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"), *more)
+def valid_text(name: str = "text") -> Column:
+    """``whole_text`` for code that reads characters: bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(whole_text(name))
+
+
+def id_and_text(docs: DataFrame) -> DataFrame:
+    """The two columns that operators read. Without the others, no name can clash."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
 
 
 def batch_slices(sizes: np.ndarray, limit: int = BATCH_BYTES) -> list[slice]:
@@ -52,14 +58,14 @@ def small_batches(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) -
             yield batch[rows]
 
 
-def text_function(compute: Callable[[pa.Array], pa.Array], returns: str, limit: int = BATCH_BYTES) -> Column:
-    """A column computed from small batches of whole texts."""
+def text_function(compute: Callable[[pa.Array], pa.Array], returns: DataType | str, name: str = "text") -> Column:
+    """A column computed from small batches of whole, valid texts."""
 
     def in_batches(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts, limit)])
+        return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts)])
 
     # The mark keeps Catalyst from computing the column again in each filter that uses it.
-    return F.arrow_udf(in_batches, returns).asNondeterministic()(whole_text())
+    return F.arrow_udf(in_batches, returns).asNondeterministic()(valid_text(name))
 
 
 def spelling(separators: bytes) -> bytes:
