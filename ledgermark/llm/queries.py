@@ -40,7 +40,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as 40 shuffled shards of equally many rows, and list what each slot holds."""
-    assigned = sharding.assign_shards(_documents(spark, data_dir).select("doc_id", "text"), SHARDS)
+    assigned = sharding.assign_shards(_documents(spark, data_dir), SHARDS, key=None)
     content = whole_text().cast("binary")
     return sharding.write_shards(assigned, fresh_folder(spark)).select(
         "doc_id",

@@ -14,8 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgermark.functions.columns import named
 from ledgermark.llm.arrays import mix
 from ledgermark.llm.tables import shuffle_partitions
+from ledgermark.operators.cumulative import totals_before, value_counts
 from ledgermark.sources.tables import local_table
 
 _ROUNDS = 6
@@ -58,16 +60,22 @@ class FeistelPermutation:
         return values.astype(np.int64)
 
 
-def assign_shards(rows: DataFrame, shards: int, seed: int = 0, key: Sequence[str] = ("doc_id", "text")) -> DataFrame:
+def assign_shards(
+    rows: DataFrame, shards: int, seed: int = 0, key: Sequence[str] | None = ("doc_id", "text")
+) -> DataFrame:
     """Add ``row_number``, ``shard`` and ``slot``, replacing columns of these names and keeping all others.
 
     Shards differ by at most one row, and their slots count from 0 without gaps. The outcome depends on the seed
     and the rows' ``key`` values, but not on how the input is ordered or partitioned. Null is a value like any
     other. Rows with equal keys each get a slot of their own, and no rows give no rows.
+
+    Rows read unfiltered from Parquet can do without a key. They are then numbered where they lie, by file and place
+    in it, which takes no shuffle and gives the same outcome for the same files.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
-    numbered, size = _number_rows(rows.drop("row_number", "shard", "slot"), key)
+    rows = rows.drop("row_number", "shard", "slot")
+    numbered, size = _number_by_key(rows, key) if key else _number_as_stored(rows)
     permutation = FeistelPermutation(size, seed)
 
     @F.arrow_udf("long")
@@ -93,7 +101,16 @@ def write_shards(assigned: DataFrame, path: str) -> DataFrame:
     return assigned.sparkSession.read.schema(assigned.schema).parquet(path)
 
 
-def _number_rows(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, int]:
+def _number_as_stored(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Each ``row`` with its ``row_number`` in the files taken by name, and their count."""
+    source = rows.metadataColumn("_metadata")
+    placed = rows.select(*named(row=F.struct("*"), file=source["file_path"], place=source["row_index"]))
+    files = totals_before(value_counts(placed, ["file"]), [], ["file"], offset=F.col("frequency"))
+    numbered = placed.join(files.join_side, "file").selectExpr("row", "offset + place AS row_number")
+    return numbered, files.rows.agg(F.sum("frequency")).first()[0] or 0
+
+
+def _number_by_key(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, int]:
     """Each ``row`` with its ``row_number``, and their count.
 
     The order is that of the keys' hashes, so its leading bits cut it into even ranges without sampling, and a
@@ -101,11 +118,11 @@ def _number_rows(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, int]:
     """
     spark = rows.sparkSession
     bits = min((8 * shuffle_partitions(spark)).bit_length(), _MOST_RANGE_BITS)
-    hashed = rows.select(F.struct("*").alias("row"), F.xxhash64(*key).alias("hash"))
+    hashed = rows.select(*named(row=F.struct("*"), hash=F.xxhash64(*key), tie=F.xxhash64(*map(F.isnull, key), *key)))
     ranged = hashed.withColumn("range", F.shiftright("hash", 64 - bits))
 
     sizes = dict(sorted(ranged.groupBy("range").count().collect()))
     offsets = local_table(spark, list(zip(sizes, accumulate(sizes.values(), initial=0))), "range long, offset long")
-    in_range = Window.partitionBy("range").orderBy("hash", *[F.col("row")[name] for name in key])
+    in_range = Window.partitionBy("range").orderBy("hash", "tie")
     number = F.col("offset") + F.row_number().over(in_range) - 1
     return ranged.join(F.broadcast(offsets), "range").select("row", number.alias("row_number")), sum(sizes.values())

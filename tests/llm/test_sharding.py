@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgermark.llm.sharding import FeistelPermutation, assign_shards, write_shards
+from ledgermark.sources.scratch import stage
 from tests.llm.corpus import bag, frame
 from tests.support import settings
 
@@ -49,5 +50,17 @@ def test_outcome_does_not_depend_on_order_or_partitioning(spark, docs, rows):
         assert bag(assign_shards(frame(spark, rows[::-1]), 5), "doc_id", "text", "shard", "slot") == usual
 
 
-def test_no_rows(no_docs, tmp_path):
-    assert write_shards(assign_shards(no_docs, 4), str(tmp_path / "shards")).collect() == []
+def test_stored_rows_are_numbered_alike_however_their_files_are_split(spark, docs, rows):
+    with settings(spark, {"parquet.block.size": "2000", "parquet.page.size.row.check.min": "5"}):
+        stored = stage(docs)
+    usual = bag(assign_shards(stored, 5, key=None), "doc_id", "text", "shard", "slot")
+
+    assert Counter(row[:2] for row in usual) == Counter(rows)
+    assert sorted(5 * slot + shard for *_, shard, slot in usual) == list(range(len(rows)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
+        assert bag(assign_shards(stored, 5, key=None), "doc_id", "text", "shard", "slot") == usual
+
+
+@pytest.mark.parametrize("key", [["doc_id"], None])
+def test_no_rows(no_docs, tmp_path, key):
+    assert write_shards(assign_shards(stage(no_docs), 4, key=key), str(tmp_path / "shards")).collect() == []
