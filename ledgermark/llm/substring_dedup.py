@@ -33,10 +33,11 @@ from ledgermark.llm.arrays import (
     run_sums,
     unpack,
 )
+from ledgermark.llm.stretches import STRETCH_COLUMNS, as_runs, pack_stretches, unpack_stretches
 from ledgermark.llm.suffix_array import common_prefixes, merge_sorted_runs, suffix_array
 from ledgermark.llm.text_shards import SHARD_BYTES, KeyCounter, TextShards
 
-# Windows travel with others of their anchor, which overlap them and so compress well. Those of an anchor that
+# Windows travel with others of their anchor, with which they share most of their text. Those of an anchor that
 # occurs more often than this are spread over all buckets instead.
 _HOT_ANCHOR = 4096
 _NULL_ID = np.iinfo(np.int64).max
@@ -44,7 +45,7 @@ _NULL_ID = np.iinfo(np.int64).max
 # What is known about a shard: starts of repeated windows, and pairs of a window's later start in the same document
 # with its first, whose fate it shares.
 _FINDINGS = "shard long, repeated binary, echoes binary"
-_STRETCHES = f"{_FINDINGS}, bucket long, windows binary, starts binary, doc_ids binary"
+_STRETCHES = f"{_FINDINGS}, {STRETCH_COLUMNS}"
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 50, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -93,7 +94,7 @@ def _sort_shard(
     echo, sent = open_case & (starts != first_start), np.flatnonzero(open_case & (starts == first_start))
     own = {
         "shard": [shard],
-        "repeated": [_as_runs(np.sort(starts[repeated])).tobytes()],
+        "repeated": [as_runs(np.sort(starts[repeated])).tobytes()],
         "echoes": [np.column_stack([starts[echo], first_start[echo]]).tobytes()],
         "bucket": [shard % buckets],
     }
@@ -102,19 +103,9 @@ def _sort_shard(
     chunks = eight_bytes(data)
     for done in (*range(0, width - 8, 8), width - 8):
         routes[spread] = mix(routes[spread] + chunks[starts[sent[spread]] + done])
-    bucket = (routes % buckets).astype(np.int64)
-    by_bucket = np.argsort(bucket, kind="stable")
-    bucket, sent = bucket[by_bucket], sent[by_bucket]
-    stretches = offsets_at(differs_from_previous(bucket))
-    windows = np.ndarray(max(len(data) - width + 1, 0), f"S{width}", data, strides=(1,))
-    dealt = {
-        "shard": np.full(len(stretches) - 1, shard),
-        "bucket": bucket[stretches[:-1]],
-        "windows": packed_column(windows[starts[sent]], stretches),
-        "starts": packed_column(starts[sent], stretches),
-        "doc_ids": packed_column(doc_ids[sent], stretches),
-    }
-    return pa.concat_tables([pa.table(own), pa.table(dealt)], promote_options="default")
+    stretches = pack_stretches(data, starts[sent], doc_ids[sent], (routes % buckets).astype(np.int64), width)
+    signed = stretches.append_column("shard", pa.array(np.full(len(stretches), shard)))
+    return pa.concat_tables([pa.table(own), signed], promote_options="default")
 
 
 def _suspect_windows(
@@ -131,7 +122,7 @@ def _suspect_windows(
 
 def _group_windows(data: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The order that sorts the windows at these ascending starts, and the offsets of the equal ones in it."""
-    covered = _covered(_as_runs(starts), width, len(data))
+    covered = _covered(as_runs(starts), width, len(data))
     text = data[covered]
     window_at = np.full(len(data), -1, np.int32)
     window_at[starts] = np.arange(len(starts))
@@ -143,19 +134,18 @@ def _group_windows(data: np.ndarray, starts: np.ndarray, width: int) -> tuple[np
 
 def _merge_bucket(rows: pa.Table, width: int) -> pa.Table:
     """The windows of each stretch that another shard has in an earlier document. Shards' own findings pass through."""
-    stretches = rows.filter(pc.is_valid(rows["windows"]))
-    windows, offsets = unpack(stretches["windows"], f"S{width}")
-    (starts, _), (doc_ids, _) = unpack(stretches["starts"], np.int32), unpack(stretches["doc_ids"], np.int64)
+    stretches = rows.filter(pc.is_valid(rows["text"]))
+    windows, starts, doc_ids, offsets = unpack_stretches(stretches, width)
     order = merge_sorted_runs(windows, offsets)
     repeated = np.empty(len(order), bool)
     repeated[order] = _after_earliest(doc_ids[order], offsets_at(differs_from_previous(windows.take(order))))
 
     counts = run_sums(repeated, offsets)
-    runs = _as_runs(np.sort(np.repeat(stretches["shard"].to_numpy(), counts) << 32 | starts[repeated]))
+    runs = as_runs(np.sort(np.repeat(stretches["shard"].to_numpy(), counts) << 32 | starts[repeated]))
     shards = offsets_at(differs_from_previous(runs[:, 0] >> 32))
-    found = pa.table({"shard": runs[shards[:-1], 0] >> 32, "repeated": packed_column(runs.astype(np.int32), 2 * shards)})
-    own = rows.filter(pc.is_null(rows["windows"])).select(["shard", "repeated", "echoes"])
-    return pa.concat_tables([own, found], promote_options="default")
+    found = {"shard": runs[shards[:-1], 0] >> 32, "repeated": packed_column(runs.astype(np.int32).ravel(), 2 * shards)}
+    own = rows.filter(pc.is_null(rows["text"])).select(["shard", "repeated", "echoes"])
+    return pa.concat_tables([own, pa.table(found)], promote_options="default")
 
 
 def _cut_out(docs: pa.Table, findings: pa.Table, width: int) -> pa.Table:
@@ -163,7 +153,7 @@ def _cut_out(docs: pa.Table, findings: pa.Table, width: int) -> pa.Table:
     repeated = _covered(unpack(findings["repeated"], np.int32)[0].reshape(-1, 2), 1, len(data))
     echoes, first_starts = unpack(findings["echoes"], np.int32)[0].reshape(-1, 2).T
     repeated[echoes] = repeated[first_starts]
-    removed = _covered(_as_runs(np.flatnonzero(repeated)), width, len(data))
+    removed = _covered(as_runs(np.flatnonzero(repeated)), width, len(data))
 
     # A gap after each document keeps runs from joining across documents.
     gapped_offsets = offsets + np.arange(len(offsets))
@@ -185,12 +175,6 @@ def _after_earliest(doc_ids: np.ndarray, groups: np.ndarray) -> np.ndarray:
     return doc_ids > np.repeat(np.minimum.reduceat(doc_ids, groups[:-1]), np.diff(groups))
 
 
-def _as_runs(starts: np.ndarray) -> np.ndarray:
-    """Ascending numbers as rows of the first and last of each run of consecutive ones."""
-    runs = offsets_at(differs_from_previous(starts - np.arange(len(starts))))
-    return np.column_stack([starts[runs[:-1]], starts[runs[1:] - 1]])
-
-
 def _covered(runs: np.ndarray, width: int, size: int) -> np.ndarray:
     """Marks the bytes that lie in a window of one of these runs of starts."""
     covered = np.zeros(size, bool)
