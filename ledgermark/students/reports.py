@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgermark.functions.columns import ascending, descending
 from ledgermark.functions.labels import Band, bin_ranges
-from ledgermark.functions.money import divide_to_cents
-from ledgermark.functions.numbers import finite
+from ledgermark.operators.exact_mean import exact_mean
 from ledgermark.operators.ranking import top_k
 
 # What a ranking shows of a student instead of the score, in tie-breaking order.
@@ -60,14 +59,9 @@ def exam_leaderboard(students: DataFrame, k: int = LEADERBOARD_SIZE) -> DataFram
 def score_by_tutoring(students: DataFrame) -> DataFrame:
     """The exact mean of the finite scores per number of tutoring sessions, to two places, best first.
 
-    It is null for a group without such scores, or with one of more than the result's 16 whole digits.
+    It is null for a group without such scores, and where the mean itself has more than 16 whole digits.
     """
-    # Turning a double into a decimal is slow, so it is done once per distinct score.
-    score, size = F.col("score"), F.col("size")
-    scores = students.withColumn("score", finite("exam_score")).groupBy("tutoring_sessions", score)
-    points = F.when(F.max(F.abs(score)) < 1e16, F.sum(score.try_cast("decimal(22,6)") * size))
-    mean = divide_to_cents(points, F.sum(size)).alias("avg_exam_score")
-    means = scores.agg(F.count(score).alias("size")).groupBy("tutoring_sessions").agg(mean)
+    means = exact_mean(students, ["tutoring_sessions"], "exam_score", "avg_exam_score")
     return means.orderBy(descending("avg_exam_score") + ascending("tutoring_sessions"))
 
 

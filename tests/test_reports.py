@@ -147,3 +147,13 @@ def test_leaderboard_counts_rows_shares_ranks_and_hides_scores(students):
 def test_tutoring_mean_is_exact_and_skips_scores_that_are_not_finite(students):
     records = students(tutoring_sessions=[0, 0, 1, 1, 2], exam_score=[1.005, math.inf, 0.009999, 0, math.nan])
     assert tuples(student_reports.score_by_tutoring(records)) == [(2, None), (0, Decimal("1.01")), (1, 0)]
+
+
+def test_tutoring_mean_counts_every_finite_score_however_large(students):
+    groups = [[70] * 99 + [1e16], [1.7e308, -1.7e308, 100], [2.0**70, -(2.0**69), -(2.0**69), -1], [1e16], [1e300, 1]]
+    sessions = [number for number, scores in enumerate(groups) for _ in scores]
+
+    means = student_reports.score_by_tutoring(students(tutoring_sessions=sessions, exam_score=sum(groups, [])))
+
+    exact = {0: Decimal("100000000000069.30"), 1: Decimal("33.33"), 2: Decimal("-0.25")}
+    assert dict(tuples(means)) == exact | {3: None, 4: None}
