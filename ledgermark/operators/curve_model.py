@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 from ledgermark.functions.numbers import finite
 from ledgermark.operators.factors import level_statistics, stack_levels
+from ledgermark.operators.joins import join_on
 from ledgermark.operators.least_squares import Expansion, cross_products
+from ledgermark.operators.sizing import Measured
+from ledgermark.sources.scratch import checkpoint
 
 # A curve is flat outside the outer two quantiles and may bend at the inner ones.
 _QUANTILES = np.array([0.005, 0.1, 0.3, 0.5, 0.7, 0.9, 0.995])
@@ -24,9 +27,6 @@ _QUANTILES = np.array([0.005, 0.1, 0.3, 0.5, 0.7, 0.9, 0.995])
 # It is also flat beyond this many units, which are about standard deviations, from the median.
 _REACH = 8
 
-# Labels rarer than one in this many rows have no effect of their own, which bounds the model's size.
-_RAREST_LABEL = 2000
-
 # Ridge penalties, in rows of evidence for a weight of zero. Interactions are many and mostly absent.
 _LABEL_PENALTY, _SLOPE_PENALTY, _BEND_PENALTY, _INTERACTION_PENALTY = 20.0, 1.0, 10.0, 3000.0
 
@@ -48,15 +48,21 @@ class Curve:
 
 @dataclass(frozen=True)
 class Design:
-    """How rows become terms: a constant, a slope per factor, each curve's shape, then the interactions."""
+    """How rows become terms: a constant, a slope per factor, each curve's shape, then the interactions.
+
+    ``label_effects`` has a table of labels and their ``_effect`` for each text factor, of any size.
+    """
 
     curves: dict[str, Curve]
-    label_effects: dict[str, Column]
+    label_effects: dict[str, Measured]
 
-    @property
-    def inputs(self) -> list[Column]:
-        """One double per factor, as ``expander`` expects them."""
-        return [*(curve.standardise(name) for name, curve in self.curves.items()), *self.label_effects.values()]
+    def with_inputs(self, rows: DataFrame) -> tuple[DataFrame, list[Column]]:
+        """The rows joined to their labels' effects, and over them one double per factor for ``expander``."""
+        inputs = [curve.standardise(name) for name, curve in self.curves.items()]
+        for name, effects in self.label_effects.items():
+            rows = join_on(rows, effects.join_side, [name], "left").withColumnRenamed("_effect", f"_effect_{name}")
+            inputs.append(F.coalesce(f"_effect_{name}", F.lit(0.0)))
+        return rows, inputs
 
     @property
     def terms(self) -> list[tuple[set[str], float]]:
@@ -88,8 +94,8 @@ class Design:
 
     def moments(self, rows: DataFrame, outcome: Column) -> np.ndarray:
         """The cross products of the outcome and the terms, in that order."""
-        expand = self.expander()
-        columns = [column.alias(f"input_{position}") for position, column in enumerate([outcome, *self.inputs])]
+        expand, (rows, inputs) = self.expander(), self.with_inputs(rows)
+        columns = [column.alias(f"input_{position}") for position, column in enumerate([outcome, *inputs])]
         width = 1 + len(self.terms)
         return cross_products(rows.select(columns), lambda batch: chain(batch[:1], expand(batch[1:])), width)
 
@@ -111,8 +117,8 @@ class CurveModel:
         weights[used] = np.linalg.solve(system[np.ix_(used, used)], self.moments[0, 1:][used])
         return weights
 
-    def prediction(self) -> Column:
-        """The predicted outcome of a row."""
+    def with_prediction(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's predicted outcome."""
         expand, weights = self.design.expander(), self.weights()
 
         @F.arrow_udf("double")
@@ -121,7 +127,8 @@ class CurveModel:
             # Unlike a matrix product, this adds up every row in the same order, so equal rows come out equal.
             return pa.array(sum(weight * term for weight, term in zip(weights, terms, strict=True)))
 
-        return predict(*self.design.inputs)
+        joined, inputs = self.design.with_inputs(rows)
+        return joined.select(*rows.columns, predict(*inputs).alias(name))
 
     def errors_without(self, unseen: DataFrame, factors: Sequence[str]) -> dict[str | None, float]:
         """The mean squared error on unseen rows when refitted without each factor, and under None with all.
@@ -137,11 +144,11 @@ class CurveModel:
 
 def fit_curve_model(rows: DataFrame, numbers: Sequence[str], labels: Sequence[str], outcome: str) -> CurveModel:
     """Learn a finite outcome from numeric and text factors, which may be null, NaN or implausible."""
-    size, (scale, *curves) = _fit_curves(rows, [outcome, *numbers])
+    scale, *curves = _fit_curves(rows, [outcome, *numbers])
     # A few absurd outcomes must not decide a least-squares fit.
     deviation = F.least(F.greatest(scale.standardise(outcome), F.lit(-_REACH)), F.lit(_REACH))
     # A label rarely moves the outcome by a whole unit, so effects are enlarged to weigh like the slopes.
-    effects = _label_effects(rows.withColumn(outcome, deviation * _REACH), labels, outcome, size)
+    effects = _label_effects(rows.withColumn(outcome, deviation * _REACH), labels, outcome)
     design = Design(dict(zip(numbers, curves, strict=True)), effects)
     learned = deviation * scale.unit + scale.median
     return CurveModel(design, learned, design.moments(rows, learned))
@@ -165,8 +172,8 @@ def fit_probability(rows: DataFrame, score: Column, happened: Column) -> Column:
     return 1 / (1 + F.exp(-(intercept + slope * score)))
 
 
-def _fit_curves(rows: DataFrame, columns: Sequence[str]) -> tuple[int, list[Curve]]:
-    """The number of rows and each column's curve.
+def _fit_curves(rows: DataFrame, columns: Sequence[str]) -> list[Curve]:
+    """Each column's curve.
 
     The quantiles come from counts in logarithmic bins 1.5% wide. Even the whole range of doubles has
     under 100,000 of them, and unlike a sketch they give the same model on every run.
@@ -183,21 +190,20 @@ def _fit_curves(rows: DataFrame, columns: Sequence[str]) -> tuple[int, list[Curv
         median, unit = inner[len(inner) // 2], (inner[-1] - inner[0]) / 2.5 or high - low or 1.0
         low, *inner, high = [min(max((value - median) / unit, -_REACH), _REACH) for value in (low, *inner, high)]
         curves.append(Curve(median, unit, low, high, tuple(sorted(set(inner) - {low, high}))))
-    return sum(found.size for found in bins) // len(columns), curves
+    return curves
 
 
-def _label_effects(rows: DataFrame, labels: Sequence[str], outcome: str, size: int) -> dict[str, Column]:
-    """For each text factor, how far its label's mean outcome lies from the factor's; 0 for unseen labels."""
+def _label_effects(rows: DataFrame, labels: Sequence[str], outcome: str) -> dict[str, Measured]:
+    """For each text factor, how far every label's mean outcome lies from the factor's, less for thin labels."""
     if not labels:
         return {}
-    levels = level_statistics(rows, labels, outcome).where(F.col("size") * _RAREST_LABEL >= size)
-    levels = levels.select("factor", "level", "size", "mean").collect()
-    encodings = {}
+    size, mean = F.col("size"), F.col("mean")
+    levels = checkpoint(level_statistics(rows, labels, outcome).select("factor", "level", size, mean))
+    totals = F.sum(size * mean) / F.sum(size), F.count("*"), F.coalesce(F.sum(F.octet_length("level")), F.lit(0))
+    summaries = {name: summary for name, *summary in levels.groupBy("factor").agg(*totals).collect()}
+    effects = {}
     for name in labels:
-        own = sorted((level for level in levels if level.factor == name), key=lambda level: -level.size)
-        overall = sum(level.size * level.mean for level in own) / max(sum(level.size for level in own), 1)
-        effects = {level.level: (level.mean - overall) * level.size / (level.size + _LABEL_PENALTY) for level in own}
-        when_null = F.when(F.col(name).isNull(), effects.pop(None, 0.0))
-        table = F.map_from_arrays(F.lit(list(effects)), F.lit(list(effects.values()))).cast("map<string,double>")
-        encodings[name] = F.coalesce(when_null, F.try_element_at(table, name), F.lit(0.0))
-    return encodings
+        overall, count, text_bytes = summaries.get(name, (0.0, 0, 0))
+        own = levels.where(F.col("factor") == name).select("level", (mean - overall) * size / (size + _LABEL_PENALTY))
+        effects[name] = Measured(own.toDF(name, "_effect"), count, text_bytes)
+    return effects

@@ -41,17 +41,17 @@ def fit_score_model(training: DataFrame) -> CurveModel:
 def exam_score_prediction(students: DataFrame) -> DataFrame:
     """The predicted and the real score of every held-out student."""
     training, held_out = split_students(students)
-    predicted = fit_score_model(training).prediction()
-    return held_out.select(*NUMERIC_FACTORS, "exam_score", predicted.alias("predicted_score"))
+    predicted = fit_score_model(training).with_prediction(held_out, "predicted_score")
+    return predicted.select(*NUMERIC_FACTORS, "exam_score", "predicted_score")
 
 
 def at_risk_students(students: DataFrame, low_score: float = 55) -> DataFrame:
     """Every held-out student's probability of scoring below ``low_score``, and whether they did."""
     training, held_out = split_students(students)
     scored_low = F.col("exam_score") < low_score
-    margin = (fit_score_model(training).prediction() - low_score) / _RISK_UNIT
-    risk = fit_probability(training, margin, scored_low)
-    return held_out.select(*NUMERIC_FACTORS, *named(scored_low=scored_low, risk=risk))
+    model, margin = fit_score_model(training), (F.col("predicted") - low_score) / _RISK_UNIT
+    risk = fit_probability(model.with_prediction(training, "predicted"), margin, scored_low)
+    return model.with_prediction(held_out, "predicted").select(*NUMERIC_FACTORS, *named(scored_low=scored_low, risk=risk))
 
 
 def learned_factor_importance(students: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgermark.functions.numbers import is_finite
+from ledgermark.operators.curve_model import fit_curve_model
 from ledgermark.operators.level_effects import adjusted_means
 from ledgermark.schemas import FACTORS, NUMERIC_FACTORS, TEXT_FACTORS
 from ledgermark.sources.tables import read_table
@@ -150,11 +151,21 @@ def test_equal_students_get_equal_predictions(spark, tiny_dir):
     training, held_out = models.split_students(read_table(spark, tiny_dir, "exam_records"))
     repeated = held_out.union(held_out.repartition(3))
 
-    predicted = repeated.select(*FACTORS, models.fit_score_model(training).prediction())
+    predicted = models.fit_score_model(training).with_prediction(repeated.select(*FACTORS), "predicted")
 
     assert predicted.distinct().count() == held_out.select(*FACTORS).distinct().count()
 
 
+def test_very_rare_label_with_a_strong_effect_moves_the_prediction(spark):
+    label = F.when(F.col("id") % 5000 == 0, "rare").otherwise("usual")
+    rows = spark.range(500_000).select(label.alias("label"), F.expr("60D + id % 7 + IF(id % 5000 = 0, 10, 0) AS score"))
+
+    model = fit_curve_model(rows, [], ["label"], "score")
+
+    predicted = dict(tuples(model.with_prediction(rows.select("label").distinct(), "predicted")))
+    assert predicted == pytest.approx({"usual": 63, "rare": 73}, abs=0.5)
+
+
 def test_models_cope_without_training_rows(spark):
     only_held_out = frame(spark, "exam_records", [{"hours_studied": 5, "gender": "Other", "exam_score": 50.0}])
 
