@@ -9,21 +9,19 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from ledgermark.functions.columns import named
-from ledgermark.functions.labels import first_match
+from ledgermark.operators.cumulative import totals_before, value_counts
 from ledgermark.operators.joins import attach, join_on
-from ledgermark.operators.ranking import top_k
 from ledgermark.operators.sizing import measure
 from ledgermark.sources.scratch import LoopState, checkpoint
 
 _MAX_ITERATIONS = 300
 
-# The first fit gives this many categories a dimension each and pools the rarer ones. The check pools none.
-FIRST_FIT_DIMENSIONS = 200
-
 # A smaller distance is what floating point leaves of zero.
 _SAME_MIX = 1e-7
 
@@ -118,21 +116,17 @@ def _fit(distinct_vectors: DataFrame, weight: str, k: int, tolerance: float) ->
 
 
 def _first_clusters(cells: DataFrame, entity: str, category: str, k: int, tolerance: float) -> DataFrame:
-    """Each entity's ``size`` and the ``cluster`` that Spark ML gives its mix of the most common categories."""
-    rows = F.sum("rows")
-    totals = cells.groupBy(category).agg(rows.alias("rows"))
-    common = [value for value, _ in top_k(totals, "rows", FIRST_FIT_DIMENSIONS, [category]).collect()]
-    dimension = first_match([(F.col(category).eqNullSafe(value), place) for place, value in enumerate(common, 1)], 0)
-    shares = F.transform(
-        F.sequence(F.lit(0), F.lit(len(common))),
-        lambda place: F.coalesce(F.try_element_at("counts", place), F.lit(0)) / F.col("size"),
-    )
+    """Each entity's ``size`` and the ``cluster`` that Spark ML gives its mix, a sparse vector over all categories."""
+    dimensions = totals_before(value_counts(cells, [category]), [], [category], dimension=F.lit(1))
+    counts = F.sort_array(F.collect_list(F.struct("dimension", "rows")))
+    shares = F.transform("counts.rows", lambda rows: rows / F.col("size"))
+    # SQL has no function that makes a sparse vector, but reads one from the JSON of its stored form.
+    stored = F.struct(*named(type=F.lit(0), size=F.lit(dimensions.count), indices=F.col("counts.dimension"), values=shares))
     mixes = checkpoint(
-        cells.groupBy(entity, dimension.alias("dimension"))
-        .agg(rows.alias("rows"))
+        attach(cells, dimensions, [category], "frequency")
         .groupBy(entity)
-        .agg(*named(size=rows, counts=F.map_from_entries(F.collect_list(F.struct("dimension", "rows")))))
-        .select(entity, "size", array_to_vector(shares).alias("features"))
+        .agg(*named(size=F.sum("rows"), counts=counts))
+        .select(entity, "size", F.from_json(F.to_json(F.array(stored)), ArrayType(VectorUDT()))[0].alias("features"))
     )
     model = _fit(mixes.groupBy("features").agg(F.sum("size").alias("size")), "size", k, tolerance / 2)
     return model.setPredictionCol("cluster").transform(mixes) if model else mixes.withColumn("cluster", F.lit(0))

@@ -24,11 +24,9 @@ from ledgermark.operators.sizing import Measured, measure
 from ledgermark.orders.revenue import SERIES
 from ledgermark.sources.scratch import checkpoint
 
-# The weight that a month keeps for each month of age, in a series' level and in a warehouse's momentum.
-_LEVEL_MEMORY, _MOMENTUM_MEMORY = 0.95, 0.75
-
-# Season and growth come from this many months. After the second number of months, nothing has weight left.
-_SEASON_MONTHS, _REMEMBERED_MONTHS = 24, 240
+# The weight that a month keeps for each month of age: in seasons and growth, in a series' level, and in a
+# warehouse's momentum. Every month counts, and these fall faster than any growth that is accepted below.
+_SEASON_MEMORY, _LEVEL_MEMORY, _MOMENTUM_MEMORY = 0.96, 0.95, 0.75
 
 # With this many orders, a line's own season counts as much as the company's.
 _SEASON_EVIDENCE = 500
@@ -43,11 +41,15 @@ _SEASONS = [f"season_{number}" for number in range(12)]
 
 
 class _CompanyTrend(NamedTuple):
-    """The ages that have any orders, the growth per month, and the recent sales by age without that growth."""
+    """The ages that have any orders, at most one per calendar month, their sales, and the growth per month."""
 
-    ages: list[int]
+    ages: np.ndarray
+    sales: np.ndarray
     growth: float
-    levelled_sales: dict[int, float]
+
+    def by_season(self, memory: float, amounts: np.ndarray | float = 1.0) -> list[float]:
+        """The twelve sums of an amount per age, weighted by ``memory`` to the power of that age."""
+        return np.bincount(self.ages % 12, amounts * memory**self.ages, minlength=12).tolist()
 
 
 def revenue_forecast(orders: DataFrame, cut_off: date = date(2020, 10, 1), months: int = 3) -> DataFrame:
@@ -77,34 +79,39 @@ def revenue_forecast(orders: DataFrame, cut_off: date = date(2020, 10, 1), month
 
 
 def _steady_sales(past: DataFrame) -> DataFrame:
-    """Per line and age, the recent sales and orders of warehouses active in both the first and last quarter."""
-    age = F.col("age")
-    spans = with_totals(past, ["warehouse"], oldest=F.max(age), newest=F.min(age))
-    is_steady = (F.col("oldest") > _SEASON_MONTHS - 3) & (F.col("newest") <= 3)
-    weight = F.when(age > _SEASON_MONTHS, None).when(is_steady, 1.0).otherwise(_UNSTEADY_WEIGHT)
-    amounts = named(sales=F.sum(weight * F.greatest("revenue", F.lit(0))), orders=F.sum(weight * F.col("orders")))
-    return spans.groupBy("product_line", age).agg(F.count("*").alias("warehouses"), *amounts)
+    """Per line and age, the sales and orders of warehouses active in both the first and the last quarter.
+
+    The history counts as starting with the median order's warehouse, which stray dates do not move.
+    """
+    age, oldest = F.col("age"), F.col("oldest")
+    spans = checkpoint(with_totals(past, ["warehouse"], oldest=F.max(age), newest=F.min(age)))
+    start = spans.agg(F.percentile(oldest, 0.5, F.col("orders"))).scalar()
+    weight = F.when((oldest > start - 3) & (F.col("newest") <= 3), 1.0).otherwise(_UNSTEADY_WEIGHT)
+    amounts = named(sales=F.expr("sum(weight * greatest(revenue, 0))"), orders=F.expr("sum(weight * orders)"))
+    return spans.withColumn("weight", weight).groupBy("product_line", age).agg(F.count("*").alias("warehouses"), *amounts)
 
 
 def _company_trend(line_sales: DataFrame) -> _CompanyTrend:
-    by_age = dict(line_sales.where(F.col("age") <= _REMEMBERED_MONTHS).groupBy("age").sum("sales").collect())
-    sales = {age: amount for age, amount in sorted(by_age.items()) if amount}
-    compared = [age for age in sales if age + 12 in sales]
-    yearly = sum(sales[age] for age in compared) / sum(sales[age + 12] for age in compared) if compared else 1.0
-    growth = float(np.clip(yearly, *_YEARLY_GROWTH_RANGE)) ** (1 / 12)
-    return _CompanyTrend(sorted(by_age), growth, {age: amount * growth**age for age, amount in sales.items()})
+    """Growth is the mean over all months of their ratio to a year before; thin and old months weigh little."""
+    sales = dict(sorted(line_sales.groupBy("age").sum("sales").collect()))
+    ages, amounts = np.array(list(sales), dtype=int), np.array(list(sales.values()), dtype=float)
+    year_before = np.array([sales.get(age + 12, 0.0) for age in sales])
+    weights = np.minimum(amounts, year_before) * _SEASON_MEMORY**ages
+    both = weights > 0
+    yearly = np.exp(np.average(np.log(amounts[both] / year_before[both]), weights=weights[both])) if both.any() else 1
+    return _CompanyTrend(ages, amounts, float(np.clip(yearly, *_YEARLY_GROWTH_RANGE)) ** (1 / 12))
 
 
 def _line_seasons(line_sales: DataFrame, trend: _CompanyTrend) -> Measured:
     """Each line's twelve seasonal factors: its own, drawn towards the company's; 1 for a season never seen."""
-    age, company = F.col("age"), trend.levelled_sales
-    levelled = F.col("sales") * F.pow(F.lit(trend.growth), age)
+    age, levelling = F.col("age"), _SEASON_MEMORY * trend.growth
+    months, company = trend.by_season(_SEASON_MEMORY), trend.by_season(levelling, trend.sales)
+    levelled = F.col("sales") * F.pow(F.lit(levelling), age)
     trust = F.sum("orders") / (F.sum("orders") + _SEASON_EVIDENCE)
     factors = dict.fromkeys(_SEASONS, F.lit(1.0))
-    for season in {known % 12 for known in company}:
-        occurrences = [amount for known, amount in company.items() if known % 12 == season]
-        share_of_months = len(occurrences) / len(company)
-        pooled = sum(occurrences) / sum(company.values()) / share_of_months
+    for season in (season for season in range(12) if months[season] and company[season]):
+        share_of_months = months[season] / sum(months)
+        pooled = company[season] / sum(company) / share_of_months
         own = ratio(F.sum(F.when(age % 12 == season, levelled).otherwise(0.0)), F.sum(levelled)) / share_of_months
         blended = pooled + F.coalesce(trust * (own - pooled), F.lit(0.0))
         factors[_SEASONS[season]] = F.greatest(blended, F.lit(_LOWEST_SEASON))
@@ -132,8 +139,7 @@ def _level(trend: _CompanyTrend) -> Column:
 
     def exposure(memory: float) -> Column:
         """What a remembered amount would come to for a series with a level of 1."""
-        ages = np.array(trend.ages, dtype=int)
-        weights = np.bincount(ages % 12, (memory / trend.growth) ** ages, minlength=12).tolist()
+        weights = trend.by_season(memory / trend.growth)
         return F.expr(" + ".join(f"{name} * {weight!r}D" for name, weight in zip(_SEASONS, weights, strict=True)))
 
     # Momentum goes by order counts, which are steadier than revenue and never negative.

@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgermark.catalog import equivalent_sql
-from ledgermark.operators import clustering
+from ledgermark.operators.clustering import _first_clusters
 from ledgermark.orders import forecast, models, queries
-from ledgermark.sources.tables import read_table
+from ledgermark.sources.tables import local_table, read_table
 from tests.support import assert_same_table, frame, read_rows, run_sql
 
 CUT_OFF = date(2020, 10, 1)
@@ -55,11 +55,20 @@ def test_every_warehouse_is_in_its_nearest_segment(spark, data_dir):
     ],
     ids=["one warehouse", "two distinct mixes", "mixes that differ only in rare lines"],
 )
-def test_segments_of_few_or_lopsided_mixes(spark, orders, monkeypatch):
-    monkeypatch.setattr(clustering, "FIRST_FIT_DIMENSIONS", 1)
+def test_segments_of_few_or_lopsided_mixes(spark, orders):
     assert_valid_segments(models.warehouse_segments(frame(spark, "order_ledger", orders)).collect(), orders)
 
 
+def test_first_fit_tells_warehouses_apart_by_the_rarest_of_many_lines(spark):
+    common = [(name, f"line {line}", 2) for name in "abcd" for line in range(300)]
+    rare = [("a", "x", 1), ("b", "x", 1), ("c", "y", 1), ("d", "y", 1)]
+    cells = local_table(spark, common + rare, "warehouse string, line string, rows bigint")
+
+    first = {row.warehouse: row.cluster for row in _first_clusters(cells, "warehouse", "line", 2, 1e-6).collect()}
+
+    assert first["a"] == first["b"] != first["c"] == first["d"]
+
+
 @pytest.mark.parametrize("data_dir", ["tiny", "sample", "odd"], indirect=True)
 def test_forecast_covers_every_series_and_beats_last_year(spark, data_dir):
     revenue = monthly_revenue(data_dir)
@@ -98,6 +107,15 @@ def test_forecast_follows_season_growth_and_closure(spark):
         assert row.forecast_revenue == pytest.approx(float(row.actual_revenue), rel=0.01, abs=2)
 
 
+def test_oldest_months_move_the_seasons(spark):
+    days = [date(2015 + index // 12, index % 12 + 1, 5) for index in range(69)]
+    orders = [{"order_date": day, "total": "900" if day == date(2015, 11, 5) else "100", "payment_fee": "0"} for day in days]
+
+    rows = forecast.revenue_forecast(frame(spark, "order_history", orders)).orderBy("month_start").collect()
+
+    assert rows[1].forecast_revenue > 1.2 * rows[0].forecast_revenue
+
+
 def test_forecast_from_a_short_history_ignores_a_stray_date(spark):
     days = [date(1, 1, 1), *(date(2020, month, 5) for month in range(6, 10))]
     history = frame(spark, "order_history", [{"order_date": day, "total": "100", "payment_fee": "0"} for day in days])
