@@ -3,6 +3,7 @@
 NaN and infinite values count as null throughout, and rows without an outcome are left out.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -22,6 +23,9 @@ TIE_TOLERANCE = 1e-9
 # A correlation this small is what floating point leaves of an exact zero.
 _ZERO_CORRELATION = 1e-14
 
+# Squares of values that are this many powers of two from 1 could overflow or vanish.
+_SAFE_EXPONENT = 300
+
 
 def stack_levels(rows: DataFrame, levels: Sequence[Column], *kept: str) -> DataFrame:
     """One row per row and given column: its position as ``factor``, its value as ``level``, and ``kept``.
@@ -112,6 +116,8 @@ def pair_moments(x: Column, y: Column) -> Column:
             size=F.count(x),
             x_varies=F.min(x) < F.max(x),
             y_varies=F.min(y) < F.max(y),
+            x_reach=F.greatest(F.max(x), -F.min(x)),
+            y_reach=F.greatest(F.max(y), -F.min(y)),
             x_variance=F.var_pop(x),
             y_variance=F.var_pop(y),
             covariance=F.covar_pop(x, y),
@@ -134,9 +140,26 @@ def with_line_fit(summary: DataFrame, moments: str) -> DataFrame:
 
 
 def associations(rows: DataFrame, factors: Sequence[str], outcome: str) -> DataFrame:
-    """For each numeric factor, the outcome's ``slope`` on it, their ``correlation`` and its ``direction``."""
+    """For each numeric factor, the outcome's ``slope`` on it, their ``correlation`` and its ``direction``.
+
+    If the first pass meets values too large or too small to square, a second one measures them in other units.
+    """
     cleaned = rows.where(is_finite(outcome)).withColumns({name: finite(name) for name in factors})
-    moments = {name: pair_moments(F.col(name), F.when(F.col(name).isNotNull(), F.col(outcome))) for name in factors}
-    fitted = with_line_fit(cleaned.agg(*named(**moments)).unpivot([], None, "factor", "moments"), "moments")
-    directions = [(F.isnan("slope"), "none"), (F.col("slope") > 0, "positive"), (F.col("slope") < 0, "negative")]
-    return fitted.withColumn("direction", first_match(directions, "none"))
+    pairs = {name: (F.col(name), F.when(F.col(name).isNotNull(), F.col(outcome))) for name in factors}
+    summary = cleaned.agg(*[pair_moments(*pair).alias(name) for name, pair in pairs.items()]).toArrow()
+    units = {name: (_unit(own["x_reach"]), _unit(own["y_reach"])) for name, own in summary.to_pylist()[0].items()}
+    if rescaled := {name: own for name, own in units.items() if own != (1, 1)}:
+        moments = {name: pair_moments(x / units[name][0], y / units[name][1]) for name, (x, y) in pairs.items()}
+        summary = cleaned.agg(*named(**moments)).toArrow()
+
+    fitted = with_line_fit(rows.sparkSession.createDataFrame(summary).unpivot([], None, "factor", "moments"), "moments")
+    slope = F.col("slope")
+    for name, (x_unit, y_unit) in rescaled.items():
+        fitted = fitted.withColumn("slope", F.when(F.col("factor") == name, slope / x_unit * y_unit).otherwise(slope))
+    return fitted.withColumn("direction", first_match([(slope > 0, "positive"), (slope < 0, "negative")], "none"))
+
+
+def _unit(reach: float | None) -> float:
+    """1, or for extreme values a power of two near them, by which they divide exactly."""
+    exponent = math.frexp(reach or 1)[1] - 1
+    return math.ldexp(1, exponent) if abs(exponent) > _SAFE_EXPONENT else 1.0
