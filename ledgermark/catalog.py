@@ -7,12 +7,13 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame
 
+from ledgermark.customers import queries as customer_queries
 from ledgermark.orders import queries as order_queries
 from ledgermark.plans import queries as job_queries
 from ledgermark.streaming import queries as stream_queries
 from ledgermark.students import queries as student_queries
 
-_MODULES = (order_queries, student_queries, job_queries, stream_queries)
+_MODULES = (order_queries, customer_queries, student_queries, job_queries, stream_queries)
 
 # Every query takes a session and the folder that holds the tables.
 QUERIES: dict[str, Callable[..., DataFrame]] = {

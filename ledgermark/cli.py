@@ -60,7 +60,7 @@ def _parser() -> argparse.ArgumentParser:
         stream.add_argument("--every", metavar="INTERVAL", help="keep a stream running, e.g. '1 minute'")
         stream.add_argument("--files-per-batch", type=int, metavar="N", help="limit a stream's batches")
 
-    read = command("read", _read_output, "Read a table or report of a store, even while its job is running.")
+    read = command("read", _read_output, "Read a table or report of a store.")
     read.add_argument("store", help="a job's output folder")
     read.add_argument("name", help="one of the names that 'outputs' shows")
 
@@ -70,7 +70,7 @@ def _parser() -> argparse.ArgumentParser:
         target.add_argument("--parquet", metavar="FOLDER", help="save the result as Parquet in this new folder")
         target.add_argument("--show", type=int, default=40, metavar="ROWS", help="print this many rows (default 40)")
 
-    outputs = command("outputs", _list_outputs, "List the current folders of a store's tables and reports.")
+    outputs = command("outputs", _list_outputs, "List the folders of a store's tables and reports.")
     outputs.add_argument("store", help="a job's output folder")
     outputs.add_argument("--unused", action="store_true", help="list the folders that are no longer needed instead")
     return parser
@@ -111,7 +111,7 @@ def _run_sql(arguments: argparse.Namespace) -> None:
 
 
 def _read_output(arguments: argparse.Namespace) -> None:
-    store = Store(_session(arguments), arguments.store)
+    store = Store(_session(arguments), arguments.store, read_only=True)
     if arguments.name not in store.outputs:
         arguments.refuse(f"{store.path} holds {', '.join(sorted(store.outputs)) or 'nothing'}")
     _show_or_save(read_output(store, arguments.name), arguments)
@@ -137,7 +137,7 @@ def _watch_orders(arguments: argparse.Namespace) -> None:
 
 
 def _list_outputs(arguments: argparse.Namespace) -> None:
-    store = Store(_session(arguments), arguments.store)
+    store = Store(_session(arguments), arguments.store, read_only=True)
     if not store.version:
         arguments.refuse(f"no job has published anything in {store.path}")
     if arguments.unused:
@@ -149,4 +149,4 @@ def _list_outputs(arguments: argparse.Namespace) -> None:
 
 def _print_outputs(store: Store) -> None:
     for name in sorted(store.outputs):
-        print(name, *store.folders(name), sep="\t")
+        print(name, store.folder(name), sep="\t")

@@ -15,7 +15,10 @@ from ledgermark.sources.scratch import checkpoint
 
 SMALL_TABLE_SETTING = "spark.ledgermark.smallTableBytes"
 DEFAULT_SMALL_TABLE_BYTES = 64 << 20
-BYTES_PER_VALUE = 8
+
+# What a broadcast hash table takes at most for a row's slot, links and headers, and for a value. Any column may be
+# part of the join key, which is stored a second time.
+_BYTES_PER_ROW, _BYTES_PER_VALUE = 80, 40
 
 
 def small_table_bytes(spark: SparkSession) -> int:
@@ -34,7 +37,7 @@ class Measured:
     @property
     def is_small(self) -> bool:
         """Whether the rows may be broadcast or handled by one task."""
-        size = self.count * len(self.rows.columns) * BYTES_PER_VALUE + self.text_bytes
+        size = self.count * (_BYTES_PER_ROW + len(self.rows.columns) * _BYTES_PER_VALUE) + 2 * self.text_bytes
         return size <= small_table_bytes(self.rows.sparkSession)
 
     @property

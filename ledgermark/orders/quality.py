@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from ledgermark.functions.columns import named
 from ledgermark.functions.labels import label_values
 from ledgermark.functions.money import CENT, MONEY
-from ledgermark.operators.key_filters import narrow_to
 from ledgermark.operators.keys import key_violations, latest_per_key
 from ledgermark.operators.profile import column_profile, spelling_variants
-from ledgermark.operators.sizing import measure, measure_stored
+from ledgermark.operators.sizing import measure
 from ledgermark.schemas import ORDER_COLUMNS, ORDER_FIELDS
 from ledgermark.sources.records import first_field, text_records
 
@@ -60,16 +59,15 @@ def order_key_violations(lines: DataFrame) -> DataFrame:
     keyed = lines.withColumn("number", first_field())
     counts = keyed.groupBy("number").count()
     suspects = measure(counts.where((F.col("count") > 1) | (F.col("number") == "")).select("number"))
-    records = text_records(narrow_to(keyed, suspects), ORDER_FIELDS).select("line_id", *ORDER_COLUMNS)
-    violations = key_violations(records, "order_number", "line_id")
+    records = text_records(keyed.join(suspects.join_side, "number", "left_semi"), ORDER_FIELDS)
+    violations = key_violations(records.select("line_id", *ORDER_COLUMNS), "order_number", "line_id")
     return violations.withColumnRenamed("first_position", "first_line_id")
 
 
 def feed_ledger_differences(ledger: DataFrame, feed: DataFrame) -> DataFrame:
     """For each order in both tables, the columns and the amount that its newest message would change."""
     newest = latest_per_key(feed.select("message_id", *ORDER_COLUMNS), "order_number", "message_id")
-    named_orders = narrow_to(ledger, measure_stored(feed.select("order_number")))
-    pairs = newest.alias("new").join(named_orders.alias("old"), "order_number")
+    pairs = newest.alias("new").join(ledger.alias("old"), "order_number")
     changed = [
         F.when(~F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")), name)
         for name in ORDER_COLUMNS

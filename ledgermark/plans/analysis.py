@@ -1,6 +1,6 @@
 """The two analyses from end to end: load a delivery, answer the standard questions, save the answers as CSV."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,8 @@ from ledgermark.sources.export import export_csv, read_records
 from ledgermark.sources.store import Store
 from ledgermark.students import reports as student_reports
 
-Report = Callable[[DataFrame], DataFrame]
+ORDER_REPORTS = {report.__name__: report for report in order_reports.STANDARD_REPORTS}
+STUDENT_REPORTS = {report.__name__: report for report in student_reports.STANDARD_REPORTS}
 
 
 def analyse_orders(spark: SparkSession, delivery: str, output: str | None = None) -> Store:
@@ -26,25 +27,29 @@ def analyse_students(spark: SparkSession, delivery: str, output: str | None = No
     return process_delivery(spark, delivery, output, _student_analysis)
 
 
-def saved_records(store: Store, reports: Sequence[Report]) -> DataFrame:
-    """The data records of saved reports, read back from their files as ``report``, ``row_no`` and ``csv_line``."""
-    folders = {report.__name__: store.folders(report.__name__)[0] for report in reports}
-    return read_records(store.spark, folders).withColumnRenamed("export", "report")
+def saved_records(store: Store, reports: Iterable[str]) -> DataFrame:
+    """The records of saved reports as read from their files: ``report``, ``row_no`` (null for the header), ``csv_line``."""
+    folders = {name: store.folder(name) for name in reports}
+    return read_records(store.spark, folders, one_header=True).withColumnRenamed("export", "report")
+
+
+def save_order_reports(store: Store, orders: DataFrame, names: Iterable[str] = ORDER_REPORTS) -> None:
+    """Save the ten standard reports under these names, as part of the store's current update."""
+    sums = store.working_copy(presummed(orders))
+    answers = (report(orders if report in order_reports.PER_ORDER_REPORTS else sums) for report in ORDER_REPORTS.values())
+    _save_reports(store, dict(zip(names, answers, strict=True)))
 
 
 def _order_analysis(store: Store, lines: DataFrame) -> None:
     write_orders(store, lines)
-    orders = store.read(ORDERS)
-    sums = store.working_copy(presummed(orders))
-    inputs = dict.fromkeys(order_reports.STANDARD_REPORTS, sums)
-    _export_reports(store, inputs | dict.fromkeys(order_reports.PER_ORDER_REPORTS, orders))
+    save_order_reports(store, store.read(ORDERS))
 
 
 def _student_analysis(store: Store, lines: DataFrame) -> None:
     write_students(store, lines)
-    _export_reports(store, dict.fromkeys(student_reports.STANDARD_REPORTS, store.read(STUDENTS)))
+    students = store.read(STUDENTS)
+    _save_reports(store, {name: report(students) for name, report in STUDENT_REPORTS.items()})
 
 
-def _export_reports(store: Store, inputs: Mapping[Report, DataFrame]) -> None:
-    exports = [partial(export_csv, store, report.__name__, report(rows)) for report, rows in inputs.items()]
-    run_together(store.spark, *exports)
+def _save_reports(store: Store, answers: Mapping[str, DataFrame]) -> None:
+    run_together(store.spark, *[partial(export_csv, store, *answer, one_header=True) for answer in answers.items()])

@@ -10,10 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermark.operators.keys import mark_first
-from ledgermark.plans.parallel import run_together
 from ledgermark.schemas import ORDER_COLUMNS, ORDER_FIELDS, STUDENT_COLUMNS, STUDENT_FIELDS, Field
 from ledgermark.sources.lines import delivered_lines, delivery_signature
-from ledgermark.sources.records import diagnosed, first_field, is_skipped, is_valid, typed_records
+from ledgermark.sources.records import (
+    QUARANTINE_COLUMNS,
+    diagnosed,
+    first_field,
+    is_skipped,
+    is_valid,
+    typed_or_diagnosed,
+)
 from ledgermark.sources.store import Store
 
 ORDERS, STUDENTS, QUARANTINE = "orders", "students", "quarantine"
@@ -45,40 +51,37 @@ def load_students(spark: SparkSession, delivery: str, output: str | None = None)
 
 
 def write_orders(store: Store, lines: DataFrame) -> None:
-    """Write order lines as the typed table and the quarantine."""
-    loaded, rejected = sort_order_lines(lines)
-    _write(store, ORDERS, loaded.select(*ORDER_COLUMNS), rejected)
+    """Write order lines as the typed table and the quarantine. They are read twice, first for repeated keys."""
+    _write(store, sort_order_lines(lines), ORDERS, ORDER_COLUMNS)
 
 
 def write_students(store: Store, lines: DataFrame) -> None:
-    """Write student lines as the typed table and the quarantine."""
-    loaded = typed_records(lines.where(~is_skipped() & is_valid(STUDENT_FIELDS)), STUDENT_FIELDS)
-    _write(store, STUDENTS, loaded.select("line_id", *STUDENT_COLUMNS), _invalid_lines(lines, STUDENT_FIELDS))
+    """Write student lines as the typed table and the quarantine, reading them once."""
+    marked = lines.where(~is_skipped()).withColumn("is_loaded", is_valid(STUDENT_FIELDS))
+    _write(store, typed_or_diagnosed(marked, STUDENT_FIELDS), STUDENTS, ["line_id", *STUDENT_COLUMNS])
 
 
-def sort_order_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the lines that are not skipped into typed orders and quarantine rows, for faults or as repeats."""
+def sort_order_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are not skipped: typed if ``is_loaded``, and else with their faults or as a repeat."""
     keyed = lines.where(~is_skipped()).withColumn("_key", first_field())
     marked = mark_first(keyed, "_key", "line_id", is_valid(ORDER_FIELDS))
-    reason = F.when(F.col("reason") != "", F.col("reason")).otherwise(REPEATED)
-    return (
-        typed_records(marked.where("is_first").select(*lines.columns), ORDER_FIELDS),
-        diagnosed(marked.where(~F.col("is_first")), ORDER_FIELDS).withColumn("reason", reason),
-    )
+    judged = typed_or_diagnosed(marked.select(*lines.columns, F.col("is_first").alias("is_loaded")), ORDER_FIELDS)
+    return judged.withColumn("reason", F.when(F.col("reason") == "", REPEATED).otherwise(F.col("reason")))
 
 
 def validate_columns(lines: DataFrame, fields: Sequence[Field], output: str | None = None) -> DataFrame:
     """Quarantine the lines that break their declared types, and list each fault for the sender to repair."""
     store = Store(lines.sparkSession, output)
+    invalid = diagnosed(lines.where(~is_skipped() & ~is_valid(fields)), fields)
     with store.update():
-        quarantined = store.replace(QUARANTINE, _invalid_lines(lines, fields))
-    return quarantined.select("line_id", "file_name", "line_no", F.inline("faults"))
-
+        store.replace(QUARANTINE, invalid.select(*QUARANTINE_COLUMNS))
+    return store.read(QUARANTINE).select("line_id", "file_name", "line_no", F.inline("faults"))
 
-def _invalid_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    return diagnosed(lines.where(~is_skipped() & ~is_valid(fields)), fields)
 
-
-def _write(store: Store, table: str, loaded: DataFrame, rejected: DataFrame) -> None:
-    # Matching the lines twice costs less than caching them in between.
-    run_together(loaded.sparkSession, lambda: store.replace(table, loaded), lambda: store.replace(QUARANTINE, rejected))
+def _write(store: Store, judged: DataFrame, table: str, columns: Sequence[str]) -> None:
+    """One write makes both tables. The files of the typed one also tell which line each row came from."""
+    is_loaded = F.col("is_loaded")
+    routed = judged.withColumns(
+        {"raw_line": F.when(~is_loaded, F.col("raw_line")), "table": F.when(is_loaded, table).otherwise(QUARANTINE)}
+    )
+    store.replace_all(routed.drop("is_loaded"), "table", {table: columns, QUARANTINE: QUARANTINE_COLUMNS})

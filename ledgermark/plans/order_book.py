@@ -7,21 +7,19 @@ in any order, therefore gives the same table.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermark.operators.key_filters import matching
 from ledgermark.operators.keys import latest_per_key
-from ledgermark.operators.sizing import measure_stored
 from ledgermark.plans.loading import ORDERS, QUARANTINE
 from ledgermark.plans.parallel import run_together
 from ledgermark.schemas import ORDER_COLUMNS
-from ledgermark.sources.keyed import KeyedTable
+from ledgermark.sources.keyed import KeyedTable, serial_block
 from ledgermark.sources.store import Store
 
 KEY, VERSION = "order_number", "last_message_id"
 
 
-def order_table(store: Store) -> KeyedTable:
-    """A store's table of orders by number."""
-    return KeyedTable(store, ORDERS, [KEY])
+def order_table(store: Store, name: str = ORDERS, *more_keys: str) -> KeyedTable:
+    """A store's table by order number. Numbers that differ only in their last two places share a bucket."""
+    return KeyedTable(store, name, [KEY, *more_keys], locality=F.left(KEY, F.length(KEY) - 2))
 
 
 def as_versions(messages: DataFrame) -> DataFrame:
@@ -29,48 +27,49 @@ def as_versions(messages: DataFrame) -> DataFrame:
     return messages.select(*ORDER_COLUMNS, F.col("message_id").alias(VERSION))
 
 
-def apply_messages(
-    orders: KeyedTable, messages: DataFrame, ledger: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Upsert what is new in the messages; return the versions that entered and those that they replaced.
+def unversioned(orders: DataFrame) -> DataFrame:
+    """Orders as versions that any message outranks."""
+    return orders.select(*ORDER_COLUMNS, F.lit(None).cast("bigint").alias(VERSION))
 
-    An order that is not in ``orders`` is looked up in ``ledger``, which so need not be copied.
-    """
-    newest = latest_per_key(as_versions(messages), KEY, VERSION)
-    stored = orders.lookup(messages.select(KEY)) if orders.exists else newest.limit(0)
+
+def apply_versions(orders: KeyedTable, versions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Upsert those versions that are newer than the stored ones; return them, and the ones that they replaced."""
+    newest = latest_per_key(versions, KEY, VERSION)
+    if not orders.exists:
+        entered = orders.upsert(newest)
+        return entered, entered.limit(0)
+    stored = orders.lookup(versions.select(KEY).dropna())
     known = stored.select(F.col(KEY).alias("stored_key"), F.col(VERSION).alias("stored_version"))
     is_stale = (F.col(KEY) == F.col("stored_key")) & (F.col(VERSION) <= F.col("stored_version"))
     entered = orders.upsert(newest.join(known, is_stale, "left_anti"))
-    replaced = stored.join(entered, KEY, "left_semi")
-    if ledger is not None:
-        first_named = measure_stored(entered.select(KEY).join(stored, KEY, "left_anti"))
-        replaced = replaced.unionByName(_unversioned(matching(ledger, first_named)))
-    return entered, replaced
+    return entered, stored.join(entered, KEY, "left_semi")
 
 
 def quarantine_unnumbered(store: Store, messages: DataFrame) -> None:
     """Keep the messages that name no order, each once however often it is delivered."""
     unnumbered = messages.where(F.col(KEY).isNull()).distinct().withColumn("reason", F.lit("missing_key"))
-    KeyedTable(store, QUARANTINE, ["message_id"]).upsert(unnumbered)
+    KeyedTable(store, QUARANTINE, ["message_id"], serial_block("message_id")).upsert(unnumbered)
 
 
-def merge_feed(ledger: DataFrame, feed: DataFrame, output: str | None = None) -> DataFrame:
-    """Upsert a feed into the stored orders, which start as a copy of the ledger, and return them."""
-    store = Store(ledger.sparkSession, output)
+def write_merged(store: Store, ledger: DataFrame, feed: DataFrame) -> None:
+    """``merge_feed`` as part of the store's current update. The ledger is read only the first time."""
     orders = order_table(store)
 
     def upsert() -> None:
         if orders.exists:
-            apply_messages(orders, feed)
+            apply_versions(orders, as_versions(feed))
         else:
-            # Any message outranks a ledger row, so there is nothing to look up yet.
-            orders.upsert(_unversioned(ledger))
-            orders.upsert(latest_per_key(as_versions(feed), KEY, VERSION))
+            # Any message outranks a ledger row, so the copy is written with the feed already applied.
+            newest = latest_per_key(as_versions(feed), KEY, VERSION)
+            unnamed = unversioned(ledger).join(feed.select(KEY), KEY, "left_anti")
+            orders.create(unnamed.union(newest), ledger.select(KEY).union(feed.select(KEY)).count())
 
-    with store.update():
-        run_together(feed.sparkSession, upsert, lambda: quarantine_unnumbered(store, feed))
-    return orders.read()
+    run_together(store.spark, upsert, lambda: quarantine_unnumbered(store, feed))
 
 
-def _unversioned(ledger: DataFrame) -> DataFrame:
-    return ledger.select(*ORDER_COLUMNS, F.lit(None).cast("bigint").alias(VERSION))
+def merge_feed(ledger: DataFrame, feed: DataFrame, output: str | None = None) -> DataFrame:
+    """Upsert a feed into the stored orders, which start as a copy of the ledger, and return them."""
+    store = Store(ledger.sparkSession, output)
+    with store.update():
+        write_merged(store, ledger, feed)
+    return store.read(ORDERS)

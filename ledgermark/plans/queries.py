@@ -3,6 +3,7 @@
 Each writes to the store at ``output``, or to a new shared scratch folder, and returns what it stored.
 """
 
+from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,32 +11,31 @@ from pyspark.sql import functions as F
 
 from ledgermark.functions.columns import ascending, descending
 from ledgermark.orders import insights
-from ledgermark.orders import reports as order_reports
-from ledgermark.plans import analysis, loading, order_book, revenue_summary
+from ledgermark.plans import analysis, consolidation, loading, order_book, order_versions, revenue_summary, schedule
 from ledgermark.schemas import ORDER_FIELDS, STUDENT_FIELDS
-from ledgermark.sources.export import csv_header, export_csv, parse_records, read_records
+from ledgermark.sources.export import export_csv, parse_records, read_records
+from ledgermark.sources.scratch import checkpoint
 from ledgermark.sources.store import Store
-from ledgermark.sources.tables import local_table, read_table, table_path
+from ledgermark.sources.tables import read_table, table_path
 from ledgermark.students import groups
-from ledgermark.students import reports as student_reports
+
+# A report is due at the end of June and of July. The closing one takes all messages that are left.
+_REPORT_CUT_OFFS = (datetime(2021, 7, 1, tzinfo=UTC), datetime(2021, 8, 1, tzinfo=UTC), None)
 
 
 def run_order_analysis(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the delivered order files and save the ten reports as CSV; returns every saved record."""
     store = analysis.analyse_orders(spark, table_path(data_dir, "order_csv_lines"), output)
-    names = [report.__name__ for report in order_reports.STANDARD_REPORTS]
-    headers = [(name, csv_header(store.outputs[name].schema)) for name in names]
-    records = analysis.saved_records(store, order_reports.STANDARD_REPORTS).drop("row_no")
-    return local_table(spark, headers, "report string, csv_line string").unionByName(records)
+    return analysis.saved_records(store, analysis.ORDER_REPORTS).drop("row_no")
 
 
 def run_student_analysis(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the delivered student files and save the four reports as CSV; returns every saved row."""
     store = analysis.analyse_students(spark, table_path(data_dir, "exam_csv_lines"), output)
-    records = analysis.saved_records(store, student_reports.STANDARD_REPORTS)
+    records = analysis.saved_records(store, analysis.STUDENT_REPORTS).where(F.col("row_no").isNotNull())
+    records = checkpoint(records)
     reports = [
-        parse_records(records.where(F.col("report") == report.__name__), store.outputs[report.__name__].schema)
-        for report in student_reports.STANDARD_REPORTS
+        parse_records(records.where(F.col("report") == name), store[name].schema) for name in analysis.STUDENT_REPORTS
     ]
     rows = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), reports)
     columns = "hours_studied hours_studied_range attendance sleep_hours tutoring_sessions avg_exam_score exam_rank"
@@ -69,7 +69,7 @@ def export_orders_csv(spark: SparkSession, data_dir: str, output: str | None = N
     store = Store(spark, output)
     with store.update():
         export_csv(store, "order_ledger", in_order)
-    records = read_records(spark, {"order_ledger": store.folders("order_ledger")[0]})
+    records = read_records(spark, {"order_ledger": store.folder("order_ledger")}).where(F.col("row_no").isNotNull())
     return parse_records(records, ledger.select("order_number").schema).select("order_number", "row_no", "csv_line")
 
 
@@ -85,6 +85,30 @@ def refresh_monthly_revenue(spark: SparkSession, data_dir: str, output: str | No
     return revenue_summary.refresh_monthly_revenue(ledger, feed, output)
 
 
+def scheduled_order_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run the scheduled reporting for June, July and the rest; returns the records saved by each run."""
+    ledger, feed = (read_table(spark, data_dir, name) for name in ("order_ledger", "order_feed"))
+    report, runs = F.substring_index("report", ".", 1).alias("report"), []
+    for run_no, cut_off in enumerate(_REPORT_CUT_OFFS, 1):
+        store = schedule.refresh_reports(ledger, feed, cut_off, output)
+        records, output = analysis.saved_records(store, schedule.REPORT_PATHS), store.path
+        runs.append(checkpoint(records.select(F.lit(run_no).alias("run_no"), report, "csv_line")))
+    return reduce(DataFrame.union, runs)
+
+
+def publish_order_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store archive, delivered files and ledger as one table with a unique key, then upsert the feed into it."""
+    sources = (read_table(spark, data_dir, name) for name in ("order_history", "order_csv_lines", "order_ledger"))
+    store = consolidation.consolidate_orders(*sources, output)
+    return consolidation.apply_feed(read_table(spark, data_dir, "order_feed"), store.path)
+
+
+def order_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store every version of every order, from its ledger row through the feed, with its span of validity."""
+    ledger, feed = (read_table(spark, data_dir, name) for name in ("order_ledger", "order_feed"))
+    return order_versions.update_versions(ledger, feed, output)
+
+
 def revenue_cube(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the dashboard table of orders, units and net revenue with all subtotals."""
     return _publish("revenue_cube", insights.revenue_cube(read_table(spark, data_dir, "order_ledger")), output)
@@ -98,4 +122,5 @@ def score_group_cube(spark: SparkSession, data_dir: str, output: str | None = No
 def _publish(name: str, rows: DataFrame, output: str | None) -> DataFrame:
     store = Store(rows.sparkSession, output)
     with store.update():
-        return store.replace(name, rows)
+        store.replace(name, rows)
+    return store.read(name)

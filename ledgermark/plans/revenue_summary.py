@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 from ledgermark.functions.columns import named
 from ledgermark.functions.money import MONEY, money_sum
 from ledgermark.orders.revenue import SERIES, with_month_start
-from ledgermark.plans.order_book import apply_messages, order_table
+from ledgermark.plans.order_book import apply_versions, as_versions, order_table, unversioned
 from ledgermark.sources.keyed import KeyedTable
-from ledgermark.sources.store import Store
+from ledgermark.sources.store import STATE, Store
+
+# The order columns that no summary groups by or adds up.
+_NOT_SUMMARISED = ("quantity", "unit_price", "payment")
 
 
 class RevenueSummary:
     """Order count and net revenue by ``keys``, over the orders that ``prepare`` selects and labels.
 
-    Only sums and counts are stored, so a replaced order can be taken out again. Counting the non-null
-    totals and fees tells a revenue that has become null from one that has become zero.
+    Only sums and counts are stored, and beside them what each order has added, so a replaced order can be taken
+    out again. Counting the non-null totals and fees tells a revenue that has become null from one that has
+    become zero. ``warehouse`` must be one of the keys.
     """
 
     def __init__(
@@ -27,7 +31,8 @@ class RevenueSummary:
         keys: Sequence[str],
         prepare: Callable[[DataFrame], DataFrame] = lambda orders: orders,
     ):
-        self._orders, self._sums = order_table(store), KeyedTable(store, name, keys)
+        self._orders = order_table(store, f"{STATE}summarised_orders")
+        self._sums = KeyedTable(store, name, keys, locality="warehouse", null_keys=True)
         self._keys, self._prepare = keys, prepare
 
     @property
@@ -37,18 +42,16 @@ class RevenueSummary:
 
     def start_from(self, ledger: DataFrame) -> None:
         """Write the summary of the orders that precede all messages."""
+        self._orders.create(unversioned(ledger).drop(*_NOT_SUMMARISED), ledger.count())
         self._add(ledger.withColumn("sign", F.lit(1)))
 
-    def apply(self, messages: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
-        """Move the orders that messages change between groups, and return the keys of the groups touched.
-
-        ``ledger`` must be the one given to ``start_from``, if any.
-        """
-        entered, replaced = apply_messages(self._orders, messages, ledger)
+    def apply(self, messages: DataFrame) -> DataFrame:
+        """Move the orders that messages change between groups, and return the keys of the groups touched."""
+        entered, replaced = apply_versions(self._orders, as_versions(messages).drop(*_NOT_SUMMARISED))
         return self._add(entered.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1))))
 
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
-        """The groups that have orders, or those of them that match ``wanted`` values of some keys."""
+        """The groups that have orders, or those of them in the ``wanted`` warehouses."""
         sums = self._sums.read() if wanted is None else self._sums.lookup(wanted)
         has_revenue = (F.col("total_count") > 0) & (F.col("payment_fee_count") > 0)
         revenue = F.when(has_revenue, F.col("total_sum") - F.col("payment_fee_sum")).cast(MONEY)
@@ -69,8 +72,7 @@ class RevenueSummary:
 def refresh_monthly_revenue(ledger: DataFrame, feed: DataFrame, output: str | None = None) -> DataFrame:
     """Bring the stored monthly summary of a ledger up to date with a feed, and return it.
 
-    The first run summarises the ledger. Every run then rewrites only the groups that its feed affects.
-    The ledger itself must stay as it was, since corrected orders are looked up in it.
+    Only the first run reads the ledger. Every run then rewrites just the buckets that its feed affects.
     """
     store = Store(ledger.sparkSession, output)
     summary = RevenueSummary(store, "monthly_revenue", [*SERIES, "month_start"], with_month_start)
@@ -78,5 +80,5 @@ def refresh_monthly_revenue(ledger: DataFrame, feed: DataFrame, output: str | No
         with store.update():
             summary.start_from(ledger)
     with store.update():
-        summary.apply(feed, ledger)
+        summary.apply(feed)
     return summary.read()

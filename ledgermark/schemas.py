@@ -13,6 +13,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
     TimestampType,
 )
 
@@ -80,6 +81,16 @@ LINE_FIELDS = (
     Field("raw_line", StringType()),
 )
 
+# What the customer analyses read of an order that names its customer, of an item in it, and of a product.
+CUSTOMER_ORDER_FIELDS = (
+    Field("o_orderkey", LongType()),
+    Field("o_custkey", LongType()),
+    Field("o_totalprice", DoubleType()),
+    Field("o_orderdate", TimestampNTZType()),
+)
+ITEM_FIELDS = (Field("l_orderkey", LongType()), Field("l_partkey", LongType()))
+PART_FIELDS = (Field("p_partkey", LongType()), Field("p_name", StringType()))
+
 TABLES = {
     "order_ledger": schema_of(ORDER_FIELDS),
     "order_history": schema_of(ORDER_FIELDS),
@@ -87,6 +98,9 @@ TABLES = {
     "order_csv_lines": schema_of(LINE_FIELDS),
     "exam_records": schema_of(STUDENT_FIELDS),
     "exam_csv_lines": schema_of(LINE_FIELDS),
+    "orders": schema_of(CUSTOMER_ORDER_FIELDS),
+    "lineitem": schema_of(ITEM_FIELDS),
+    "part": schema_of(PART_FIELDS),
 }
 
 ORDER_COLUMNS = tuple(field.name for field in ORDER_FIELDS)

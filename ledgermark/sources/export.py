@@ -6,26 +6,31 @@ Spark's CSV writer and reader can do neither, so records are built and split wit
 """
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from ledgermark.functions.columns import named
+from ledgermark.operators.cumulative import totals_before
+from ledgermark.operators.sizing import measure
 from ledgermark.sources.files import Folder
-from ledgermark.sources.lines import number_lines, read_text, with_positions
+from ledgermark.sources.lines import read_text, with_positions
 from ledgermark.sources.patterns import CELL
 from ledgermark.sources.records import undouble_quotes
-from ledgermark.sources.scratch import stage
-from ledgermark.sources.store import Store
+from ledgermark.sources.store import Output, Store
 
 NULL_TEXT = "NULL"
 
+_FILE = ["export", "file_name"]
+
 # monotonically_increasing_id counts the rows of a partition in this many low bits.
 _ROW_COUNTER_BITS = 33
 
+# Spark pads the numbers in file names to five digits, so more files would not sort in order.
+_MOST_FILES = 100_000
+
 
 def csv_header(schema: StructType) -> str:
     """The header record."""
@@ -43,39 +48,50 @@ def csv_record(schema: StructType) -> Column:
     return F.concat_ws(",", *cells)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder with one file per partition, each with a header. Name order is row order."""
-    header = csv_header(rows.schema) + "\n"
-    opens_file = F.monotonically_increasing_id() % (1 << _ROW_COUNTER_BITS) == 0
-    records = rows.select(F.concat(F.when(opens_file, header).otherwise(""), csv_record(rows.schema)))
+def write_csv(rows: DataFrame, path: str, one_header: bool = False) -> None:
+    """Write a new folder with a file per partition; name order is row order.
+
+    Every file starts with the header, or with ``one_header`` only the first.
+    """
+    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MOST_FILES:
+        raise ValueError(f"CSV files keep their order only with up to {_MOST_FILES} shuffle partitions")
+    header, position = csv_header(rows.schema) + "\n", F.monotonically_increasing_id()
+    follows_header = (position if one_header else position % (1 << _ROW_COUNTER_BITS)) == 0
+    records = rows.select(F.concat(F.when(follows_header, header).otherwise(""), csv_record(rows.schema)))
     records.write.options(lineSep="\n", maxRecordsPerFile=0, compression="none").text(path)
 
+    # Only the first partition gets a file even if it has no rows.
     folder = Folder(rows.sparkSession, path)
-    sizes = folder.file_sizes("part-*.txt")
-
-    def finish(name: str) -> None:
-        if not sizes[name]:
+    for name, size in folder.file_sizes("part-00000-*").items():
+        if not size:
             folder.write_text(name, header)
-        # Spark pads partition numbers to five digits only, which breaks the name order of large exports.
-        folder.rename(name, f"part-{int(name.split('-')[1]):08d}.csv")
-
-    with ThreadPoolExecutor() as pool:
-        list(pool.map(finish, sizes))
 
 
-def export_csv(store: Store, name: str, rows: DataFrame) -> None:
+def export_csv(store: Store, name: str, rows: DataFrame, one_header: bool = False) -> None:
     """Save rows as a store's CSV output ``name``, in place of an earlier one."""
-    write_csv(rows, store.new_folder(name, "csv", rows.schema))
+    write_csv(rows, store.new_folder(name, Output("report" if one_header else "export", rows.schema)), one_header)
 
 
-def read_records(spark: SparkSession, exports: Mapping[str, str]) -> DataFrame:
-    """The data records of named export folders as ``export``, ``row_no`` (from 1) and ``csv_line``."""
+def read_records(spark: SparkSession, exports: Mapping[str, str], one_header: bool = False) -> DataFrame:
+    """Every record of named CSV folders as ``export``, ``row_no`` and ``csv_line``; ``row_no`` is null for a header.
+
+    One scan counts each file's records. To number them, a task takes whole files, each of which one task wrote.
+    """
     texts = [read_text(spark.read, path).withColumn("export", F.lit(name)) for name, path in exports.items()]
-    positioned = stage(with_positions(reduce(DataFrame.unionByName, texts)))
-    if positioned.where(_quote_count() % 2 == 1).count():
-        positioned = stage(with_positions(_rejoin_records(positioned)))
-    records = number_lines(positioned, ["export"]).where(F.col("line_no") > 1)
-    return records.select("export", *named(row_no=F.col("line_id") - F.col("file_no"), csv_line=F.col("raw_line")))
+    lines = with_positions(reduce(DataFrame.unionByName, texts))
+    files = measure(lines.groupBy(*_FILE).agg(*named(size=F.count("*"), has_breaks=F.bool_or(_quote_count() % 2 == 1))))
+    broken = files.reshaped(files.rows.where("has_breaks"))
+    if not broken.rows.isEmpty():
+        rejoined = _rejoin_records(lines.join(broken.join_side, _FILE, "left_semi"))
+        lines = lines.join(broken.join_side, _FILE, "left_anti").unionByName(rejoined)
+        files = measure(files.rows.where("NOT has_breaks").drop("has_breaks").union(rejoined.groupBy(*_FILE).count()))
+
+    files = totals_before(files, ["export"], ["file_name"], records_before=F.col("size"), files_before=F.lit(1))
+    place, headers = F.col("_place"), F.lit(1) if one_header else F.col("files_before") + 1
+    is_header = (place == 1) & (F.col("files_before") < headers)
+    placed = lines.withColumn("_place", F.row_number().over(_in_file())).join(files.join_side, _FILE)
+    row_no = F.when(~is_header, F.col("records_before") + place - headers)
+    return placed.select("export", *named(row_no=row_no, csv_line=F.col("raw_line")))
 
 
 def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
@@ -89,26 +105,24 @@ def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
     return records.withColumns(values)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows of an export folder, exactly as they were written."""
-    return parse_records(read_records(spark, {"": path}).select("csv_line"), schema).select(*schema.names)
+def read_csv(spark: SparkSession, path: str, schema: StructType, one_header: bool = False) -> DataFrame:
+    """The rows of a CSV folder, exactly as they were written and in that order."""
+    records = read_records(spark, {"": path}, one_header).where(F.col("row_no").isNotNull()).orderBy("row_no")
+    return parse_records(records.select("csv_line"), schema).select(*schema.names)
+
+
+def _in_file() -> WindowSpec:
+    return Window.partitionBy(*_FILE).orderBy("_block_start", "_position")
 
 
 def _quote_count() -> Column:
     return F.octet_length("raw_line") - F.octet_length(F.replace("raw_line", F.lit('"')))
 
 
-def _rejoin_records(positioned: DataFrame) -> DataFrame:
-    """Rejoin records whose text has line feeds: a line continues one if an odd number of quotes precede it.
-
-    A task takes whole files here, each of which a single task wrote.
-    """
-    in_file = Window.partitionBy("export", "file_name").orderBy("_block_start", "_position")
-    starts_record = (F.sum(_quote_count()).over(in_file) - _quote_count()) % 2 == 0
-    marked = positioned.withColumn("_starts", starts_record).withColumn("_record", F.count_if("_starts").over(in_file))
+def _rejoin_records(lines: DataFrame) -> DataFrame:
+    """Rejoin records whose text has line feeds: a line continues one if an odd number of quotes precede it."""
+    starts_record = (F.sum(_quote_count()).over(_in_file()) - _quote_count()) % 2 == 0
+    marked = lines.withColumn("_starts", starts_record).withColumn("_record", F.count_if("_starts").over(_in_file()))
     pieces = F.sort_array(F.collect_list(F.struct("_block_start", "_position", "raw_line")))
-    records = marked.groupBy("export", "file_name", "_record").agg(
-        *named(_block_start=F.lit(0), raw_line=F.array_join(pieces["raw_line"], "\n"))
-    )
-    by_file = records.repartition("export", "file_name")
-    return by_file.sortWithinPartitions("export", "file_name", "_record").drop("_record")
+    records = marked.groupBy(*_FILE, "_record").agg(F.array_join(pieces["raw_line"], "\n").alias("raw_line"))
+    return records.withColumnRenamed("_record", "_position").withColumn("_block_start", F.lit(0))

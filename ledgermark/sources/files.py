@@ -24,9 +24,13 @@ class Folder:
         matches = self._system.globStatus(self._locate(pattern)) or []
         return dict(sorted((match.getPath().getName(), match.getLen()) for match in matches))
 
-    def size(self, name: str) -> int:
-        """The bytes of a file or of everything in a subfolder."""
-        return self._system.getContentSummary(self._locate(name)).getLength()
+    def exists(self, name: str) -> bool:
+        """Whether there is a file or folder of this name."""
+        return self._system.exists(self._locate(name))
+
+    def make_folder(self, name: str) -> None:
+        """Create an empty folder."""
+        self._system.mkdirs(self._locate(name))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -55,8 +59,9 @@ class Folder:
         self._own.add(name)
 
     def rename(self, name: str, new_name: str) -> None:
-        """Rename a file; fails if the new name is taken."""
+        """Rename a file or folder; fails if the new name is taken."""
         target = self._locate(new_name)
+        self._system.mkdirs(target.getParent())
         if self._system.exists(target) or not self._system.rename(self._locate(name), target):
             raise FileExistsError(self / new_name)
 

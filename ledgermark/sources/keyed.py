@@ -1,110 +1,114 @@
-"""Upserts into a Parquet table, at a cost in writes that follows the change and not the table.
+"""Upserts into plain Parquet that is partitioned by a hash of the key and sorted by key.
 
-An upsert appends its rows; a read lets the newest rows of each key hide the older ones. The appended
-changes are folded together when they become many.
+A lookup reads, and an upsert rewrites, only the buckets that its keys fall into. Any Parquet reader that opens
+the table's folder sees just the current rows.
 """
 
+import math
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermark.operators.key_filters import excluding, matching
-from ledgermark.operators.sizing import measure_stored
-from ledgermark.sources.scratch import stage
+from ledgermark.functions.columns import ColumnOrName
+from ledgermark.operators.joins import join_on
 from ledgermark.sources.store import Store
 
-# How many upserts a read may have to look through.
-MAX_PENDING_CHANGES = 8
+# A bucket has about this many rows for every bucket that there is. Number and size then grow together: 32 buckets
+# for 300,000 rows, 2,048 for a billion and 65,536 for a trillion.
+ROWS_PER_BUCKET_SQUARED = 400
 
-_REMOVED = "_removed"
 
+def serial_block(number: str) -> Column:
+    """A ``locality`` for ids that rise over time, so that those of one batch share few buckets."""
+    return F.shiftright(number, 10)
 
-class KeyedTable:
-    """A table in a store whose rows are replaced by key. Null is a key like any other."""
 
-    def __init__(self, store: Store, name: str, keys: Sequence[str]):
+class KeyedTable:
+    """A table in a store whose rows are replaced by key; a key may have several.
+
+    Rows that are equal in ``locality``, an expression over the keys, share a bucket. With ``null_keys``, null is a
+    key like any other; without, keys must not be null.
+    """
+
+    def __init__(
+        self,
+        store: Store,
+        name: str,
+        keys: Sequence[str],
+        locality: ColumnOrName | None = None,
+        null_keys: bool = False,
+    ):
         self._store, self._name, self._keys = store, name, list(keys)
+        self._hash = F.xxhash64(*keys) if locality is None else F.xxhash64(locality)
+        self._join = join_on if null_keys else lambda left, right, on, how: left.join(right, on, how)
 
     @property
     def exists(self) -> bool:
         """Whether anything has been written yet."""
-        return self._name in self._store.outputs
+        return self._name in self._store
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return _live(self._merged())
+        return self._store.read(self._name)
 
-    def lookup(self, wanted: DataFrame, within: Column | str = "true") -> DataFrame:
-        """The current rows that match values of some of the key columns, for use during an update.
-
-        This scans the table without shuffling it. A condition on the keys in ``within`` narrows the scan.
-        """
-        keys = measure_stored(self._store.working_copy(wanted.distinct()))
-        parts = [matching(part.where(within), keys) for part in self._parts()]
-        return self._store.working_copy(_live(self._newest(parts)))
+    def create(self, rows: DataFrame, most_rows: int) -> None:
+        """Write the whole table, in as many buckets as suit that number of rows."""
+        self._write(rows, _bucket_count(most_rows), most_rows)
 
-    def upsert(self, rows: DataFrame, clear: DataFrame | None = None) -> DataFrame:
-        """Replace what is stored under the keys of ``rows``, and return those rows as written.
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that match values of some key columns, which include those of the ``locality``."""
+        stored = self._store.read(self._name, self._rows_per_bucket(wanted))
+        return self._join(stored, wanted.distinct(), wanted.columns, "left_semi").select(stored.columns)
 
-        Keys in ``clear`` lose their old rows even if there are no new ones.
-        """
-        change = rows.withColumn(_REMOVED, F.lit(False))
-        if clear is not None and self.exists:
-            change = change.unionByName(clear.withColumn(_REMOVED, F.lit(True)), allowMissingColumns=True)
-        return _live(self._append(change))
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Replace what is stored under the keys of ``rows``, and return those rows for use during the update."""
+        rows = self._store.working_copy(rows)
+        self.replace_keys(rows.select(self._keys), rows)
+        return rows
 
     def add(self, amounts: DataFrame, row_count: str) -> DataFrame:
         """Add one row of signed amounts per key to the stored sums, and return the keys touched.
 
         A key whose ``row_count`` column falls to zero is removed.
         """
+        amounts = self._store.working_copy(amounts)
+        keys = amounts.select(self._keys)
         if self.exists:
             sums = [F.sum(name).cast(kind).alias(name) for name, kind in amounts.dtypes if name not in self._keys]
-            amounts = self._store.working_copy(amounts)
-            amounts = amounts.unionByName(self.lookup(amounts.select(*self._keys))).groupBy(*self._keys).agg(*sums)
-        return self._append(amounts.withColumn(_REMOVED, F.col(row_count) == 0)).select(*self._keys)
-
-    def _parts(self) -> list[DataFrame]:
-        reader = self._store.spark.read.schema(self._store.outputs[self._name].schema)
-        return [reader.parquet(folder) for folder in self._store.folders(self._name)]
-
-    def _write(self, rows: DataFrame, keep: int) -> DataFrame:
-        return stage(rows, self._store.new_folder(self._name, "parquet", rows.schema, self._keys, keep))
-
-    def _append(self, change: DataFrame) -> DataFrame:
-        earlier_parts = len(self._store.folders(self._name)) if self.exists else 0
-        written = self._write(change, keep=earlier_parts)
-        if earlier_parts > MAX_PENDING_CHANGES:
-            self._fold_changes()
-        return written
-
-    def _fold_changes(self) -> None:
-        """Merge the changes into one, and into the first part only once they have outgrown it."""
-        first_size, *change_sizes = self._store.sizes(self._name)
-        if sum(change_sizes) < first_size:
-            self._write(self._newest(self._parts()[1:]), keep=1)
-        else:
-            self._write(self._merged().where(~F.col(_REMOVED)), keep=0)
-
-    def _merged(self) -> DataFrame:
-        """The newest rows of each key, leaving the first and largest part where it lies."""
-        first, *changes = self._parts()
-        if not changes:
-            return first
-        changed_keys = measure_stored(reduce(DataFrame.unionByName, changes).select(*self._keys))
-        return excluding(first, changed_keys).unionByName(self._newest(changes))
-
-    def _newest(self, parts: list[DataFrame]) -> DataFrame:
-        """For each key, its rows from the last part that has it."""
-        if len(parts) == 1:
-            return parts[0]
-        numbered = [part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts)]
-        age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc("_part")))
-        ranked = reduce(DataFrame.unionByName, numbered).withColumn("_age", age)
-        return ranked.where(F.col("_age") == 1).drop("_part", "_age")
-
-
-def _live(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col(_REMOVED)).drop(_REMOVED)
+            amounts = amounts.unionByName(self.lookup(keys)).groupBy(self._keys).agg(*sums)
+        self.replace_keys(keys, amounts.where(F.col(row_count) != 0))
+        return keys
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Remove what is stored under ``keys`` and add ``rows``.
+
+        ``keys`` is read several times. It has the key of each of the rows, and perhaps others.
+        """
+        if not self.exists:
+            self.create(rows, keys.count())
+        elif touched := self._rows_per_bucket(keys):
+            count, _, stored_rows = self._store[self._name].buckets
+            added = sum(touched.values())
+            if _bucket_count(stored_rows + added) > count:
+                stored_rows = self.read().count()
+            # A table is dealt anew each time it has grown fourfold.
+            needed = max(count, _bucket_count(stored_rows + added))
+            only = touched if needed == count else None
+            stored = self._store.read(self._name, only)
+            kept = self._join(stored, keys.distinct(), self._keys, "left_anti").select(stored.columns)
+            self._write(kept.unionByName(rows), needed, stored_rows + added, only)
+
+    def _rows_per_bucket(self, keys: DataFrame) -> dict[int, int]:
+        return dict(keys.groupBy(self._bucket(self._store[self._name].buckets.count)).count().collect())
+
+    def _write(self, rows: DataFrame, count: int, most_rows: int, only: dict[int, int] | None = None) -> None:
+        dealt = rows.withColumn("bucket", self._bucket(count)).hint("rebalance", "bucket")
+        self._store.replace_buckets(self._name, dealt.sortWithinPartitions("bucket", *self._keys), count, most_rows, only)
+
+    def _bucket(self, count: int) -> Column:
+        return F.pmod(self._hash, F.lit(count))
+
+
+def _bucket_count(rows: int) -> int:
+    return 1 << math.isqrt(rows // ROWS_PER_BUCKET_SQUARED).bit_length()

@@ -5,7 +5,7 @@ therefore written once with their position in the block, counted per block, and
 total of those counts. No file has to fit in a task, and the lines are never sorted.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -34,25 +34,20 @@ def read_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFram
 
 
 def with_positions(text: DataFrame) -> DataFrame:
-    """Note the order in which ``read_text`` met the lines. Stage the result before numbering it."""
+    """Note the order in which ``read_text`` met the lines. Stage the result before ``number_lines``."""
     return text.withColumn("_position", F.monotonically_increasing_id())
 
 
-def number_lines(positioned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``line_no`` within each file, and ``line_id`` and ``file_no`` across the files in name order.
-
-    All three count from 1, the last two anew in each ``by`` group.
-    """
-    size, opens_file = F.col("_lines"), (F.col("_block_start") == 0).cast("int")
-    blocks = measure(positioned.groupBy(*by, *_BLOCK).agg(*named(_lines=F.count("*"), _first=F.min("_position"))))
-    blocks = totals_before(blocks, [*by, "file_name"], ["_block_start"], _before_in_file=size)
-    blocks = totals_before(blocks, by, _BLOCK, _before=size, _files_before=opens_file)
+def number_lines(positioned: DataFrame) -> DataFrame:
+    """Add ``line_no`` within each file and ``line_id`` across the files in name order, both from 1."""
+    size = F.col("_lines")
+    blocks = measure(positioned.groupBy(*_BLOCK).agg(*named(_lines=F.count("*"), _first=F.min("_position"))))
+    blocks = totals_before(blocks, ["file_name"], ["_block_start"], _before_in_file=size)
+    blocks = totals_before(blocks, [], _BLOCK, _before=size)
     in_block = F.col("_position") - F.col("_first") + 1
-    return positioned.join(blocks.join_side, [*by, *_BLOCK]).select(
-        *by,
+    return positioned.join(blocks.join_side, _BLOCK).select(
         (F.col("_before") + in_block).alias("line_id"),
         "file_name",
-        (F.col("_files_before") + opens_file).alias("file_no"),
         (F.col("_before_in_file") + in_block).cast("int").alias("line_no"),
         "raw_line",
     )

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 
 from ledgermark.sources.export import read_csv
-from ledgermark.sources.keyed import KeyedTable
 from ledgermark.sources.store import Store
 
 
 def read_output(store: Store, name: str) -> DataFrame:
-    """The current rows of a plain table, an upserted table or a CSV report. Safe while the job is running."""
+    """The current rows of a published table or CSV file. A job's own state is not among them."""
     output = store.outputs[name]
-    if output.format == "csv":
-        return read_csv(store.spark, store.folders(name)[0], output.schema)
-    return KeyedTable(store, name, output.keys).read() if output.keys else store.read(name)
+    if output.format == "parquet":
+        return store.read(name)
+    return read_csv(store.spark, store.folder(name), output.schema, one_header=output.format == "report")

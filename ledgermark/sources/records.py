@@ -15,6 +15,8 @@ from ledgermark.functions.labels import first_match
 from ledgermark.schemas import LINE_COLUMNS, Field
 from ledgermark.sources import patterns
 
+QUARANTINE_COLUMNS = (*LINE_COLUMNS, "reason", "faults")
+
 
 def line_text() -> Column:
     """The ``raw_line`` of a line table without its final carriage return, if any."""
@@ -54,8 +56,8 @@ def text_records(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return _with_texts(lines.where(~is_skipped() & _has_fields(len(fields))), fields)
 
 
-def diagnosed(rejected_lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Lines as quarantine rows: unchanged, with their ``faults`` and those written out as one ``reason``.
+def diagnosed(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Add each line's ``faults`` and those written out as one ``reason``, which makes it a quarantine row.
 
     A fault is a ``column_name`` with ``missing_key``, ``too_long``, ``unparsable`` or ``out_of_range``. Broken
     quoting or a wrong number of fields is the single fault ``malformed``, without a column.
@@ -63,9 +65,18 @@ def diagnosed(rejected_lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     judged = F.transform(_cells(), lambda cell, position: _fault(cell, position, fields))
     in_fields = F.filter(judged, lambda fault: fault.reason.isNotNull())
     in_line = F.array(F.struct(*named(column_name=F.lit(None).cast("string"), reason=F.lit("malformed"))))
-    checked = rejected_lines.withColumn("faults", F.when(_has_fields(len(fields)), in_fields).otherwise(in_line))
+    faults = F.when(_has_fields(len(fields)), in_fields).when(F.col("raw_line").isNotNull(), in_line)
     described = F.transform("faults", lambda fault: F.concat_ws(": ", fault.column_name, fault.reason))
-    return checked.select(*LINE_COLUMNS, F.array_join(described, "; ").alias("reason"), "faults")
+    return lines.withColumn("faults", faults).withColumn("reason", F.array_join(described, "; "))
+
+
+def typed_or_diagnosed(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """In one scan, ``typed_records`` where the column ``is_loaded`` is true and ``diagnosed`` where it is false."""
+    is_loaded, line = F.col("is_loaded"), F.col("_line")
+    kept = lines.withColumnRenamed("raw_line", "_line")
+    typed = typed_records(kept.withColumn("raw_line", F.when(is_loaded, line)), fields)
+    both = diagnosed(typed.withColumn("raw_line", F.when(~is_loaded, line)), fields)
+    return both.withColumn("raw_line", line).drop("_line")
 
 
 def _fault(cell: Column, position: Column, fields: Sequence[Field]) -> Column:

@@ -1,138 +1,217 @@
-"""A job's output folder, whose tables and reports change together or not at all.
+"""A job's output folder, in which each table and report lies at a fixed path and all change together.
 
-Overwriting in place would leave partial output after a stop, and appending would double it after a
-restart. So every write goes to a new subfolder, and a small version file, written last, lists the
-subfolders that count::
+Overwriting in place would leave partial output after a stop, and appending would double it after a restart.
+So an update writes to a folder of its own, commits by publishing a small version file, and then renames its
+folders into place. A run that finds those renames unfinished completes them first::
 
-    orders/v00000002-1f0c.../part-*.parquet
-    quarantine/v00000002-9be4.../part-*.parquet
+    orders/part-*.parquet
+    warehouse_revenue/part-*.txt
     _version-00000002.json
+    _retired/v00000002/orders/        what version 2 replaced
 
-One job writes to a store at a time. It removes only superseded folders that it wrote itself.
+One job writes to a store at a time. It deletes only what it wrote itself. What it replaces of an earlier run
+is kept under ``_retired``, and it never touches a folder that the version file does not list.
 """
 
+import itertools
 import json
-from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgermark.sources.files import Folder
-from ledgermark.sources.scratch import fresh_folder, stage, staged
+from ledgermark.sources.scratch import fresh_folder, stage
 
-# Superseded versions stay readable for this many further updates.
-KEPT_VERSIONS = 20
+# Tables whose name starts with this are a job's own memory. They change with its outputs, but are not among them.
+STATE = "_state/"
 
+Mark = int | str | None
 
-class Output(NamedTuple):
-    """What the version file says of one table or report. Only a table with ``keys`` has several folders."""
 
-    format: Literal["parquet", "csv"]
-    columns: dict
-    keys: list[str]
-    folders: list[str]
+class Buckets(NamedTuple):
+    """How a table is partitioned: into ``count`` buckets, of which ``filled`` hold at most ``most_rows`` in all."""
 
-    @property
-    def schema(self) -> StructType:
-        """The columns that the output was written with."""
-        return StructType.fromJson(self.columns)
+    count: int
+    filled: list[int]
+    most_rows: int
+
+
+class Output(NamedTuple):
+    """What the version file says of one output. As CSV, a report has one header and an export one per file."""
+
+    format: Literal["parquet", "report", "export"]
+    schema: StructType
+    buckets: Buckets | None = None
 
 
 class Store:
     """The named ``outputs`` under ``path``, or under a new shared scratch folder if there is none.
 
     ``version`` counts the updates so far, and ``mark`` is the job's note of which input they have applied.
+    Pass ``read_only`` to look at a store that another job may be writing to.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
+    def __init__(self, spark: SparkSession, path: str | None = None, read_only: bool = False):
         self.spark = spark
         self._root = Folder(spark, path or fresh_folder(spark))
         self.path = self._root.path
-        self.version, self.mark, self.outputs = self._published()
-        self._last_needed: dict[str, int] = {}
-        self._working_copies = ExitStack()
+        self._own: set[str] = set()
+        self._load()
+        if self._renames and not read_only:
+            self._put_in_place()
 
-    def folders(self, name: str) -> list[str]:
-        """The paths that currently make up an output, oldest first."""
-        return [self._root / folder for folder in self.outputs[name].folders]
+    def __contains__(self, name: str) -> bool:
+        return name in self._contents
 
-    def sizes(self, name: str) -> list[int]:
-        """The bytes in each of an output's ``folders``."""
-        return [self._root.size(folder) for folder in self.outputs[name].folders]
+    def __getitem__(self, name: str) -> Output:
+        return self._contents[name]
 
-    def unused_folders(self) -> list[str]:
-        """What earlier runs superseded or left unfinished, for the owner to remove while no job is running."""
-        written = {f"{name}/{folder}" for name in self.outputs for folder in self._root.file_sizes(f"{name}/v*")}
-        return [self._root / folder for folder in sorted(written - self._in_use())]
+    @property
+    def outputs(self) -> dict[str, Output]:
+        """The published tables and reports."""
+        return {name: output for name, output in self._contents.items() if not name.startswith(STATE)}
 
-    def read(self, name: str) -> DataFrame:
-        """The rows of a table that was written by ``replace``."""
-        output = self.outputs[name]
-        if output.keys or output.format != "parquet":
-            raise ValueError(f"{name} is not a plain table; read it with sources.outputs.read_output")
-        return self.spark.read.schema(output.schema).parquet(*self.folders(name))
+    def folder(self, name: str, bucket: int | None = None) -> str:
+        """Where an output, or one bucket of it, lies: under its name, unless an update has yet to put it there."""
+        whole = self._renames.get(name, name)
+        if bucket is None:
+            return self._root / whole
+        return self._root / self._renames.get(f"{name}/bucket={bucket}", f"{whole}/bucket={bucket}")
+
+    def unused_folders(self) -> list[str]:
+        """What earlier runs wrote and nothing needs any more, for the owner to remove while no job is running."""
+        folders = [f"{kind}/{name}" for kind in ("_pending", "_retired") for name in self._root.file_sizes(f"{kind}/*")]
+        return [self._root / folder for folder in folders if not (self._renames and folder == self._pending)]
+
+    def read(self, name: str, buckets: Iterable[int] | None = None) -> DataFrame:
+        """The rows of a table, or of some of its buckets. They can be read until the next update ends."""
+        output = self[name]
+        if output.format != "parquet":
+            raise ValueError(f"{name} is not a table; read it with sources.outputs.read_output")
+        if output.buckets is None:
+            folders = [self.folder(name)]
+        else:
+            wanted = output.buckets.filled if buckets is None else set(buckets).intersection(output.buckets.filled)
+            folders = [self.folder(name, bucket) for bucket in wanted]
+        return self.spark.read.schema(output.schema).parquet(*folders)
 
     @contextmanager
-    def update(self, mark: int | str | None = None) -> Iterator[None]:
-        """Publish all writes of the block and the new ``mark`` at once, or nothing if the block fails.
+    def update(self, mark: Mark = None) -> Iterator[None]:
+        """Publish all writes of the block and the new ``mark`` together, or nothing if the block fails.
 
-        Reads inside the block already see its writes.
+        Reads inside the block already see its writes. DataFrames from inside it must not be used after it.
         """
-        earlier = set(self._last_needed)
         self.version, self.mark = self.version + 1, mark
-        version_file = f"_version-{self.version:08d}.json"
+        pending = self._pending = self._root.reserve(f"_pending/v{self.version:08d}")
+        self._drafts = itertools.count()
         try:
-            with self._working_copies:
-                yield
-            outputs = {name: output._asdict() for name, output in self.outputs.items()}
-            state = {"version": self.version, "mark": mark, "outputs": outputs}
-            self._root.publish_text(version_file, json.dumps(state, indent=1))
+            yield
+            self._commit()
         except BaseException:
-            self.version, self.mark, self.outputs = self._published()
-            for unfinished in set(self._last_needed) - earlier - self._in_use():
-                self._discard(unfinished)
+            self._load()
+            if self._pending != pending:
+                self._root.discard(pending)
             raise
-        self._last_needed[version_file] = self.version
-        self._discard_superseded()
+        written = {*self._renames, _version_file(self.version)}
+        self._put_in_place()
+        self._own |= written
+        self._root.discard(pending)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Write rows in place of a table and return them as written."""
-        return stage(rows, self.new_folder(name, "parquet", rows.schema))
-
-    def new_folder(
-        self, name: str, format: Literal["parquet", "csv"], schema: StructType, keys: Sequence[str] = (), keep: int = 0
-    ) -> str:
-        """A path for the caller to fill. It replaces all but the first ``keep`` folders of the output."""
-        folder = self._root.reserve(f"{name}/v{self.version:08d}")
-        kept = self.outputs[name].folders[:keep] if keep else []
-        self.outputs[name] = Output(format, schema.jsonValue(), list(keys), [*kept, folder])
-        self._last_needed[folder] = self.version
-        return self._root / folder
+        return stage(rows, self.new_folder(name, Output("parquet", rows.schema)))
+
+    def replace_all(self, rows: DataFrame, by: str, columns: Mapping[str, Sequence[str]]) -> None:
+        """Replace several tables in one pass. Column ``by`` names each row's table, which is read with its ``columns``."""
+        draft = self._draft()
+        rows.write.partitionBy(by).parquet(self._root / draft)
+        for name, own in columns.items():
+            if self._root.exists(f"{draft}/{by}={name}"):
+                self._record(name, Output("parquet", rows.select(*own).schema), f"{draft}/{by}={name}")
+            else:
+                self.replace(name, rows.select(*own).limit(0))
+
+    def replace_buckets(
+        self, name: str, rows: DataFrame, count: int, most_rows: int, only: Iterable[int] | None = None
+    ) -> None:
+        """Write rows with a ``bucket`` below ``count`` in place of a table, or of ``only`` those buckets of it."""
+        draft = self._draft()
+        rows.write.partitionBy("bucket").parquet(self._root / draft)
+        filled = {int(folder.partition("=")[2]) for folder in self._root.file_sizes(f"{draft}/bucket=*")}
+        if only is not None:
+            for emptied in set(only) - filled:
+                self._root.make_folder(f"{draft}/bucket={emptied}")
+            self._renames.update({f"{name}/bucket={bucket}": f"{draft}/bucket={bucket}" for bucket in only})
+            filled |= set(self[name].buckets.filled).difference(only)
+        output = Output("parquet", rows.drop("bucket").schema, Buckets(count, sorted(filled), most_rows))
+        self._record(name, output, draft if only is None else None)
+
+    def new_folder(self, name: str, output: Output) -> str:
+        """A path for the caller to fill, which then replaces the output of that name."""
+        self._record(name, output, self._draft())
+        return self.folder(name)
 
     def working_copy(self, rows: DataFrame) -> DataFrame:
         """Compute rows once for use during the current update, at whose end they are removed."""
-        return self._working_copies.enter_context(staged(rows))
-
-    def _published(self) -> tuple[int, int | str | None, dict[str, Output]]:
-        newest = max(self._root.file_sizes("_version-*.json"), default=None)
-        if not newest:
-            return 0, None, {}
-        state = json.loads(self._root.read_text(newest))
-        return state["version"], state["mark"], {name: Output(**fields) for name, fields in state["outputs"].items()}
-
-    def _in_use(self) -> set[str]:
-        return {folder for output in self.outputs.values() for folder in output.folders}
-
-    def _discard_superseded(self) -> None:
-        in_use = self._in_use()
-        for name, last_needed in list(self._last_needed.items()):
-            if name in in_use:
-                self._last_needed[name] = self.version
-            elif self.version - last_needed > KEPT_VERSIONS:
-                self._discard(name)
-
-    def _discard(self, name: str) -> None:
-        self._root.discard(name)
-        del self._last_needed[name]
+        return stage(rows, self._root / self._draft())
+
+    def _draft(self) -> str:
+        return f"{self._pending}/{next(self._drafts)}"
+
+    def _record(self, name: str, output: Output, whole_draft: str | None) -> None:
+        if name not in self and self._root.exists(name):
+            raise FileExistsError(f"{self._root / name} was not written by this store")
+        self._contents[name] = output
+        if whole_draft:
+            for outdated in [target for target in list(self._renames) if target.startswith(f"{name}/")]:
+                del self._renames[outdated]
+            self._renames[name] = whole_draft
+
+    def _newest_version_file(self) -> str:
+        return max(self._root.file_sizes("_version-*.json"), default=_version_file(0))
+
+    def _load(self) -> None:
+        state = {"version": 0, "mark": None, "contents": {}, "pending": None, "renames": {}}
+        if (newest := self._newest_version_file()) != _version_file(0):
+            state = json.loads(self._root.read_text(newest))
+        self.version, self.mark, self._pending = state["version"], state["mark"], state["pending"]
+        self._contents = {
+            name: Output(format, StructType.fromJson(schema), buckets and Buckets(*buckets))
+            for name, (format, schema, buckets) in state["contents"].items()
+        }
+        renames = state["renames"] if self._pending and self._root.exists(self._pending) else {}
+        self._renames = {target: draft for target, draft in renames.items() if self._root.exists(draft)}
+
+    def _commit(self) -> None:
+        if self._newest_version_file() != _version_file(self.version - 1):
+            raise FileExistsError(f"Another job has updated {self.path} in the meantime")
+        contents = {name: output._replace(schema=output.schema.jsonValue()) for name, output in self._contents.items()}
+        state = {"version": self.version, "mark": self.mark, "pending": self._pending, "renames": self._renames}
+        self._root.publish_text(_version_file(self.version), json.dumps(state | {"contents": contents}))
+
+    def _put_in_place(self) -> None:
+        """Carry out the committed renames: whole outputs first, then single buckets within them."""
+        with ThreadPoolExecutor() as pool:
+            for of_buckets in (False, True):
+                list(pool.map(self._swap, [target for target in self._renames if ("/bucket=" in target) == of_buckets]))
+        self._renames = {}
+        self._set_aside(_version_file(self.version - 1))
+
+    def _swap(self, target: str) -> None:
+        self._set_aside(target)
+        self._root.rename(self._renames[target], target)
+
+    def _set_aside(self, target: str) -> None:
+        """What this run wrote goes with the update's working files. Anything else is kept."""
+        if self._root.exists(target):
+            is_own = not self._own.isdisjoint([target, target.partition("/bucket=")[0]])
+            aside = f"{self._pending}/replaced" if is_own else f"_retired/v{self.version:08d}"
+            self._root.rename(target, f"{aside}/{target.replace('/bucket=', '.bucket-')}")
+
+
+def _version_file(version: int) -> str:
+    return f"_version-{version:08d}.json"

@@ -1,10 +1,9 @@
 """Recognising repeated deliveries of a message, however late they come."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ledgermark.sources.keyed import KeyedTable
-from ledgermark.sources.store import Store
+from ledgermark.sources.keyed import KeyedTable, serial_block
+from ledgermark.sources.store import STATE, Store
 
 
 class DeliveryLog:
@@ -15,14 +14,11 @@ class DeliveryLog:
     """
 
     def __init__(self, store: Store):
-        self._seen = KeyedTable(store, "seen_messages", ["message_id"])
+        self._seen = KeyedTable(store, f"{STATE}seen_messages", ["message_id"], serial_block("message_id"))
 
     def admit(self, deliveries: DataFrame) -> DataFrame:
         """Record and return one row for each message that has not been seen before."""
         messages = deliveries.distinct()
         if self._seen.exists:
-            # Ids rise over time, so the batch's range lets Parquet skip most of the log.
-            low, high = deliveries.agg(F.min("message_id"), F.max("message_id")).first()
-            repeats = self._seen.lookup(deliveries.select("message_id"), F.col("message_id").between(low, high))
-            messages = messages.join(repeats, "message_id", "left_anti")
+            messages = messages.join(self._seen.lookup(deliveries.select("message_id")), "message_id", "left_anti")
         return self._seen.upsert(messages)

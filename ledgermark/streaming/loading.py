@@ -8,9 +8,9 @@ from ledgermark.plans.loading import QUARANTINE, REPEATED, sort_order_lines
 from ledgermark.plans.order_book import order_table
 from ledgermark.plans.parallel import run_together
 from ledgermark.schemas import LINE_COLUMNS, ORDER_COLUMNS
-from ledgermark.sources.keyed import KeyedTable
+from ledgermark.sources.keyed import KeyedTable, serial_block
 from ledgermark.sources.lines import numbered
-from ledgermark.sources.records import first_field, is_skipped
+from ledgermark.sources.records import QUARANTINE_COLUMNS, first_field, is_skipped
 from ledgermark.sources.store import Store
 from ledgermark.streaming.runner import StreamJob
 
@@ -25,19 +25,23 @@ class OrderLoader(StreamJob):
     def __init__(self, store: Store):
         super().__init__(store)
         self._orders = order_table(store)
-        self._quarantine = KeyedTable(store, QUARANTINE, ["line_id"])
-        self._account = KeyedTable(store, "file_account", ["file_name"])
+        self._quarantine = KeyedTable(store, QUARANTINE, ["line_id"], serial_block("line_id"))
+        self._account = KeyedTable(store, "file_account", ["file_name"], null_keys=True)
 
     def apply(self, batch: DataFrame) -> None:
         contenders = lines = batch.select(*LINE_COLUMNS)
         if self._orders.exists:
             rivals = self._orders.lookup(lines.select(first_field().alias("order_number")))
             contenders = lines.union(rivals.select(*LINE_COLUMNS))
-        loaded, rejected = sort_order_lines(contenders)
-        _, quarantined = run_together(
-            batch.sparkSession, lambda: self._orders.upsert(loaded), lambda: self._quarantine.upsert(rejected)
+        judged = self.store.working_copy(sort_order_lines(contenders))
+        loaded = judged.where("is_loaded").select(*LINE_COLUMNS, *ORDER_COLUMNS)
+        rejected = judged.where("NOT is_loaded").select(*QUARANTINE_COLUMNS)
+        run_together(
+            batch.sparkSession,
+            lambda: self._orders.replace_keys(loaded.select("order_number"), loaded),
+            lambda: self._quarantine.replace_keys(rejected.select("line_id"), rejected),
+            lambda: self._account.add(_account_changes(lines, rejected), "line_count"),
         )
-        self._account.add(_account_changes(lines, quarantined), "line_count")
 
     def result(self) -> DataFrame:
         return self._account.read()

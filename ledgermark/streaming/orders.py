@@ -62,16 +62,15 @@ class TopLines(StreamJob):
         super().__init__(store)
         self._ledger, self._n = ledger, n
         self._summary = RevenueSummary(store, "line_revenue", ["product_line", "warehouse"])
-        self._ranking = KeyedTable(store, "top_lines_by_warehouse", ["warehouse"])
+        self._ranking = KeyedTable(store, "top_lines_by_warehouse", ["warehouse"], null_keys=True)
 
     def apply(self, batch: DataFrame) -> None:
         if not self._summary.exists:
             self._summary.start_from(self._ledger)
-        touched = self._summary.apply(batch, self._ledger)
-        warehouses = touched.select("warehouse").distinct() if self._ranking.exists else None
-        revenue = self._summary.read(warehouses).drop("order_count")
-        ranking = top_n_per_group(revenue, ["warehouse"], "net_revenue", self._n, "rank_product")
-        self._ranking.upsert(ranking, clear=warehouses)
+        touched = self._summary.apply(batch).select("warehouse")
+        revenue = self._summary.read(touched if self._ranking.exists else None).drop("order_count")
+        ranking = self.store.working_copy(top_n_per_group(revenue, ["warehouse"], "net_revenue", self._n, "rank_product"))
+        self._ranking.replace_keys(touched.union(ranking.select("warehouse")), ranking)
 
     def result(self) -> DataFrame:
         return self._ranking.read()

@@ -25,8 +25,6 @@ class StreamJob(ABC):
     batch again, and it is recognised and passed over.
     """
 
-    output_mode = "append"
-
     def __init__(self, store: Store):
         self.store = store
 
@@ -45,7 +43,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the stream in the background: at an interval like ``"1 minute"``, or until it is drained."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
+        writer = self.prepare(stream).writeStream.trigger(**trigger)
         return writer.foreachBatch(self._apply_once).start(checkpointLocation=f"{self.store.path}/_checkpoint")
 
     def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
@@ -63,11 +61,8 @@ class StreamJob(ABC):
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
         applied = self.store.mark
-        if applied == batch_id:
-            # Spark commits its own aggregation state only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-        elif applied == (batch_id - 1 if batch_id else None):
+        if applied == (batch_id - 1 if batch_id else None):
             with self.store.update(batch_id):
                 self.apply(batch)
-        else:
+        elif applied != batch_id:
             raise RuntimeError(f"Batch {batch_id} cannot follow batch {applied} in {self.store.path}")

@@ -2,35 +2,30 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from ledgermark.functions.columns import named
-from ledgermark.sources.store import Store
+from ledgermark.functions.numbers import ratio
+from ledgermark.sources.store import STATE, Store
 from ledgermark.streaming.runner import StreamJob
 from ledgermark.students.reports import HABITS, LEADERBOARD_SIZE, exam_leaderboard, leaders, study_band
 
 
 class ScoreByStudyBand(StreamJob):
-    """Students and mean score per study band. Spark's own state holds the four running sums."""
+    """Students and mean score per study band, from four rows of running sums."""
 
-    output_mode = "complete"
-    _REPORT = "score_by_study_band"
+    _SUMS, _REPORT = f"{STATE}band_sums", "score_by_study_band"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.groupBy(study_band()).agg(*named(students=F.count("*"), avg_exam_score=F.avg("exam_score")))
-
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        # A stream keeps one state store per shuffle partition of its first start, and four rows need only one.
-        settings, key = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
-        usual = settings.get(key)
-        settings.set(key, 1)
-        try:
-            return super().start(stream, every)
-        finally:
-            settings.set(key, usual)
+        return stream.select(study_band(), "exam_score")
 
     def apply(self, batch: DataFrame) -> None:
-        self.store.replace(self._REPORT, batch)
+        amounts = {"students": F.count("*"), "scores": F.count("exam_score"), "points": F.sum("exam_score")}
+        sums = batch.groupBy("hours_studied_range").agg(*named(**amounts))
+        if self._SUMS in self.store:
+            both = sums.unionByName(self.store.read(self._SUMS))
+            sums = both.groupBy("hours_studied_range").agg(*[F.sum(name).alias(name) for name in amounts])
+        means = self.store.replace(self._SUMS, sums).withColumn("avg_exam_score", ratio("points", "scores"))
+        self.store.replace(self._REPORT, means.drop("points", "scores"))
 
     def result(self) -> DataFrame:
         return self.store.read(self._REPORT)
@@ -39,10 +34,10 @@ class ScoreByStudyBand(StreamJob):
 class ExamLeaderboard(StreamJob):
     """The first ``k`` students so far. Nobody who has dropped out can return, so only ``k`` are remembered.
 
-    Their scores stay in the working table ``private_leaders``; ``exam_leaderboard`` is the one to share.
+    Their scores stay in the job's own state, beside the stream's checkpoint, and are in no output.
     """
 
-    _LEADERS, _BOARD = "private_leaders", "exam_leaderboard"
+    _LEADERS, _BOARD = f"{STATE}leaders", "exam_leaderboard"
 
     def __init__(self, store: Store, k: int = LEADERBOARD_SIZE):
         super().__init__(store)
@@ -52,7 +47,7 @@ class ExamLeaderboard(StreamJob):
         return stream.select(*HABITS, "exam_score")
 
     def apply(self, batch: DataFrame) -> None:
-        if self._LEADERS in self.store.outputs:
+        if self._LEADERS in self.store:
             batch = batch.unionByName(self.store.read(self._LEADERS))
         remembered = self.store.replace(self._LEADERS, leaders(batch, self._k))
         self.store.replace(self._BOARD, exam_leaderboard(remembered, self._k))

@@ -8,6 +8,7 @@ from ledgermark.functions.dates import MICROS_PER_HOUR, time_slot, utc_day, utc_
 from ledgermark.functions.money import MONEY, money_sum
 from ledgermark.operators.joins import with_totals
 from ledgermark.orders.revenue import SERIES
+from ledgermark.plans.parallel import run_together
 from ledgermark.sources.keyed import KeyedTable
 from ledgermark.sources.store import Store
 from ledgermark.streaming.deliveries import DeliveryLog
@@ -24,7 +25,8 @@ class HourlyPaymentMix(StreamJob):
 
     def __init__(self, store: Store):
         super().__init__(store)
-        self._counts, self._log = KeyedTable(store, "hourly_payment_mix", self._KEYS), DeliveryLog(store)
+        self._counts = KeyedTable(store, "hourly_payment_mix", self._KEYS, utc_day("hour_start"), null_keys=True)
+        self._log = DeliveryLog(store)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         timing = named(hour_start=utc_hour("sent_at"), is_late=utc_day("sent_at") > F.col("order_date"))
@@ -44,16 +46,18 @@ class HourlyPaymentMix(StreamJob):
 class SalesGaps(StreamJob):
     """Stretches of more than ``hours`` without a message for a series; ``gap_end`` is null while one lasts.
 
-    The job remembers only each series' spans of activity, one more than it has gaps. A late message
-    joins or extends spans, and so splits or removes a gap.
+    ``closed_gaps`` and ``last_seen`` together hold each series' spans of activity, and change only for the series
+    of a batch. A late message joins or extends spans, and so splits or removes a gap. ``open_gaps`` follows from
+    the one row per series in ``last_seen``.
     """
 
-    _GAPS = "sales_gaps"
+    _OPEN = "open_gaps"
 
     def __init__(self, store: Store, hours: int = 72):
         super().__init__(store)
         self._hours = hours
-        self._spans = KeyedTable(store, "active_spans", SERIES)
+        self._closed = KeyedTable(store, "closed_gaps", SERIES, null_keys=True)
+        self._last_seen = KeyedTable(store, "last_seen", SERIES, null_keys=True)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("sent_at").isNotNull()).select(*SERIES, "sent_at")
@@ -62,17 +66,24 @@ class SalesGaps(StreamJob):
         # No gap fits inside a slot of that length, so only each slot's first and last message matter.
         slots = batch.groupBy(*SERIES, time_slot("sent_at", self._hours).alias("slot"))
         spans = slots.agg(*named(first=F.min("sent_at"), last=F.max("sent_at"))).drop("slot")
-        if self._spans.exists:
-            spans = spans.unionByName(self._spans.lookup(batch.select(*SERIES)).drop("next_first"))
-        self._spans.upsert(self._merged(spans))
+        if self._last_seen.exists:
+            for table, last in ((self._closed, "gap_start"), (self._last_seen, "last_seen")):
+                spans = spans.union(table.lookup(batch.select(*SERIES)).select(*SERIES, "active_since", last))
+        spans = self.store.working_copy(self._merged(spans)).toDF(*SERIES, "active_since", "gap_start", "gap_end")
+        newest = spans.where("gap_end IS NULL").drop("gap_end").withColumnRenamed("gap_start", "last_seen")
+        run_together(
+            batch.sparkSession,
+            lambda: self._closed.replace_keys(spans.select(*SERIES), spans.where("gap_end IS NOT NULL")),
+            lambda: self._last_seen.replace_keys(newest.select(*SERIES), newest),
+        )
 
-        spans = with_totals(self._spans.read(), [], latest=F.max("last"))
-        gaps = spans.where(self._is_gap(F.col("last"), F.coalesce("next_first", "latest")))
-        ends = named(gap_start=F.col("last"), gap_end=F.col("next_first"))
-        self.store.replace(self._GAPS, gaps.select(*SERIES, *ends))
+        series = with_totals(self._last_seen.read(), [], latest=F.max("last_seen"))
+        quiet = series.where(self._is_gap(F.col("last_seen"), F.col("latest")))
+        self.store.replace(self._OPEN, quiet.select(*SERIES, F.col("last_seen").alias("gap_start")))
 
     def result(self) -> DataFrame:
-        return self.store.read(self._GAPS)
+        closed = self._closed.read().drop("active_since")
+        return closed.unionByName(self.store.read(self._OPEN), allowMissingColumns=True)
 
     def _is_gap(self, earlier: Column, later: Column) -> Column:
         return F.unix_micros(later) - F.unix_micros(earlier) > self._hours * MICROS_PER_HOUR

@@ -8,26 +8,35 @@ import pytest
 from ledgermark.operators.sizing import SMALL_TABLE_SETTING
 from ledgermark.schemas import TABLES
 from ledgermark.session import open_session
+from ledgermark.sources.scratch import SHARED_FOLDER_SETTING
 from tests import odd_tables
 from tests.support import settings, write_table
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A local session on all cores that, like a cluster, runs a failed task again."""
-    session = open_session("local[*,2]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    small = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.buffer.pageSize": "1m"}
+    session = open_session("local[*,2]", small | {SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared"))})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
 @pytest.fixture(scope="session")
-def tiny_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytest.ExitCode.USAGE_ERROR)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def tiny_dir(samples):
+    return str(samples / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples):
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")

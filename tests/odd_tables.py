@@ -37,7 +37,7 @@ CELLS = {
 
 
 def build(seed=7):
-    """The rows of all six tables, by table name."""
+    """The rows of all tables, by table name."""
     dice = random.Random(seed)
     summer = [date(2021, month, day) for month in (6, 7, 8) for day in (1, 30)]
     ledger_days = summer + [date(2021, 5, 31), date(2021, 9, 1), date(2020, 6, 15), date(1969, 12, 31), None]
@@ -50,6 +50,19 @@ def build(seed=7):
         "order_csv_lines": _lines(dice, ORDER_FIELDS, 700),
         "exam_records": _students(dice, 500),
         "exam_csv_lines": _lines(dice, STUDENT_FIELDS, 500),
+        "orders": [_customer_order(dice, key) for key in range(200)],
+        "lineitem": [{"l_orderkey": dice.randrange(220), "l_partkey": dice.choice([*range(14), None])} for _ in range(300)],
+        "part": [{"p_partkey": key, "p_name": name} for key, name in enumerate(WAREHOUSES[4:])],
+    }
+
+
+def _customer_order(dice, key):
+    midnight = datetime(1969, 11, 1) + timedelta(days=dice.choice([0, 30, 61, 92, 365, 426]))
+    return {
+        "o_orderkey": key,
+        "o_custkey": dice.choice([*range(-2, 50), *[7] * 25, None]),
+        "o_totalprice": dice.choice([10.0, 10.0, -10.0, 0.004, 0.125, 19.99] * 3 + [1e15, 1e16, *NOT_FINITE]),
+        "o_orderdate": dice.choice([midnight, midnight - timedelta(microseconds=1)] * 8 + [None]),
     }
 
 

@@ -2,6 +2,8 @@
 
 import itertools
 import math
+import re
+from collections import Counter
 from contextlib import contextmanager
 from datetime import date
 from decimal import Decimal
@@ -56,7 +58,7 @@ def run_sql(folder, sql):
     """The result of a DuckDB statement over a folder of tables."""
     with duckdb.connect() as database:
         for name in TABLES:
-            if (Path(folder) / f"{name}.parquet").exists():
+            if re.search(rf"\b{name}\b", sql) and (Path(folder) / f"{name}.parquet").exists():
                 database.from_arrow(pq.read_table(Path(folder) / f"{name}.parquet")).create(name)
         return database.sql(sql).to_arrow_table()
 
@@ -95,14 +97,32 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+def file_texts(folder):
+    """The content of every CSV file under a folder, in name order."""
+    return [file.read_bytes().decode() for file in sorted(Path(folder).rglob("part-*"))]
+
+
+@contextmanager
+def traffic(spark):
+    """Count the rows that the block's tasks read from files and write to them."""
+    context, counts = spark.sparkContext._jsc.sc(), Counter()
+    first_stage = context.dagScheduler().nextStageId()
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    for stage_id in range(first_stage, context.dagScheduler().nextStageId()):
+        if spark.sparkContext.statusTracker().getStageInfo(stage_id):
+            stage = context.statusStore().lastStageAttempt(stage_id)
+            counts.update(read=stage.inputRecords(), written=stage.outputRecords())
+
+
 def stop_at_call(patch, owner, function, call):
     """Make a function fail at its nth call, as if the application had been stopped there."""
     original, calls = getattr(owner, function), itertools.count(1)
 
-    def stopping(*arguments):
+    def stopping(*arguments, **options):
         if next(calls) == call:
             raise RuntimeError("stopped for the test")
-        return original(*arguments)
+        return original(*arguments, **options)
 
     patch.setattr(owner, function, stopping)
 

@@ -40,6 +40,8 @@ SIZE_DEPENDENT = [
     "run_student_analysis",
     "merge_order_feed",
     "refresh_monthly_revenue",
+    "order_version_history",
+    "customer_value_scores",
 ]
 
 SETTING_SENSITIVE = [
@@ -48,6 +50,7 @@ SETTING_SENSITIVE = [
     "validate_order_columns",
     "export_orders_csv",
     "score_by_tutoring",
+    "customer_cohort_retention",
     "stream_hourly_payment_mix",
     "stream_sales_gaps",
 ]

@@ -1,12 +1,10 @@
 """The command line reaches every kind of job."""
 
-from pathlib import Path
-
 import pytest
 
 from ledgermark.catalog import QUERIES
 from ledgermark.cli import main
-from tests.support import write_table
+from tests.support import file_texts, write_table
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -36,7 +34,7 @@ def test_query_prints_or_saves_its_result(run, spark, tiny_dir, tmp_path):
     assert "total_ordered" in run("query", "most_ordered_line", tiny_dir)[1]
 
     run("query", "most_ordered_line", tiny_dir, "--csv", tmp_path / "csv")
-    assert (tmp_path / "csv" / "part-00000000.csv").read_text().startswith('"product_line","total_ordered"\n')
+    assert file_texts(tmp_path / "csv")[0].startswith('"product_line","total_ordered"\n')
 
     stream = ("stream_exam_leaderboard", tiny_dir, "--store", tmp_path / "store", "--files-per-batch", 1)
     run("query", *stream, "--parquet", tmp_path / "parquet")
@@ -59,7 +57,7 @@ def test_analysis_prints_where_its_reports_are(run, inbox, tmp_path):
     printed = run("analyse-orders", inbox, tmp_path / "output")
 
     folders = dict(line.split("\t") for line in printed)
-    saved = Path(folders["warehouse_revenue"], "part-00000000.csv").read_text()
+    (saved,) = file_texts(folders["warehouse_revenue"])
     assert saved == '"warehouse","net_revenue"\n"North",9.99\n'
     assert run("outputs", tmp_path / "output") == printed
     assert run("outputs", tmp_path / "output", "--unused") == []

@@ -2,7 +2,6 @@
 
 from datetime import date
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 
@@ -10,13 +9,8 @@ from ledgermark.catalog import equivalent_sql
 from ledgermark.plans.queries import export_orders_csv
 from ledgermark.schemas import TABLES
 from ledgermark.sources.export import csv_header, read_csv, write_csv
-from ledgermark.sources.store import Store
 from ledgermark.sources.tables import local_table, read_table
-from tests.support import assert_matches_sql, assert_same_table, run_sql, settings
-
-
-def file_texts(folder):
-    return [file.read_bytes().decode() for file in sorted(Path(folder).glob("*.csv"))]
+from tests.support import assert_matches_sql, assert_same_table, file_texts, run_sql, settings, traffic, tuples
 
 
 def test_format(spark, tmp_path):
@@ -61,17 +55,30 @@ def test_files_in_name_order_hold_the_sorted_ledger(spark, data_dir, tmp_path):
         assert_matches_sql(export_orders_csv(spark, data_dir, str(tmp_path)), "export_orders_csv", data_dir)
 
     header = csv_header(TABLES["order_ledger"]) + "\n"
-    texts = file_texts(Store(spark, str(tmp_path)).folders("order_ledger")[0])
+    texts = file_texts(tmp_path / "order_ledger")
     records = run_sql(data_dir, equivalent_sql("export_orders_csv")).sort_by("row_no")["csv_line"].to_pylist()
     assert len(texts) > 1
     assert all(text.startswith(header) for text in texts)
     assert "".join(text.removeprefix(header) for text in texts) == "".join(f"{record}\n" for record in records)
 
 
-def test_second_export_replaces_the_first(spark, tiny_dir, odd_dir, tmp_path):
-    export_orders_csv(spark, odd_dir, str(tmp_path))
-    export_orders_csv(spark, tiny_dir, str(tmp_path))
+@pytest.mark.parametrize("one_header", [True, False])
+def test_headers_when_the_first_partition_is_empty(spark, tmp_path, one_header):
+    rows = spark.range(6, numPartitions=3).where("id > 2")
+
+    write_csv(rows, str(tmp_path / "report"), one_header)
+
+    header = "" if one_header else '"id"\n'
+    assert file_texts(tmp_path / "report") == ['"id"\n', f"{header}3\n", f"{header}4\n5\n"]
+    assert tuples(read_csv(spark, str(tmp_path / "report"), rows.schema, one_header)) == [(3,), (4,), (5,)]
 
-    (folder,) = Store(spark, str(tmp_path)).folders("order_ledger")
+
+def test_second_export_replaces_the_first_and_writes_the_ledger_once(spark, tiny_dir, odd_dir, tmp_path):
     ledger = read_table(spark, tiny_dir, "order_ledger")
-    assert_same_table(read_csv(spark, folder, ledger.schema).toArrow(), ledger.toArrow())
+    export_orders_csv(spark, odd_dir, str(tmp_path))
+
+    with traffic(spark) as rows:
+        exported = len(export_orders_csv(spark, tiny_dir, str(tmp_path)).collect())
+
+    assert rows["written"] == exported
+    assert_same_table(read_csv(spark, str(tmp_path / "order_ledger"), ledger.schema).toArrow(), ledger.toArrow())

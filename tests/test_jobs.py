@@ -1,22 +1,39 @@
 """The batch jobs account for every line, can be repeated, and survive being stopped."""
 
 from collections import defaultdict
-from pathlib import Path
+from datetime import UTC, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ledgermark.catalog import equivalent_sql
 from ledgermark.orders.reports import STANDARD_REPORTS
-from ledgermark.plans import analysis
+from ledgermark.plans import analysis, queries, schedule
+from ledgermark.plans.consolidation import apply_feed, consolidate_orders
 from ledgermark.plans.loading import load_orders, load_students
 from ledgermark.plans.order_book import merge_feed
+from ledgermark.plans.order_versions import update_versions
 from ledgermark.plans.revenue_summary import refresh_monthly_revenue
+from ledgermark.sources import keyed
 from ledgermark.sources.files import Folder
 from ledgermark.sources.lines import delivered_lines
 from ledgermark.sources.outputs import read_output
 from ledgermark.sources.store import Store
 from ledgermark.sources.tables import read_table, table_path
-from tests.support import assert_matches_sql, assert_same_table, read_rows, settings, stop_at_call, tuples
+from tests.support import (
+    assert_matches_sql,
+    assert_same_table,
+    file_texts,
+    frame,
+    read_rows,
+    run_sql,
+    settings,
+    stop_at_call,
+    traffic,
+    tuples,
+    write_table,
+)
 
 
 def write_csv_files(data_dir, table, folder):
@@ -100,13 +117,80 @@ def test_analysis_publishes_all_reports_or_none(spark, tiny_dir, tmp_path, monke
     assert set(store.outputs) == {"orders", "quarantine", *(report.__name__ for report in STANDARD_REPORTS)}
     assert store.unused_folders() == []
     trend = STANDARD_REPORTS[-1](store.read("orders"))
-    (folder,) = store.folders("monthly_revenue_trend")
-    assert Path(folder).parent == tmp_path / "monthly_revenue_trend"
+    assert store.folder("monthly_revenue_trend") == str(tmp_path / "monthly_revenue_trend")
     assert_same_table(read_output(store, "monthly_revenue_trend").toArrow(), trend.toArrow(), in_order=True)
 
 
+def test_report_in_several_files_has_one_header_and_is_returned_as_saved(spark, tiny_dir, tmp_path):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        returned = tuples(queries.run_order_analysis(spark, tiny_dir, str(tmp_path)))
+
+    assert len(file_texts(tmp_path / "monthly_revenue_trend")) > 1
+    saved = [(name, line) for name in analysis.ORDER_REPORTS for line in "".join(file_texts(tmp_path / name)).splitlines()]
+    assert sorted(returned) == sorted(saved) == sorted(set(saved))
+
+
+def test_load_reads_its_lines_twice(spark, sample_dir):
+    with traffic(spark) as rows:
+        load_orders(spark, table_path(sample_dir, "order_csv_lines"))
+
+    assert rows["read"] / len(read_rows(sample_dir, "order_csv_lines")) == pytest.approx(2, abs=0.2)
+
+
+@pytest.mark.parametrize("job", [merge_feed, refresh_monthly_revenue, update_versions])
+def test_one_message_costs_a_small_part_of_the_stored_orders(spark, sample_dir, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(keyed, "ROWS_PER_BUCKET_SQUARED", 16)
+    ledger, orders = read_table(spark, sample_dir, "order_ledger"), read_rows(sample_dir, "order_ledger")
+    job(ledger, frame(spark, "order_feed", []), str(tmp_path))
+
+    with traffic(spark) as rows:
+        job(ledger, frame(spark, "order_feed", [orders[99] | {"message_id": 1, "total": "1"}]), str(tmp_path))
+
+    assert 0 < rows["written"] < rows["read"] < len(orders) / 10
+
+
+def test_scheduled_runs_report_on_the_messages_before_their_cut_off(spark, odd_dir, tmp_path):
+    july, output = datetime(2021, 7, 1, tzinfo=UTC), tmp_path / "output"
+    early = [message for message in read_rows(odd_dir, "order_feed") if message["sent_at"] and message["sent_at"] < july]
+    write_table(tmp_path, "order_feed", early)
+    write_table(tmp_path, "order_ledger", read_rows(odd_dir, "order_ledger"))
+    names = dict(zip(analysis.ORDER_REPORTS, (path.removesuffix(".csv") for path in schedule.REPORT_PATHS)))
+
+    returned = tuples(queries.scheduled_order_reports(spark, odd_dir, str(output)))
+
+    reports = equivalent_sql("run_order_analysis").replace(equivalent_sql("load_orders"), equivalent_sql("merge_order_feed"))
+    for run_no, folder in ((1, tmp_path), (3, odd_dir)):
+        expected = [(names[row["report"]], row["csv_line"]) for row in run_sql(folder, reports).to_pylist()]
+        assert sorted(row[1:] for row in returned if row[0] == run_no) == sorted(expected)
+
+    saved = file_texts(output / schedule.REPORT_PATHS[-1])
+    schedule.refresh_reports(*(read_table(spark, odd_dir, name) for name in ("order_ledger", "order_feed")), july, output)
+    assert file_texts(output / schedule.REPORT_PATHS[-1]) == saved
+
+
+def test_published_table_has_each_order_once_from_its_best_source(spark, tmp_path):
+    def sources():
+        table = pq.read_table(tmp_path / "orders")
+        return sorted(zip(table["order_number"].to_pylist(), table["source"].to_pylist()))
+
+    history, ledger = (frame(spark, "order_ledger", [{"order_number": key} for key in keys]) for keys in ("ABC", "CD"))
+    lines = [{"line_id": no, "line_no": no + 2, "file_name": "f", "raw_line": key + "," * 9} for no, key in enumerate("BBC")]
+
+    store = consolidate_orders(history, frame(spark, "order_csv_lines", lines), ledger, str(tmp_path))
+    assert sources() == [("A", "history"), ("B", "files"), ("C", "ledger"), ("D", "ledger")]
+    assert tuples(store.read("line_quarantine").select("line_id")) == [(1,)]
+
+    apply_feed(frame(spark, "order_feed", [{"message_id": ord(key), "order_number": key} for key in "DE"]), store.path)
+    assert sources() == [("A", "history"), ("B", "files"), ("C", "ledger"), ("D", "feed"), ("E", "feed")]
+
+
 @pytest.mark.parametrize(
-    ("job", "name"), [(merge_feed, "merge_order_feed"), (refresh_monthly_revenue, "refresh_monthly_revenue")]
+    ("job", "name"),
+    [
+        (merge_feed, "merge_order_feed"),
+        (refresh_monthly_revenue, "refresh_monthly_revenue"),
+        (update_versions, "order_version_history"),
+    ],
 )
 def test_feed_may_come_in_pieces_twice_and_with_stops(spark, odd_dir, tmp_path, monkeypatch, job, name):
     ledger, feed = (read_table(spark, odd_dir, table) for table in ("order_ledger", "order_feed"))

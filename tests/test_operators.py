@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgermark.functions.numbers import integer_text, round_down
-from ledgermark.operators import factors, joins, key_filters, quantiles, ranking, trends
+from ledgermark.operators import factors, joins, quantiles, ranking, trends
 from ledgermark.operators.cumulative import value_counts
 from ledgermark.operators.profile import column_profile
 from ledgermark.operators.sizing import SMALL_TABLE_SETTING, measure
@@ -67,17 +67,20 @@ class TestAgainstPlainWindows:
         assert_same_table(joins.attach(skewed, lookup, ["value"], "frequency", "left").toArrow(), expected.toArrow())
 
 
-@pytest.mark.parametrize(
-    ("small_bytes", "survivors"), [(10**6, range(1000, 1001)), (4000, range(1001, 1500)), (100, range(20000, 20001))]
-)
-def test_key_filter_is_exact_with_a_broadcast_a_bitmap_or_neither(spark, small_bytes, survivors):
-    rows = spark.range(20000).selectExpr("nullif(string(id), '0') AS key", "id")
-    with settings(spark, {SMALL_TABLE_SETTING: str(small_bytes)}):
-        keys = measure(rows.where("id % 20 = 0").select("key"))
+@pytest.mark.parametrize("key", ["id * 7919", "concat('K', id)", "repeat(string(id), 20)"])
+def test_broadcast_is_no_larger_than_the_limit_that_admitted_it(spark, key):
+    keys = measure(spark.range(70_000).selectExpr(f"{key} AS key"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = joins.join_on(keys.rows, keys.join_side, ["key"], "left_anti")
+        joined.collect()
+    step = joined._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "BroadcastExchange":
+        step = step.children().last()
+    real_bytes = step.metrics().apply("dataSize").value()
 
-        assert key_filters.narrow_to(rows, keys).count() in survivors
-        assert_same_table(key_filters.matching(rows, keys).toArrow(), rows.where("id % 20 = 0").toArrow())
-        assert_same_table(key_filters.excluding(rows, keys).toArrow(), rows.where("id % 20 != 0").toArrow())
+    for limit, is_admitted in ((real_bytes, False), (2 * real_bytes, True)):
+        with settings(spark, {SMALL_TABLE_SETTING: str(limit)}):
+            assert keys.is_small == is_admitted
 
 
 def test_long_text_makes_few_rows_large(spark):
@@ -125,6 +128,17 @@ def test_association_of_constant_and_symmetric_factors(spark):
     ]
 
 
+def test_association_of_values_too_large_or_too_small_to_square(spark):
+    rows = [(1.0, 3e-200, 2.0, 1.0), (2.0, 2e-200, 4.0, 2.0), (1e200, 1e-200, 6.0, 3.0)]
+    table = local_table(spark, rows, "huge double, tiny double, usual double, y double")
+
+    assert tuples(factors.associations(table, ["huge", "tiny", "usual"], "y")) == [
+        ("huge", 3, pytest.approx(1.5e-200, rel=1e-9, abs=0), pytest.approx(0.75**0.5), "positive"),
+        ("tiny", 3, pytest.approx(-1e200), pytest.approx(-1), "negative"),
+        ("usual", 3, pytest.approx(0.5), pytest.approx(1), "positive"),
+    ]
+
+
 def test_rounding_down_handles_any_double(spark):
     values = [-0.0, -1e-20, 29.999999999999996, 1e20, float("nan"), float("-inf"), None]
 

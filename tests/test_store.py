@@ -2,20 +2,21 @@
 
 import random
 import re
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from ledgermark.sources import keyed, scratch
-from ledgermark.sources import store as store_module
 from ledgermark.sources.files import Folder
 from ledgermark.sources.keyed import KeyedTable
 from ledgermark.sources.store import Store
 from ledgermark.sources.tables import local_table
-from tests.support import settings, tuples
+from tests.support import settings, stop_at_call, tuples
 
 
 def publish(store, spark, *values):
@@ -32,17 +33,17 @@ def test_failed_update_leaves_nothing_behind(spark, tmp_path):
         store.replace("numbers", spark.range(5))
         store.replace("more", spark.range(5))
         assert store.read("numbers").count() == 5
-        assert list(Store(spark, str(tmp_path)).outputs) == ["numbers"]
+        assert list(Store(spark, str(tmp_path), read_only=True).outputs) == ["numbers"]
         raise ZeroDivisionError
 
     for view in (store, Store(spark, str(tmp_path))):
         assert (list(view.outputs), view.mark, tuples(view.read("numbers"))) == (["numbers"], 1, [(1,)])
-    assert [str(folder) for folder in tmp_path.glob("*/v*")] == store.folders("numbers")
+    assert {file.parent for file in tmp_path.rglob("*.parquet")} == {tmp_path / "numbers"}
 
 
 def test_second_writer_of_a_version_is_refused(spark, tmp_path):
     first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
-    publish(first, spark, 1)
+    publish(first, spark, 0, 1)
 
     with pytest.raises(FileExistsError):
         publish(second, spark, 2)
@@ -50,15 +51,41 @@ def test_second_writer_of_a_version_is_refused(spark, tmp_path):
     assert tuples(Store(spark, str(tmp_path)).read("numbers")) == [(1,)]
 
 
-def test_only_versions_of_the_same_run_are_removed(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "KEPT_VERSIONS", 1)
+def test_run_deletes_its_own_replaced_tables_and_sets_aside_those_of_earlier_runs(spark, tmp_path):
     publish(Store(spark, str(tmp_path)), spark, 1)
 
     later_run = Store(spark, str(tmp_path))
-    publish(later_run, spark, 2, 3, 4, 5)
+    publish(later_run, spark, 2, 3, 4)
 
-    assert [Path(folder).name[:9] for folder in later_run.unused_folders()] == ["v00000001", "v00000004"]
-    assert tuples(later_run.read("numbers")) == [(5,)]
+    stored = {file.parent: pq.read_table(file)["id"].to_pylist() for file in tmp_path.rglob("*.parquet")}
+    assert stored == {tmp_path / "numbers": [4], tmp_path / "_retired/v00000002/numbers": [1]}
+    assert later_run.unused_folders() == [str(tmp_path / "_retired/v00000002")]
+    assert [file.name for file in tmp_path.glob("_version*")] == ["_version-00000004.json"]
+
+
+def test_folder_that_the_store_did_not_write_is_not_replaced(spark, tmp_path):
+    (tmp_path / "numbers").mkdir()
+
+    with pytest.raises(FileExistsError, match="not written by this store"):
+        publish(Store(spark, str(tmp_path)), spark, 1)
+
+
+@pytest.mark.parametrize("rename", [2, 3, 4, 5])
+def test_update_that_is_stopped_between_its_renames_is_finished_by_the_next_run(spark, tmp_path, monkeypatch, rename):
+    def write_both(value):
+        store = Store(spark, str(tmp_path))
+        with store.update():
+            for name in ("a", "b"):
+                store.replace(name, spark.range(value, value + 1, numPartitions=1))
+
+    write_both(1)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped for the test"):
+        stop_at_call(patch, Folder, "rename", rename)
+        write_both(2)
+
+    assert [tuples(Store(spark, str(tmp_path), read_only=True).read(name)) for name in "ab"] == [[(2,)]] * 2
+    Store(spark, str(tmp_path))
+    assert [pq.read_table(tmp_path / name)["id"].to_pylist() for name in "ab"] == [[2], [2]]
 
 
 def test_folder_refuses_to_discard_what_it_did_not_make(spark, tmp_path):
@@ -97,36 +124,37 @@ def test_loop_state_keeps_one_copy_and_does_not_inflate_size_estimates(spark, ca
     assert [file.exists() for file in files] == [False] * 4 + [True]
 
 
-def test_keyed_table_behaves_like_a_dictionary_of_groups(spark, monkeypatch):
-    monkeypatch.setattr(keyed, "MAX_PENDING_CHANGES", 2)
-    dice, store, expected = random.Random(5), Store(spark), {}
-    table = KeyedTable(store, "groups", ["key"])
-    keys = [None, *range(6)]
+def test_keyed_table_is_a_dictionary_of_groups_for_any_parquet_reader(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "ROWS_PER_BUCKET_SQUARED", 2)
+    dice, expected, bucket_counts = random.Random(5), {}, []
+    keys = [None, *range(12)]
 
-    for size in (3000, 3, 2, 3, 1, 0, 9000, 2):
+    for size in (20, 3, 0, 1, 300, 2, 0):
         rows = [(dice.choice(keys), dice.getrandbits(60)) for _ in range(size)]
-        cleared = dice.choice(keys)
+        replaced = [dice.choice(keys), *(key for key, _ in rows)]
+        store = Store(spark, str(tmp_path))
+        table = KeyedTable(store, "groups", ["key"], null_keys=True)
         with store.update():
-            table.upsert(local_table(spark, rows, "key int, value bigint"), local_table(spark, [(cleared,)], "key int"))
-        expected |= {key: [row for row in rows if row[0] == key] for key in {cleared, *(key for key, _ in rows)}}
+            changes = local_table(spark, list(zip(replaced)), "key int"), local_table(spark, rows, "key int, value bigint")
+            table.replace_keys(*changes)
+        expected |= {key: [row for row in rows if row[0] == key] for key in replaced}
 
-        assert sorted(tuples(table.read()), key=repr) == sorted(sum(expected.values(), []), key=repr)
-        assert len(store.folders("groups")) <= 3
+        on_disk = [(row["key"], row["value"]) for row in pq.read_table(tmp_path / "groups").to_pylist()]
+        assert Counter(tuples(table.read())) == Counter(on_disk) == Counter(sum(expected.values(), []))
+        bucket_counts.append(store["groups"].buckets.count)
 
-    with store.update():
-        found = tuples(table.lookup(local_table(spark, [(None,), (2,), (2,)], "key int")))
-    assert set(found) == {*expected[None], *expected[2]}
+    assert bucket_counts == [4] * 4 + [16] * 3
+    found = tuples(table.lookup(local_table(spark, [(None,), (2,), (2,)], "key int")))
+    assert Counter(found) == Counter(expected[None] + expected[2])
 
 
 def test_sums_are_added_and_emptied_keys_removed(spark):
     store = Store(spark)
-    table = KeyedTable(store, "sums", ["key"])
+    table = KeyedTable(store, "sums", ["key"], null_keys=True)
 
     for rows in ([("a", 2, 10), ("b", 1, 5), (None, 1, None)], [("a", -1, -4), ("b", -1, -5), ("c", 1, 1)]):
         with store.update():
-            touched = table.add(local_table(spark, rows, "key string, rows bigint, amount bigint"), "rows")
+            touched = tuples(table.add(local_table(spark, rows, "key string, rows bigint, amount bigint"), "rows"))
 
-    with pytest.raises(ValueError, match="not a plain table"):
-        store.read("sums")
-    assert sorted(tuples(touched)) == [("a",), ("b",), ("c",)]
+    assert sorted(touched) == [("a",), ("b",), ("c",)]
     assert tuples(table.read().orderBy(F.asc("key"))) == [(None, 1, None), ("a", 1, 6), ("c", 1, 1)]

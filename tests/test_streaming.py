@@ -40,8 +40,8 @@ def deliver(spark, tmp_path):
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_stops_before_and_after_publishing_neither_lose_nor_double_input(spark, name, odd_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed, "MAX_PENDING_CHANGES", 1)
-    for owner, method, call in ((Folder, "publish_text", 2), (Store, "_discard_superseded", 1)):
+    monkeypatch.setattr(keyed, "ROWS_PER_BUCKET_SQUARED", 40)
+    for owner, method, call in ((Folder, "publish_text", 2), (Store, "_put_in_place", 1)):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
             stop_at_call(patch, owner, method, call)
             QUERIES[name](spark, odd_dir, str(tmp_path), FILE_BY_FILE)
@@ -129,6 +129,16 @@ def test_late_messages_split_and_remove_gaps(deliver):
     assert gaps(345, warehouse="South") == [(172, 272), (272, None)]
 
 
+def test_no_output_of_the_leaderboard_has_a_score(spark, odd_dir, tmp_path):
+    queries.stream_exam_leaderboard(spark, odd_dir, str(tmp_path))
+
+    store = Store(spark, str(tmp_path))
+    assert list(store.outputs) == ["exam_leaderboard"]
+    assert "exam_score" not in spark.read.parquet(str(tmp_path), recursiveFileLookup=True, mergeSchema=True).columns
+    with pytest.raises(KeyError):
+        read_output(store, "_state/leaders")
+
+
 def test_store_that_does_not_belong_to_the_checkpoint_is_refused(spark, odd_dir, tmp_path):
     with Store(spark, str(tmp_path)).update(mark=7):
         pass
