@@ -3,10 +3,12 @@
 They go to the shared folder that the cluster names in ``spark.checkpoint.dir``.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="ledgermark-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -62,6 +65,13 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         shared.discard(name)
 
 
+@contextmanager
+def workspace() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that ``stage``s any number of tables for the length of a block."""
+    with ExitStack() as tables:
+        yield lambda rows: tables.enter_context(staged(rows))
+
+
 class LoopState:
     """The table that a loop carries from one iteration to the next. Only its newest copy is kept."""
 
