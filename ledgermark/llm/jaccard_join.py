@@ -9,7 +9,7 @@
 4. Each trie reports link counts and a spanning forest, never the pairs. The forests are merged into components.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 from functools import partial
 
@@ -24,7 +24,7 @@ from ledgermark.llm.prefix_tree import PrefixTree, bit_rows, similar_enough
 from ledgermark.llm.shingles import digest, shingle_sets
 from ledgermark.llm.text_shards import SHARD_BYTES, KeyCounter, TextShards
 from ledgermark.llm.verdicts import keep_rows
-from ledgermark.sources.scratch import stage, staged
+from ledgermark.sources.scratch import stage, workspace
 
 BLOCK_NODES = 256
 # A node counts once against the size of a block, or once for this many tokens if it has more.
@@ -36,6 +36,9 @@ _DESCRIBED = (
 )
 _BLOCK = ["family", "block"]
 
+# Stores an intermediate table. Both sides of a join with hot keys are stored, so that adaptive execution may split it.
+Save = Callable[[DataFrame], DataFrame]
+
 
 def find_near_copies(
     docs: DataFrame,
@@ -60,35 +63,27 @@ def find_near_copies(
     shards = TextShards(docs, shard_bytes)
     frequencies, counter = shards.count_keys(lambda shard: shingle_sets(shard["text"], width).hashes)
     describe = partial(_describe_sets, counter=counter, width=width, threshold=threshold)
-    rows = stage(shards.map_with(frequencies, describe, _DESCRIBED))
-
-    rank = F.struct(F.isnull("doc_id").alias("unnumbered"), "doc_id", "row_key")
-    sets = rows.where(F.col("node").isNotNull())
-    nodes = stage(
-        sets.groupBy("node_key").agg(
-            F.min("node").alias("node"),
-            F.sum("copies").alias("members"),
-            F.min(rank).alias("rank"),
-            F.greatest(F.max("n_shingles") / _TOKENS_PER_NODE, F.lit(1)).alias("weight"),
+    with workspace() as save:
+        rows = save(shards.map_with(frequencies, describe, _DESCRIBED))
+        rows = rows.withColumn("rank", F.struct(F.isnull("doc_id").alias("unnumbered"), "doc_id", "row_key"))
+        sets = rows.where(F.col("node").isNotNull())
+        nodes = save(_merge_twins(sets))
+        forests = save(
+            _plan_tiles(nodes.join(sets.select("node", "prefix"), "node"), block_nodes, save)
+            .join(sets.select("node", "n_shingles", "tokens"), "node")
+            .repartition(shards.tasks, *_BLOCK, "lane")
+            .groupBy(*_BLOCK, "lane")
+            .applyInArrow(lambda tile: _join_tile(tile, threshold), "node long, parent long, links long")
         )
-    )
-    forests = stage(
-        _plan_tiles(nodes.join(sets.select("node", "prefix"), "node"), block_nodes)
-        .join(sets.select("node", "n_shingles", "tokens"), "node")
-        .repartition(shards.tasks, *_BLOCK, "lane")
-        .groupBy(*_BLOCK, "lane")
-        .applyInArrow(lambda tile: _join_tile(tile, threshold), "node long, parent long, links long")
-    )
-
-    linked = rows.join(stage(_summarise(nodes, forests)), "node_key", "left")
-    return linked.select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("leader.doc_id", "first_id").alias("component_id"),
-        F.coalesce("n_links", F.col("copies") - 1).alias("n_links"),
-        (F.col("leads") & (F.col("leader").isNull() | (F.col("leader") == rank))).alias("kept"),
-        "row_key",
-    )
+        verdicts = rows.join(_summarise(nodes, forests, save), "node_key", "left").selectExpr(
+            "doc_id",
+            "n_shingles",
+            "coalesce(leader.doc_id, first_id) AS component_id",
+            "coalesce(n_links, copies - 1) AS n_links",
+            "leads AND (leader IS NULL OR leader = rank) AS kept",
+            "row_key",
+        )
+        return stage(verdicts)
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -138,23 +133,32 @@ def _describe_sets(
     )
 
 
-def _plan_tiles(nodes: DataFrame, block_nodes: int) -> DataFrame:
+def _merge_twins(sets: DataFrame) -> DataFrame:
+    """One node for the sets of all shards with one ``node_key``, with their documents' number and first ``rank``."""
+    return sets.groupBy("node_key").agg(
+        F.min("node").alias("node"),
+        F.sum("copies").alias("members"),
+        F.min("rank").alias("rank"),
+        F.greatest(F.max("n_shingles") / _TOKENS_PER_NODE, F.lit(1)).alias("weight"),
+    )
+
+
+def _plan_tiles(nodes: DataFrame, block_nodes: int, save: Save) -> DataFrame:
     """Which nodes meet. A tile is a block's residents and one lane of its visitors; no two nodes meet twice."""
     postings = nodes.select("node", "members", "weight", F.explode("prefix").alias("token"))
     first_holders = postings.groupBy("token").agg(F.min("node").alias("first"), F.count("*").alias("holders"))
-    with staged(first_holders.where("holders > 1")) as shared_tokens:
-        postings = stage(postings.join(shared_tokens, "token"))
+    postings = save(postings.join(save(first_holders.where("holders > 1")), "token"))
     families = postings.groupBy("node", "members", "weight").agg(F.min("first").alias("family"))
-    homes = _split(families, ["family"], "block", block_nodes)
+    homes = _split(families, ["family"], "block", block_nodes, save)
 
     # A node visits the earlier blocks of its own family, and all blocks of earlier families that it touches.
     placed = postings.join(homes.select("node", "family", "blocks"), "node")
-    hosts = stage(placed.select("token", F.col("family").alias("host"), F.col("blocks").alias("visited")).distinct())
+    hosts = save(placed.select("token", F.col("family").alias("host"), F.col("blocks").alias("visited")).distinct())
     visitor = ["node", "members", "weight"]
     abroad = placed.join(hosts, "token").where("host < family").select(*visitor, "host", "visited").distinct()
     at_home = homes.where("block > 0").select(*visitor, "family", "block")
     visits = abroad.union(at_home).select(*visitor, F.col("host").alias("family"), _below("visited").alias("block"))
-    visitors = _split(visits, _BLOCK, "lane", block_nodes)
+    visitors = _split(visits, _BLOCK, "lane", block_nodes, save)
 
     lanes = visitors.select(*_BLOCK, "lanes").distinct()
     residents = homes.join(lanes, _BLOCK, "left").fillna({"lanes": 1}).withColumn("lane", _below("lanes"))
@@ -162,11 +166,11 @@ def _plan_tiles(nodes: DataFrame, block_nodes: int) -> DataFrame:
     return residents.select(*seat, F.lit(True).alias("resident")).union(visitors.select(*seat, F.lit(False)))
 
 
-def _split(nodes: DataFrame, by: Sequence[str], part: str, limit: int) -> DataFrame:
+def _split(nodes: DataFrame, by: Sequence[str], part: str, limit: int, save: Save) -> DataFrame:
     """Deal each group's nodes into parts of about ``limit`` in weight. Adds the part, and their number in plural."""
-    parts = F.ceil(F.sum("weight") / limit).alias(f"{part}s")
-    with staged(nodes) as stored, staged(stored.groupBy(*by).agg(parts)) as sizes:
-        return stage(stored.join(sizes, list(by)).withColumn(part, F.pmod(F.xxhash64("node", *by), F.col(f"{part}s"))))
+    nodes = save(nodes)
+    sizes = save(nodes.groupBy(*by).agg(F.ceil(F.sum("weight") / limit).alias(f"{part}s")))
+    return save(nodes.join(sizes, list(by)).withColumn(part, F.pmod(F.xxhash64("node", *by), F.col(f"{part}s"))))
 
 
 def _below(count: str) -> Column:
@@ -190,14 +194,14 @@ def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.table({"node": nodes[links > 0], "parent": parents[links > 0], "links": links[links > 0]})
 
 
-def _summarise(nodes: DataFrame, forests: DataFrame) -> DataFrame:
+def _summarise(nodes: DataFrame, forests: DataFrame, save: Save) -> DataFrame:
     """Per ``node_key``: the first row of its component as ``leader``, and each member's ``n_links``."""
     parents = connected_components(forests.where("parent < node").select("node", "parent"))
     links = forests.groupBy("node").agg(F.sum("links").alias("links"))
-    rooted = stage(
+    rooted = save(
         nodes.join(parents, "node", "left")
         .join(links, "node", "left")
         .selectExpr("node_key", "rank", "coalesce(parent, node) AS root", "members - 1 + coalesce(links, 0) AS n_links")
     )
-    leaders = stage(rooted.groupBy("root").agg(F.min("rank").alias("leader")))
-    return rooted.join(leaders, "root").select("node_key", "leader", "n_links")
+    leaders = save(rooted.groupBy("root").agg(F.min("rank").alias("leader")))
+    return save(rooted.join(leaders, "root").select("node_key", "leader", "n_links"))
