@@ -5,7 +5,6 @@ those only the ones that the task has not met lately are merged.
 """
 
 import base64
-import heapq
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermark.llm.arrays import list_column, offsets_of, packed_column, unpack
+from ledgermark.llm.pair_merging import PairMerger
 from ledgermark.llm.pretokenize import PieceSplitter
 from ledgermark.llm.texts import batch_slices, id_and_text, small_batches, valid_text
 from ledgermark.sources.files import Folder
@@ -23,22 +23,18 @@ from ledgermark.sources.files import Folder
 # A task's cache of merged pieces starts afresh when it reaches this size.
 CACHE_BYTES = 64 << 20
 _CACHE_ENTRY_BYTES = 140
-# Longer pieces are merged with a heap, as rescanning them after each merge would take quadratic time.
-_SHORT_PIECE = 48
-_NO_RANK = np.iinfo(np.int32).max
 
 
 class Tokenizer:
     """A vocabulary in which a token's rank is its id, and lower ranks are merged first."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        if any(bytes([byte]) not in ranks for byte in range(256)):
-            raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
-        self._ranks = ranks
+        self._splitter, self._merger = PieceSplitter(), PairMerger(ranks)
+        # A piece that is a token stays whole, even if no merges lead to it.
+        self._whole = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
         by_rank = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
         self._token_bytes = np.diff(unpack(self._tokens, np.uint8)[1])
-        self._splitter = PieceSplitter()
         self._cache: dict[bytes, bytes] = {}
         self._cached_bytes = 0
 
@@ -54,10 +50,7 @@ class Tokenizer:
         data, text_offsets = unpack(texts, np.uint8)
         piece_offsets = self._splitter.split(data, text_offsets)
         pieces = packed_column(data, piece_offsets).dictionary_encode()
-        if self._cached_bytes > CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        cached = self._cache.get
-        merged = [cached(piece) or self._merge(piece) for piece in pieces.dictionary.to_numpy(zero_copy_only=False)]
+        merged = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
         ids, id_offsets = unpack(pa.array(merged, pa.large_binary()).take(pieces.indices), "<i4")
         return ids, id_offsets[np.searchsorted(piece_offsets, text_offsets)]
 
@@ -74,14 +67,15 @@ class Tokenizer:
         starts = offsets_of(self._token_bytes[ids])
         return (starts[:-1] - np.repeat(starts[offsets[:-1]], np.diff(offsets))).astype(np.int32)
 
-    def _merge(self, piece: bytes) -> bytes:
-        """A piece's ids, packed. They are cached."""
-        ranks = self._ranks
-        merge = _merge_short if len(piece) <= _SHORT_PIECE else _merge_long
-        tokens = [piece] if piece in ranks else merge(piece, ranks)
-        packed = self._cache[piece] = b"".join([ranks[token].to_bytes(4, "little") for token in tokens])
-        self._cached_bytes += _CACHE_ENTRY_BYTES + len(piece) + len(packed)
-        return packed
+    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
+        """The packed ids of distinct pieces. Those that are not cached are merged together."""
+        if self._cached_bytes > CACHE_BYTES or not self._cache:
+            self._cache, self._cached_bytes = dict(self._whole), 0
+        cached = list(map(self._cache.get, pieces))
+        new = self._merger.merge([piece for piece, ids in zip(pieces, cached, strict=True) if not ids])
+        self._cache.update(new)
+        self._cached_bytes += _CACHE_ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, new.values()))
+        return [ids or new[piece] for piece, ids in zip(pieces, cached, strict=True)]
 
 
 def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -140,41 +134,3 @@ def _round_trip(batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer) -> Iter
         yield pa.record_batch(
             {"doc_id": batch["doc_id"], "packed_ids": packed_column(*ids), "decoded": tokenizer.decode(*ids)}
         )
-
-
-def _merge_short(piece: bytes, ranks: dict[bytes, int]) -> list[bytes]:
-    """Keep joining the two neighbours that make the lowest-ranked token, the leftmost first."""
-    rank_of = ranks.get
-    parts = [piece[at : at + 1] for at in range(len(piece))]
-    pairs = [rank_of(piece[at : at + 2], _NO_RANK) for at in range(len(piece) - 1)]
-    while pairs and (best := min(pairs)) != _NO_RANK:
-        at = pairs.index(best)
-        joined = parts[at] = parts[at] + parts.pop(at + 1)
-        del pairs[at]
-        if at:
-            pairs[at - 1] = rank_of(parts[at - 1] + joined, _NO_RANK)
-        if at < len(pairs):
-            pairs[at] = rank_of(joined + parts[at + 1], _NO_RANK)
-    return parts
-
-
-def _merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[bytes]:
-    """The same merges from a heap. Parts are linked by their byte offsets, and outdated pairs are skipped."""
-    size = len(piece)
-    ends, previous = list(range(1, size + 1)), list(range(-1, size))
-    pairs = [(ranks[piece[at : at + 2]], at, at + 1, at + 2) for at in range(size - 1) if piece[at : at + 2] in ranks]
-    heapq.heapify(pairs)
-
-    def offer(start: int, middle: int, end: int) -> None:
-        if (rank := ranks.get(piece[start:end])) is not None:
-            heapq.heappush(pairs, (rank, start, middle, end))
-
-    while pairs:
-        _, start, middle, end = heapq.heappop(pairs)
-        if ends[start] == middle and ends[middle] == end:
-            ends[start], ends[middle], previous[end] = end, 0, start
-            if start:
-                offer(previous[start], start, end)
-            if end < size:
-                offer(start, end, ends[end])
-    return [piece[start:end] for start, end in enumerate(ends) if end]
