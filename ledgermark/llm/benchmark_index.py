@@ -93,7 +93,7 @@ class BenchmarkIndex:
                 yield _distinct_rows(texts, size_class.items[entries], starts - size_class.shifts[entries])
 
     def _regions(self, words: Words) -> list[list[int]]:
-        """The stretches of words in which to look for an item, as text, item, start and end; overlapping ones joined."""
+        """Where to look for an item, as text, item, first word and end. Overlapping stretches are joined."""
         regions: list[list[int]] = []
         for text, item, start in sorted(row for rows in self._collisions(words) for row in rows.tolist()):
             margin = 2 * self._allowed[item]

@@ -54,7 +54,9 @@ COUNTER_CUES = (
 _CONTEXT = 32
 _LETTERS = re.compile(r"[^\W\d_]+")
 _GROUPS = re.compile(r"[^\W_]+")
-_DATE = re.compile(r"(?:19|20)\d\d([./-])\d\d?\1\d\d?\b|\d\d?([./-])\d\d?\2(?:19|20)?\d\d\b|(?:1[89]|20)\d\d\b.{1,3}\d{4}\b")
+_DATE = re.compile(
+    r"(?:19|20)\d\d([./-])\d\d?\1\d\d?\b|\d\d?([./-])\d\d?\2(?:19|20)?\d\d\b|(?:1[89]|20)\d\d\b.{1,3}\d{4}\b"
+)
 _AMOUNT = re.compile(r"[1-9]\d{0,2}(?:[ .]\d{3})+|\d+\.\d+")
 _MORE_BEFORE, _MORE_AFTER = re.compile(r"\w[./-]?$"), re.compile(r"[./-]?\w")
 

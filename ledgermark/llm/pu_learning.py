@@ -9,6 +9,8 @@ from ledgermark.llm.arrays import sigmoid
 _STEPS = 400
 _LEARNING_RATE = 0.05
 _WEIGHT_DECAY = 1e-3
+# Features are shares. One that hardly varies in the sample must not be magnified until a trace of it decides.
+_LEAST_SPREAD = 0.02
 
 
 class LinearScorer(NamedTuple):
@@ -25,9 +27,11 @@ def minimise_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float) ->
     as that of all unlabelled rows less that of the positives among them. Where the estimate falls below zero the
     model is fitting noise, and the step goes to raising it again.
     """
-    centre, spread = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 1e-3
+    centre, spread = unlabelled.mean(axis=0), unlabelled.std(axis=0) + _LEAST_SPREAD
     positive, unlabelled = (np.c_[(rows - centre) / spread, np.ones(len(rows))] for rows in (positive, unlabelled))
     weights, momentum, power = np.zeros((3, positive.shape[1]))
+    # The fewer the positives, the likelier it is that they lack some harmless trait by chance.
+    decay = _WEIGHT_DECAY + 1 / len(positive)
     for step in range(1, _STEPS + 1):
         on_positive, on_unlabelled = sigmoid(positive @ weights), sigmoid(unlabelled @ weights)
         negative_risk = _loss_as_negative(unlabelled @ weights) - prior * _loss_as_negative(positive @ weights)
@@ -36,7 +40,7 @@ def minimise_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float) ->
             gradient = -gradient
         else:
             gradient += prior * (on_positive - 1) @ positive / len(positive)
-        gradient[:-1] += _WEIGHT_DECAY * weights[:-1]
+        gradient[:-1] += decay * weights[:-1]
         momentum, power = 0.9 * momentum + 0.1 * gradient, 0.99 * power + 0.01 * gradient**2
         pace = _LEARNING_RATE * min(1, 2 - 2 * step / _STEPS)
         weights -= pace * momentum / (1 - 0.9**step) / (np.sqrt(power / (1 - 0.99**step)) + 1e-8)

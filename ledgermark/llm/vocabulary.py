@@ -62,7 +62,7 @@ class Vocabulary(NamedTuple):
 
 
 def count_words(texts: DataFrame, lexicon_words: int) -> Vocabulary:
-    """Count every token. The lexicon gets the words with more than one in ``lexicon_words`` tokens, so fewer than that."""
+    """Count every token. The lexicon gets those above one in ``lexicon_words``, which are fewer than that."""
     counts = texts.mapInArrow(_count_batches, "word long, symbol int, occurrences long")
     table = stage(counts.groupBy("word", "symbol").agg(F.sum("occurrences").alias("occurrences")))
     totals = table.groupBy("symbol").agg(F.sum("occurrences").alias("tokens"), F.count("*").alias("words")).collect()

@@ -9,7 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 # Columns that the operators use internally or return.
-CLASHING = "row row_key shard slot content run opening route matches statistics score kept node spans hash range".split()
+CLASHING = [
+    *("row", "row_key", "shard", "slot", "content", "run", "opening", "route"),
+    *("matches", "statistics", "score", "kept", "node", "spans", "hash", "range"),
+]
 
 _SYLLABLES = "an ber ço del en for gü hin is ka lo mé nu or pa qui re st tho ul".split()
 _WORDS = ["".join(random.Random(number).choices(_SYLLABLES, k=1 + min(number // 20, 2))) for number in range(3000)]

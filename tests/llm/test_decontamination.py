@@ -52,8 +52,8 @@ def test_recall_is_reached_at_the_most_edits_allowed_and_nothing_beyond_is_repor
 def test_odd_documents_and_items_in_several_blocks(spark, docs, rows):
     passage, stray = prose("passage", 60), prose("stray", 30)
     shouted = passage.upper().replace(" ", "! ")
-    items = [(1, passage), (1, passage), (2, edited(shouted, 3, 0)), (None, stray), (3, None), (4, "?!"), (5, prose(99, 40))]
-    benchmark = frame(spark, items, "item_id")
+    items = [(1, passage), (1, passage), (2, edited(shouted, 3, 0)), (None, stray), (5, prose(99, 40))]
+    benchmark = frame(spark, [*items, (3, None), (4, "?!")], "item_id")
 
     def matches(text):
         return [(1, 0), (2, 3)] if passage in text else [(None, 0)] if text == stray else []

@@ -28,7 +28,9 @@ def brute_force(rows, width, similarity):
     """The expected rows, and the smallest id of each component."""
     texts, threshold = [words_of(text) for _, text in rows], Fraction(str(similarity))
     sets = [{tuple(text[at : at + width]) for at in range(max(len(text) - width + 1, bool(text)))} for text in texts]
-    links = [{j for j, other in enumerate(sets) if i != j and similar(own, other, threshold)} for i, own in enumerate(sets)]
+    links = [
+        {j for j, other in enumerate(sets) if i != j and similar(own, other, threshold)} for i, own in enumerate(sets)
+    ]
     components = [frozenset([i]) for i in range(len(rows))]
     for i, linked in enumerate(links):
         joined = components[i].union(*(components[j] for j in linked))
@@ -58,7 +60,8 @@ def test_components_of_a_long_chain_and_a_hub(spark):
 
     found = connected_components(stage(local_table(spark, edges, "node long, parent long")))
 
-    assert sorted(map(tuple, found.collect())) == [(node, node // 100 and 100) for node in [*range(1, 24), *range(101, 140), 500]]
+    expected = [(node, 0) for node in range(1, 24)] + [(node, 100) for node in [*range(101, 140), 500]]
+    assert sorted(map(tuple, found.collect())) == expected
 
 
 @pytest.mark.parametrize(

@@ -1,12 +1,14 @@
 """The corpus pipeline from end to end."""
 
+from collections import Counter
+
 import numpy as np
 
 import corpus_pipeline
 from ledgermark.llm.tables import SCHEMAS
 from ledgermark.sources.scratch import stage
 from ledgermark.sources.tables import local_table, table_path
-from tests.llm.corpus import edited, frame, prose
+from tests.llm.corpus import bag, edited, frame, prose
 
 ITEM = prose("item", 30)
 
@@ -34,7 +36,7 @@ def test_each_stage_removes_its_own_cases_and_keeps_every_column(spark, tmp_path
     for done, (_, apply_stage) in enumerate(corpus_pipeline.STAGES[:-1], 1):
         docs = stage(apply_stage(spark, docs, folder))
         assert docs.dtypes == start.dtypes
-        assert sorted((row[:2] for row in docs.collect()), key=str) == sorted(sum(cases[done:], [*clean.items()]), key=str)
+        assert bag(docs, "doc_id", "text") == Counter(sum(cases[done:], [*clean.items()]))
 
     tokens = corpus_pipeline.tokenise(spark, docs, folder).collect()
     ids = {row.doc_id: np.frombuffer(row.packed_ids, "<u4").tolist() for row in tokens}

@@ -78,7 +78,7 @@ def test_personal_data(spark, tiny_dir, texts):
 
 def test_token_digests(spark, tiny_dir, texts, tiktoken_ids):
     ids = {doc_id: np.array(tiktoken_ids(text), "<u4") for doc_id, text in texts.items()}
-    expected = [(doc_id, len(ids[doc_id]), sha256(ids[doc_id]), sha256(text.encode())) for doc_id, text in texts.items()]
+    expected = [(doc_id, len(own), sha256(own), sha256(texts[doc_id].encode())) for doc_id, own in ids.items()]
 
     assert bag(queries.token_digests(spark, tiny_dir), "*") == Counter(expected)
 
@@ -102,4 +102,5 @@ def test_quality_scores_match_held_out_labels(spark, sample_dir):
     found = queries.quality_scores(spark, sample_dir).collect()
 
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in found)
-    assert np.mean([row.predicted == labels[row.doc_id] for row in found if row.held_out and row.doc_id in labels]) > 0.97
+    tested = [row for row in found if row.held_out and row.doc_id in labels]
+    assert np.mean([row.predicted == labels[row.doc_id] for row in tested]) > 0.97

@@ -37,7 +37,8 @@ def expected_records(revisit_from_bytes):
 
 
 def described(index, folder):
-    return bag(warc.read_records(index, folder), "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    records = warc.read_records(index, folder)
+    return bag(records, "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 @pytest.fixture(scope="module")
