@@ -80,4 +80,4 @@ def product_affinity(orders: DataFrame, items: DataFrame, parts: DataFrame) -> D
 
 def _dated_orders(orders: DataFrame) -> DataFrame:
     known = orders.where(F.col("o_custkey").isNotNull() & F.col("o_orderdate").isNotNull())
-    return known.select(*named(customer_id=F.col("o_custkey"), day=F.to_date("o_orderdate"), price=F.col("o_totalprice")))
+    return known.select("o_custkey", F.to_date("o_orderdate"), "o_totalprice").toDF("customer_id", "day", "price")

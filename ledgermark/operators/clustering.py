@@ -121,7 +121,9 @@ def _first_clusters(cells: DataFrame, entity: str, category: str, k: int, tolera
     counts = F.sort_array(F.collect_list(F.struct("dimension", "rows")))
     shares = F.transform("counts.rows", lambda rows: rows / F.col("size"))
     # SQL has no function that makes a sparse vector, but reads one from the JSON of its stored form.
-    stored = F.struct(*named(type=F.lit(0), size=F.lit(dimensions.count), indices=F.col("counts.dimension"), values=shares))
+    stored = F.struct(
+        *named(type=F.lit(0), size=F.lit(dimensions.count), indices=F.col("counts.dimension"), values=shares)
+    )
     mixes = checkpoint(
         attach(cells, dimensions, [category], "frequency")
         .groupBy(entity)

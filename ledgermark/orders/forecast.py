@@ -88,7 +88,8 @@ def _steady_sales(past: DataFrame) -> DataFrame:
     start = spans.agg(F.percentile(oldest, 0.5, F.col("orders"))).scalar()
     weight = F.when((oldest > start - 3) & (F.col("newest") <= 3), 1.0).otherwise(_UNSTEADY_WEIGHT)
     amounts = named(sales=F.expr("sum(weight * greatest(revenue, 0))"), orders=F.expr("sum(weight * orders)"))
-    return spans.withColumn("weight", weight).groupBy("product_line", age).agg(F.count("*").alias("warehouses"), *amounts)
+    by_line = spans.withColumn("weight", weight).groupBy("product_line", age)
+    return by_line.agg(F.count("*").alias("warehouses"), *amounts)
 
 
 def _company_trend(line_sales: DataFrame) -> _CompanyTrend:

@@ -28,7 +28,7 @@ def analyse_students(spark: SparkSession, delivery: str, output: str | None = No
 
 
 def saved_records(store: Store, reports: Iterable[str]) -> DataFrame:
-    """The records of saved reports as read from their files: ``report``, ``row_no`` (null for the header), ``csv_line``."""
+    """Saved reports as read from their files: ``report``, ``row_no`` (null for the header), ``csv_line``."""
     folders = {name: store.folder(name) for name in reports}
     return read_records(store.spark, folders, one_header=True).withColumnRenamed("export", "report")
 
@@ -36,7 +36,8 @@ def saved_records(store: Store, reports: Iterable[str]) -> DataFrame:
 def save_order_reports(store: Store, orders: DataFrame, names: Iterable[str] = ORDER_REPORTS) -> None:
     """Save the ten standard reports under these names, as part of the store's current update."""
     sums = store.working_copy(presummed(orders))
-    answers = (report(orders if report in order_reports.PER_ORDER_REPORTS else sums) for report in ORDER_REPORTS.values())
+    per_order = order_reports.PER_ORDER_REPORTS
+    answers = (report(orders if report in per_order else sums) for report in ORDER_REPORTS.values())
     _save_reports(store, dict(zip(names, answers, strict=True)))
 
 

@@ -104,7 +104,8 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, count: int, most_rows: int, only: dict[int, int] | None = None) -> None:
         dealt = rows.withColumn("bucket", self._bucket(count)).hint("rebalance", "bucket")
-        self._store.replace_buckets(self._name, dealt.sortWithinPartitions("bucket", *self._keys), count, most_rows, only)
+        in_order = dealt.sortWithinPartitions("bucket", *self._keys)
+        self._store.replace_buckets(self._name, in_order, count, most_rows, only)
 
     def _bucket(self, count: int) -> Column:
         return F.pmod(self._hash, F.lit(count))

@@ -126,7 +126,7 @@ class Store:
         return stage(rows, self.new_folder(name, Output("parquet", rows.schema)))
 
     def replace_all(self, rows: DataFrame, by: str, columns: Mapping[str, Sequence[str]]) -> None:
-        """Replace several tables in one pass. Column ``by`` names each row's table, which is read with its ``columns``."""
+        """Replace several tables in one pass. Column ``by`` names each row's table; ``columns`` has theirs."""
         draft = self._draft()
         rows.write.partitionBy(by).parquet(self._root / draft)
         for name, own in columns.items():

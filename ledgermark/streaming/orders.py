@@ -69,7 +69,8 @@ class TopLines(StreamJob):
             self._summary.start_from(self._ledger)
         touched = self._summary.apply(batch).select("warehouse")
         revenue = self._summary.read(touched if self._ranking.exists else None).drop("order_count")
-        ranking = self.store.working_copy(top_n_per_group(revenue, ["warehouse"], "net_revenue", self._n, "rank_product"))
+        ranking = top_n_per_group(revenue, ["warehouse"], "net_revenue", self._n, "rank_product")
+        ranking = self.store.working_copy(ranking)
         self._ranking.replace_keys(touched.union(ranking.select("warehouse")), ranking)
 
     def result(self) -> DataFrame:

@@ -51,7 +51,8 @@ def at_risk_students(students: DataFrame, low_score: float = 55) -> DataFrame:
     scored_low = F.col("exam_score") < low_score
     model, margin = fit_score_model(training), (F.col("predicted") - low_score) / _RISK_UNIT
     risk = fit_probability(model.with_prediction(training, "predicted"), margin, scored_low)
-    return model.with_prediction(held_out, "predicted").select(*NUMERIC_FACTORS, *named(scored_low=scored_low, risk=risk))
+    predicted = model.with_prediction(held_out, "predicted")
+    return predicted.select(*NUMERIC_FACTORS, *named(scored_low=scored_low, risk=risk))
 
 
 def learned_factor_importance(students: DataFrame) -> DataFrame:

@@ -51,7 +51,9 @@ def build(seed=7):
         "exam_records": _students(dice, 500),
         "exam_csv_lines": _lines(dice, STUDENT_FIELDS, 500),
         "orders": [_customer_order(dice, key) for key in range(200)],
-        "lineitem": [{"l_orderkey": dice.randrange(220), "l_partkey": dice.choice([*range(14), None])} for _ in range(300)],
+        "lineitem": [
+            {"l_orderkey": dice.randrange(220), "l_partkey": dice.choice([*range(14), None])} for _ in range(300)
+        ],
         "part": [{"p_partkey": key, "p_name": name} for key, name in enumerate(WAREHOUSES[4:])],
     }
 

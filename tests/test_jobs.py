@@ -126,7 +126,8 @@ def test_report_in_several_files_has_one_header_and_is_returned_as_saved(spark,
         returned = tuples(queries.run_order_analysis(spark, tiny_dir, str(tmp_path)))
 
     assert len(file_texts(tmp_path / "monthly_revenue_trend")) > 1
-    saved = [(name, line) for name in analysis.ORDER_REPORTS for line in "".join(file_texts(tmp_path / name)).splitlines()]
+    texts = {name: "".join(file_texts(tmp_path / name)) for name in analysis.ORDER_REPORTS}
+    saved = [(name, line) for name, text in texts.items() for line in text.splitlines()]
     assert sorted(returned) == sorted(saved) == sorted(set(saved))
 
 
@@ -151,20 +152,21 @@ def test_one_message_costs_a_small_part_of_the_stored_orders(spark, sample_dir,
 
 def test_scheduled_runs_report_on_the_messages_before_their_cut_off(spark, odd_dir, tmp_path):
     july, output = datetime(2021, 7, 1, tzinfo=UTC), tmp_path / "output"
-    early = [message for message in read_rows(odd_dir, "order_feed") if message["sent_at"] and message["sent_at"] < july]
+    early = [row for row in read_rows(odd_dir, "order_feed") if row["sent_at"] and row["sent_at"] < july]
     write_table(tmp_path, "order_feed", early)
     write_table(tmp_path, "order_ledger", read_rows(odd_dir, "order_ledger"))
     names = dict(zip(analysis.ORDER_REPORTS, (path.removesuffix(".csv") for path in schedule.REPORT_PATHS)))
 
     returned = tuples(queries.scheduled_order_reports(spark, odd_dir, str(output)))
 
-    reports = equivalent_sql("run_order_analysis").replace(equivalent_sql("load_orders"), equivalent_sql("merge_order_feed"))
+    reports = equivalent_sql("run_order_analysis").replace(*map(equivalent_sql, ["load_orders", "merge_order_feed"]))
     for run_no, folder in ((1, tmp_path), (3, odd_dir)):
         expected = [(names[row["report"]], row["csv_line"]) for row in run_sql(folder, reports).to_pylist()]
         assert sorted(row[1:] for row in returned if row[0] == run_no) == sorted(expected)
 
     saved = file_texts(output / schedule.REPORT_PATHS[-1])
-    schedule.refresh_reports(*(read_table(spark, odd_dir, name) for name in ("order_ledger", "order_feed")), july, output)
+    ledger, feed = (read_table(spark, odd_dir, name) for name in ("order_ledger", "order_feed"))
+    schedule.refresh_reports(ledger, feed, july, output)
     assert file_texts(output / schedule.REPORT_PATHS[-1]) == saved
 
 
@@ -174,7 +176,7 @@ def test_published_table_has_each_order_once_from_its_best_source(spark, tmp_pat
         return sorted(zip(table["order_number"].to_pylist(), table["source"].to_pylist()))
 
     history, ledger = (frame(spark, "order_ledger", [{"order_number": key} for key in keys]) for keys in ("ABC", "CD"))
-    lines = [{"line_id": no, "line_no": no + 2, "file_name": "f", "raw_line": key + "," * 9} for no, key in enumerate("BBC")]
+    lines = [{"line_id": no, "line_no": no + 2, "raw_line": key + "," * 9} for no, key in enumerate("BBC")]
 
     store = consolidate_orders(history, frame(spark, "order_csv_lines", lines), ledger, str(tmp_path))
     assert sources() == [("A", "history"), ("B", "files"), ("C", "ledger"), ("D", "ledger")]

@@ -109,7 +109,8 @@ def test_forecast_follows_season_growth_and_closure(spark):
 
 def test_oldest_months_move_the_seasons(spark):
     days = [date(2015 + index // 12, index % 12 + 1, 5) for index in range(69)]
-    orders = [{"order_date": day, "total": "900" if day == date(2015, 11, 5) else "100", "payment_fee": "0"} for day in days]
+    orders = [{"order_date": day, "total": "100", "payment_fee": "0"} for day in days]
+    orders[days.index(date(2015, 11, 5))]["total"] = "900"
 
     rows = forecast.revenue_forecast(frame(spark, "order_history", orders)).orderBy("month_start").collect()
 

@@ -135,8 +135,8 @@ def test_keyed_table_is_a_dictionary_of_groups_for_any_parquet_reader(spark, tmp
         store = Store(spark, str(tmp_path))
         table = KeyedTable(store, "groups", ["key"], null_keys=True)
         with store.update():
-            changes = local_table(spark, list(zip(replaced)), "key int"), local_table(spark, rows, "key int, value bigint")
-            table.replace_keys(*changes)
+            new_rows = local_table(spark, rows, "key int, value bigint")
+            table.replace_keys(local_table(spark, list(zip(replaced)), "key int"), new_rows)
         expected |= {key: [row for row in rows if row[0] == key] for key in replaced}
 
         on_disk = [(row["key"], row["value"]) for row in pq.read_table(tmp_path / "groups").to_pylist()]

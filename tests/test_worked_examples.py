@@ -90,7 +90,12 @@ def test_fees_as_rates_are_rounded_once(given, expect):
         (JULY, "Cash", "5", None),
         (None, None, None, "0.02"),
     )
-    expect("fees_by_payment", ("Card", 2, 0.06, 0.75, 0.62, 1), ("Cash", 1, *[None] * 4), (None, 1, 0.02, 0.25, None, None))
+    expect(
+        "fees_by_payment",
+        ("Card", 2, 0.06, 0.75, 0.62, 1),
+        ("Cash", 1, *[None] * 4),
+        (None, 1, 0.02, 0.25, None, None),
+    )
     expect(
         "revenue_after_fee_rates",
         ("N", "a", "Wholesale", JUNE, 20.5, 20.44, 19.89, 0.55),
@@ -114,7 +119,12 @@ def test_monthly_ranks_and_moves_across_gaps(given, expect):
 def test_demand_index_counts_positive_quantities(given, expect):
     orders = ("N", "a", 3), ("N", "b", 1), (None, "a", 1), ("N", "b", -5), ("S", "a", None)
     given("order_ledger", "warehouse product_line quantity", *orders)
-    expect("line_demand_index", ("N", "a", 3, 0.75, 0.75, 0.9375), ("N", "b", 1, 0.25, 1, 1.25), (None, "a", 1, 1, 0.25, 1.25))
+    expect(
+        "line_demand_index",
+        ("N", "a", 3, 0.75, 0.75, 0.9375),
+        ("N", "b", 1, 0.25, 1, 1.25),
+        (None, "a", 1, 1, 0.25, 1.25),
+    )
 
 
 def test_history_compares_only_exact_months_and_years(given, expect):
@@ -228,7 +238,12 @@ def test_elasticity_of_inverse_constant_and_single_price_demand(given, expect):
 
 
 def test_revenue_cube_tells_subtotals_from_null_values(given, expect):
-    given("order_ledger", "warehouse order_date quantity total payment_fee", ("N", JUNE, 2, "5", "1"), (None, None, None, "3", None))
+    given(
+        "order_ledger",
+        "warehouse order_date quantity total payment_fee",
+        ("N", JUNE, 2, "5", "1"),
+        (None, None, None, "3", None),
+    )
     expect(
         "revenue_cube",
         (0, "N", "a", "Wholesale", JUNE, 1, 2, 4),
@@ -246,7 +261,16 @@ def test_label_variants_point_to_the_most_common_spelling(given, expect):
 
 
 def test_concentration_classes_start_at_80_and_95_percent(given, expect):
-    given("order_ledger", "warehouse total", ("x", "80"), ("y", "10"), (None, "5"), ("z", "5"), ("w", "-4"), ("v", None))
+    given(
+        "order_ledger",
+        "warehouse total",
+        ("x", "80"),
+        ("y", "10"),
+        (None, "5"),
+        ("z", "5"),
+        ("w", "-4"),
+        ("v", None),
+    )
     expect(
         "warehouse_revenue_concentration",
         *[("x", 80, 1, 0.8, "A"), ("y", 10, 2, 0.9, "B"), ("z", 5, 3, 0.95, "B"), (None, 5, 4, 1, "C")],
@@ -291,7 +315,9 @@ def test_combinations_count_tied_top_students(given, expect):
     given("exam_records", "exam_score attendance sleep_hours", *students)
     expect(
         "high_score_combinations",
-        *[("attendance=80", 1, 3, 2, 4 / 3), ("sleep_hours=7", 1, 2, 1, 1), ("attendance=80 & sleep_hours=7", 2, 1, 1, 2)],
+        ("attendance=80", 1, 3, 2, 4 / 3),
+        ("sleep_hours=7", 1, 2, 1, 1),
+        ("attendance=80 & sleep_hours=7", 2, 1, 1, 2),
     )
 
 
@@ -338,7 +364,9 @@ def test_customers_value_retention_and_baskets(given, expect):
     given("lineitem", "l_orderkey l_partkey", (0, 0), (1, 0), (1, 1), (2, 0), (3, 0), (3, 2), (4, 1))
     expect(
         "customer_value_scores",
-        *[(1, 2, "2020-03-01", 0, 10, 2, 4, 2), (2, 1, "2020-01-31", 30, 10, 1, 1, 2), (3, 1, "2020-03-01", 0, -1, 2, 1, 1)],
+        (1, 2, "2020-03-01", 0, 10, 2, 4, 2),
+        (2, 1, "2020-01-31", 30, 10, 1, 1, 2),
+        (3, 1, "2020-03-01", 0, -1, 2, 1, 1),
     )
     expect(
         "customer_cohort_retention",
