@@ -16,9 +16,9 @@ from ledgermark.sources.scratch import checkpoint
 SMALL_TABLE_SETTING = "spark.ledgermark.smallTableBytes"
 DEFAULT_SMALL_TABLE_BYTES = 64 << 20
 
-# What a broadcast hash table takes at most for a row's slot, links and headers, and for a value. Any column may be
+# What a broadcast hash table takes at most for a row's slots, links and headers, and for a value. Any column may be
 # part of the join key, which is stored a second time.
-_BYTES_PER_ROW, _BYTES_PER_VALUE = 80, 40
+_BYTES_PER_ROW, _BYTES_PER_VALUE = 112, 40
 
 
 def small_table_bytes(spark: SparkSession) -> int:

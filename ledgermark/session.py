@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # One application per JVM needs no separate class loaders, which slow down code generation.
     "spark.sql.artifact.isolation.enabled": "false",
+    # A stream's batch needs more generated classes than the 100 that Spark keeps, and would compile them each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Spark then drops a checkpoint's files once no DataFrame needs them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

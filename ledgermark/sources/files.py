@@ -19,6 +19,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def uri(self) -> str:
+        """The path with the scheme and host that Spark assumes for it, for readers other than Spark's."""
+        return self._system.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def file_sizes(self, pattern: str) -> dict[str, int]:
         """The names that match a glob pattern, in order, each with its bytes if it is a file."""
         matches = self._system.globStatus(self._locate(pattern)) or []

@@ -84,7 +84,7 @@ def test_broadcast_is_no_larger_than_the_limit_that_admitted_it(spark, key):
 
 
 def test_long_text_makes_few_rows_large(spark):
-    with settings(spark, {SMALL_TABLE_SETTING: "1000"}):
+    with settings(spark, {SMALL_TABLE_SETTING: "2000"}):
         assert measure(spark.range(10)).is_small
         assert not measure(spark.range(10).selectExpr("repeat('x', 200) AS text")).is_small
 
