@@ -27,6 +27,7 @@ from ledgermark.llm.texts import text_slices
 from ledgermark.llm.warc_records import Record, format_record, parse_record, payload_digest
 from ledgermark.operators.joins import attach
 from ledgermark.operators.sizing import measure
+from ledgermark.sources.files import Folder
 
 FILE_BYTES = 256 << 20
 # One read spans about this much at most, and skips no larger gap between two selected records.
@@ -77,7 +78,7 @@ def write_archive(
         "page_id", "url", "payload", F.nullif("original_id", "page_id").alias("refers_to"), "original_url"
     )
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    write = partial(_write_files, folder=folder, date=date, file_bytes=file_bytes)
+    write = partial(_write_files, uri=Folder(pages.sparkSession, folder).uri, date=date, file_bytes=file_bytes)
     marked.mapInArrow(write, from_arrow_schema(_INDEX)).write.parquet(f"{folder}/index")
     return read_index(pages.sparkSession, folder)
 
@@ -100,7 +101,7 @@ def read_records(selection: DataFrame, folder: str) -> DataFrame:
         selection.select("file", "offset", "length", "url")
         .repartition(tasks, "file", F.floor(F.col("offset") / READ_BYTES))
         .sortWithinPartitions("file", "offset")
-        .mapInArrow(partial(_read_files, folder=folder), from_arrow_schema(_RECORDS))
+        .mapInArrow(partial(_read_files, uri=Folder(selection.sparkSession, folder).uri), from_arrow_schema(_RECORDS))
     )
 
 
@@ -129,14 +130,12 @@ def coalesce_ranges(entries: Iterable[dict]) -> Iterator[list[dict]]:
         yield group
 
 
-def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder))
+def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
-def _write_files(
-    batches: Iterable[pa.RecordBatch], folder: str, date: str, file_bytes: int
-) -> Iterator[pa.RecordBatch]:
-    system, root = _open_folder(folder)
+def _write_files(batches: Iterable[pa.RecordBatch], uri: str, date: str, file_bytes: int) -> Iterator[pa.RecordBatch]:
+    system, root = _open_folder(uri)
     pages = (page for batch in batches for rows in text_slices(batch["payload"]) for page in batch[rows].to_pylist())
     for first in pages:
         system.create_dir(root)
@@ -162,8 +161,8 @@ def _record_of(page: dict) -> Record:
     return Record(page["page_id"], record_type, refers_to, len(payload), payload_digest(payload), stored)
 
 
-def _read_files(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    system, root = _open_folder(folder)
+def _read_files(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    system, root = _open_folder(uri)
     entries = (entry for batch in batches for entry in batch.to_pylist())
     for name, in_file in groupby(entries, itemgetter("file")):
         with system.open_input_file(f"{root}/{name}") as file:

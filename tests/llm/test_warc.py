@@ -59,7 +59,7 @@ def test_records_read_back_as_written(archive):
 
 
 def test_small_payloads_need_not_be_revisits(pages, tmp_path, nothing_is_small):
-    folder = f"file:{tmp_path}/archive"
+    folder = f"file:{tmp_path}/an archive"
 
     assert described(warc.write_archive(pages, folder, revisit_from_bytes=6), folder) == Counter(expected_records(6))
 
