@@ -4,17 +4,15 @@ Sampled splitters cut the normalised texts into ranges, Spark's external sort ma
 and a window compares those byte for byte. Hashes only route rows; they never decide that texts are equal.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermark.llm.tables import shuffle_partitions
-from ledgermark.llm.texts import id_and_text
+from ledgermark.llm.texts import WHITE_SPACE, id_and_text
 from ledgermark.llm.verdicts import keep_rows, row_key
 from ledgermark.operators.sizing import measure
 from ledgermark.sources.scratch import stage
 
-# Every run of white space but the lone space, which needs no replacing and is nearly all of them.
-_IRREGULAR_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 # Frequent texts are recognised in this share of the rows. It affects the balance of tasks, not the result.
 _SAMPLED_SHARE = 0.02
 _FEWEST_SIGHTINGS = 3
@@ -31,8 +29,7 @@ def find_exact_copies(docs: DataFrame) -> DataFrame:
 
     A text with too many copies for one task is sorted as several runs, whose first rows are compared again.
     """
-    content = F.regexp_replace("text", _IRREGULAR_SPACE, " ").cast("binary")
-    rows = id_and_text(docs).select("doc_id", row_key().alias("row_key"), content.alias("content"))
+    rows = id_and_text(docs).select("doc_id", row_key().alias("row_key"), _normalised().alias("content"))
     runs = stage(_sort_into_runs(_split_frequent(rows.withColumn("route", F.xxhash64("content")))))
 
     same_text = Window.partitionBy("split_content")
@@ -58,6 +55,19 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     return keep_rows(docs, find_exact_copies(docs))
 
 
+def _normalised() -> Column:
+    """The text's bytes with each run of white space as one space. Only texts with a longer run need a pattern."""
+    spaced = F.col("text")
+    for other in WHITE_SPACE.decode().replace(" ", ""):
+        spaced = F.replace(spaced, F.lit(other), F.lit(" "))
+
+    def squeezed(text: Column) -> Column:
+        return F.when(text.contains("  "), F.regexp_replace(text, "  +", " ")).otherwise(text)
+
+    # As the element of an array, the text is computed once for all three uses.
+    return F.transform(F.array(spaced), squeezed)[0].cast("binary")
+
+
 def _split_frequent(rows: DataFrame) -> DataFrame:
     """Add ``run``: 0, or for a text that would fill much of a range, one of enough runs counted from 1."""
     sample = measure(rows.sample(_SAMPLED_SHARE, seed=0).groupBy("route").agg(F.count("*").alias("seen"))).rows
