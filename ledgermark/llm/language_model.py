@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermark.llm.arrays import list_column, offsets_of, packed_column, run_sums, unpack
-from ledgermark.llm.maxent import ROWS, WAYS, MaxEnt, feature_rows
+from ledgermark.llm.maxent import WAYS, MaxEnt
 from ledgermark.llm.texts import id_and_text, small_batches
 from ledgermark.llm.verdicts import row_key
 from ledgermark.llm.vocabulary import Lexicon, Vocabulary, count_words
@@ -43,22 +43,28 @@ class LanguageModel(NamedTuple):
     predictor: MaxEnt
 
 
-def train_language_model(docs: DataFrame, rounds: int = 4, lexicon_words: int = LEXICON_WORDS) -> LanguageModel:
+def train_language_model(
+    docs: DataFrame, rounds: int = 4, hash_bits: int = 14, lexicon_words: int = LEXICON_WORDS
+) -> LanguageModel:
     """Learn from every token of these documents; repeated rows count each time, and no rows give a blank model.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased and compared by 64-bit hashes, and then one
-    end token, which is all that a null or empty text has. ``lexicon_words`` bounds the counts that are broadcast;
-    the others are joined. The weights, unlike the counts, depend a little on how the input is partitioned.
+    end token, which is all that a null or empty text has. Each feature is hashed to ``hash_bits`` bits; the
+    weights take 21 MB at 14, and twice that for each further one. ``lexicon_words`` bounds the counts that are
+    broadcast; the others are joined. The weights, unlike the counts, depend a little on how the input is partitioned.
     """
+    if rounds < 1 or not 6 <= hash_bits <= 24:
+        raise ValueError("Training takes at least one round, and 6 to 24 hash bits")
     texts = id_and_text(docs)
     vocabulary = count_words(texts.select("text"), lexicon_words)
-    predictor = MaxEnt.from_frequencies(vocabulary.masses)
+    predictor = MaxEnt.from_frequencies(vocabulary.masses, hash_bits)
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    tasks = min(vocabulary.tokens // (max(rounds, 1) * _TOKENS_PER_TASK) + 1, _TASKS_PER_CORE * cores)
+    tasks = min(vocabulary.tokens // (rounds * _TOKENS_PER_TASK) + 1, _TASKS_PER_CORE * cores)
     for number in range(rounds):
         share = texts.where(F.pmod(row_key(), F.lit(rounds)) == number).select("text").coalesce(tasks)
         learned = share.mapInArrow(partial(_learn, lexicon=vocabulary.lexicon, start=predictor), _CHANGES)
-        change = _average(learned.repartition("block").mapInArrow(_mix, _CHANGES).toArrow().to_batches())
+        mixed = learned.repartition("block").mapInArrow(partial(_mix, rows=len(predictor.weights)), _CHANGES)
+        change = _average(mixed.toArrow().to_batches(), len(predictor.weights))
         weights, updates = predictor.weights + change["weights"], predictor.updates + change["updates"] / tasks
         predictor = MaxEnt(weights, updates, predictor.prior)
     return LanguageModel(vocabulary, predictor)
@@ -96,14 +102,14 @@ def _learn(batches: Iterable[pa.RecordBatch], lexicon: Lexicon, start: MaxEnt) -
     predictor = deepcopy(start)
     for batch in small_batches(batches):
         tokens = lexicon.tokens(batch["text"])
-        predictor.learn(feature_rows(tokens.words, tokens.symbols, tokens.offsets), tokens.symbols)
-    change = np.empty(ROWS, _CHANGE)
+        predictor.learn(predictor.feature_rows(tokens.words, tokens.symbols, tokens.offsets), tokens.symbols)
+    change = np.empty(len(start.weights), _CHANGE)
     change["updates"], change["weights"] = predictor.updates - start.updates, predictor.weights - start.weights
     yield _as_blocks(change)
 
 
-def _mix(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield _as_blocks(_average(batches))
+def _mix(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    yield _as_blocks(_average(batches, rows))
 
 
 def _as_blocks(change: np.ndarray) -> pa.RecordBatch:
@@ -113,9 +119,9 @@ def _as_blocks(change: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"block": touched, "changes": packed_column(blocks[touched].ravel(), offsets)})
 
 
-def _average(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+def _average(batches: Iterable[pa.RecordBatch], rows: int) -> np.ndarray:
     """The mean change of each row, weighted by the updates behind it, and the sum of those."""
-    change = np.zeros((_BLOCKS, ROWS // _BLOCKS), _CHANGE)
+    change = np.zeros((_BLOCKS, rows // _BLOCKS), _CHANGE)
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         parts = unpack(batch["changes"], _CHANGE)[0].reshape(-1, change.shape[1])
@@ -134,7 +140,7 @@ def _score(
     log_masses = np.log10(np.maximum(masses, 1))
     for batch in small_batches(batches):
         words, symbols, counts, offsets = lexicon.tokens(batch["text"])
-        log_context = predictor.log10_probabilities(feature_rows(words, symbols, offsets), symbols)
+        log_context = predictor.log10_probabilities(predictor.feature_rows(words, symbols, offsets), symbols)
         rare = counts == 0
         yield pa.record_batch(
             {

@@ -19,8 +19,6 @@ SYMBOLS = WAYS * WAYS
 _WORD_FEATURES = ((1,), (1, 2))
 _SYMBOL_FEATURES = (1, 2, 3)
 _FEATURES = len(_WORD_FEATURES) + len(_SYMBOL_FEATURES)
-_ROWS_PER_FEATURE = 1 << 14
-ROWS = 2 * _FEATURES * _ROWS_PER_FEATURE
 
 _STEP_TOKENS = 256
 _LEARNING_RATE = np.float32(0.5)
@@ -29,32 +27,9 @@ _CLASS_STRIDE = 9973
 _ROW = np.dtype((np.void, 4 * WAYS))
 
 
-def feature_rows(words: np.ndarray, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The rows of weights that predict each token, by feature, softmax and token. No context crosses texts."""
-    place = np.arange(len(words)) - np.repeat(offsets[:-1], np.diff(offsets))
-
-    def back(values: np.ndarray, distance: int) -> np.ndarray:
-        return np.roll(values, distance) * (place >= distance)
-
-    contexts = [back(symbols + 1, distance) for distance in _SYMBOL_FEATURES]
-    for distances in _WORD_FEATURES:
-        combined = np.zeros(len(words), np.uint64)
-        for distance in distances:
-            combined = combined * GOLDEN_GAMMA + back(words, distance)
-        contexts.append(mix(combined) >> 40)
-
-    rows = np.empty((_FEATURES, 2, len(words)), np.int32)
-    for feature, context in enumerate(contexts):
-        rows[feature] = context
-    rows[:, 1] += symbols // WAYS * _CLASS_STRIDE
-    rows &= _ROWS_PER_FEATURE - 1
-    rows += np.arange(0, ROWS, _ROWS_PER_FEATURE, dtype=np.int32).reshape(_FEATURES, 2, 1)
-    return rows
-
-
 @dataclass
 class MaxEnt:
-    """The weights, how often each of their rows was updated, and fixed logits from the symbols' frequencies.
+    """The weights, one plus the updates of each of their rows, and fixed logits from the symbols' frequencies.
 
     ``prior`` has a row for the members of each class and a last one for the classes.
     """
@@ -64,12 +39,45 @@ class MaxEnt:
     prior: np.ndarray
 
     @classmethod
-    def from_frequencies(cls, frequencies: np.ndarray) -> "MaxEnt":
+    def from_frequencies(cls, frequencies: np.ndarray, hash_bits: int) -> "MaxEnt":
         """The untrained model, which predicts each symbol by its share of these counts."""
         members = np.maximum(frequencies, 1e-9).reshape(WAYS, WAYS)
         masses = np.vstack([members, members.sum(axis=1)])
         prior = np.log(masses / masses.sum(axis=1, keepdims=True))
-        return cls(np.zeros((ROWS, WAYS), np.float32), np.ones(ROWS, np.float32), prior.astype(np.float32))
+        rows = 2 * _FEATURES << hash_bits
+        return cls(np.zeros((rows, WAYS), np.float32), np.ones(rows, np.float32), prior.astype(np.float32))
+
+    def __getstate__(self) -> tuple[np.ndarray, ...]:
+        """Tasks get the model in half precision, and without the rows that were never updated."""
+        return self.weights[self.updates > 1].astype(np.float16), self.updates, self.prior
+
+    def __setstate__(self, state: tuple[np.ndarray, ...]) -> None:
+        learned, self.updates, self.prior = state
+        self.weights = np.zeros((len(self.updates), WAYS), np.float32)
+        self.weights[self.updates > 1] = learned
+
+    def feature_rows(self, words: np.ndarray, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The rows of weights that predict each token, by feature, softmax and token. No context crosses texts."""
+        place = np.arange(len(words)) - np.repeat(offsets[:-1], np.diff(offsets))
+
+        def back(values: np.ndarray, distance: int) -> np.ndarray:
+            return np.roll(values, distance) * (place >= distance)
+
+        contexts = [back(symbols + 1, distance) for distance in _SYMBOL_FEATURES]
+        for distances in _WORD_FEATURES:
+            combined = np.zeros(len(words), np.uint64)
+            for distance in distances:
+                combined = combined * GOLDEN_GAMMA + back(words, distance)
+            contexts.append(mix(combined) >> 40)
+
+        rows = np.empty((_FEATURES, 2, len(words)), np.int32)
+        for feature, context in enumerate(contexts):
+            rows[feature] = context
+        rows[:, 1] += symbols // WAYS * _CLASS_STRIDE
+        share = len(self.weights) // (2 * _FEATURES)
+        rows &= share - 1
+        rows += np.arange(0, len(self.weights), share, dtype=np.int32).reshape(_FEATURES, 2, 1)
+        return rows
 
     def log10_probabilities(self, rows: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """Of each symbol, given its ``feature_rows``."""

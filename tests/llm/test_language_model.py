@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from ledgermark.llm.language_model import score_texts, train_language_model
-from ledgermark.llm.maxent import SYMBOLS, MaxEnt, feature_rows
+from ledgermark.llm.maxent import SYMBOLS, MaxEnt
 from tests.llm.corpus import frame, words_of
 
 
@@ -47,11 +47,11 @@ def test_word_order_is_learned(spark):
 def test_probabilities_after_a_context_add_up_to_one():
     random = np.random.default_rng(0)
     symbols = (random.zipf(1.3, 20_000) % SYMBOLS).astype(np.int32)
-    model = MaxEnt.from_frequencies(np.bincount(symbols, minlength=SYMBOLS) + 1)
-    model.learn(feature_rows(symbols.astype(np.uint64), symbols, np.array([0, len(symbols)])), symbols)
+    model = MaxEnt.from_frequencies(np.bincount(symbols, minlength=SYMBOLS) + 1, hash_bits=10)
+    model.learn(model.feature_rows(symbols.astype(np.uint64), symbols, np.array([0, len(symbols)])), symbols)
     endings = np.array([[3, 1, 2, last] for last in range(SYMBOLS)], np.int32).ravel()
 
-    rows = feature_rows(endings.astype(np.uint64), endings, np.arange(SYMBOLS + 1) * 4)
+    rows = model.feature_rows(endings.astype(np.uint64), endings, np.arange(SYMBOLS + 1) * 4)
 
     assert (10 ** model.log10_probabilities(rows, endings)[3::4]).sum() == pytest.approx(1, abs=1e-4)
 
