@@ -4,25 +4,23 @@
    few tokens, their *prefix*. Most documents have a prefix that no other set touches, and are done.
 2. The other sets become *nodes*. Sets that are equal, or similar and equal but for tokens of their own, have the
    same links and make one node.
-3. Nodes that share prefix tokens form *families*, cut into blocks of bounded size. A block is stored in a trie,
-   which is probed by the block itself and by those nodes that share a prefix token with its family.
-4. Each trie reports link counts and a spanning forest, never the pairs. The forests are merged into components.
+3. Nodes that share prefix tokens meet in tries (``tile_join``), whose spanning forests are merged into components.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermark.llm.arrays import list_column, offsets_of, packed_column, run_sums, unpack
-from ledgermark.llm.components import connected_components, smallest_reachable
-from ledgermark.llm.prefix_tree import PrefixTree, bit_rows, similar_enough
+from ledgermark.llm.arrays import list_column, offsets_of, packed_column, run_sums
+from ledgermark.llm.prefix_tree import similar_enough
 from ledgermark.llm.shingles import digest, shingle_sets
 from ledgermark.llm.text_shards import SHARD_BYTES, KeyCounter, TextShards
+from ledgermark.llm.tile_join import TileJoin, roots
 from ledgermark.llm.verdicts import keep_rows
 from ledgermark.sources.scratch import stage, workspace
 
@@ -34,16 +32,13 @@ _DESCRIBED = (
     "doc_id long, row_key long, n_shingles long, leads boolean, first_id long, copies long, "
     "node_key binary, node long, prefix array<long>, tokens binary"
 )
-_BLOCK = ["family", "block"]
-
-# Stores an intermediate table. Both sides of a join with hot keys are stored, so that adaptive execution may split it.
-Save = Callable[[DataFrame], DataFrame]
 
 
 def find_near_copies(
     docs: DataFrame,
     width: int = 5,
     similarity: float = 0.8,
+    count_links: bool = True,
     shard_bytes: int = SHARD_BYTES,
     block_nodes: int = BLOCK_NODES,
 ) -> DataFrame:
@@ -56,6 +51,9 @@ def find_near_copies(
     all are null), ``n_links`` (other rows linked directly), ``kept`` (true for one row of a component, one with that
     id) and ``row_key``. Repeated rows are linked like any copies. Other columns are ignored, and no rows give no
     rows. ``shard_bytes`` and ``block_nodes`` bound the memory of a task and do not change the result.
+
+    Counting links takes time with the square of the different sets in a group. Without ``count_links`` there is no
+    ``n_links``, and a closely knit group takes time in proportion to its size.
     """
     if width < 1 or not 0 < similarity <= 1:
         raise ValueError("Shingles need at least one word, and the similarity must be above 0 and at most 1")
@@ -68,13 +66,7 @@ def find_near_copies(
         rows = rows.withColumn("rank", F.struct(F.isnull("doc_id").alias("unnumbered"), "doc_id", "row_key"))
         sets = rows.where(F.col("node").isNotNull())
         nodes = save(_merge_twins(sets))
-        forests = save(
-            _plan_tiles(nodes.join(sets.select("node", "prefix"), "node"), block_nodes, save)
-            .join(sets.select("node", "n_shingles", "tokens"), "node")
-            .repartition(shards.tasks, *_BLOCK, "lane")
-            .groupBy(*_BLOCK, "lane")
-            .applyInArrow(lambda tile: _join_tile(tile, threshold), "node long, parent long, links long")
-        )
+        forests = TileJoin(sets, threshold, block_nodes, shards.tasks, save).forests(nodes, count_links)
         verdicts = rows.join(_summarise(nodes, forests, save), "node_key", "left").selectExpr(
             "doc_id",
             "n_shingles",
@@ -83,12 +75,12 @@ def find_near_copies(
             "leads AND (leader IS NULL OR leader = rank) AS kept",
             "row_key",
         )
-        return stage(verdicts)
+        return stage(verdicts if count_links else verdicts.drop("n_links"))
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
     """The rows that ``find_near_copies`` keeps, one of each component, with all their columns unchanged."""
-    return keep_rows(docs, find_near_copies(docs, width, similarity))
+    return keep_rows(docs, find_near_copies(docs, width, similarity, count_links=False))
 
 
 def _describe_sets(
@@ -143,63 +135,11 @@ def _merge_twins(sets: DataFrame) -> DataFrame:
     )
 
 
-def _plan_tiles(nodes: DataFrame, block_nodes: int, save: Save) -> DataFrame:
-    """Which nodes meet. A tile is a block's residents and one lane of its visitors; no two nodes meet twice."""
-    postings = nodes.select("node", "members", "weight", F.explode("prefix").alias("token"))
-    first_holders = postings.groupBy("token").agg(F.min("node").alias("first"), F.count("*").alias("holders"))
-    postings = save(postings.join(save(first_holders.where("holders > 1")), "token"))
-    families = postings.groupBy("node", "members", "weight").agg(F.min("first").alias("family"))
-    homes = _split(families, ["family"], "block", block_nodes, save)
-
-    # A node visits the earlier blocks of its own family, and all blocks of earlier families that it touches.
-    placed = postings.join(homes.select("node", "family", "blocks"), "node")
-    hosts = save(placed.select("token", F.col("family").alias("host"), F.col("blocks").alias("visited")).distinct())
-    visitor = ["node", "members", "weight"]
-    abroad = placed.join(hosts, "token").where("host < family").select(*visitor, "host", "visited").distinct()
-    at_home = homes.where("block > 0").select(*visitor, "family", "block")
-    visits = abroad.union(at_home).select(*visitor, F.col("host").alias("family"), _below("visited").alias("block"))
-    visitors = _split(visits, _BLOCK, "lane", block_nodes, save)
-
-    lanes = visitors.select(*_BLOCK, "lanes").distinct()
-    residents = homes.join(lanes, _BLOCK, "left").fillna({"lanes": 1}).withColumn("lane", _below("lanes"))
-    seat = [*_BLOCK, "lane", "node", "members"]
-    return residents.select(*seat, F.lit(True).alias("resident")).union(visitors.select(*seat, F.lit(False)))
-
-
-def _split(nodes: DataFrame, by: Sequence[str], part: str, limit: int, save: Save) -> DataFrame:
-    """Deal each group's nodes into parts of about ``limit`` in weight. Adds the part, and their number in plural."""
-    nodes = save(nodes)
-    sizes = save(nodes.groupBy(*by).agg(F.ceil(F.sum("weight") / limit).alias(f"{part}s")))
-    return save(nodes.join(sizes, list(by)).withColumn(part, F.pmod(F.xxhash64("node", *by), F.col(f"{part}s"))))
-
-
-def _below(count: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-
-def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """For each node with links in the tile: the smallest node connected to it, and the documents it is linked to."""
-    tile = tile.sort_by("node")
-    nodes, members, sizes, resident = (tile[name].to_numpy() for name in ("node", "members", "n_shingles", "resident"))
-    rows = bit_rows(*unpack(tile["tokens"], np.int64))
-    stored = np.flatnonzero(resident)
-    probes = np.flatnonzero(~resident | (tile["lane"][0].as_py() == 0))
-    probe, match = PrefixTree(rows[stored], sizes[stored]).search(rows[probes], sizes[probes], threshold)
-    left, right = probes[probe], stored[match]
-    once = ~resident[left] | (left > right)
-    left, right = left[once], right[once]
-
-    links = np.bincount(np.r_[left, right], members[np.r_[right, left]], len(nodes)).astype(np.int64)
-    parents = nodes[smallest_reachable(len(nodes), left, right)]
-    return pa.table({"node": nodes[links > 0], "parent": parents[links > 0], "links": links[links > 0]})
-
-
-def _summarise(nodes: DataFrame, forests: DataFrame, save: Save) -> DataFrame:
+def _summarise(nodes: DataFrame, forests: DataFrame, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Per ``node_key``: the first row of its component as ``leader``, and each member's ``n_links``."""
-    parents = connected_components(forests.where("parent < node").select("node", "parent"))
     links = forests.groupBy("node").agg(F.sum("links").alias("links"))
     rooted = save(
-        nodes.join(parents, "node", "left")
+        nodes.join(roots(forests), "node", "left")
         .join(links, "node", "left")
         .selectExpr("node_key", "rank", "coalesce(parent, node) AS root", "members - 1 + coalesce(links, 0) AS n_links")
     )

@@ -15,7 +15,7 @@ from ledgermark.llm.jaccard_join import find_near_copies
 from ledgermark.llm.prefix_tree import PrefixTree, bit_rows
 from ledgermark.sources.scratch import stage
 from ledgermark.sources.tables import local_table
-from tests.llm.corpus import bag, frame, smallest, words_of
+from tests.llm.corpus import bag, edited, frame, prose, smallest, words_of
 
 COLUMNS = "doc_id", "n_shingles", "component_id", "n_links"
 
@@ -87,5 +87,15 @@ def test_dense_overlaps_ties_at_the_threshold_and_a_template_with_a_third_of_the
     assert bag(found, *COLUMNS) == brute_force(rows, 1, 0.75)[0]
 
 
+def test_components_are_complete_although_connected_sets_are_not_compared(spark, rows):
+    crowd = [(1000 + number, edited(prose(number % 2, 120), 1 + number % 4, number)) for number in range(300)]
+    expected, _ = brute_force(rows + crowd, 5, 0.8)
+
+    found = find_near_copies(frame(spark, rows + crowd), count_links=False, block_nodes=12)
+
+    assert bag(found, *COLUMNS[:3]) == Counter(row[:3] for row in expected.elements())
+    assert "n_links" not in found.columns
+
+
 def test_no_rows(no_docs):
     assert find_near_copies(no_docs).collect() == []
