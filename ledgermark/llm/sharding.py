@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from ledgermark.functions.columns import named
 from ledgermark.llm.arrays import mix
 from ledgermark.llm.tables import shuffle_partitions
-from ledgermark.operators.cumulative import totals_before, value_counts
+from ledgermark.operators.cumulative import totals_before
+from ledgermark.operators.sizing import measure
 from ledgermark.sources.tables import local_table
 
 _ROUNDS = 6
@@ -105,9 +106,12 @@ def _number_as_stored(rows: DataFrame) -> tuple[DataFrame, int]:
     """Each ``row`` with its ``row_number`` in the files taken by name, and their count."""
     source = rows.metadataColumn("_metadata")
     placed = rows.select(*named(row=F.struct("*"), file=source["file_path"], place=source["row_index"]))
-    files = totals_before(value_counts(placed, ["file"]), [], ["file"], offset=F.col("frequency"))
-    numbered = placed.join(files.join_side, "file").selectExpr("row", "offset + place AS row_number")
-    return numbered, files.rows.agg(F.sum("frequency")).first()[0] or 0
+    files = measure(placed.groupBy("file").agg(*named(rows=F.count("*"), places=F.max("place") + 1)))
+    size, places = files.rows.agg(F.sum("rows"), F.sum("places")).first()
+    if size != places:
+        raise ValueError("Filtered rows have gaps between their places, and must be numbered by a key")
+    offsets = totals_before(files, [], ["file"], offset=F.col("rows"))
+    return placed.join(offsets.join_side, "file").selectExpr("row", "offset + place AS row_number"), size or 0
 
 
 def _number_by_key(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, int]:

@@ -59,6 +59,8 @@ def test_stored_rows_are_numbered_alike_however_their_files_are_split(spark, doc
     assert sorted(5 * slot + shard for *_, shard, slot in usual) == list(range(len(rows)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
         assert bag(assign_shards(stored, 5, key=None), "doc_id", "text", "shard", "slot") == usual
+    with pytest.raises(ValueError, match="by a key"):
+        assign_shards(stored.where("doc_id > 100"), 5, key=None)
 
 
 @pytest.mark.parametrize("key", [["doc_id"], None])

@@ -6,6 +6,7 @@ import hashlib
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from ledgermark.llm import warc
@@ -87,6 +88,17 @@ def test_index_entries_tile_the_files_with_standard_records(archive):
     assert len(ends) > 2 and ends == {file.name: file.stat().st_size for file in folder.glob("*.warc.gz")}
 
 
+def test_files_of_failed_attempts_stay_out_of_the_index(pages, tmp_path):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost for the test")
+
+    index = warc.write_archive(pages.mapInArrow(fail_once, pages.schema), str(tmp_path))
+
+    assert described(index, str(tmp_path)) == Counter(expected_records(0))
+
+
 def test_near_ranges_share_a_read_and_far_ones_do_not():
     offsets = [0, 100, 5000, 5100 + warc.GAP_BYTES + 1]
     groups = warc.coalesce_ranges({"offset": offset, "length": 100} for offset in offsets)
