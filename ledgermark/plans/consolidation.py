@@ -43,7 +43,7 @@ def consolidate_orders(history: DataFrame, lines: DataFrame, ledger: DataFrame,
 def apply_feed(feed: DataFrame, output: str) -> DataFrame:
     """Upsert messages into the table and return it. A message beats every other source, and a newer one an older."""
     store = Store(feed.sparkSession, output)
-    orders, versions = order_table(store), as_versions(feed).withColumn("source", F.lit("feed"))
+    versions = as_versions(feed).withColumn("source", F.lit("feed"))
     with store.update():
-        run_together(store.spark, lambda: apply_versions(orders, versions), lambda: quarantine_unnumbered(store, feed))
-    return orders.read().drop(VERSION)
+        run_together(store.spark, lambda: apply_versions(store, versions), lambda: quarantine_unnumbered(store, feed))
+    return order_table(store).read().drop(VERSION)

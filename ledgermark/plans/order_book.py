@@ -32,17 +32,23 @@ def unversioned(orders: DataFrame) -> DataFrame:
     return orders.select(*ORDER_COLUMNS, F.lit(None).cast("bigint").alias(VERSION))
 
 
-def apply_versions(orders: KeyedTable, versions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Upsert those versions that are newer than the stored ones; return them, and the ones that they replaced."""
+def newer_versions(store: Store, orders: KeyedTable, versions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each order's newest version if it is newer than the stored one, and the stored ones that these replace."""
     newest = latest_per_key(versions, KEY, VERSION)
     if not orders.exists:
-        entered = orders.upsert(newest)
-        return entered, entered.limit(0)
+        return store.working_copy(newest), newest.limit(0)
     stored = orders.lookup(versions.select(KEY).dropna())
     known = stored.select(F.col(KEY).alias("stored_key"), F.col(VERSION).alias("stored_version"))
     is_stale = (F.col(KEY) == F.col("stored_key")) & (F.col(VERSION) <= F.col("stored_version"))
-    entered = orders.upsert(newest.join(known, is_stale, "left_anti"))
-    return entered, stored.join(entered, KEY, "left_semi")
+    entering = store.working_copy(newest.join(known, is_stale, "left_anti"))
+    return entering, stored.join(entering, KEY, "left_semi")
+
+
+def apply_versions(store: Store, versions: DataFrame) -> None:
+    """Upsert into the store's orders those versions that are newer than the stored ones."""
+    orders = order_table(store)
+    entering, _ = newer_versions(store, orders, versions)
+    orders.replace_keys(entering.select(KEY), entering)
 
 
 def quarantine_unnumbered(store: Store, messages: DataFrame) -> None:
@@ -57,7 +63,7 @@ def write_merged(store: Store, ledger: DataFrame, feed: DataFrame) -> None:
 
     def upsert() -> None:
         if orders.exists:
-            apply_versions(orders, as_versions(feed))
+            apply_versions(store, as_versions(feed))
         else:
             # Any message outranks a ledger row, so the copy is written with the feed already applied.
             newest = latest_per_key(as_versions(feed), KEY, VERSION)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ledgermark.functions.columns import named
 from ledgermark.functions.money import MONEY, money_sum
 from ledgermark.orders.revenue import SERIES, with_month_start
-from ledgermark.plans.order_book import apply_versions, as_versions, order_table, unversioned
+from ledgermark.plans.order_book import KEY, as_versions, newer_versions, order_table, unversioned
+from ledgermark.plans.parallel import run_together
 from ledgermark.sources.keyed import KeyedTable
 from ledgermark.sources.store import STATE, Store
 
@@ -33,7 +34,7 @@ class RevenueSummary:
     ):
         self._orders = order_table(store, f"{STATE}summarised_orders")
         self._sums = KeyedTable(store, name, keys, locality="warehouse", null_keys=True)
-        self._keys, self._prepare = keys, prepare
+        self._store, self._keys, self._prepare = store, keys, prepare
 
     @property
     def exists(self) -> bool:
@@ -42,13 +43,22 @@ class RevenueSummary:
 
     def start_from(self, ledger: DataFrame) -> None:
         """Write the summary of the orders that precede all messages."""
-        self._orders.create(unversioned(ledger).drop(*_NOT_SUMMARISED), ledger.count())
-        self._add(ledger.withColumn("sign", F.lit(1)))
+        run_together(
+            ledger.sparkSession,
+            lambda: self._orders.create(unversioned(ledger).drop(*_NOT_SUMMARISED), ledger.count()),
+            lambda: self._add(ledger.withColumn("sign", F.lit(1))),
+        )
 
     def apply(self, messages: DataFrame) -> DataFrame:
         """Move the orders that messages change between groups, and return the keys of the groups touched."""
-        entered, replaced = apply_versions(self._orders, as_versions(messages).drop(*_NOT_SUMMARISED))
-        return self._add(entered.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1))))
+        entering, replaced = newer_versions(self._store, self._orders, as_versions(messages).drop(*_NOT_SUMMARISED))
+        signed = entering.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
+        touched, _ = run_together(
+            messages.sparkSession,
+            lambda: self._add(signed),
+            lambda: self._orders.replace_keys(entering.select(KEY), entering),
+        )
+        return touched
 
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
         """The groups that have orders, or those of them in the ``wanted`` warehouses."""

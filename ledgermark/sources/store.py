@@ -105,6 +105,9 @@ class Store:
 
         Reads inside the block already see its writes. DataFrames from inside it must not be used after it.
         """
+        if self._renames:
+            self._load()
+            self._put_in_place()
         self.version, self.mark = self.version + 1, mark
         pending = self._pending = self._root.reserve(f"_pending/v{self.version:08d}")
         self._drafts = itertools.count()

@@ -1,6 +1,7 @@
 """The Spark session and the folders of tables that the tests share."""
 
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -15,9 +16,11 @@ from tests.support import settings, write_table
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session on all cores that, like a cluster, runs a failed task again."""
+    """A local session on all cores. As on a cluster, failed tasks run again, and none can import the package."""
+    shared = str(tmp_path_factory.mktemp("shared"))
     small = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.buffer.pageSize": "1m"}
-    session = open_session("local[*,2]", small | {SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared"))})
+    with chdir(shared):
+        session = open_session("local[*,2]", small | {SHARED_FOLDER_SETTING: shared})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
