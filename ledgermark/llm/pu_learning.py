@@ -11,6 +11,10 @@ _LEARNING_RATE = 0.05
 _WEIGHT_DECAY = 1e-3
 # Features are shares. One that hardly varies in the sample must not be magnified until a trace of it decides.
 _LEAST_SPREAD = 0.02
+# The bound on a prior is wide, because the ranking behind it has seen the positives and favours them a little.
+_STANDARD_ERRORS = 3
+# Too high a prior forces negatives to pass, while one that is slightly low does no harm.
+_CAUTION = 0.97
 
 
 class LinearScorer(NamedTuple):
@@ -52,13 +56,11 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
 
     Above a threshold that only positives reach, the unlabelled share divided by the positive share is the prior;
     at lower ones it is more. Best-bin estimation (Garg et al., 2021) takes the ratio with the lowest upper bound.
-    Its sampling error is then taken off: too high a prior forces negatives to pass, while a low one does little harm.
     """
     above, all_above = np.cumsum(positive) / positive.sum(), np.cumsum(unlabelled) / unlabelled.sum()
     above, all_above = above[above > 0], all_above[above > 0]
-    margin = positive.sum() ** -0.5 + unlabelled.sum() ** -0.5
-    estimate = min((all_above / above)[np.argmin((all_above + margin) / above)], 1.0)
-    return float(estimate / (1 + margin))
+    margin = _STANDARD_ERRORS * (positive.sum() ** -0.5 + unlabelled.sum() ** -0.5)
+    return _CAUTION * min(float((all_above / above)[np.argmin((all_above + margin) / above)]), 1.0)
 
 
 def _loss_as_negative(logits: np.ndarray) -> float:

@@ -48,10 +48,10 @@ def test_statistics_of_a_text_do_not_depend_on_its_neighbours(rows):
     assert np.array_equal(text_statistics(texts), alone)
 
 
-def test_prior_is_the_ratio_where_only_positives_score():
+def test_prior_is_just_below_the_ratio_where_only_positives_score():
     positive, negative = np.array([5, 4, 1, 0]) * 10**6, np.array([0, 0, 3, 7]) * 10**6
 
-    assert estimate_prior(positive, 3 * positive + 7 * negative) == pytest.approx(0.3, abs=1e-3)
+    assert estimate_prior(positive, 3 * positive + 7 * negative) == pytest.approx(0.97 * 0.3, abs=1e-3)
 
 
 def test_without_positives_everything_is_kept(docs, rows, no_docs):
