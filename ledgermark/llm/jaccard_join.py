@@ -24,7 +24,8 @@ from ledgermark.llm.tile_join import TileJoin, roots
 from ledgermark.llm.verdicts import keep_rows
 from ledgermark.sources.scratch import stage, workspace
 
-BLOCK_NODES = 256
+# Blocks have the first number of nodes, or down to the second if that many would leave tasks idle.
+BLOCK_NODES, _LEAST_BLOCK_NODES = 256, 64
 # A node counts once against the size of a block, or once for this many tokens if it has more.
 _TOKENS_PER_NODE = 4096
 
@@ -66,6 +67,7 @@ def find_near_copies(
         rows = rows.withColumn("rank", F.struct(F.isnull("doc_id").alias("unnumbered"), "doc_id", "row_key"))
         sets = rows.where(F.col("node").isNotNull())
         nodes = save(_merge_twins(sets))
+        block_nodes = min(block_nodes, max(nodes.count() // shards.tasks, _LEAST_BLOCK_NODES))
         forests = TileJoin(sets, threshold, block_nodes, shards.tasks, save).forests(nodes, count_links)
         verdicts = rows.join(_summarise(nodes, forests, save), "node_key", "left").selectExpr(
             "doc_id",
