@@ -146,13 +146,13 @@ def associations(rows: DataFrame, factors: Sequence[str], outcome: str) -> DataF
     """
     cleaned = rows.where(is_finite(outcome)).withColumns({name: finite(name) for name in factors})
     pairs = {name: (F.col(name), F.when(F.col(name).isNotNull(), F.col(outcome))) for name in factors}
-    summary = cleaned.agg(*[pair_moments(*pair).alias(name) for name, pair in pairs.items()]).toArrow()
-    units = {name: (_unit(own["x_reach"]), _unit(own["y_reach"])) for name, own in summary.to_pylist()[0].items()}
+    summary = checkpoint(cleaned.agg(*[pair_moments(*pair).alias(name) for name, pair in pairs.items()]))
+    units = {name: (_unit(own.x_reach), _unit(own.y_reach)) for name, own in summary.first().asDict().items()}
     if rescaled := {name: own for name, own in units.items() if own != (1, 1)}:
         moments = {name: pair_moments(x / units[name][0], y / units[name][1]) for name, (x, y) in pairs.items()}
-        summary = cleaned.agg(*named(**moments)).toArrow()
+        summary = cleaned.agg(*named(**moments))
 
-    fitted = with_line_fit(rows.sparkSession.createDataFrame(summary).unpivot([], None, "factor", "moments"), "moments")
+    fitted = with_line_fit(summary.unpivot([], None, "factor", "moments"), "moments")
     slope = F.col("slope")
     for name, (x_unit, y_unit) in rescaled.items():
         fitted = fitted.withColumn("slope", F.when(F.col("factor") == name, slope / x_unit * y_unit).otherwise(slope))

@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # A stream's batch needs more generated classes than the 100 that Spark keeps, and would compile them each time.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line behind every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Spark then drops a checkpoint's files once no DataFrame needs them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
