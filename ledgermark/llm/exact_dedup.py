@@ -29,8 +29,7 @@ def find_exact_copies(docs: DataFrame) -> DataFrame:
 
     A text with too many copies for one task is sorted as several runs, whose first rows are compared again.
     """
-    rows = id_and_text(docs).select("doc_id", row_key().alias("row_key"), _normalised().alias("content"))
-    runs = stage(_sort_into_runs(_split_frequent(rows.withColumn("route", F.xxhash64("content")))))
+    runs = stage(_sort_into_runs(_split_frequent(_routed(docs), _routed(docs.sample(_SAMPLED_SHARE, seed=0)))))
 
     same_text = Window.partitionBy("split_content")
     rejoined = runs.where(F.col("split_content").isNotNull()).select(
@@ -55,6 +54,11 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     return keep_rows(docs, find_exact_copies(docs))
 
 
+def _routed(docs: DataFrame) -> DataFrame:
+    rows = id_and_text(docs).select("doc_id", row_key().alias("row_key"), _normalised().alias("content"))
+    return rows.withColumn("route", F.xxhash64("content"))
+
+
 def _normalised() -> Column:
     """The text's bytes with each run of white space as one space. Only texts with a longer run need a pattern."""
     spaced = F.col("text")
@@ -68,9 +72,9 @@ def _normalised() -> Column:
     return F.transform(F.array(spaced), squeezed)[0].cast("binary")
 
 
-def _split_frequent(rows: DataFrame) -> DataFrame:
+def _split_frequent(rows: DataFrame, sampled: DataFrame) -> DataFrame:
     """Add ``run``: 0, or for a text that would fill much of a range, one of enough runs counted from 1."""
-    sample = measure(rows.sample(_SAMPLED_SHARE, seed=0).groupBy("route").agg(F.count("*").alias("seen"))).rows
+    sample = measure(sampled.groupBy("route").agg(F.count("*").alias("seen"))).rows
     all_runs = _RUNS_PER_RANGE * shuffle_partitions(rows.sparkSession)
     runs = F.ceil(F.col("seen") * all_runs / sample.agg(F.sum("seen")).scalar())
     frequent = sample.where(F.col("seen") >= _FEWEST_SIGHTINGS).select("route", runs.alias("runs")).where("runs > 1")
