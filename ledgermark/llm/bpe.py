@@ -38,13 +38,6 @@ class Tokenizer:
         self._cache: dict[bytes, bytes] = {}
         self._cached_bytes = 0
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Tokenizer":
-        """Read a file with a token in base64 and its rank on each line, from anywhere that Spark can read."""
-        folder, _, name = path.rpartition("/")
-        lines = (line.split() for line in Folder(spark, folder or ".").read_text(name).splitlines() if line)
-        return cls({base64.b64decode(token): int(rank) for token, rank in lines})
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of valid UTF-8 texts, end to end, and the offsets of each text's ids."""
         data, text_offsets = unpack(texts, np.uint8)
@@ -78,6 +71,13 @@ class Tokenizer:
         return [ids or new[piece] for piece, ids in zip(pieces, cached, strict=True)]
 
 
+def load_tokenizer(spark: SparkSession, path: str) -> Tokenizer:
+    """Read a file with a token in base64 and its rank on each line, from anywhere that Spark can read."""
+    folder, _, name = path.rpartition("/")
+    lines = (line.split() for line in Folder(spark, folder or ".").read_text(name).splitlines() if line)
+    return Tokenizer({base64.b64decode(token): int(rank) for token, rank in lines})
+
+
 def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Per row: ``doc_id``, the ``ids`` of its whole text, and the ``offsets`` of their first bytes in it.
 

@@ -139,7 +139,7 @@ def labelled_quality_model(docs: DataFrame, data_dir: str) -> quality.QualityMod
 
 def default_tokenizer(spark: SparkSession, folder: str | None = None) -> bpe.Tokenizer:
     """The multilingual vocabulary in a local folder, by default the one that ``TOKENIZER_DIR`` names."""
-    return bpe.Tokenizer.load(spark, f"file://{Path(folder or os.environ['TOKENIZER_DIR'], RANK_FILE).resolve()}")
+    return bpe.load_tokenizer(spark, f"file://{Path(folder or os.environ['TOKENIZER_DIR'], RANK_FILE).resolve()}")
 
 
 def digest_tokens(tokens: DataFrame) -> DataFrame:
