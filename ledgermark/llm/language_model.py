@@ -137,10 +137,10 @@ def _score(
     batches: Iterable[pa.RecordBatch], lexicon: Lexicon, masses: np.ndarray, predictor: MaxEnt
 ) -> Iterator[pa.RecordBatch]:
     """All of a score but the counts of the ``rare`` words, which are not in the lexicon."""
-    log_masses = np.log10(np.maximum(masses, 1))
+    log_masses, scorer = np.log10(np.maximum(masses, 1)), predictor.scorer()
     for batch in small_batches(batches):
         words, symbols, counts, offsets = lexicon.tokens(batch["text"])
-        log_context = predictor.log10_probabilities(predictor.feature_rows(words, symbols, offsets), symbols)
+        log_context = scorer.log10_probabilities(predictor.feature_rows(words, symbols, offsets), symbols)
         rare = counts == 0
         yield pa.record_batch(
             {

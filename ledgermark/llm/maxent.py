@@ -6,6 +6,7 @@ row of weights for either softmax, by hashing and without a dictionary (Mikolov
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -23,10 +24,35 @@ _FEATURES = len(_WORD_FEATURES) + len(_SYMBOL_FEATURES)
 _STEP_TOKENS = 256
 _LEARNING_RATE = np.float32(0.5)
 _CLASS_STRIDE = 9973
+# Tokens scored at once, so that the working arrays stay in the processor's cache.
+_SCORED_TOKENS = 512
+# Odds stay well within single precision up to this logit.
+_LARGEST_LOGIT = 60
 # A row of weights as one opaque item, which numpy copies faster than its numbers.
 _ROW = np.dtype((np.void, 4 * WAYS))
 
 
+class Scorer(NamedTuple):
+    """A ``MaxEnt`` with its logits exponentiated once, so that a prediction only multiplies."""
+
+    factors: np.ndarray
+    prior: np.ndarray
+
+    def log10_probabilities(self, rows: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """Of each symbol, given its ``feature_rows``."""
+        prior_rows, outcomes = _targets(symbols)
+        chosen = np.empty((2, len(symbols)))
+        for start in range(0, len(symbols), _SCORED_TOKENS):
+            step = slice(start, start + _SCORED_TOKENS)
+            odds = self.prior.take(prior_rows[:, step], axis=0)
+            for used in rows[..., step].astype(np.intp):
+                odds *= self.factors.take(used, axis=0)
+            chosen[:, step] = odds.take(_flat_places(outcomes[:, step]))
+            chosen[:, step] /= np.einsum("stw->st", odds)
+        np.maximum(chosen, np.finfo(np.float32).tiny, out=chosen)
+        return np.log10(chosen[0] * chosen[1])
+
+
 @dataclass
 class MaxEnt:
     """The weights, one plus the updates of each of their rows, and fixed logits from the symbols' frequencies.
@@ -45,7 +71,7 @@ class MaxEnt:
         masses = np.vstack([members, members.sum(axis=1)])
         prior = np.log(masses / masses.sum(axis=1, keepdims=True))
         rows = 2 * _FEATURES << hash_bits
-        return cls(np.zeros((rows, WAYS), np.float32), np.ones(rows, np.float32), prior.astype(np.float32))
+        return cls(_blank_weights(rows), np.ones(rows, np.float32), prior.astype(np.float32))
 
     def __getstate__(self) -> tuple[np.ndarray, ...]:
         """Tasks get the model in half precision, and without the rows that were never updated."""
@@ -53,7 +79,7 @@ class MaxEnt:
 
     def __setstate__(self, state: tuple[np.ndarray, ...]) -> None:
         learned, self.updates, self.prior = state
-        self.weights = np.zeros((len(self.updates), WAYS), np.float32)
+        self.weights = _blank_weights(len(self.updates))
         self.weights[self.updates > 1] = learned
 
     def feature_rows(self, words: np.ndarray, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -79,14 +105,11 @@ class MaxEnt:
         rows += np.arange(0, len(self.weights), share, dtype=np.int32).reshape(_FEATURES, 2, 1)
         return rows
 
-    def log10_probabilities(self, rows: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """Of each symbol, given its ``feature_rows``."""
-        chosen = np.empty((2, len(symbols)))
-        for start in range(0, len(symbols), _STEP_TOKENS):
-            step = slice(start, start + _STEP_TOKENS)
-            probabilities, outcomes = self._predict(self.weights.take(rows[..., step], axis=0), symbols[step])
-            chosen[:, step] = probabilities.take(outcomes)
-        return np.log10(chosen[0] * chosen[1])
+    def scorer(self) -> Scorer:
+        """The model as it stands, in the form that scores."""
+        factors = _blank_weights(len(self.weights))
+        self.weights.clip(-_LARGEST_LOGIT / _FEATURES, _LARGEST_LOGIT / _FEATURES, out=factors)
+        return Scorer(np.exp(factors, out=factors), np.exp(self.prior))
 
     def learn(self, rows: np.ndarray, symbols: np.ndarray) -> None:
         """One pass of stochastic gradient ascent in shuffled minibatches; a row's steps shrink as they add up.
@@ -95,23 +118,40 @@ class MaxEnt:
         gradients of very common features, and keeps their steps stable.
         """
         order = np.random.default_rng(0).permutation(len(symbols))
-        rows, symbols = rows.take(order, axis=-1), symbols[order]
+        rows, (prior_rows, outcomes) = rows.take(order, axis=-1), _targets(symbols[order])
         for start in range(0, len(symbols), _STEP_TOKENS):
             step = slice(start, start + _STEP_TOKENS)
             used = rows[..., step].astype(np.intp)
             active = self.weights.take(used, axis=0)
-            gradient, outcomes = self._predict(active, symbols[step])
-            gradient.reshape(-1)[outcomes] -= 1
+            odds = self.prior.take(prior_rows[:, step], axis=0)
+            for logits in active:
+                odds += logits
+            if odds.max() > _LARGEST_LOGIT:
+                odds -= odds.max(axis=-1, keepdims=True)
+            totals = np.einsum("stw->st", np.exp(odds, out=odds))
+            # This leaves the gradient times the total, which is cheaper to divide out of the rates.
+            odds.reshape(-1)[_flat_places(outcomes[:, step])] -= totals
             updates = self.updates[used] = self.updates.take(used) + 1
-            active -= np.einsum("fst,stw->fstw", _LEARNING_RATE / np.sqrt(updates), gradient)
+            rates = _LEARNING_RATE / (np.sqrt(updates) * totals)
+            change = rates.repeat(WAYS).reshape(active.shape)
+            change *= odds
+            active -= change
             self.weights.view(_ROW).put(used, active.view(_ROW))
 
-    def _predict(self, active: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Both softmaxes of each token, and the flat places of the true class and member in them."""
-        classes, members = np.divmod(symbols, WAYS)
-        odds = active.sum(axis=0)
-        odds[0] += self.prior[WAYS]
-        odds[1] += self.prior.take(classes, axis=0)
-        np.exp(odds.clip(-60, 60, out=odds), out=odds)
-        odds /= np.einsum("stw->st", odds)[..., None]
-        return odds, np.arange(0, odds.size, WAYS).reshape(2, -1) + (classes, members)
+
+def _blank_weights(rows: int) -> np.ndarray:
+    """Zeros, aligned so that fetching a row touches as few cache lines as it can."""
+    memory = np.zeros((rows + 1) * _ROW.itemsize, np.uint8)
+    start = -memory.ctypes.data % _ROW.itemsize
+    return memory[start : start + rows * _ROW.itemsize].view(np.float32).reshape(rows, WAYS)
+
+
+def _targets(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By softmax and token: the row of the prior that it starts from, and the class or member that came true."""
+    classes = symbols // WAYS
+    return np.stack([np.full_like(classes, WAYS), classes]), np.stack([classes, symbols - classes * WAYS])
+
+
+def _flat_places(outcomes: np.ndarray) -> np.ndarray:
+    """Where these outcomes lie in the flattened odds of their softmaxes."""
+    return np.arange(0, outcomes.size * WAYS, WAYS).reshape(outcomes.shape) + outcomes

@@ -41,7 +41,10 @@ class Lexicon(NamedTuple):
         """Split texts and look their words up."""
         words, symbols, offsets = _split(texts)
         distinct, which = _distinct(words)
-        found, places = find_sorted(self.words, distinct)
+        # Searches in ascending order follow much the same path, which is then in the processor's cache.
+        ascending = np.argsort(distinct)
+        known, places = find_sorted(self.words, distinct[ascending])
+        found = ascending[known]
         counts, own_symbols = np.zeros(len(distinct), np.int64), np.empty(len(distinct), np.int32)
         own_symbols[which] = symbols
         counts[found], own_symbols[found] = self.counts[places], self.symbols[places]

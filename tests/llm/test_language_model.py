@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from ledgermark.llm.language_model import score_texts, train_language_model
-from ledgermark.llm.maxent import SYMBOLS, MaxEnt
+from ledgermark.llm.maxent import SYMBOLS, WAYS, MaxEnt
 from tests.llm.corpus import frame, words_of
 
 
@@ -53,7 +53,43 @@ def test_probabilities_after_a_context_add_up_to_one():
 
     rows = model.feature_rows(endings.astype(np.uint64), endings, np.arange(SYMBOLS + 1) * 4)
 
-    assert (10 ** model.log10_probabilities(rows, endings)[3::4]).sum() == pytest.approx(1, abs=1e-4)
+    assert (10 ** model.scorer().log10_probabilities(rows, endings)[3::4]).sum() == pytest.approx(1, abs=1e-4)
+
+
+def random_model(spread):
+    model = MaxEnt.from_frequencies(np.arange(SYMBOLS) + 1, hash_bits=6)
+    model.weights[:] = np.random.default_rng(0).normal(0, spread, model.weights.shape)
+    return model
+
+
+def plain_softmaxes(model, rows, symbol):
+    odds = np.exp(model.weights[rows].sum(axis=0, dtype=float) + model.prior[[WAYS, symbol // WAYS]])
+    return odds / odds.sum(axis=1, keepdims=True)
+
+
+def test_scores_are_the_product_of_two_plain_softmaxes():
+    model, symbols = random_model(1), np.random.default_rng(1).integers(SYMBOLS, size=1300, dtype=np.int32)
+    rows = model.feature_rows(symbols.astype(np.uint64), symbols, np.array([0, len(symbols)]))
+    expected = [
+        plain_softmaxes(model, rows[..., place], symbol)[[0, 1], divmod(symbol, WAYS)].prod()
+        for place, symbol in enumerate(symbols)
+    ]
+
+    assert model.scorer().log10_probabilities(rows, symbols) == pytest.approx(np.log10(expected), abs=1e-5)
+
+
+@pytest.mark.parametrize("spread", [1, 50])
+def test_one_update_follows_the_gradient_even_where_logits_would_overflow(spread):
+    model, symbols = random_model(spread), np.array([700], np.int32)
+    rows = model.feature_rows(symbols.astype(np.uint64), symbols, np.array([0, 1]))
+    gradient = plain_softmaxes(model, rows[..., 0], 700) - np.eye(WAYS)[list(divmod(700, WAYS))]
+    expected = model.weights.copy()
+    expected[rows[..., 0]] -= 0.5 / math.sqrt(2) * gradient
+
+    model.learn(rows, symbols)
+
+    np.testing.assert_allclose(model.weights, expected, atol=1e-4)
+    assert np.isfinite(model.scorer().log10_probabilities(rows, symbols)).all()
 
 
 def test_no_rows_to_learn_from_or_to_score(spark, no_docs):
