@@ -4,12 +4,17 @@ Item-sized windows at every word of every text are hashed by ``cgk``, and each c
 its exact edit distance. The texts stay where they are; the items come to them, in blocks of bounded size.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermark.llm.benchmark_index import MATCHES, BenchmarkIndex
 from ledgermark.llm.texts import ROW_BYTES, id_and_text, text_function, valid_text
-from ledgermark.sources.scratch import LoopState
+from ledgermark.llm.verdicts import row_key
+from ledgermark.operators.sizing import measure
+from ledgermark.sources.scratch import workspace
 
 EDIT_RATE = 0.2
 RECALL = 0.95
@@ -32,9 +37,9 @@ def find_contamination(
 
     Null or wordless texts and items match nothing, and repeated items are reported once. Null and repeated ids are
     passed on, other columns are ignored, and no documents give no rows. The documents are read once for every
-    ``block_bytes`` of items, whose index takes some 40 times that in each task.
+    ``block_bytes`` of items, whose index takes some 40 times that in each task. Between blocks only hits are stored.
     """
-    return _with_matches(id_and_text(docs), benchmark, edit_rate, recall, block_bytes).drop("text")
+    return _with_matches(id_and_text(docs), benchmark, edit_rate, recall, block_bytes).select("doc_id", "matches")
 
 
 def drop_contaminated(
@@ -45,22 +50,36 @@ def drop_contaminated(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The rows in which ``find_contamination`` finds nothing, with all their columns unchanged."""
-    rows = _with_matches(docs.select(F.struct("*").alias("row")), benchmark, edit_rate, recall, block_bytes, "row.text")
+    rows = _with_matches(docs, benchmark, edit_rate, recall, block_bytes)
     return rows.where(F.size("matches") == 0).select("row.*")
 
 
 def _with_matches(
-    rows: DataFrame, benchmark: DataFrame, edit_rate: float, recall: float, block_bytes: int, text: str = "text"
+    docs: DataFrame, benchmark: DataFrame, edit_rate: float, recall: float, block_bytes: int
 ) -> DataFrame:
+    """Each whole ``row`` with its ``doc_id`` and ``matches``."""
     if not (0 <= edit_rate < 0.5 and 0 < recall < 1):
         raise ValueError("The edit rate must be below 0.5, and the recall between 0 and 1")
     items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text")).distinct()
     blocks = (items.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0) // block_bytes + 1
-    between_blocks = LoopState(rows.sparkSession)
-    rows = rows.withColumn("matches", F.array().cast(MATCHES))
-    for number in range(blocks):
+
+    def search(number: int) -> Column:
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
-        found = text_function(BenchmarkIndex(block.toArrow(), edit_rate, recall).search, MATCHES, text)
-        so_far = between_blocks.save(rows) if number else rows
-        rows = so_far.withColumn("matches", F.sort_array(F.concat("matches", found)))
-    return rows
+        return text_function(BenchmarkIndex(block.toArrow(), edit_rate, recall).search, MATCHES)
+
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", row_key().alias("row_key"), search(0).alias("matches"))
+    matches = F.col("matches")
+    if blocks > 1:
+        same = (F.col("row_key") == F.col("hit_key")) & F.col("doc_id").eqNullSafe(F.col("hit_id"))
+        rows = rows.join(_stored_hits(docs, map(search, range(1, blocks))), same, "left")
+        matches = F.coalesce(F.concat("matches", "hits"), matches)
+    return rows.select("row", "doc_id", F.sort_array(F.array_distinct(matches)).alias("matches"))
+
+
+def _stored_hits(docs: DataFrame, searches: Iterable[Column]) -> DataFrame:
+    """Run the searches one after the other. Returns, for a join, the ``hits`` of each document that has any."""
+    document = F.col("doc_id").alias("hit_id"), row_key().alias("hit_key")
+    with workspace() as save:
+        hits = measure(reduce(DataFrame.union, (save(docs.select(*document, F.inline(found))) for found in searches)))
+    listed = hits.rows.groupBy("hit_id", "hit_key").agg(F.collect_set(F.struct("item_id", "edits")).alias("hits"))
+    return hits.reshaped(listed).join_side

@@ -2,15 +2,19 @@
 
 import re
 import string
+from collections import Counter
 
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from ledgermark.llm.benchmark_index import BenchmarkIndex
 from ledgermark.llm.cgk import least_edits
 from ledgermark.llm.decontamination import EDIT_RATE, RECALL, drop_contaminated, find_contamination
-from tests.llm.corpus import CLASHING, edited, frame, prose
+from ledgermark.operators.sizing import SMALL_TABLE_SETTING
+from tests.llm.corpus import CLASHING, bag, edited, frame, prose
+from tests.support import settings
 
 SYMBOLS = st.lists(st.integers(0, 3), max_size=90)
 
@@ -66,6 +70,17 @@ def test_odd_documents_and_items_in_several_blocks(spark, docs, rows):
     assert list(map(tuple, kept)) == [(*row, *CLASHING) for row in rows if not matches(row[1] or "")]
 
 
+@pytest.mark.parametrize("small_table_bytes", [0, 1 << 20])
+def test_hits_of_all_blocks_drop_their_rows_whether_broadcast_or_not(spark, docs, rows, small_table_bytes):
+    leaked = [prose("passage", 60), prose("stray", 30), prose("twice", 40), prose("same id", 30)]
+    benchmark = frame(spark, list(enumerate(leaked)), "item_id")
+
+    with settings(spark, {SMALL_TABLE_SETTING: str(small_table_bytes)}):
+        kept = bag(drop_contaminated(docs, benchmark, block_bytes=500), "*")
+
+    assert kept == Counter((*row, *CLASHING) for row in rows if not any(item in (row[1] or "") for item in leaked))
+
+
 def test_item_is_not_found_across_two_documents():
     words = prose("item", 40).split()
     index = BenchmarkIndex(pa.table({"item_id": [1], "text": [" ".join(words)]}), EDIT_RATE, RECALL)
