@@ -34,11 +34,15 @@ class Measured:
     count: int
     text_bytes: int
 
+    @property
+    def size(self) -> int:
+        """The most bytes that the rows take as a broadcast."""
+        return self.count * (_BYTES_PER_ROW + len(self.rows.columns) * _BYTES_PER_VALUE) + 2 * self.text_bytes
+
     @property
     def is_small(self) -> bool:
         """Whether the rows may be broadcast or handled by one task."""
-        size = self.count * (_BYTES_PER_ROW + len(self.rows.columns) * _BYTES_PER_VALUE) + 2 * self.text_bytes
-        return size <= small_table_bytes(self.rows.sparkSession)
+        return self.size <= small_table_bytes(self.rows.sparkSession)
 
     @property
     def join_side(self) -> DataFrame:

@@ -4,12 +4,12 @@ An order's states are its ledger row and then its messages by id. A state opens
 before. All messages are remembered, since a late one can turn a mere repeat into a change.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermark.functions.columns import named
 from ledgermark.operators.cumulative import totals_before
-from ledgermark.operators.sizing import measure_stored
+from ledgermark.operators.sizing import measure, measure_stored
 from ledgermark.plans.order_book import KEY, order_table, quarantine_unnumbered
 from ledgermark.plans.parallel import run_together
 from ledgermark.schemas import ORDER_COLUMNS
@@ -17,6 +17,9 @@ from ledgermark.sources.store import STATE, Store
 
 VERSIONS = "order_versions"
 
+# An order with more states than this is spread over several tasks.
+MOST_STATES_PER_WINDOW = 100_000
+
 _STATE_COLUMNS = (*ORDER_COLUMNS, "from_message_id", "valid_from")
 _SPAN_COLUMNS = ("version_no", "from_message_id", "to_message_id", "valid_from", "valid_to", "is_current")
 
@@ -40,16 +43,41 @@ def update_versions(ledger: DataFrame, feed: DataFrame, output: str | None = Non
 def _apply(store: Store, feed: DataFrame) -> None:
     versions, log = order_table(store, VERSIONS), order_table(store, f"{STATE}messages", "from_message_id")
     messages = feed.select(*ORDER_COLUMNS, "message_id", "sent_at").toDF(*_STATE_COLUMNS).dropna(subset=KEY)
-    if log.exists:
+    if has_log := log.exists:
         messages = messages.join(log.lookup(messages.select(KEY, "from_message_id")), "from_message_id", "left_anti")
-    touched = log.upsert(messages.distinct()).select(KEY)
+    messages = log.upsert(messages.distinct())
+    touched = messages.select(KEY)
 
-    ledger_rows = versions.lookup(touched).where("from_message_id IS NULL").select(*_STATE_COLUMNS)
-    rebuilt = store.working_copy(_versions_of(store, ledger_rows.unionByName(log.lookup(touched))))
-    versions.replace_keys(rebuilt.select(KEY), rebuilt)
+    outdated = versions.lookup(touched)
+    ledger_rows = outdated.where("from_message_id IS NULL").select(*_STATE_COLUMNS)
+    states = store.working_copy(ledger_rows.unionByName(log.lookup(touched) if has_log else messages))
+    rebuilt = store.working_copy(_versions_of(store, states))
+    versions.replace_keys(rebuilt.select(KEY), rebuilt, outdated)
 
 
 def _versions_of(store: Store, states: DataFrame) -> DataFrame:
+    busy = measure(states.groupBy(KEY).count().where(F.col("count") > MOST_STATES_PER_WINDOW).select(KEY))
+    if not busy.count:
+        return _windowed_versions(states)
+    of_busy, of_others = (states.join(busy.join_side, KEY, how) for how in ("left_semi", "left_anti"))
+    return _windowed_versions(of_others).union(_joined_versions(store, of_busy))
+
+
+def _windowed_versions(states: DataFrame) -> DataFrame:
+    """One shuffle and one sort serve to drop the repeats and to link the versions."""
+    in_turn, content = Window.partitionBy(KEY).orderBy("from_message_id"), F.struct(*ORDER_COLUMNS)
+    openers = states.withColumn("repeats", content.eqNullSafe(F.lag(content).over(in_turn))).where("NOT repeats")
+    spans = openers.withColumns(
+        {
+            "version_no": F.row_number().over(in_turn).cast("bigint"),
+            "to_message_id": F.lead("from_message_id").over(in_turn),
+            "valid_to": F.lead("valid_from").over(in_turn),
+        }
+    )
+    return spans.withColumn("is_current", F.isnull("to_message_id")).select(*ORDER_COLUMNS, *_SPAN_COLUMNS)
+
+
+def _joined_versions(store: Store, states: DataFrame) -> DataFrame:
     """States are numbered and joined to their neighbours, as a window would gather a busy order in one task."""
     states = _numbered(store, states).withColumn("content", F.struct(*ORDER_COLUMNS))
     previous = states.select(KEY, (F.col("earlier") + 1).alias("earlier"), "content")

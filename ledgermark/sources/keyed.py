@@ -1,23 +1,35 @@
 """Upserts into plain Parquet that is partitioned by a hash of the key and sorted by key.
 
 A lookup reads, and an upsert rewrites, only the buckets that its keys fall into. Any Parquet reader that opens
-the table's folder sees just the current rows.
+the table's folder sees just the current rows. In a large table the keys are brought to the stored rows, which
+already lie in their buckets and so need no shuffle.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermark.functions.columns import ColumnOrName
 from ledgermark.operators.joins import join_on
+from ledgermark.operators.sizing import measure_stored, small_table_bytes
 from ledgermark.sources.store import Store
 
 # A bucket has about this many rows for every bucket that there is. Number and size then grow together: 32 buckets
 # for 300,000 rows, 2,048 for a billion and 65,536 for a trillion.
 ROWS_PER_BUCKET_SQUARED = 400
 
+# About as many rows as a task sorts without spilling. Fewer stored rows than this are simply shuffled.
+ROWS_PER_TASK = 1_000_000
+
+# Broadcasts follow one another however large the cluster, so keys that need more are joined by a shuffle.
+MOST_BROADCASTS = 64
+
+# An upsert that does not shuffle a bucket adds a file to it. At this many, the next upsert gathers them.
+MOST_FILES_PER_BUCKET = 8
+
 
 def serial_block(number: str) -> Column:
     """A ``locality`` for ids that rise over time, so that those of one batch share few buckets."""
@@ -58,8 +70,11 @@ class KeyedTable:
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match values of some key columns, which include those of the ``locality``."""
-        stored = self._store.read(self._name, self._rows_per_bucket(wanted))
-        return self._join(stored, wanted.distinct(), wanted.columns, "left_semi").select(stored.columns)
+        touched = self._rows_per_bucket(wanted)
+        if self._store.is_updating and (ranges := self._ranges_with_keys(touched, wanted)):
+            found = [self._store.working_copy(self._filter(stored, keys, "left_semi")) for stored, keys in ranges]
+            return reduce(DataFrame.union, found)
+        return self._filter(self._store.read(self._name, touched), wanted.distinct(), "left_semi")
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Replace what is stored under the keys of ``rows``, and return those rows for use during the update."""
@@ -80,10 +95,11 @@ class KeyedTable:
         self.replace_keys(keys, amounts.where(F.col(row_count) != 0))
         return keys
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, replaced: DataFrame | None = None) -> None:
         """Remove what is stored under ``keys`` and add ``rows``.
 
-        ``keys`` is read several times. It has the key of each of the rows, and perhaps others.
+        ``keys`` is read several times. It has the key of each of the rows, and perhaps others. A caller that has
+        looked up the rows stored under them passes those as ``replaced``, which spares a second search.
         """
         if not self.exists:
             self.create(rows, keys.count())
@@ -96,15 +112,68 @@ class KeyedTable:
             needed = max(count, _bucket_count(stored_rows + added))
             only = touched if needed == count else None
             stored = self._store.read(self._name, only)
-            kept = self._join(stored, keys.distinct(), self._keys, "left_anti").select(stored.columns)
-            self._write(kept.unionByName(rows), needed, stored_rows + added, only)
+            gone = (keys if replaced is None else replaced).select(self._keys)
+            can_stay = only and len(stored.inputFiles()) < MOST_FILES_PER_BUCKET * len(only)
+            if can_stay and (ranges := self._ranges_with_keys(touched, gone, are_stored=replaced is not None)):
+                new = stored.limit(0).unionByName(rows)
+                kept = [self._filter(part, own_keys, "left_anti").to(new.schema) for part, own_keys in ranges]
+                self._write(new, count, stored_rows + added, only, kept)
+            else:
+                kept = self._filter(stored, keys.select(self._keys).distinct(), "left_anti")
+                self._write(kept.unionByName(rows), needed, stored_rows + added, only)
+
+    def _filter(self, stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        return self._join(stored, keys, keys.columns, how).select(stored.columns)
+
+    def _ranges_with_keys(
+        self, touched: Iterable[int], keys: DataFrame, are_stored: bool = False
+    ) -> list[tuple[DataFrame, DataFrame]]:
+        """The rows of the touched buckets in ranges, each with a small broadcast of its keys; none to shuffle instead.
+
+        Many keys are first cut down to those that are stored, by a join that moves no other column.
+        """
+        spark, (_, filled, stored_rows) = self._store.spark, self._store[self._name].buckets
+        buckets, bucket_rows = sorted(set(touched).intersection(filled)), stored_rows / max(len(filled), 1)
+        if len(buckets) * bucket_rows <= ROWS_PER_TASK:
+            return []
+        by_bucket = self._by_bucket(keys)
+        measured = measure_stored(by_bucket.drop("bucket"))
+        if not (are_stored or measured.is_small):
+            found = self._filter(self._store.read(self._name, buckets).select(keys.columns), measured.rows, "left_semi")
+            by_bucket = self._by_bucket(self._store.working_copy(found))
+            measured = measure_stored(by_bucket.drop("bucket"))
+
+        key_counts = self._rows_per_bucket(measured.rows)
+        most_keys = small_table_bytes(spark) * measured.count // max(measured.size, 1)
+        if measured.count > MOST_BROADCASTS * most_keys or max(key_counts.values(), default=0) > most_keys:
+            return []
+        # Spark spreads a scan over all cores, so the length of a range bounds what each task sorts.
+        most_buckets = math.ceil(ROWS_PER_TASK * spark.sparkContext.defaultParallelism / bucket_rows)
+        ranges = []
+        for own in _bucket_ranges(buckets, key_counts, most_buckets, most_keys):
+            own_keys = by_bucket.where(F.col("bucket").between(own[0], own[-1])).drop("bucket")
+            ranges.append((self._store.read(self._name, own), F.broadcast(own_keys)))
+        return ranges
+
+    def _by_bucket(self, keys: DataFrame) -> DataFrame:
+        """A copy of the distinct keys, sorted by their ``bucket`` so that reading a range skips the others."""
+        placed = keys.distinct().withColumn("bucket", self._bucket(self._store[self._name].buckets.count))
+        return self._store.working_copy(placed.sortWithinPartitions("bucket"))
 
     def _rows_per_bucket(self, keys: DataFrame) -> dict[int, int]:
         return dict(keys.groupBy(self._bucket(self._store[self._name].buckets.count)).count().collect())
 
-    def _write(self, rows: DataFrame, count: int, most_rows: int, only: dict[int, int] | None = None) -> None:
+    def _write(
+        self,
+        rows: DataFrame,
+        count: int,
+        most_rows: int,
+        only: dict[int, int] | None = None,
+        already_dealt: Sequence[DataFrame] = (),
+    ) -> None:
         dealt = rows.withColumn("bucket", self._bucket(count)).hint("rebalance", "bucket")
-        in_order = dealt.sortWithinPartitions("bucket", *self._keys)
+        parts = [dealt, *(part.withColumn("bucket", self._bucket(count)) for part in already_dealt)]
+        in_order = [part.sortWithinPartitions("bucket", *self._keys) for part in parts]
         self._store.replace_buckets(self._name, in_order, count, most_rows, only)
 
     def _bucket(self, count: int) -> Column:
@@ -113,3 +182,17 @@ class KeyedTable:
 
 def _bucket_count(rows: int) -> int:
     return 1 << math.isqrt(rows // ROWS_PER_BUCKET_SQUARED).bit_length()
+
+
+def _bucket_ranges(
+    buckets: Sequence[int], key_counts: Mapping[int, int], most_buckets: int, most_keys: int
+) -> list[list[int]]:
+    ranges, room = [], 0
+    for bucket in buckets:
+        keys = key_counts.get(bucket, 0)
+        if not ranges or keys > room or len(ranges[-1]) == most_buckets:
+            ranges.append([])
+            room = most_keys
+        ranges[-1].append(bucket)
+        room -= keys
+    return ranges

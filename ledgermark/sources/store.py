@@ -59,6 +59,7 @@ class Store:
         self.spark = spark
         self._root = Folder(spark, path or fresh_folder(spark))
         self.path = self._root.path
+        self.is_updating = False
         self._own: set[str] = set()
         self._load()
         if self._renames and not read_only:
@@ -111,6 +112,7 @@ class Store:
         self.version, self.mark = self.version + 1, mark
         pending = self._pending = self._root.reserve(f"_pending/v{self.version:08d}")
         self._drafts = itertools.count()
+        self.is_updating = True
         try:
             yield
             self._commit()
@@ -119,6 +121,8 @@ class Store:
             if self._pending != pending:
                 self._root.discard(pending)
             raise
+        finally:
+            self.is_updating = False
         written = {*self._renames, _version_file(self.version)}
         self._put_in_place()
         self._own |= written
@@ -139,18 +143,19 @@ class Store:
                 self.replace(name, rows.select(*own).limit(0))
 
     def replace_buckets(
-        self, name: str, rows: DataFrame, count: int, most_rows: int, only: Iterable[int] | None = None
+        self, name: str, parts: Sequence[DataFrame], count: int, most_rows: int, only: Iterable[int] | None = None
     ) -> None:
-        """Write rows with a ``bucket`` below ``count`` in place of a table, or of ``only`` those buckets of it."""
+        """Write parts with a ``bucket`` below ``count`` in place of a table, or of ``only`` those buckets of it."""
         draft = self._draft()
-        rows.write.partitionBy("bucket").parquet(self._root / draft)
+        for rows in parts:
+            rows.write.mode("append").partitionBy("bucket").parquet(self._root / draft)
         filled = {int(folder.partition("=")[2]) for folder in self._root.file_sizes(f"{draft}/bucket=*")}
         if only is not None:
             for emptied in set(only) - filled:
                 self._root.make_folder(f"{draft}/bucket={emptied}")
             self._renames.update({f"{name}/bucket={bucket}": f"{draft}/bucket={bucket}" for bucket in only})
             filled |= set(self[name].buckets.filled).difference(only)
-        output = Output("parquet", rows.drop("bucket").schema, Buckets(count, sorted(filled), most_rows))
+        output = Output("parquet", parts[0].drop("bucket").schema, Buckets(count, sorted(filled), most_rows))
         self._record(name, output, draft if only is None else None)
 
     def new_folder(self, name: str, output: Output) -> str:

@@ -104,7 +104,7 @@ def file_texts(folder):
 
 @contextmanager
 def traffic(spark):
-    """Count the rows that the block's tasks read from files and write to them."""
+    """Count the rows that the block's tasks read from files, write to them and shuffle."""
     context, counts = spark.sparkContext._jsc.sc(), Counter()
     first_stage = context.dagScheduler().nextStageId()
     yield counts
@@ -113,6 +113,7 @@ def traffic(spark):
         if spark.sparkContext.statusTracker().getStageInfo(stage_id):
             stage = context.statusStore().lastStageAttempt(stage_id)
             counts.update(read=stage.inputRecords(), written=stage.outputRecords())
+            counts.update(shuffled=stage.shuffleWriteRecords())
 
 
 def stop_at_call(patch, owner, function, call):

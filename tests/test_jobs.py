@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from ledgermark.catalog import equivalent_sql
 from ledgermark.orders.reports import STANDARD_REPORTS
-from ledgermark.plans import analysis, queries, schedule
+from ledgermark.plans import analysis, order_versions, queries, schedule
 from ledgermark.plans.consolidation import apply_feed, consolidate_orders
 from ledgermark.plans.loading import load_orders, load_students
-from ledgermark.plans.order_book import merge_feed
+from ledgermark.plans.order_book import KEY, merge_feed
 from ledgermark.plans.order_versions import update_versions
 from ledgermark.plans.revenue_summary import refresh_monthly_revenue
 from ledgermark.sources import keyed
@@ -216,3 +216,40 @@ def test_merge_quarantines_each_unnumbered_message_once(spark, odd_dir, tmp_path
 
     unnumbered = {row["message_id"] for row in read_rows(odd_dir, "order_feed") if row["order_number"] is None}
     assert sorted(row.message_id for row in quarantine.collect()) == sorted(unnumbered)
+
+
+@pytest.fixture
+def tables_are_large(spark, monkeypatch):
+    """Make keyed tables take the path that they take for millions of rows."""
+    monkeypatch.setattr(keyed, "ROWS_PER_TASK", 1000, raising=False)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+def scattered_corrections(spark, order_count):
+    """A ledger, and a feed that corrects every hundredth order of it."""
+    orders = [{"order_number": f"A{number}", "quantity": 1} for number in range(order_count)]
+    messages = [order | {"message_id": number, "quantity": 2} for number, order in enumerate(orders[::100])]
+    return frame(spark, "order_ledger", orders), frame(spark, "order_feed", messages)
+
+
+@pytest.mark.usefixtures("tables_are_large")
+def test_version_history_shuffles_the_ledger_once(spark):
+    with traffic(spark) as rows:
+        versions = update_versions(*scattered_corrections(spark, 5000))
+
+    found = tuples(versions.groupBy("version_no", "quantity", "is_current").count())
+    assert sorted(found) == [(1, 1, False, 50), (1, 1, True, 4950), (2, 2, True, 50)]
+    assert rows["shuffled"] < 1.2 * 5000
+
+
+def test_busy_and_quiet_orders_get_their_versions_in_a_large_table(spark, odd_dir, tmp_path, monkeypatch):
+    ledger, feed = (read_table(spark, odd_dir, table) for table in ("order_ledger", "order_feed"))
+    counts = [count for _, count in tuples(feed.distinct().dropna(subset=KEY).groupBy(KEY).count())]
+    assert min(counts) + 1 < max(counts)
+    monkeypatch.setattr(order_versions, "MOST_STATES_PER_WINDOW", min(counts) + 1)
+    monkeypatch.setattr(keyed, "ROWS_PER_TASK", 20)
+
+    update_versions(ledger, feed.where("message_id % 2 = 0"), str(tmp_path))
+
+    assert_matches_sql(update_versions(ledger, feed, str(tmp_path)), "order_version_history", odd_dir)

@@ -11,12 +11,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ledgermark.operators.sizing import SMALL_TABLE_SETTING
 from ledgermark.sources import keyed, scratch
 from ledgermark.sources.files import Folder
 from ledgermark.sources.keyed import KeyedTable
 from ledgermark.sources.store import Store
 from ledgermark.sources.tables import local_table
-from tests.support import settings, stop_at_call, tuples
+from tests.support import settings, stop_at_call, traffic, tuples
 
 
 def publish(store, spark, *values):
@@ -158,3 +159,44 @@ def test_sums_are_added_and_emptied_keys_removed(spark):
 
     assert sorted(touched) == [("a",), ("b",), ("c",)]
     assert tuples(table.read().orderBy(F.asc("key"))) == [(None, 1, None), ("a", 1, 6), ("c", 1, 1)]
+
+
+@pytest.mark.parametrize(("small_bytes", "stored_shuffles"), [(1 << 20, 0), (1500, 1), (0, 3)])
+def test_large_table_is_updated_by_ranges_of_buckets(spark, tmp_path, monkeypatch, small_bytes, stored_shuffles):
+    monkeypatch.setattr(keyed, "ROWS_PER_BUCKET_SQUARED", 40)
+    monkeypatch.setattr(keyed, "ROWS_PER_TASK", 100)
+    old = [(key, value) for key in [None, *range(499)] for value in (1, 2)]
+    changed = [None, *range(0, 1000, 30)]
+    new = [(key, 3) for key in changed[::2]]
+    store = Store(spark, str(tmp_path))
+    table = KeyedTable(store, "groups", ["key"], null_keys=True)
+    keys = local_table(spark, list(zip(changed * 2)), "key int")
+    limits = {SMALL_TABLE_SETTING: str(small_bytes), "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+    with settings(spark, limits), store.update():
+        table.create(local_table(spark, old, "key int, value int"), len(old))
+        found = tuples(table.lookup(keys))
+        with traffic(spark) as rows:
+            table.replace_keys(keys, local_table(spark, new, "key int, value int"))
+
+    assert Counter(found) == Counter(row for row in old if row[0] in changed)
+    on_disk = [(row["key"], row["value"]) for row in pq.read_table(tmp_path / "groups").to_pylist()]
+    assert Counter(on_disk) == Counter([row for row in old if row[0] not in changed] + new)
+    assert round(rows["shuffled"] / len(old)) == stored_shuffles
+    assert Counter(tuples(table.lookup(keys))) == Counter(new)
+    assert list(tmp_path.glob("_pending/*")) == []
+
+
+def test_upserts_into_a_large_table_do_not_pile_up_files(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "ROWS_PER_TASK", 1)
+    monkeypatch.setattr(keyed, "MOST_FILES_PER_BUCKET", 2)
+    store, file_counts = Store(spark), []
+    table = KeyedTable(store, "numbers", ["id"])
+
+    for first in range(0, 20, 5):
+        with store.update():
+            table.upsert(spark.range(first, first + 10))
+        file_counts.append(len(table.read().inputFiles()))
+
+    assert file_counts == [1, 2, 1, 2]
+    assert sorted(tuples(table.read())) == list(zip(range(25)))
