@@ -1,5 +1,7 @@
 """Primary keys and versions. Each operator reduces before it shuffles, so a hot key stays spread out."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,12 +10,13 @@ from ledgermark.operators.joins import attach
 from ledgermark.operators.sizing import measure
 
 
-def latest_per_key(rows: DataFrame, key: str, version: str) -> DataFrame:
+def latest_per_key(rows: DataFrame, key: str, version: str, within: Sequence[str] = ()) -> DataFrame:
     """The row with the highest version of each non-null key; a null version is the lowest.
 
-    Spark applies the limit of one row per key before the shuffle as well.
+    Spark applies the limit of one row per key before the shuffle as well. Rows need no shuffle if they are
+    partitioned already by the columns ``within``, which must follow from the key.
     """
-    age = F.row_number().over(Window.partitionBy(key).orderBy(F.desc_nulls_last(version)))
+    age = F.row_number().over(Window.partitionBy(*within, key).orderBy(F.desc_nulls_last(version)))
     return rows.where(F.col(key).isNotNull()).withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
 

@@ -36,7 +36,7 @@ def consolidate_orders(history: DataFrame, lines: DataFrame, ledger: DataFrame,
                 for precedence, (name, rows) in enumerate(sources.items())
             )
             claims = first.union(second).union(third)
-            orders.create(latest_per_key(claims, KEY, "precedence").drop("precedence"), claims.count())
+            orders.create(claims, claims.count(), _best_claims)
     return store
 
 
@@ -47,3 +47,7 @@ def apply_feed(feed: DataFrame, output: str) -> DataFrame:
     with store.update():
         run_together(store.spark, lambda: apply_versions(store, versions), lambda: quarantine_unnumbered(store, feed))
     return order_table(store).read().drop(VERSION)
+
+
+def _best_claims(claims: DataFrame) -> DataFrame:
+    return latest_per_key(claims, KEY, "precedence", within=["bucket"]).drop("precedence")

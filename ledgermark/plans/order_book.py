@@ -47,8 +47,8 @@ def newer_versions(store: Store, orders: KeyedTable, versions: DataFrame) -> tup
 def apply_versions(store: Store, versions: DataFrame) -> None:
     """Upsert into the store's orders those versions that are newer than the stored ones."""
     orders = order_table(store)
-    entering, _ = newer_versions(store, orders, versions)
-    orders.replace_keys(entering.select(KEY), entering)
+    entering, replaced = newer_versions(store, orders, versions)
+    orders.replace_keys(entering.select(KEY), entering, replaced)
 
 
 def quarantine_unnumbered(store: Store, messages: DataFrame) -> None:

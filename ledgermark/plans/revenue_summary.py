@@ -56,7 +56,7 @@ class RevenueSummary:
         touched, _ = run_together(
             messages.sparkSession,
             lambda: self._add(signed),
-            lambda: self._orders.replace_keys(entering.select(KEY), entering),
+            lambda: self._orders.replace_keys(entering.select(KEY), entering, replaced),
         )
         return touched
 

@@ -6,7 +6,7 @@ already lie in their buckets and so need no shuffle.
 """
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -64,9 +64,20 @@ class KeyedTable:
         """The current rows."""
         return self._store.read(self._name)
 
-    def create(self, rows: DataFrame, most_rows: int) -> None:
-        """Write the whole table, in as many buckets as suit that number of rows."""
-        self._write(rows, _bucket_count(most_rows), most_rows)
+    def create(self, rows: DataFrame, most_rows: int, choose: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Write the whole table, in as many buckets as suit that number of rows.
+
+        Where a key has a few rival rows, ``choose`` returns the winners. It gets the rows partitioned by a further
+        column, ``bucket``, and keeps it; a window over that column and the keys needs no second shuffle.
+        """
+        count = _bucket_count(most_rows)
+        if choose is None:
+            self._write(rows, count, most_rows)
+            return
+        tasks = max(math.ceil(most_rows / ROWS_PER_TASK), self._store.spark.sparkContext.defaultParallelism)
+        placed = rows.withColumn("bucket", self._bucket(count).cast("int"))
+        chosen = choose(placed.repartitionById(min(tasks, count), "bucket"))
+        self._store.replace_buckets(self._name, [chosen.sortWithinPartitions("bucket", *self._keys)], count, most_rows)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match values of some key columns, which include those of the ``locality``."""

@@ -1,6 +1,6 @@
 """The batch jobs account for every line, can be repeated, and survive being stopped."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import UTC, datetime
 
 import pyarrow.parquet as pq
@@ -253,3 +253,19 @@ def test_busy_and_quiet_orders_get_their_versions_in_a_large_table(spark, odd_di
     update_versions(ledger, feed.where("message_id % 2 = 0"), str(tmp_path))
 
     assert_matches_sql(update_versions(ledger, feed, str(tmp_path)), "order_version_history", odd_dir)
+
+
+@pytest.mark.usefixtures("tables_are_large")
+def test_publishing_shuffles_the_orders_once_and_the_feed_does_not_move_them(spark, tmp_path):
+    (history, feed), (ledger, _) = scattered_corrections(spark, 5000), scattered_corrections(spark, 1000)
+
+    with traffic(spark) as first_run:
+        consolidate_orders(history, frame(spark, "order_csv_lines", []), ledger, str(tmp_path))
+    with traffic(spark) as second_run:
+        apply_feed(feed, str(tmp_path))
+
+    table = pq.read_table(tmp_path / "orders")
+    assert len(table["order_number"].unique()) == 5000
+    assert Counter(table["source"].to_pylist()) == {"history": 3960, "ledger": 990, "feed": 50}
+    assert first_run["shuffled"] < 1.1 * 6000
+    assert second_run["shuffled"] < 0.2 * 5000
