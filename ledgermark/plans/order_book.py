@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermark.operators.keys import latest_per_key
+from ledgermark.operators.ranking import rank_in_group
 from ledgermark.plans.loading import ORDERS, QUARANTINE
 from ledgermark.plans.parallel import run_together
 from ledgermark.schemas import ORDER_COLUMNS
@@ -66,9 +67,9 @@ def write_merged(store: Store, ledger: DataFrame, feed: DataFrame) -> None:
             apply_versions(store, as_versions(feed))
         else:
             # Any message outranks a ledger row, so the copy is written with the feed already applied.
-            newest = latest_per_key(as_versions(feed), KEY, VERSION)
-            unnamed = unversioned(ledger).join(feed.select(KEY), KEY, "left_anti")
-            orders.create(unnamed.union(newest), ledger.select(KEY).union(feed.select(KEY)).count())
+            newest = latest_per_key(as_versions(feed), KEY, VERSION).withColumn("is_message", F.lit(True))
+            rivals = unversioned(ledger).withColumn("is_message", F.lit(False)).union(newest)
+            orders.create(rivals, ledger.select(KEY).union(feed.select(KEY)).count(), _messages_first)
 
     run_together(store.spark, upsert, lambda: quarantine_unnumbered(store, feed))
 
@@ -79,3 +80,9 @@ def merge_feed(ledger: DataFrame, feed: DataFrame, output: str | None = None) ->
     with store.update():
         write_merged(store, ledger, feed)
     return store.read(ORDERS)
+
+
+def _messages_first(rivals: DataFrame) -> DataFrame:
+    """An order's message if it has one, and else whatever the ledger holds under its number."""
+    rank = rank_in_group(["bucket", KEY], [F.desc("is_message")])
+    return rivals.withColumn("rank", rank).where("rank = 1").drop("rank", "is_message")

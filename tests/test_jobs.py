@@ -269,3 +269,26 @@ def test_publishing_shuffles_the_orders_once_and_the_feed_does_not_move_them(spa
     assert Counter(table["source"].to_pylist()) == {"history": 3960, "ledger": 990, "feed": 50}
     assert first_run["shuffled"] < 1.1 * 6000
     assert second_run["shuffled"] < 0.2 * 5000
+
+
+@pytest.mark.usefixtures("tables_are_large")
+def test_only_the_first_scheduled_run_shuffles_the_orders(spark, tmp_path):
+    ledger, feed = scattered_corrections(spark, 5000)
+
+    with traffic(spark) as first_run:
+        schedule.refresh_reports(ledger, feed.where("message_id < 10"), None, str(tmp_path))
+    with traffic(spark) as second_run:
+        store = schedule.refresh_reports(ledger, feed, None, str(tmp_path))
+
+    assert tuples(read_output(store, "question_07_overall_order_quantity.csv")) == [(None, 5050)]
+    assert first_run["shuffled"] < 1.2 * 5000
+    assert second_run["shuffled"] < 0.2 * 5000
+
+
+def test_merge_keeps_repeated_and_unnumbered_ledger_rows_that_no_message_names(spark):
+    ledger = frame(spark, "order_ledger", [{"order_number": key, "quantity": 1} for key in "AABB--"])
+    feed = frame(spark, "order_feed", [{"message_id": 1, "order_number": "B", "quantity": 2}, {"message_id": 2}])
+
+    merged = merge_feed(ledger.withColumn(KEY, F.nullif(KEY, F.lit("-"))), feed)
+
+    assert Counter(tuples(merged.select(KEY, "quantity"))) == {("A", 1): 2, ("B", 2): 1, (None, 1): 2}
