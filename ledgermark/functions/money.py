Scan orders once for the reports of scheduled_order_reports

Symptom: Each run of scheduled_order_reports, and run_order_analysis, read all orders four times to save the ten reports.
Evidence: The shared summary had no counts or prices, so three reports went back to the orders; that was 31.0 of 76.6 million rows read for 3.2 million orders.
Fix: One grouping-sets aggregate now also counts orders, sums prices and groups by payment, and all ten reports read that summary.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1908 -> 1629 s, shuffle 4.14 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 7.45 -> 5.04 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 411 -> 411 MB; at 6 GB of input CPU 7609 -> 5180 s, shuffle 27.07 -> 26.46 GB, spill 9.97 -> 8.77 GB, read 41.61 -> 29.24 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 839 -> 1040 MB; with hot keys, at 1 GB of input CPU 1839 -> 1490 s, shuffle 4.13 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 7.47 -> 5.06 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 411 -> 411 MB.

@@ -55,6 +55,6 @@ def divide_to_cents(amount: Column, parts: Column) -> Column:
     return (cents * F.lit(CENT)).cast(MONEY)
 
 
-def mean_decimal(amount: ColumnOrName) -> Column:
-    """The exact mean of the non-null amounts, rounded once to two places."""
-    return divide_to_cents(money_sum(amount), F.count(amount))
+def mean_decimal(amount: ColumnOrName, count: ColumnOrName | None = None) -> Column:
+    """The exact mean of the non-null amounts, rounded once to two places. A row may hold the sum of ``count``."""
+    return divide_to_cents(money_sum(amount), F.count(amount) if count is None else F.sum(count))

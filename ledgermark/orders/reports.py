@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from ledgermark.functions.columns import ascending, descending, named
 from ledgermark.functions.dates import month_name
-from ledgermark.functions.money import FeeMode, mean_decimal, net_revenue
+from ledgermark.functions.money import FeeMode, net_revenue
 from ledgermark.operators.ranking import bottom_n_per_group, extremes_per_group, top_k, top_n_per_group
 from ledgermark.operators.trends import period_change
-from ledgermark.orders.revenue import SERIES, SUMMER, ReportMonths, client_orders, revenue_by
+from ledgermark.orders.revenue import SERIES, SUMMER, ReportMonths, client_orders, count_orders, mean_price, revenue_by
 
 
 def wholesale_monthly_revenue(
@@ -55,9 +54,9 @@ def quantity_extremes_by_warehouse(orders: DataFrame) -> DataFrame:
 
     ``highest_ranking`` counts from the top on both, so on a warehouse's last line it shows how many it has.
     """
-    price = orders.schema["unit_price"].dataType
-    mean_price = mean_decimal("unit_price").cast(DecimalType(price.precision + max(2 - price.scale, 0), 2))
-    lines = orders.groupBy(*SERIES).agg(*named(average_price=mean_price, total_quantity_ordered=F.sum("quantity")))
+    lines = orders.groupBy(*SERIES).agg(
+        *named(average_price=mean_price(orders), total_quantity_ordered=F.sum("quantity"))
+    )
     extremes = extremes_per_group(lines, ["warehouse"], "total_quantity_ordered", "highest_ranking")
     return extremes.orderBy(
         ascending("warehouse") + descending("total_quantity_ordered") + ascending("product_line")
@@ -73,14 +72,14 @@ def most_ordered_line(orders: DataFrame, k: int = 1) -> DataFrame:
 def client_distribution(orders: DataFrame) -> DataFrame:
     """The number of orders per warehouse and client type. A null client type is listed with 0."""
     keys = ("warehouse", "client_type")
-    counts = orders.groupBy(*keys).agg(F.count("client_type").alias("number_of_orders"))
+    counts = orders.groupBy(*keys).agg(count_orders(orders, "client_type").alias("number_of_orders"))
     return counts.orderBy(ascending(*keys))
 
 
 def payment_distribution(orders: DataFrame) -> DataFrame:
     """The number of orders per client type, payment method and fee rate. A null method is listed with 0."""
     keys = ("client_type", "payment", "payment_fee")
-    counts = orders.groupBy(*keys).agg(F.count("payment").alias("number_of_orders"))
+    counts = orders.groupBy(*keys).agg(count_orders(orders, "payment").alias("number_of_orders"))
     return counts.orderBy(ascending(*keys))
 
 
@@ -112,6 +111,3 @@ STANDARD_REPORTS = (
     payment_distribution,
     monthly_revenue_trend,
 )
-
-# These count or average single orders. The others only sum, so they also work on ``revenue.presummed`` orders.
-PER_ORDER_REPORTS = (quantity_extremes_by_warehouse, client_distribution, payment_distribution)

@@ -3,13 +3,14 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from ledgermark.functions.columns import ColumnOrName, named
 from ledgermark.functions.dates import month_start
 from ledgermark.functions.labels import label_values
-from ledgermark.functions.money import FeeMode, money_sum, net_revenue
+from ledgermark.functions.money import FeeMode, mean_decimal, money_sum, net_revenue
 
 # A series is what one warehouse sells of one product line.
 SERIES = ("warehouse", "product_line")
@@ -43,9 +44,46 @@ def monthly_series(orders: DataFrame, fee_mode: FeeMode = "subtract") -> DataFra
 
 
 def presummed(orders: DataFrame) -> DataFrame:
-    """One combined order per series, client type and month, which stands in for its orders in any sum."""
-    sums = named(quantity=F.sum("quantity"), total=money_sum("total"), payment_fee=money_sum("payment_fee"))
-    return orders.groupBy(*SERIES, "client_type", month_start("order_date").alias("order_date")).agg(*sums)
+    """Orders combined in two ways by one scan. ``series_sums`` and ``payment_counts`` each select one of them."""
+    by_series, by_payment = ["client_type", *SERIES, "month_start"], ["client_type", "payment", "fee_rate"]
+    keyed = with_month_start(orders).withColumn("fee_rate", F.col("payment_fee"))
+    return keyed.groupingSets([by_series, by_payment], *by_series, "payment", "fee_rate").agg(
+        *named(
+            quantity=F.sum("quantity"),
+            unit_price=mean_price(orders),
+            total=money_sum("total"),
+            payment_fee=money_sum("payment_fee"),
+            _order_count=F.count("*"),
+            _price_sum=money_sum("unit_price"),
+            _price_count=F.count("unit_price"),
+            _is_by_payment=F.grouping("payment") == 0,
+        )
+    )
+
+
+def series_sums(sums: DataFrame) -> DataFrame:
+    """Of ``presummed`` orders, one per series, client type and month, which stands in for its orders in any sum."""
+    return sums.where("NOT _is_by_payment").drop("payment", "fee_rate").withColumnRenamed("month_start", "order_date")
+
+
+def payment_counts(sums: DataFrame) -> DataFrame:
+    """Of ``presummed`` orders, one per client type, payment method and fee rate, for ``count_orders``."""
+    rate = F.col("fee_rate").alias("payment_fee")
+    return sums.where("_is_by_payment").select("client_type", "payment", rate, "_order_count")
+
+
+def count_orders(orders: DataFrame, key: str) -> Column:
+    """How many orders of a group, single or ``presummed``, have a value in a column that they are grouped by."""
+    if "_order_count" not in orders.columns:
+        return F.count(key)
+    return F.coalesce(F.sum(F.when(F.col(key).isNotNull(), F.col("_order_count"))), F.lit(0))
+
+
+def mean_price(orders: DataFrame) -> Column:
+    """The unweighted mean unit price of a group's orders, single or ``presummed``, rounded once to cents."""
+    price = orders.schema["unit_price"].dataType
+    mean = mean_decimal("_price_sum", "_price_count") if "_price_sum" in orders.columns else mean_decimal("unit_price")
+    return mean.cast(DecimalType(price.precision + max(2 - price.scale, 0), 2))
 
 
 def client_orders(orders: DataFrame, client_type: str = "Wholesale", months: ReportMonths = SUMMER) -> DataFrame:

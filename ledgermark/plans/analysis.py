@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermark.orders import reports as order_reports
-from ledgermark.orders.revenue import presummed
+from ledgermark.orders.revenue import payment_counts, presummed, series_sums
 from ledgermark.plans.loading import ORDERS, STUDENTS, process_delivery, write_orders, write_students
 from ledgermark.plans.parallel import run_together
 from ledgermark.sources.export import export_csv, read_records
@@ -36,8 +36,11 @@ def saved_records(store: Store, reports: Iterable[str]) -> DataFrame:
 def save_order_reports(store: Store, orders: DataFrame, names: Iterable[str] = ORDER_REPORTS) -> None:
     """Save the ten standard reports under these names, as part of the store's current update."""
     sums = store.working_copy(presummed(orders))
-    per_order = order_reports.PER_ORDER_REPORTS
-    answers = (report(orders if report in per_order else sums) for report in ORDER_REPORTS.values())
+    by_series, by_payment = series_sums(sums), payment_counts(sums)
+    answers = (
+        report(by_payment if report is order_reports.payment_distribution else by_series)
+        for report in ORDER_REPORTS.values()
+    )
     _save_reports(store, dict(zip(names, answers, strict=True)))
 
 

@@ -16,6 +16,7 @@ from ledgermark.plans.order_book import KEY, merge_feed
 from ledgermark.plans.order_versions import update_versions
 from ledgermark.plans.revenue_summary import refresh_monthly_revenue
 from ledgermark.sources import keyed
+from ledgermark.sources.export import csv_record
 from ledgermark.sources.files import Folder
 from ledgermark.sources.lines import delivered_lines
 from ledgermark.sources.outputs import read_output
@@ -292,3 +293,29 @@ def test_merge_keeps_repeated_and_unnumbered_ledger_rows_that_no_message_names(s
     merged = merge_feed(ledger.withColumn(KEY, F.nullif(KEY, F.lit("-"))), feed)
 
     assert Counter(tuples(merged.select(KEY, "quantity"))) == {("A", 1): 2, ("B", 2): 1, (None, 1): 2}
+
+
+def test_ten_reports_read_the_orders_once(spark, tmp_path):
+    write_table(tmp_path, "order_ledger", [{"order_number": f"A{number}", "quantity": 1} for number in range(5000)])
+    store = Store(spark)
+
+    with traffic(spark) as rows, store.update():
+        analysis.save_order_reports(store, read_table(spark, tmp_path, "order_ledger"))
+
+    assert 5000 <= rows["read"] < 1.1 * 5000
+
+
+@pytest.mark.parametrize("data_dir", ["odd", "empty"], indirect=True)
+def test_saved_reports_equal_those_of_single_orders_with_nulls_and_repeats(spark, data_dir):
+    ledger, store = read_table(spark, data_dir, "order_ledger"), Store(spark)
+    orders = ledger.union(ledger.where("quantity % 2 = 0"))
+
+    with store.update():
+        analysis.save_order_reports(store, orders)
+
+    for name, report in analysis.ORDER_REPORTS.items():
+        expected = report(orders)
+        records = [row[0] for row in tuples(expected.select(csv_record(expected.schema)))]
+        _, *saved = "".join(file_texts(store.folder(name))).splitlines()
+        assert store[name].schema == expected.schema
+        assert Counter(saved) == Counter("\n".join(records).splitlines())
