@@ -4,6 +4,8 @@ The message with the highest id wins and replaces the whole order. Applying mess
 in any order, therefore gives the same table.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,12 +35,17 @@ def unversioned(orders: DataFrame) -> DataFrame:
     return orders.select(*ORDER_COLUMNS, F.lit(None).cast("bigint").alias(VERSION))
 
 
-def newer_versions(store: Store, orders: KeyedTable, versions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each order's newest version if it is newer than the stored one, and the stored ones that these replace."""
+def newer_versions(
+    store: Store, orders: KeyedTable, versions: DataFrame, columns: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Each order's newest version if it is newer than the stored one, and the stored ones that these replace.
+
+    Those come whole, or with just the ``columns`` given, which include the order number and the message id.
+    """
     newest = latest_per_key(versions, KEY, VERSION)
     if not orders.exists:
         return store.working_copy(newest), newest.limit(0)
-    stored = orders.lookup(versions.select(KEY).dropna())
+    stored = orders.lookup(versions.select(KEY).dropna(), columns)
     known = stored.select(F.col(KEY).alias("stored_key"), F.col(VERSION).alias("stored_version"))
     is_stale = (F.col(KEY) == F.col("stored_key")) & (F.col(VERSION) <= F.col("stored_version"))
     entering = store.working_copy(newest.join(known, is_stale, "left_anti"))
@@ -48,7 +55,7 @@ def newer_versions(store: Store, orders: KeyedTable, versions: DataFrame) -> tup
 def apply_versions(store: Store, versions: DataFrame) -> None:
     """Upsert into the store's orders those versions that are newer than the stored ones."""
     orders = order_table(store)
-    entering, replaced = newer_versions(store, orders, versions)
+    entering, replaced = newer_versions(store, orders, versions, [KEY, VERSION])
     orders.replace_keys(entering.select(KEY), entering, replaced)
 
 

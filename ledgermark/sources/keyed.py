@@ -79,13 +79,23 @@ class KeyedTable:
         chosen = choose(placed.repartitionById(min(tasks, count), "bucket"))
         self._store.replace_buckets(self._name, [chosen.sortWithinPartitions("bucket", *self._keys)], count, most_rows)
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match values of some key columns, which include those of the ``locality``."""
+    def lookup(self, wanted: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+        """The current rows that match values of some key columns, which include those of the ``locality``.
+
+        A caller that needs little more than those keys names its ``columns``. The search for the keys then brings
+        them along, whereas whole rows of a large table can take a second scan.
+        """
         touched = self._rows_per_bucket(wanted)
-        if self._store.is_updating and (ranges := self._ranges_with_keys(touched, wanted)):
+        is_large_update = self._store.is_updating and self._are_large(touched)
+        if is_large_update and not columns and (ranges := self._ranges_with_keys(touched, wanted)):
             found = [self._store.working_copy(self._filter(stored, keys, "left_semi")) for stored, keys in ranges]
             return reduce(DataFrame.union, found)
-        return self._filter(self._store.read(self._name, touched), wanted.distinct(), "left_semi")
+        stored = self._store.read(self._name, touched).select(list(columns) or "*")
+        if is_large_update and columns:
+            measured = measure_stored(self._store.working_copy(wanted.distinct()))
+            keys = measured.join_side if measured.is_small else measured.rows
+            return self._store.working_copy(self._filter(stored, keys, "left_semi"))
+        return self._filter(stored, wanted.distinct(), "left_semi")
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Replace what is stored under the keys of ``rows``, and return those rows for use during the update."""
@@ -136,6 +146,11 @@ class KeyedTable:
     def _filter(self, stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         return self._join(stored, keys, keys.columns, how).select(stored.columns)
 
+    def _are_large(self, buckets: Iterable[int]) -> bool:
+        """Whether these buckets hold too many rows to be simply shuffled."""
+        _, filled, stored_rows = self._store[self._name].buckets
+        return len(set(buckets).intersection(filled)) * stored_rows > ROWS_PER_TASK * len(filled)
+
     def _ranges_with_keys(
         self, touched: Iterable[int], keys: DataFrame, are_stored: bool = False
     ) -> list[tuple[DataFrame, DataFrame]]:
@@ -143,10 +158,10 @@ class KeyedTable:
 
         Many keys are first cut down to those that are stored, by a join that moves no other column.
         """
-        spark, (_, filled, stored_rows) = self._store.spark, self._store[self._name].buckets
-        buckets, bucket_rows = sorted(set(touched).intersection(filled)), stored_rows / max(len(filled), 1)
-        if len(buckets) * bucket_rows <= ROWS_PER_TASK:
+        if not self._are_large(touched):
             return []
+        spark, (_, filled, stored_rows) = self._store.spark, self._store[self._name].buckets
+        buckets, bucket_rows = sorted(set(touched).intersection(filled)), stored_rows / len(filled)
         by_bucket = self._by_bucket(keys)
         measured = measure_stored(by_bucket.drop("bucket"))
         if not (are_stored or measured.is_small):

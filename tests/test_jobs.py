@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgermark.catalog import equivalent_sql
+from ledgermark.operators.sizing import SMALL_TABLE_SETTING
 from ledgermark.orders.reports import STANDARD_REPORTS
 from ledgermark.plans import analysis, order_versions, queries, schedule
 from ledgermark.plans.consolidation import apply_feed, consolidate_orders
@@ -319,3 +320,33 @@ def test_saved_reports_equal_those_of_single_orders_with_nulls_and_repeats(spark
         _, *saved = "".join(file_texts(store.folder(name))).splitlines()
         assert store[name].schema == expected.schema
         assert Counter(saved) == Counter("\n".join(records).splitlines())
+
+
+@pytest.mark.usefixtures("tables_are_large")
+def test_feed_too_large_to_broadcast_reads_the_published_orders_twice(spark, tmp_path):
+    ledger, feed = scattered_corrections(spark, 5000)
+    consolidate_orders(ledger.limit(0), frame(spark, "order_csv_lines", []), ledger, str(tmp_path))
+
+    with settings(spark, {SMALL_TABLE_SETTING: "6000"}), traffic(spark) as rows:
+        published = apply_feed(feed, str(tmp_path))
+
+    assert dict(tuples(published.groupBy("source").count())) == {"ledger": 4950, "feed": 50}
+    assert rows["read"] < 2.3 * 5000
+
+
+@pytest.mark.parametrize("small_bytes", [0, 500, 1 << 20])
+def test_later_feed_into_a_large_table_with_repeated_unnumbered_and_stale_rows(
+    spark, tmp_path, monkeypatch, small_bytes
+):
+    def messages(*sent):
+        return frame(spark, "order_feed", [{"message_id": no, KEY: key, "quantity": no} for no, key in sent])
+
+    monkeypatch.setattr(keyed, "ROWS_PER_TASK", 1)
+    ledger = frame(spark, "order_ledger", [{KEY: key} for key in "AABBC--"]).withColumn(KEY, F.nullif(KEY, F.lit("-")))
+    merge_feed(ledger, messages((5, "C")), str(tmp_path))
+
+    with settings(spark, {SMALL_TABLE_SETTING: str(small_bytes)}):
+        merged = merge_feed(ledger, messages((1, "B"), (1, "B"), (2, "C"), (3, None), (4, "")), str(tmp_path))
+
+    expected = {("A", None): 2, ("B", 1): 1, ("C", 5): 1, ("", 4): 1, (None, None): 2}
+    assert Counter(tuples(merged.select(KEY, "quantity"))) == expected
