@@ -48,11 +48,16 @@ def _apply(store: Store, feed: DataFrame) -> None:
     messages = log.upsert(messages.distinct())
     touched = messages.select(KEY)
 
-    outdated = versions.lookup(touched)
+    located = versions.locate(touched)
+    outdated = versions.lookup(touched, located=located)
     ledger_rows = outdated.where("from_message_id IS NULL").select(*_STATE_COLUMNS)
-    states = store.working_copy(ledger_rows.unionByName(log.lookup(touched) if has_log else messages))
+    if has_log:
+        states = store.working_copy(ledger_rows.unionByName(log.lookup(touched)))
+    else:
+        # The log has made a working copy of the messages already.
+        states = store.working_copy(ledger_rows).unionByName(messages)
     rebuilt = store.working_copy(_versions_of(store, states))
-    versions.replace_keys(rebuilt.select(KEY), rebuilt, outdated)
+    versions.replace_keys(touched, rebuilt, outdated, located)
 
 
 def _versions_of(store: Store, states: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ already lie in their buckets and so need no shuffle.
 import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,18 @@ def serial_block(number: str) -> Column:
     return F.shiftright(number, 10)
 
 
+class Located(NamedTuple):
+    """Where some keys lie in a table, until it is next written.
+
+    ``touched`` counts them per bucket. ``ranges`` has the rows of those buckets in ranges, each with a small
+    broadcast of its keys; none to shuffle instead. ``are_stored`` tells that these are only keys that the table has.
+    """
+
+    touched: dict[int, int]
+    ranges: Sequence[tuple[DataFrame, DataFrame]] = ()
+    are_stored: bool = False
+
+
 class KeyedTable:
     """A table in a store whose rows are replaced by key; a key may have several.
 
@@ -79,19 +92,23 @@ class KeyedTable:
         chosen = choose(placed.repartitionById(min(tasks, count), "bucket"))
         self._store.replace_buckets(self._name, [chosen.sortWithinPartitions("bucket", *self._keys)], count, most_rows)
 
-    def lookup(self, wanted: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    def locate(self, keys: DataFrame) -> Located:
+        """Search for keys once, for a ``lookup`` and then a ``replace_keys`` of them to share."""
+        touched = self._rows_per_bucket(keys)
+        return self._ranges_with_keys(touched, keys) if self._store.is_updating else Located(touched)
+
+    def lookup(self, wanted: DataFrame, columns: Sequence[str] = (), located: Located | None = None) -> DataFrame:
         """The current rows that match values of some key columns, which include those of the ``locality``.
 
         A caller that needs little more than those keys names its ``columns``. The search for the keys then brings
         them along, whereas whole rows of a large table can take a second scan.
         """
-        touched = self._rows_per_bucket(wanted)
-        is_large_update = self._store.is_updating and self._are_large(touched)
-        if is_large_update and not columns and (ranges := self._ranges_with_keys(touched, wanted)):
+        touched, ranges, _ = located or (Located(self._rows_per_bucket(wanted)) if columns else self.locate(wanted))
+        if ranges and not columns:
             found = [self._store.working_copy(self._filter(stored, keys, "left_semi")) for stored, keys in ranges]
             return reduce(DataFrame.union, found)
         stored = self._store.read(self._name, touched).select(list(columns) or "*")
-        if is_large_update and columns:
+        if columns and self._store.is_updating and self._are_large(touched):
             measured = measure_stored(self._store.working_copy(wanted.distinct()))
             keys = measured.join_side if measured.is_small else measured.rows
             return self._store.working_copy(self._filter(stored, keys, "left_semi"))
@@ -116,15 +133,18 @@ class KeyedTable:
         self.replace_keys(keys, amounts.where(F.col(row_count) != 0))
         return keys
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame, replaced: DataFrame | None = None) -> None:
+    def replace_keys(
+        self, keys: DataFrame, rows: DataFrame, replaced: DataFrame | None = None, located: Located | None = None
+    ) -> None:
         """Remove what is stored under ``keys`` and add ``rows``.
 
         ``keys`` is read several times. It has the key of each of the rows, and perhaps others. A caller that has
-        looked up the rows stored under them passes those as ``replaced``, which spares a second search.
+        looked up the rows stored under them passes those as ``replaced``, which spares a second search. One that
+        has ``located`` the keys also spares sorting them into buckets again.
         """
         if not self.exists:
             self.create(rows, keys.count())
-        elif touched := self._rows_per_bucket(keys):
+        elif touched := (located.touched if located else self._rows_per_bucket(keys)):
             count, _, stored_rows = self._store[self._name].buckets
             added = sum(touched.values())
             if _bucket_count(stored_rows + added) > count:
@@ -135,7 +155,9 @@ class KeyedTable:
             stored = self._store.read(self._name, only)
             gone = (keys if replaced is None else replaced).select(self._keys)
             can_stay = only and len(stored.inputFiles()) < MOST_FILES_PER_BUCKET * len(only)
-            if can_stay and (ranges := self._ranges_with_keys(touched, gone, are_stored=replaced is not None)):
+            if can_stay and not (located and located.are_stored):
+                located = self._ranges_with_keys(touched, gone, are_stored=replaced is not None)
+            if can_stay and (ranges := located.ranges):
                 new = stored.limit(0).unionByName(rows)
                 kept = [self._filter(part, own_keys, "left_anti").to(new.schema) for part, own_keys in ranges]
                 self._write(new, count, stored_rows + added, only, kept)
@@ -151,15 +173,13 @@ class KeyedTable:
         _, filled, stored_rows = self._store[self._name].buckets
         return len(set(buckets).intersection(filled)) * stored_rows > ROWS_PER_TASK * len(filled)
 
-    def _ranges_with_keys(
-        self, touched: Iterable[int], keys: DataFrame, are_stored: bool = False
-    ) -> list[tuple[DataFrame, DataFrame]]:
-        """The rows of the touched buckets in ranges, each with a small broadcast of its keys; none to shuffle instead.
+    def _ranges_with_keys(self, touched: dict[int, int], keys: DataFrame, are_stored: bool = False) -> Located:
+        """Divide the touched buckets into ranges whose keys can be broadcast, unless a shuffle serves better.
 
         Many keys are first cut down to those that are stored, by a join that moves no other column.
         """
         if not self._are_large(touched):
-            return []
+            return Located(touched)
         spark, (_, filled, stored_rows) = self._store.spark, self._store[self._name].buckets
         buckets, bucket_rows = sorted(set(touched).intersection(filled)), stored_rows / len(filled)
         by_bucket = self._by_bucket(keys)
@@ -167,19 +187,19 @@ class KeyedTable:
         if not (are_stored or measured.is_small):
             found = self._filter(self._store.read(self._name, buckets).select(keys.columns), measured.rows, "left_semi")
             by_bucket = self._by_bucket(self._store.working_copy(found))
-            measured = measure_stored(by_bucket.drop("bucket"))
+            measured, are_stored = measure_stored(by_bucket.drop("bucket")), True
 
         key_counts = self._rows_per_bucket(measured.rows)
         most_keys = small_table_bytes(spark) * measured.count // max(measured.size, 1)
         if measured.count > MOST_BROADCASTS * most_keys or max(key_counts.values(), default=0) > most_keys:
-            return []
+            return Located(touched, are_stored=are_stored)
         # Spark spreads a scan over all cores, so the length of a range bounds what each task sorts.
         most_buckets = math.ceil(ROWS_PER_TASK * spark.sparkContext.defaultParallelism / bucket_rows)
         ranges = []
         for own in _bucket_ranges(buckets, key_counts, most_buckets, most_keys):
             own_keys = by_bucket.where(F.col("bucket").between(own[0], own[-1])).drop("bucket")
             ranges.append((self._store.read(self._name, own), F.broadcast(own_keys)))
-        return ranges
+        return Located(touched, ranges, are_stored)
 
     def _by_bucket(self, keys: DataFrame) -> DataFrame:
         """A copy of the distinct keys, sorted by their ``bucket`` so that reading a range skips the others."""

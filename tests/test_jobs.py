@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
+from unittest.mock import create_autospec
 
 import pyarrow.parquet as pq
 import pytest
@@ -350,3 +351,30 @@ def test_later_feed_into_a_large_table_with_repeated_unnumbered_and_stale_rows(
 
     expected = {("A", None): 2, ("B", 1): 1, ("C", 5): 1, ("", 4): 1, (None, None): 2}
     assert Counter(tuples(merged.select(KEY, "quantity"))) == expected
+
+
+@pytest.mark.usefixtures("tables_are_large")
+def test_version_history_searches_once_for_the_orders_of_a_large_feed(spark, monkeypatch):
+    search = create_autospec(keyed.KeyedTable._ranges_with_keys, side_effect=keyed.KeyedTable._ranges_with_keys)
+    monkeypatch.setattr(keyed.KeyedTable, "_ranges_with_keys", search)
+
+    with settings(spark, {SMALL_TABLE_SETTING: "6000"}), traffic(spark) as rows:
+        versions = update_versions(*scattered_corrections(spark, 5000))
+
+    assert dict(tuples(versions.groupBy("is_current").count())) == {True: 5000, False: 50}
+    assert search.call_count == 1
+    assert rows["written"] <= 2 * 5000 + 10 * 50
+
+
+@pytest.mark.parametrize("small_bytes", [0, 400, 1 << 20])
+def test_versions_in_a_large_table_with_repeated_and_unnumbered_rows(spark, monkeypatch, small_bytes):
+    monkeypatch.setattr(keyed, "ROWS_PER_TASK", 1)
+    ledger = frame(spark, "order_ledger", [{KEY: key} for key in "AABBC--"]).withColumn(KEY, F.nullif(KEY, F.lit("-")))
+    sent = [(1, "B", 7), (1, "B", 7), (2, "C", None), (3, None, 7), (4, "", 7)]
+    feed = frame(spark, "order_feed", [{"message_id": no, KEY: key, "quantity": units} for no, key, units in sent])
+
+    with settings(spark, {SMALL_TABLE_SETTING: str(small_bytes)}):
+        versions = update_versions(ledger, feed)
+
+    expected = {("A", 1): 2, ("B", 1): 1, ("B", 2): 1, ("C", 1): 1, ("", 1): 1, (None, 1): 2}
+    assert Counter(tuples(versions.select(KEY, "version_no"))) == expected
